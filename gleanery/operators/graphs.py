@@ -54,7 +54,7 @@ def _downhill(edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     found = lookup(rows, roots.toDF(column, "_root"), [column])
-    return found.withColumn(column, F.coalesce("_root", column)).drop("_root")
+    return found.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
 
 
 def shortest_depths(roots: DataFrame, edges: DataFrame, max_task_rows: int = 200_000) -> DataFrame:

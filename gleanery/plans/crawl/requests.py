@@ -10,10 +10,10 @@ from gleanery.operators.keyed import first_per_key, lookup
 from gleanery.operators.sketches import bloom_filter, with_bloom_test
 from gleanery.operators.tables import union_sources
 from gleanery.plans.ads.stored import known_urls
-from gleanery.plans.crawl.layouts import LAYOUTS, Layout, per_portal
+from gleanery.plans.crawl.layouts import LAYOUTS, Layout, pages_of, per_portal
 from gleanery.plans.crawl.result_pages import ad_links, next_pages, numbered_pages, parse_results
 from gleanery.sources.folders import checkpoint
-from gleanery.sources.store import Replace, Store, Upsert
+from gleanery.sources.store import Replace, Store
 from gleanery.sources.tables import read_pages, read_table
 
 SEARCH_CONTEXT = ("start_url", "page_template", "canton")
@@ -27,7 +27,7 @@ def seed_requests(regions: DataFrame, portals: DataFrame) -> DataFrame:
         "canton",
         "'start' AS kind",
         "replace(search, '{page}', '1') AS request_url",
-        "IF(contains(search, '{page}'), search, NULL) AS page_template",
+        "IF(contains(url_template, '{page}'), search, NULL) AS page_template",
     )
 
 
@@ -119,8 +119,12 @@ def restore_page_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_next_requests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the fetcher's next requests to the table ``requests``, in place of any earlier plan of their runs."""
     listings, portals = (read_table(spark, data_dir, table) for table in ("listings", "portals"))
-    plan = next_requests(read_pages(spark, data_dir), listings, portals)
-    return Store(spark, target).commit({"requests": Upsert(plan, ["run_id"])}).read("requests")
+    pages, store = read_pages(spark, data_dir), Store(spark, target)
+    plan = next_requests(pages, listings, portals)
+    if "requests" in store:
+        runs = pages_of(pages, LAYOUTS, "start", "results").select("run_id").distinct()
+        plan = plan.unionByName(lookup(store.read("requests"), runs, ["run_id"], "left_anti"))
+    return store.commit({"requests": Replace(plan)}).read("requests")
 
 
 def approx_known_url_screen(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -54,6 +54,13 @@ _AREA_FEATURES = (
     "coalesce(log_utilities - rooms_utilities, 0)",
     "storey",
 )
+_OVERPRICING = "least(greatest(coalesce(log_rent - fit, 0), -0.5), 0.5)"
+_CUT_FEATURES = (
+    _OVERPRICING,
+    f"IF(log_area IS NULL, {_OVERPRICING}, 0)",
+    "coalesce(log_area, rooms_area)",
+    "log_rent IS NULL",
+)
 
 
 def ad_features(listings: DataFrame, test_from: date, usable: str = "true") -> DataFrame:
@@ -92,13 +99,8 @@ def cut_probabilities(listings: DataFrame, prices: DataFrame, test_from: date, r
     cuts = lookup(prices, asked, ["url"], "inner").where(
         f"price_chf < first_price_chf AND datediff(date, date_scraped) BETWEEN 0 AND {CUT_WINDOW_DAYS}"
     )
-    features = (
-        "least(greatest(coalesce(log_rent - fit, 0), -0.5), 0.5)",
-        "IF(log_area IS NULL, least(greatest(coalesce(log_rent - fit, 0), -0.5), 0.5), 0)",
-        "coalesce(log_area, rooms_area)",
-        "log_rent IS NULL",
-    )
-    return with_probability(checkpoint(with_membership(ads, cuts, ["url"], "was_cut")), features, "was_cut", "cut_probability")
+    labelled = with_membership(ads, cuts, ["url"], "was_cut").withColumn("is_training", ads["date_scraped"] < test_from)
+    return with_probability(checkpoint(labelled), _CUT_FEATURES, "was_cut", "cut_probability")
 
 
 def hedonic_rent_model(

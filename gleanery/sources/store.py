@@ -23,17 +23,13 @@ from gleanery.sources.folders import Folder, new_folder
 from gleanery.sources.tables import empty_table
 
 # Options under which text reads back exactly as it was written, and missing JSON values are explicit nulls.
-FORMAT_OPTIONS = {
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
-    "json": {"encoding": "UTF-8", "lineSep": "\n", "ignoreNullFields": False},
+_CSV = {"header": True, "escape": '"', "lineSep": "\n"}
+_WRITE_OPTIONS = {
+    "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "json": {"encoding": "UTF-8", "ignoreNullFields": False},
 }
+# A null marker that no text equals keeps a quoted empty text apart from an empty field.
+_READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": chr(0xFFFF)}}
 
 
 @dataclass(frozen=True)
@@ -146,7 +142,7 @@ class Store:
     def _layers(self, table: str) -> list[DataFrame]:
         entry, layers = self._entry(table), self._pending(table)
         for folder in self.folders(table):
-            schema, options = StructType.fromJson(entry["schema"]), FORMAT_OPTIONS.get(entry["format"], {})
+            schema, options = StructType.fromJson(entry["schema"]), _READ_OPTIONS.get(entry["format"], {})
             layers.append(self.spark.read.load(folder, entry["format"], schema, **options))
         return layers
 
@@ -164,7 +160,7 @@ class Store:
         return kept, keys, [Replace(rows, entry["format"]) for rows in parts]
 
     def _write(self, folder: str, part: Replace) -> None:
-        options = FORMAT_OPTIONS.get(part.format, {})
+        options = _WRITE_OPTIONS.get(part.format, {})
         part.rows.write.save(f"{self.root}/{folder}", part.format, partitionBy=list(part.partition_by), **options)
 
     def _last_version(self) -> int:

@@ -2,6 +2,8 @@
 
 import math
 import os
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,34 @@ def frame(rows, schema: str) -> DataFrame:
     return SparkSession.active().createDataFrame(_arrow(rows, schema), SCHEMAS.get(schema, schema))
 
 
+def evaluate(function, values, kind: str = "STRING") -> list:
+    """What a column function gives for each value."""
+    rows = frame(list(enumerate(values)), f"place INT, value {kind}").repartition(1)
+    return [row[1] for row in sorted(rows.select("place", function(rows["value"])).collect(), key=lambda row: row[0])]
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan after running the query, with the decisions of adaptive execution."""
+    result.collect()
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(values: dict):
+    """Change the session's configuration for the duration of a block."""
+    conf = SparkSession.active().conf
+    before = {key: conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            conf.set(key, value)
+
+
 def write_tables(folder: Path, **tables) -> str:
     """Make a data folder with the given rows, in which all other tables are empty."""
     folder.mkdir(exist_ok=True)
@@ -61,9 +91,10 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), (actual[len(expected) :][:3], expected[len(actual) :][:3])
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """Equal to the statement's result in column names, types and rows."""
-    actual, expected = result.toArrow(), pa.table(duck(data_dir).sql(sql))
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = pa.table(duck(data_dir).sql(sql))
     assert [(field.name, _plain(field.type)) for field in actual.schema] == [
         (field.name, _plain(field.type)) for field in expected.schema
     ]
