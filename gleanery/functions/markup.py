@@ -27,7 +27,6 @@ _BLOCKS = _HEADINGS | frozenset(
 _CELLS = frozenset(("td", "th", "caption"))
 _ROW_GROUPS = ("tbody", "thead", "tfoot")
 _TABLE_FRAME = frozenset(("table", "tr", *_ROW_GROUPS))
-_LISTS = frozenset(("ul", "ol", "dl"))
 _SPECIAL_TEXT_PARENTS = _TABLE_FRAME | {"head", "pre"}
 _SCOPE = _CELLS | {"body", "table", "object", "template"}
 # The ancestors that each table part needs below its table; the first name of a level is the implied one.
@@ -48,7 +47,9 @@ _END_TAG_SCOPE = {
     "p": _PARAGRAPH_SCOPE,
     "li": _SCOPE | {"ul", "ol"},
 }
+_OUTLINE = ("html", "head")
 _SPACE = " \t\n\f"
+_MAX_SHORTCUTS, _MAX_SHORTCUT_DEPTH = 4096, 64
 _MAX_DEPTH = 512  # Browsers attach deeper elements as siblings.
 _MAX_NAME_LENGTH, _MAX_ATTRIBUTES = 1000, 10_000  # Java's XML parser refuses documents beyond these.
 
@@ -56,10 +57,14 @@ _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _RAW_ELEMENT = "|".join(rf"{name}(?=[\s/>]){_TAG_BODY}>[^<]*+(?:<(?!/{name}[\s/>])[^<]*+)*+" for name in _RAW_TEXT)
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?"
 _MARKUP = re.compile(
-    rf"(<(?:/\w++>|(?=[stinxSTINX])(?i:{_RAW_ELEMENT})|/?[a-zA-Z]{_TAG_BODY}>?|{_COMMENT}))", re.ASCII | re.DOTALL
+    rf"(<(?:/\w++>|[a-z]\w?>|(?=[stinxSTINX])(?i:{_RAW_ELEMENT})|/?[a-zA-Z]{_TAG_BODY}>?|{_COMMENT}))", re.ASCII | re.DOTALL
+)
+_PROLOGUE = re.compile(
+    rf"\ufeff?(?:\s|<!doctype[^>]*>|<!--[^>]*-->)*+(?:<html(?=[\s>])({_TAG_BODY})>\s*)?", re.ASCII | re.IGNORECASE
 )
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_BODY})(>?)(.*)", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_PLAIN_ATTRIBUTE = re.compile(r'(?: [a-w][a-z-]{0,30}="[^"&<>\n\t]*")?')
 _ENTITY = re.compile(r"&(?:#0*([0-9]+);?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
 _NOT_IN_NAME = re.compile(r"^[^a-z]|[^a-z0-9_.-]|^(?=xmlns)")
 _CONTROL = re.compile("[\x01-\x08\x0b-\x1f\x7f-\x9f\u2028\ufffe\uffff]")
@@ -69,24 +74,21 @@ def well_formed(html: Column) -> Column:
     """The page as one XML document. Any text is accepted, and null gives a document without content."""
 
     def convert(pages: pa.Array) -> pa.Array:
-        read_markup = lru_cache(maxsize=4096)(_read_markup)
-        return pa.array([_to_xml(page.as_py() or "", read_markup) for page in pages], pages.type)
+        shortcuts, read_markup = {}, lru_cache(_MAX_SHORTCUTS)(_read_markup)
+        return pa.array([_to_xml(page.as_py() or "", shortcuts, read_markup) for page in pages], pages.type)
 
     return F.arrow_udf(convert, StringType())(html)
 
 
-def _to_xml(html, read_markup):
-    pieces = iter(_MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")))
-    writer = _Writer()
-    if text := next(pieces).removeprefix("\ufeff"):
-        writer.text(text)
-    for markup, text in zip(pieces, pieces):
-        action, name, xml = read_markup(markup)
-        if action:
-            action(writer, name, xml)
-        if text:
-            writer.text(text)
-    xml, n_controls = _CONTROL.subn(_character_code, writer.finish())
+def _to_xml(html, shortcuts, read_markup):
+    """The pieces of a page alternate between text and markup. NUL, which browsers drop, serves as a separator."""
+    if "\r" in html or "\0" in html:
+        html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    prologue = _PROLOGUE.match(html)
+    pieces = _MARKUP.split(html[prologue.end() :])
+    pieces[::2] = escape(_decode("\0".join(pieces[::2])), quote=False).split("\0")
+    content = _by_shortcuts(pieces, shortcuts) or _Writer().write(pieces, read_markup)
+    xml, n_controls = _CONTROL.subn(_character_code, f"<html{_attributes(prologue[1] or '')}><head>{content}")
     return '<?xml version="1.1"?>' + xml if n_controls else xml
 
 
@@ -113,46 +115,97 @@ def _xml_name(name):
     return _NOT_IN_NAME.sub("_", name.lower()) if len(name) < _MAX_NAME_LENGTH // 2 else "_"
 
 
+def _attributes(tag_body):
+    if _PLAIN_ATTRIBUTE.fullmatch(tag_body):
+        return tag_body
+    attributes = {}
+    for key, *value in _ATTRIBUTE.findall(tag_body)[:_MAX_ATTRIBUTES]:
+        text = escape(_decode("".join(value), in_attribute=True))
+        attributes.setdefault(_xml_name(key), text.replace("\n", "&#10;").replace("\t", "&#9;"))
+    return "".join(f' {key}="{value}"' for key, value in attributes.items())
+
+
 def _read_markup(markup):
     """One tag, comment or raw-text element as (writer method, element name, XML)."""
     tag = _TAG.match(markup)
     if not tag:
-        ignored = markup == "</>" or markup.lower().startswith("<!doctype")
-        return None if ignored else _Writer.comment, None, "<!---->"
+        return _Writer.verbatim, None, "" if markup.lower().startswith(("</>", "<!doctype")) else "<!---->"
     is_end, name, body, is_complete, content = tag.groups()
     name = _xml_name(name)
-    if not is_complete or (is_end and name in ("html", "head", "body", *_RAW_TEXT)):
-        return None, None, None
+    if not is_complete or name in ("html", "head") or (is_end and name in ("body", *_RAW_TEXT)):
+        return _Writer.verbatim, None, ""
     if is_end:
         return (_Writer.self_closed, name, "<br>") if name == "br" else (_Writer.end, name, f"</{name}>")
-    attributes = {}
-    for key, *value in _ATTRIBUTE.findall(body)[:_MAX_ATTRIBUTES]:
-        text = escape(_decode("".join(value), in_attribute=True))
-        attributes.setdefault(_xml_name(key), text.replace("\n", "&#10;").replace("\t", "&#9;"))
-    xml = "<" + name + "".join(f' {key}="{value}"' for key, value in attributes.items())
+    xml = f"<{name}{_attributes(body)}>"
     if name in _RAW_TEXT:
         content = _decode(content) if name in ("title", "textarea") else content
-        return _Writer.leaf, name, f"{xml}>{escape(content, quote=False)}</{name}>"
-    if name in ("html", "head", "body"):
-        return _Writer.outline, name, xml + ">"
-    return _Writer.self_closed if name in _VOID or body.endswith("/") else _Writer.start, name, xml + ">"
+        return _Writer.leaf, name, f"{xml}{escape(content, quote=False)}</{name}>"
+    return _Writer.self_closed if name in _VOID or body.endswith("/") else _Writer.start, name, xml
+
+
+def _by_shortcuts(pieces, shortcuts):
+    """What the writer would make of a page, at one dictionary lookup per tag; None if the page is too tangled."""
+    if len(shortcuts) > _MAX_SHORTCUTS:
+        shortcuts.clear()
+    steps, out = shortcuts.setdefault(_OUTLINE, _Steps(_OUTLINE, shortcuts)), pieces.copy()
+    for index in range(1, len(out), 2):
+        if steps.is_picky and out[index - 1].strip(_SPACE):
+            return None
+        out[index], steps = steps[out[index]]
+        if steps is None:
+            return None
+    return None if steps.is_picky and out[-1].strip(_SPACE) else "".join(out) + steps.end_tags
+
+
+class _Steps(dict):
+    """For one stack of open elements: what each markup writes and the steps after it, learnt from the writer."""
+
+    def __init__(self, names, shortcuts):
+        self.names, self.shortcuts = names, shortcuts
+        self.is_picky = names[-1] in _SPECIAL_TEXT_PARENTS
+        self.end_tags = "".join(f"</{name}>" for name in reversed(names))
+
+    def __missing__(self, markup):
+        action, name, xml = _read_markup(markup)
+        template, after = self.get((action, name)) or self._learn(action, name)
+        step = template.replace("\0", xml), after
+        if len(self) < _MAX_SHORTCUTS:
+            self[action, name], self[markup] = (template, after), step
+        return step
+
+    def _learn(self, action, name):
+        """Only a step that just adds to the output, and leaves nothing to remember but the stack, can be reused."""
+        writer, earlier = _Writer(self.names), ["?"] * len(self.names)
+        writer.out[:] = earlier
+        action(writer, name, "\0")
+        names, template = tuple(writer.names), "".join(writer.out[len(earlier) :])
+        looks_back = "?" in template or writer.out[: len(earlier)] != earlier
+        is_stray = names[-2] in _TABLE_FRAME and names[-1] not in _TABLE_PARTS
+        if looks_back or is_stray or writer.carried or name == "pre" or len(names) > _MAX_SHORTCUT_DEPTH:
+            return "", None
+        return template, self.shortcuts.setdefault(names, _Steps(names, self.shortcuts))
 
 
 class _Writer:
-    """Balances a stream of tags while it writes them out."""
+    """Balances a stream of tags while it writes them out, inside elements that are open already."""
 
-    def __init__(self):
-        self.out = ["<html>", "<head>"]
+    def __init__(self, names=_OUTLINE):
         # The open elements, and where their start tags are in the output.
-        self.names, self.starts = ["html", "head"], [0, 1]
+        self.names, self.starts, self.out = list(names), list(range(len(names))), [""] * len(names)
         # Formatting elements cut short by the end of a block; they continue in the next one.
         self.carried = []
 
-    def finish(self):
+    def write(self, pieces, read_markup):
+        for index, piece in enumerate(pieces):
+            if index % 2:
+                action, name, xml = read_markup(piece)
+                action(self, name, xml)
+            elif piece:
+                self.text(piece)
         self._pop_to(0)
         return "".join(self.out)
 
-    def comment(self, _name, xml):
+    def verbatim(self, _name, xml):
         self.out.append(xml)
 
     def leaf(self, name, xml):
@@ -160,15 +213,7 @@ class _Writer:
             self._enter_body()
         self.out.append(xml)
 
-    def outline(self, name, xml):
-        if name == "body":
-            self._enter_body()
-        if name in self.names:
-            self.out[self.starts[self.names.index(name)]] = xml
-
     def text(self, text):
-        if "&" in text or "<" in text or ">" in text:
-            text = escape(_decode(text), quote=False)
         if self.carried or self.names[-1] in _SPECIAL_TEXT_PARENTS:
             if self.names[-1] == "pre":
                 text = text.removeprefix("\n") if self.starts[-1] == len(self.out) - 1 else text
@@ -182,13 +227,15 @@ class _Writer:
 
     def start(self, name, xml):
         names = self.names
-        if names[1] == "head" and name not in _HEAD_CONTENT:
+        if name == "body":
+            self._enter_body(xml)
+            return
+        if name not in _HEAD_CONTENT:
             self._enter_body()
-        if name in _SIBLINGS and names[-1] not in _LISTS:
+        if name in _SIBLINGS:
             self._close(_SIBLINGS[name], _ITEM_SCOPE)
         if name in _BLOCKS:
-            if "p" in names:
-                self._close(("p",), _PARAGRAPH_SCOPE)
+            self._close(("p",), _PARAGRAPH_SCOPE)
             if names[-1] in _HEADINGS and name in _HEADINGS:
                 self._pop_to(len(names) - 1)
         elif name in _TABLE_PARTS:
@@ -196,10 +243,9 @@ class _Writer:
                 return
             self._reach_table_level(_TABLE_PARTS[name])
         elif name not in _HEAD_CONTENT:
-            if name == "a" and (self.carried or "a" in names):
+            if name == "a":
                 self._end_formatting("a")
-            if self.carried:
-                self._reopen()
+            self._reopen()
         self._push(name, xml)
 
     def self_closed(self, name, xml):
@@ -251,10 +297,10 @@ class _Writer:
             self._pop_to(depth)
         return depth
 
-    def _enter_body(self):
+    def _enter_body(self, xml="<body>"):
         if self.names[1] == "head":
             self._pop_to(1)
-            self._push("body", "<body>")
+            self._push("body", xml)
 
     def _put_before_table(self, xml):
         """Content of a table that is in none of its cells goes in front of the table."""
@@ -263,8 +309,6 @@ class _Writer:
         self.out[start] = earlier + xml + bracket + tag
 
     def _reach_table_level(self, levels):
-        if levels and self.names[-1] in levels[-1]:
-            return
         depth = self._find(("table",), ()) + 1
         for allowed in levels:
             if depth == len(self.names) or self.names[depth] not in allowed:

@@ -39,7 +39,7 @@ def assemble_date(year: Column, month: Column, day: Column) -> Column:
     """The date with these parts; null if a part is null or the calendar has no such day."""
     zero = F.lit(0)
     parts = (part.try_cast("int") for part in (year, month, day))
-    return F.to_date(F.try_make_timestamp_ntz(*parts, zero, zero, zero))
+    return F.try_make_timestamp_ntz(*parts, zero, zero, zero).cast("date")
 
 
 def lenient_date(text: Column) -> Column:

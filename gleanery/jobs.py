@@ -1,7 +1,7 @@
 """All runnable jobs in one place. Each takes a session and a data folder, and returns a DataFrame."""
 
-from gleanery.plans.ads import extraction, ingest, selector_learning, sql_sync, validation
-from gleanery.plans.campaign import cleaning, clients, files, reports
+from gleanery.plans.ads import extraction, ingest, rejections, selector_learning, sql_sync, validation
+from gleanery.plans.campaign import cleaning, clients, files, profiles, reports
 from gleanery.plans.crawl import archive, requests, result_pages, routes
 from gleanery.plans.crawl import monitoring as crawl_monitoring
 from gleanery.plans.market import comparables, dynamics, matching, models, quality, rent_index, segments, study
@@ -22,12 +22,14 @@ JOBS_BY_SUBJECT = {
         requests.filter_offsite_requests,
         requests.dedupe_requests,
         requests.restore_page_context,
+        requests.retry_failed_fetches,
         requests.approx_known_url_screen,
         routes.follow_pagination,
         routes.resolve_moved_ads,
         archive.archive_page_versions,
         crawl_monitoring.ad_sighting_summary,
         crawl_monitoring.crawl_coverage,
+        crawl_monitoring.crawl_rate_audit,
     ),
     "ads": (
         extraction.extract_ads_a,
@@ -37,9 +39,12 @@ JOBS_BY_SUBJECT = {
         selector_learning.relearn_field_selectors,
         validation.validate_listing_items,
         validation.quarantine_ad_pages,
-        validation.recover_rejected_items,
-        validation.repeatedly_rejected_ads,
         validation.export_item_feed,
+        rejections.item_rule_report,
+        rejections.unreadable_value_shapes,
+        rejections.recover_rejected_items,
+        rejections.repeatedly_rejected_ads,
+        ingest.preview_last_seen,
         ingest.ingest_portal_a,
         ingest.ingest_portal_b,
         ingest.load_listing_items,
@@ -50,6 +55,7 @@ JOBS_BY_SUBJECT = {
         checks.extract_check_prices,
         tracking.track_prices,
         tracking.track_portal_b_prices,
+        tracking.track_moved_ad_prices,
         tracking.append_price_changes,
         daily_cycle.replay_daily_cycle,
         history.rebuild_price_history,
@@ -67,6 +73,8 @@ JOBS_BY_SUBJECT = {
         cleaning.clean_campaign_files,
         cleaning.clean_campaign_rows,
         cleaning.campaign_check_report,
+        profiles.campaign_value_mappings,
+        profiles.campaign_delivery_drift,
         clients.upsert_client_master,
         reports.campaign_conversion_cube,
         reports.campaign_monthly_economics,

@@ -6,17 +6,16 @@ Whatever they learn comes from the training rows alone. Features and labels are
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.keyed import lookup
 
 _PENALTY = 0.001
-_HASHED_FEATURES = 2**14
 _SCORE_BINS = 10_000
 
 
@@ -39,32 +38,26 @@ def with_group_means(rows: DataFrame, means: Mapping[str, tuple[str, str]], prio
 
 
 def with_linear_estimate(rows: DataFrame, features: Sequence[str], label: str, estimate: str) -> DataFrame:
-    """Fit a ridge regression in one pass over the labelled training rows, and add its ``estimate`` to all rows."""
+    """Add the ``estimate`` of a ridge regression, fitted in one pass; null without labelled training rows."""
+    regression = LinearRegression(solver="normal", regParam=_PENALTY)
+    return _fit_and_score(regression, rows, features, label, estimate, F.col("prediction"))
+
+
+def with_probability(rows: DataFrame, features: Sequence[str], label: str, probability: str) -> DataFrame:
+    """Add the ``probability`` that a logistic regression gives a boolean label; null without training rows."""
+    regression = LogisticRegression(family="binomial", regParam=_PENALTY, tol=1e-3, probabilityCol="_chances")
+    return _fit_and_score(regression, rows, features, label, probability, vector_to_array(F.col("_chances"))[1])
+
+
+def _fit_and_score(
+    estimator: Estimator, rows: DataFrame, features: Sequence[str], label: str, name: str, score: Column
+) -> DataFrame:
     vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
     table = rows.withColumns({"features": vector, "label": F.expr(f"double({label})")})
     training = table.where("is_training AND label IS NOT NULL")
     if training.isEmpty():
-        return rows.selectExpr("*", f"double(NULL) AS {estimate}")
-    model = LinearRegression(solver="normal", regParam=_PENALTY, predictionCol=estimate).fit(training)
-    return model.transform(table).drop("features", "label")
-
-
-def with_probability(
-    rows: DataFrame, features: Sequence[str], label: str, probability: str, categories: Sequence[str] = ()
-) -> DataFrame:
-    """Fit a logistic regression for a boolean label, and add its ``probability`` to all rows.
-
-    The text columns ``categories`` are hashed, so their number of values is not limited and none is collected.
-    """
-    if rows.where("is_training").isEmpty():
-        return rows.selectExpr("*", f"double(NULL) AS {probability}")
-    numbers = {f"_feature_{index}": feature for index, feature in enumerate(features)}
-    table = rows.selectExpr("*", f"double({label}) AS label", *(f"double({numbers[name]}) AS {name}" for name in numbers))
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=[*numbers, *categories], outputCol="features")
-    hashed = hasher.transform(table)
-    regression = LogisticRegression(family="binomial", regParam=_PENALTY, tol=1e-4, probabilityCol="_chances")
-    scored = regression.fit(hashed.where("is_training")).transform(hashed)
-    return scored.select(*rows.columns, vector_to_array(scored["_chances"])[1].alias(probability))
+        return rows.selectExpr("*", f"double(NULL) AS {name}")
+    return estimator.fit(training).transform(table).select(*rows.columns, score.alias(name))
 
 
 def regression_report(rows: DataFrame, actual: str, estimate: str) -> DataFrame:

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.tables import shuffle_partitions
+
 _SLICES_PER_PARTITION = 32
 
 
@@ -28,7 +30,7 @@ class Timeline:
 def slice_of(rows: DataFrame, position: str) -> str:
     """SQL that cuts the range of the integer expression ``position`` into many slices per shuffle partition."""
     low, high = rows.selectExpr(f"min({position})", f"max({position})").first()
-    n_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
     return f"({position}) DIV {1 if low is None else (high - low) // n_slices + 1}"
 
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gleanery.operators.keyed import lookup
+from gleanery.operators.tables import shuffle_partitions
 from gleanery.sources.folders import checkpoint
 
 # (how much longer this text is than its partner, which third of the partner, how far that third has moved)
@@ -52,12 +53,18 @@ def _thirds(texts: DataFrame, keys: Sequence[str], placements: list[tuple[int, i
 
 
 def _deletions(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Delete position ``i`` and then position ``j`` of the rest. A position past the end deletes nothing."""
+    """Delete position ``i`` and then position ``j`` of the rest. A position past the end deletes nothing.
+
+    Of equal neighbouring characters only the first is tried. The rows multiply here, so they are spread first.
+    """
     return (
-        texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
-        .selectExpr("*", "overlay(text, '', i, 1) AS rest", "explode(sequence(i, greatest(i, length(text)))) AS j")
+        texts.repartition(shuffle_partitions(texts), *keys, "text")
+        .selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
+        .where("i = 1 OR substr(text, i, 1) != substr(text, i - 1, 1)")
+        .selectExpr("*", "overlay(text, '', i, 1) AS rest")
+        .selectExpr("*", "explode(sequence(i, greatest(i, length(text)))) AS j")
+        .where("j = i OR substr(rest, j, 1) != substr(rest, j - 1, 1)")
         .selectExpr(*keys, "text", f"xxhash64({', '.join(keys)}, overlay(rest, '', j, 1)) AS signature")
-        .distinct()
     )
 
 

@@ -1,4 +1,4 @@
-"""Split a table into several, and stack several into one."""
+"""Small helpers for whole tables."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def split_tables(rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
     """One projection per name. Each keeps every row, repeats included."""
     return {name: rows.select(*chosen) for name, chosen in columns.items()}

@@ -6,7 +6,7 @@ field, the ad votes for those selectors, and each day's winner is compared with
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from html import unescape
@@ -15,15 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.parsing import lenient_date, lenient_int
-from gleanery.operators.keyed import lookup
-from gleanery.operators.selectors import field_texts, with_document
+from gleanery.operators.keyed import first_per_key
+from gleanery.operators.selectors import Field, field_texts, with_document
+from gleanery.operators.tables import shuffle_partitions
 from gleanery.plans.ads.extraction import AD_FIELDS
 from gleanery.plans.ads.stored import stored_ads
+from gleanery.plans.ads.validation import FIELD_READERS
 from gleanery.plans.crawl.layouts import LAYOUTS, Layout, pages_of, per_portal
 from gleanery.sources.tables import read_pages, read_table
 
-_READERS = {"price_chf": lenient_int, "area_m2": lenient_int, "utilities_chf": lenient_int, "date_available": lenient_date}
 _TAG_AND_TEXT = re.compile(r"<(/?)([^\s>]+)[^>]*>([^<]*)")
 _LABEL = re.compile(r'[^"\d]{2,40}')
 _NODES_TYPE = "ARRAY<STRUCT<text STRING, selectors ARRAY<STRUCT<path STRING, position INT>>>>"
@@ -60,66 +60,81 @@ def _text_nodes(document):
             yield text, [(path, matched[path]) for path in paths]
 
 
+def labelled_pages(pages: DataFrame, listings: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """Each stored ad's last page of each day, beside the stored values. So an ad has one vote a day."""
+    fetches = pages_of(pages, layouts, "ad", "price").where("html != ''")
+    ad_key = per_portal(layouts, lambda layout: layout.ad_key(pages["url"])).alias("url")
+    keyed = fetches.select("portal", ad_key, F.expr("date(fetched_at) AS fetch_date"), "seq", "html")
+    daily = first_per_key(keyed, ["url", "portal", "fetch_date"], [F.desc("seq")])
+    ads = stored_ads(listings).withColumnRenamed("zip", "zip_code").select("url", *AD_FIELDS)
+    return daily.repartition(shuffle_partitions(daily), "url").join(ads, "url")
+
+
 def selector_votes(pages: DataFrame, listings: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Per portal, day, field and selector, the number of ads for which the selector gives the stored value.
+    """Per portal, day, field and selector, the ads for which it gives the stored value.
 
-    ``source`` is ``proposed`` for a candidate and ``in_use`` for the layout's own selector. The row with
-    ``stored`` counts the ads that have a value at all.
+    ``n_missed`` counts those of them for which the selector in use does not. The row without a selector counts
+    all ads that have a stored value.
     """
-    document, url, text = F.col("document"), F.col("url"), F.col("text")
-
-    def gives_stored(layout: Layout, name: str) -> Column:
-        cleaned = layout.fields[name].clean(text)
-        value = _READERS[name](cleaned) if name in _READERS else cleaned
-        own_node = F.expr(f"source = 'proposed' OR field_index = {list(layout.fields).index(name)}")
-        return F.when(F.expr(f"source = 'stored' AND {name} IS NOT NULL") | (own_node & (value == F.col(name))), name)
-
-    parsed = with_document(pages_of(pages, layouts, "ad", "price").where("html != ''")).select(
-        "portal",
-        F.to_date("fetched_at").alias("fetch_date"),
-        per_portal(layouts, lambda layout: layout.ad_key(url)).alias("url"),
-        per_portal(layouts, lambda layout: field_texts(document, layout.fields.values())).alias("in_use"),
-        text_nodes(document).alias("proposed"),
-    )
-    ads = stored_ads(listings).withColumnRenamed("zip", "zip_code").select("url", *AD_FIELDS)
-    nodes = """inline(concat(
-        transform(proposed, node -> ('proposed' AS source, node.text AS text, node.selectors AS selectors, -1 AS field_index)),
-        transform(in_use, (text, index) -> ('in_use' AS source, text AS text, NULL AS selectors, index AS field_index)),
-        array(('stored' AS source, NULL AS text, NULL AS selectors, -1 AS field_index))))"""
-    fields = per_portal(layouts, lambda layout: F.array(*(gives_stored(layout, name) for name in layout.fields)))
+
+    def fields_given_by(text_for: Callable[[int], Column]) -> Column:
+        def name_if_right(index: int, name: str, field: Field) -> Column:
+            cleaned = field.clean(text_for(index))
+            return F.when((FIELD_READERS[name](cleaned) if name in FIELD_READERS else cleaned) == F.col(name), name)
+
+        def names(layout: Layout) -> Column:
+            return F.array(*(name_if_right(index, *entry) for index, entry in enumerate(layout.fields.items())))
+
+        return F.array_compact(per_portal(layouts, names))
+
+    document = F.col("document")
+    in_use = per_portal(layouts, lambda layout: field_texts(document, layout.fields.values()))
+    stored = F.expr("array(" + ", ".join(f"IF({name} IS NULL, NULL, '{name}')" for name in AD_FIELDS) + ")")
     return (
-        lookup(parsed, ads, ["url"], "inner")
-        .selectExpr("*", nodes)
-        .withColumn("field_name", F.explode(fields))
+        with_document(labelled_pages(pages, listings, layouts))
+        .withColumns({"in_use": in_use, "nodes": text_nodes(document)})
+        .withColumn("found", fields_given_by(lambda index: F.get("in_use", index)))
+        .selectExpr("*", "inline(array_append(nodes, NULL))")
+        .withColumn("given", F.when(F.isnull("text"), stored).otherwise(fields_given_by(lambda _: F.col("text"))))
+        .selectExpr("*", "explode_outer(given) AS field_name")
         .where("field_name IS NOT NULL")
         .selectExpr("*", "inline_outer(selectors)")
-        .groupBy("portal", "fetch_date", "field_name", "source", "path", "position")
-        .agg(F.expr("count(DISTINCT url) AS n_ads"))
+        .groupBy("portal", "fetch_date", "field_name", "path", "position")
+        .agg(F.expr("count(*) AS n_ads"), F.expr("count_if(NOT array_contains(found, field_name)) AS n_missed"))
     )
 
 
-def best_selectors(votes: DataFrame, min_ads: int = 3) -> DataFrame:
-    """The winner of `selector_votes` per portal, day and field; on a tie, a selector that names a label.
+def best_selectors(votes: DataFrame, min_ads: int = 3, min_gain: float = 0.25) -> DataFrame:
+    """The winner of `selector_votes` per portal, day and field.
 
-    ``should_replace`` is true where it is right for at least ``min_ads`` ads and the selector in use for fewer
-    than half as many.
+    A selector ``should_replace`` the one in use if it recovers at least ``min_ads`` ads, and ``min_gain`` times
+    as many as that one gets right. Failing such a selector, the one that is right most often is reported.
     """
-    ranking = "struct(n_ads, contains(path, 'following-sibling'), -position, path, position)"
+    # A bare position shifts as soon as a page leaves a row out, so a label wins unless it is clearly worse.
+    weight = "IF(contains(path, 'following-sibling'), 1, 0.8)"
+    leader = "max(struct({} * {} AS score, n_ads, n_missed, path, position)) FILTER (WHERE path IS NOT NULL)".format
     days = votes.groupBy("portal", "fetch_date", "field_name").agg(
-        F.expr(f"max({ranking}) FILTER (WHERE source = 'proposed') AS best"),
-        F.expr("sum(IF(source = 'stored', n_ads, 0)) AS n_ads"),
-        F.expr("sum(IF(source = 'in_use', n_ads, 0)) AS n_right_in_use"),
+        F.expr(f"{leader('n_ads', weight)} AS most_right"),
+        F.expr(f"{leader('n_missed', weight)} AS most_recovering"),
+        F.expr("sum(IF(path IS NULL, n_ads, 0)) AS n_ads"),
+        F.expr("sum(IF(path IS NULL, n_ads - n_missed, 0)) AS n_right_in_use"),
     )
-    return days.where("best IS NOT NULL").selectExpr(
-        "portal",
-        "fetch_date",
-        "field_name",
-        "best.path",
-        "best.position",
-        "n_ads",
-        "best.n_ads AS n_right",
-        "n_right_in_use",
-        f"best.n_ads >= {min_ads} AND best.n_ads > 2 * n_right_in_use AS should_replace",
+    should_replace = f"most_recovering.n_missed >= greatest({min_ads}, {min_gain} * n_right_in_use)"
+    return (
+        days.where("most_right IS NOT NULL")
+        .selectExpr("*", f"IF({should_replace}, most_recovering, most_right) AS best")
+        .selectExpr(
+            "portal",
+            "fetch_date",
+            "field_name",
+            "best.path",
+            "best.position",
+            "n_ads",
+            "best.n_ads AS n_right",
+            "n_right_in_use",
+            "best.n_missed AS n_recovered",
+            f"{should_replace} AS should_replace",
+        )
     )
 
 

@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.functions.parsing import lenient_date, lenient_int
-from gleanery.functions.text import THOUSANDS_MARK, blank_to_null
-from gleanery.operators.stages import Stage, accepted, apply_stages, cleaning, defaulting, rejected, requiring
+from gleanery.functions.text import blank_to_null
+from gleanery.operators.stages import Stage, Step, accepted, apply_stages, cleaning, defaulting, rejected, requiring
 from gleanery.plans.ads.extraction import read_ad_pages
 from gleanery.plans.crawl.layouts import LAYOUTS, Layout
 from gleanery.sources.store import Replace, Store, Upsert
@@ -15,23 +14,28 @@ from gleanery.sources.tables import column_names, read_pages, read_table
 
 ITEM_COLUMNS = tuple("zip_code" if name == "zip" else name for name in column_names("listings"))
 
+FIELD_READERS: Mapping[str, Step] = {
+    "price_chf": lenient_int,
+    "area_m2": lenient_int,
+    "utilities_chf": lenient_int,
+    "date_available": lenient_date,
+}
+# What a typed item must meet, under the reason for which it is otherwise rejected. The first failure counts.
+REQUIREMENTS = {
+    "bad_price": "price_chf IS NOT NULL",
+    "bad_zip": r"zip_code RLIKE r'\A\p{Nd}{4}\z'",
+    "no_rooms": "rooms IS NOT NULL",
+    "no_location": "address IS NOT NULL AND city IS NOT NULL AND canton IS NOT NULL",
+}
+_TEXT_FIELDS = ("address", "zip_code", "city", "canton", "rooms", "floor")
+
 # Defaults, then typing, then validation. The gaps between the priorities leave room for stages of your own.
 ITEM_STAGES: Mapping[int, Stage] = {
     10: defaulting("area_m2", "floor", "utilities_chf", "date_available"),
-    20: cleaning(
-        **dict.fromkeys(("address", "zip_code", "city", "canton", "rooms", "floor"), blank_to_null),
-        **dict.fromkeys(("price_chf", "area_m2", "utilities_chf"), lenient_int),
-        date_available=lenient_date,
-    ),
-    30: requiring(
-        bad_price="price_chf IS NOT NULL",
-        bad_zip=r"zip_code RLIKE r'\A\p{Nd}{4}\z'",
-        no_rooms="rooms IS NOT NULL",
-        no_location="address IS NOT NULL AND city IS NOT NULL AND canton IS NOT NULL",
-    ),
+    20: cleaning(**dict.fromkeys(_TEXT_FIELDS, blank_to_null), **FIELD_READERS),
+    30: requiring(**REQUIREMENTS),
 }
 BEFORE_TYPING = 15
-REJECT_REASONS = ("bad_price", "bad_zip", "no_rooms", "no_location")
 
 
 def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,38 +64,6 @@ def rejected_pages(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Dat
     )
 
 
-def plain_amount(text: Column) -> Column:
-    """``"1'850.-"`` and ``"1’850"`` become ``"1850"``."""
-    return F.regexp_replace(F.translate(text, THOUSANDS_MARK + "'", ""), r"\.-\z", "")
-
-
-def stage_effects(items: DataFrame, extra_stages: Mapping[int, Stage]) -> DataFrame:
-    """The items whose verdict or utility costs change when the extra stages join the standard ones."""
-    before = judge_items(items).selectExpr("scraped.*", "reject_reason AS old_reason", "utilities_chf AS old_utilities")
-    after = judge_items(before, {**ITEM_STAGES, **extra_stages})
-    changed = after.where("NOT (reject_reason <=> old_reason AND utilities_chf <=> old_utilities)")
-    return changed.selectExpr("seq", "url", "old_reason", "reject_reason AS new_reason", "price_chf", "utilities_chf")
-
-
-def repeated_rejections(judged: DataFrame) -> DataFrame:
-    """The URLs rejected on two days or more, and whether a later item has ``mended`` them."""
-    failures = "FILTER (WHERE reject_reason IS NOT NULL)"
-    per_day = judged.groupBy("url", "date_scraped").agg(
-        F.expr("count(reject_reason) AS n_rejected"),
-        F.expr(f"max(struct(date_scraped, seq, reject_reason)) {failures} AS failure"),
-        F.expr("max(struct(date_scraped, seq, reject_reason)) AS latest"),
-    )
-    per_url = per_day.groupBy("url").agg(
-        F.expr("sum(n_rejected) AS n_rejected"),
-        F.expr("count(failure) AS n_days"),
-        F.expr("min(failure.date_scraped) AS first_rejected"),
-        F.expr("max(failure).date_scraped AS last_rejected"),
-        F.expr("max(failure).reject_reason AS last_reason"),
-        F.expr("max(latest).reject_reason IS NULL AS mended"),
-    )
-    return per_url.where("n_days >= 2")
-
-
 def validate_listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every scraped item and give its first failure: price, then postcode, rooms and location."""
     return judge_items(read_items(spark, data_dir)).select(*ITEM_COLUMNS, "reject_reason")
@@ -107,14 +79,3 @@ def quarantine_ad_pages(spark: SparkSession, data_dir: str, target: str | None =
     """Put ad pages that give no valid listing into the table ``quarantined_pages``. Returns it without HTML."""
     change = Upsert(rejected_pages(read_pages(spark, data_dir)), ["seq"])
     return Store(spark, target).commit({"quarantined_pages": change}).read("quarantined_pages").drop("html")
-
-
-def recover_rejected_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which ads and utility costs an extra stage for thousands marks would win back."""
-    amounts = cleaning(price_chf=plain_amount, utilities_chf=plain_amount)
-    return stage_effects(read_items(spark, data_dir), {BEFORE_TYPING: amounts})
-
-
-def repeatedly_rejected_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ads that every crawl fetches in vain, because a rejected ad is never stored and so stays new."""
-    return repeated_rejections(judge_items(read_items(spark, data_dir)))

@@ -3,7 +3,7 @@
 Each header is joined to its file's lines, so a file is never gathered in one task, however large it is.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.csv_text import csv_fields, csv_header, missing_to_null
@@ -12,7 +12,7 @@ from gleanery.operators.keyed import lookup
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Replace, Store
 from gleanery.sources.tables import column_types, read_table, spread
-from gleanery.sources.text_files import read_numbered_lines
+from gleanery.sources.text_files import numbered_lines, with_source_file
 
 RECORD_KEY = ("delivery_id", "line_no")
 DATA_TYPES = {name: kind for name, kind in column_types("campaign_raw").items() if name not in RECORD_KEY}
@@ -34,10 +34,15 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of CSV files in a folder or glob. The last number in a file's name is its ``delivery_id``."""
-    number = r"regexp_extract(file_path, r'([0-9]+)[^0-9/]*\z')"
-    delivery_id = f"coalesce(try_cast({number} AS BIGINT), raise_error(concat('no number in the name of ', file_path)))"
-    return read_numbered_lines(spark, path).selectExpr(f"{delivery_id} AS delivery_id", "line_no", "line AS csv_line")
+    """The `delivery_lines` of the CSV files in a folder or glob."""
+    return delivery_lines(with_source_file(spark.read.text(path)))
+
+
+def delivery_lines(text: DataFrame) -> DataFrame:
+    """Text `with_source_file` as delivered lines. The last number in a file's name is its ``delivery_id``."""
+    number = r"try_cast(regexp_extract(file_path, r'([0-9]+)[^0-9/]*\z') AS BIGINT)"
+    delivery_id = f"coalesce({number}, raise_error('no number in the name of ' || file_path)) AS delivery_id"
+    return numbered_lines(text).selectExpr(delivery_id, "line_no", "line AS csv_line")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -48,19 +53,23 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``is_record``, its typed values, and any ``flaw`` that makes its delivery unreadable."""
-    wanted = f"array({', '.join(map(repr, DATA_TYPES))})"
+    names = {kind: [name for name in DATA_TYPES if DATA_TYPES[name] == kind] for kind in _READERS}
+    position = "name -> int(array_position(header, name)) - 1"
     bindings = headers(lines).selectExpr(
         "delivery_id",
         "size(header) AS n_columns",
-        f"array_except({wanted}, header) AS absent",
-        f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS positions",
+        f"array_except(array{tuple(DATA_TYPES)}, header) AS absent",
+        *(f"transform(array{tuple(names[kind])}, {position}) AS {kind}_positions" for kind in names),
     )
+
+    def typed(kind: str) -> Column:
+        return F.transform(f"{kind}_positions", lambda position: _READERS[kind](F.get("fields", position)))
+
+    # Sixteen separate conversions would generate a method too long for the JVM to compile; three arrays do not.
     split = lines.withColumns({"is_record": F.expr(_IS_RECORD), "fields": csv_fields(lines["csv_line"])})
-    values = (
-        _READERS[kind](F.expr(f"get(fields, positions[{index}])")).alias(name)
-        for index, (name, kind) in enumerate(DATA_TYPES.items())
-    )
-    return lookup(split, bindings, ["delivery_id"]).select(*RECORD_KEY, *values, "is_record", F.expr(f"{_FLAW} AS flaw"))
+    arrays = lookup(split, bindings, ["delivery_id"]).withColumns({f"{kind}_values": typed(kind) for kind in names})
+    values = (f"get({kind}_values, {names[kind].index(name)}) AS {name}" for name, kind in DATA_TYPES.items())
+    return arrays.selectExpr(*RECORD_KEY, *values, "is_record", f"{_FLAW} AS flaw")
 
 
 def column_profiles(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.learning import ranking_report, with_probability
+from gleanery.operators.learning import ranking_report, with_group_means, with_probability
 from gleanery.plans.campaign.cleaning import CAMPAIGN_YEAR, read_clean_records
 from gleanery.plans.campaign.files import RECORD_KEY
 from gleanery.sources.folders import checkpoint
@@ -18,31 +18,40 @@ from gleanery.sources.store import Replace, Store
 _COUNTS = ("count(*) AS n_records", "count_if(campaign_outcome) AS n_subscribed")
 
 # The month and the price index are left out: later contacts lie beyond any of their values seen in training.
-_RESPONSE_CATEGORIES = {
-    "job": "job",
-    "marital": "marital",
-    "education": "education",
-    "age_group": "string(IF(age BETWEEN 0 AND 120, least(age DIV 5, 14), NULL))",
-    "credit_default": "string(credit_default)",
-    "mortgage": "string(mortgage)",
-    "previous_outcome": "string(previous_outcome)",
-}
-_RESPONSE_NUMBERS = {
+_RESPONSE_INPUTS = {
+    "age_group": "IF(age BETWEEN 0 AND 120, least(age DIV 5, 14), NULL)",
     "calls": "ln(least(greatest(number_contacts, 1), 100))",
-    "interest_rate": "IF(abs(euribor_three_months) < 100, euribor_three_months, 0)",
-    "has_interest_rate": "IF(abs(euribor_three_months) < 100, 1, 0)",
+    "interest_rate": "IF(abs(euribor_three_months) < 100, euribor_three_months, NULL)",
 }
+_RESPONSE_RATES = {f"{group}_rate": (group, "int(subscribed)") for group in ("job", "education", "age_group")}
+_RESPONSE_FEATURES = (
+    *(f"ln(({rate} + 0.001) / (1.001 - {rate}))" for rate in _RESPONSE_RATES),
+    "previous_outcome <=> true",
+    "mortgage <=> true",
+    "credit_default <=> true",
+    "calls",
+    "coalesce(interest_rate, 0)",
+    "interest_rate IS NULL",
+)
 
 
 def conversion_cube(records: DataFrame) -> DataFrame:
     """Subscription rates by every subset of job, education and marital status; ``rolled_up`` is the grouping id."""
     groups = ("job", "education", "marital")
-    clients = records.where("campaign_outcome IS NOT NULL").groupBy(*groups, "client_id").agg(*map(F.expr, _COUNTS))
-    cube = clients.cube(*groups).agg(
-        F.expr("int(grouping_id()) AS rolled_up"),
-        F.expr("sum(n_records) AS n_records"),
-        F.expr("count(DISTINCT client_id) AS n_clients"),
-        F.expr("sum(n_subscribed) AS n_subscribed"),
+    profiles = records.where("campaign_outcome IS NOT NULL").groupBy(*groups, "client_id").agg(*map(F.expr, _COUNTS))
+    # A client with a single profile counts once in every subset; only the others' ids have to enter the cube.
+    is_settled = "client_id IS NOT NULL AND count(*) OVER (PARTITION BY client_id) = 1 AS is_settled"
+    sums = [F.expr(f"sum({count}) AS {count}") for count in ("n_records", "n_subscribed")]
+    cube = (
+        profiles.selectExpr("*", is_settled)
+        .groupBy(*groups, F.expr("IF(is_settled, NULL, client_id) AS client_id"))
+        .agg(F.expr("count_if(is_settled) AS n_settled"), *sums)
+        .cube(*groups)
+        .agg(
+            F.expr("int(grouping_id()) AS rolled_up"),
+            F.expr("sum(n_settled) + count(DISTINCT client_id) AS n_clients"),
+            *sums,
+        )
     )
     rate = "n_subscribed / n_records AS subscription_rate"
     return cube.selectExpr("rolled_up", *groups, "n_records", "n_clients", "n_subscribed", rate)
@@ -90,12 +99,15 @@ def response_probabilities(records: DataFrame, test_from: date) -> DataFrame:
 
     The length of the call is no feature, since it is not known when deciding whom to call.
     """
-    inputs = (f"{value} AS {name}" for name, value in {**_RESPONSE_CATEGORIES, **_RESPONSE_NUMBERS}.items())
-    is_training = f"last_contact_date < DATE '{test_from}' AS is_training"
-    rows = checkpoint(
-        _dated_outcomes(records).selectExpr(*RECORD_KEY, "client_id", "campaign_outcome AS subscribed", is_training, *inputs)
+    contacts = _dated_outcomes(records).selectExpr(
+        *RECORD_KEY,
+        *("client_id", "job", "education", "previous_outcome", "mortgage", "credit_default"),
+        *(f"{value} AS {name}" for name, value in _RESPONSE_INPUTS.items()),
+        "campaign_outcome AS subscribed",
+        f"last_contact_date < DATE '{test_from}' AS is_training",
     )
-    scored = with_probability(rows, list(_RESPONSE_NUMBERS), "subscribed", "probability", list(_RESPONSE_CATEGORIES))
+    rows = checkpoint(with_group_means(checkpoint(contacts), _RESPONSE_RATES, prior_rows=30))
+    scored = with_probability(rows, _RESPONSE_FEATURES, "subscribed", "probability")
     later = scored.where("NOT is_training AND probability IS NOT NULL")
     return later.select(*RECORD_KEY, "client_id", "subscribed", "probability")
 

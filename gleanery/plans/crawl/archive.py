@@ -10,6 +10,12 @@ from gleanery.sources.tables import read_table
 VERSION_COLUMNS = ("url", "version_no", "seq", "first_date", "last_date", "n_fetches", "html_bytes")
 
 
+def fetch_timeline(pages: DataFrame, key: str) -> Timeline:
+    """The order in which the pages with one value of ``key`` were fetched."""
+    millis = "timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01', fetched_at)"
+    return Timeline(key, ("fetched_at", "seq"), slice_of(pages, millis))
+
+
 def page_versions(pages: DataFrame) -> DataFrame:
     """One row per run of consecutive fetches of a URL with the same HTML, with that HTML.
 
@@ -17,9 +23,8 @@ def page_versions(pages: DataFrame) -> DataFrame:
     """
     fetched = pages.where("html IS NOT NULL")
     digests = fetched.selectExpr("url", "fetched_at", "seq", "unhex(sha2(html, 256)) AS digest").distinct()
-    moment = slice_of(pages, "timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01', fetched_at)")
     versions = (
-        with_run_number(digests, Timeline("url", ("fetched_at", "seq"), moment), "digest", "version_no")
+        with_run_number(digests, fetch_timeline(pages, "url"), "digest", "version_no")
         .groupBy("url", "version_no")
         .agg(
             F.expr("min(struct(fetched_at, seq)).seq AS seq"),

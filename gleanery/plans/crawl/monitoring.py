@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.urls import url_host
 from gleanery.operators.keyed import with_membership
+from gleanery.operators.sequences import with_previous
+from gleanery.plans.crawl.archive import fetch_timeline
 from gleanery.plans.crawl.layouts import LAYOUT_A
 from gleanery.plans.crawl.result_pages import ad_links, numbered_pages, parse_results
 from gleanery.sources.tables import read_pages, read_table
 
+# The pause that a polite fetcher leaves between two requests to one host.
+FETCH_DELAY_MS = 1000
+
 
 def sighting_summary(pages: DataFrame, listings: DataFrame) -> DataFrame:
     """Per portal and link key: whether the ad is stored, and on how many links, pages and days it appeared."""
@@ -34,6 +40,18 @@ def pager_coverage(pages: DataFrame) -> DataFrame:
     )
 
 
+def fetch_gaps(pages: DataFrame, delay_ms: int = FETCH_DELAY_MS) -> DataFrame:
+    """Per host and day, the fetches, those within ``delay_ms`` of the host's fetch before, and the shortest gap."""
+    fetches = pages.select(url_host(pages["request_url"]).alias("host"), "fetched_at", "seq").distinct()
+    linked = with_previous(fetches, fetch_timeline(pages, "host"), ["fetched_at"])
+    gaps = linked.selectExpr("*", "timestampdiff(MILLISECOND, previous.fetched_at, fetched_at) AS gap_ms")
+    return gaps.groupBy("host", F.expr("date(fetched_at) AS fetch_date")).agg(
+        F.expr("count(*) AS n_fetches"),
+        F.expr(f"count_if(gap_ms < {delay_ms}) AS n_too_soon"),
+        F.expr("min(gap_ms) AS shortest_gap_ms"),
+    )
+
+
 def ad_sighting_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell known links from new ones, and record when and how often result pages showed each."""
     return sighting_summary(read_pages(spark, data_dir), read_table(spark, data_dir, "listings"))
@@ -42,3 +60,8 @@ def ad_sighting_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the result pages of portal a that a run missed, whose ads would wrongly look withdrawn."""
     return pager_coverage(read_table(spark, data_dir, "fetched_pages"))
+
+
+def crawl_rate_audit(spark: SparkSession, data_dir: str, delay_ms: int = FETCH_DELAY_MS) -> DataFrame:
+    """Check that all runs together kept the polite pause between fetches from each host."""
+    return fetch_gaps(read_table(spark, data_dir, "fetched_pages"), delay_ms)

@@ -91,6 +91,16 @@ def next_requests(
     return allowed.select(*keys, "request_url", "kind", "canton", "source_seq")
 
 
+def failed_requests(pages: DataFrame) -> DataFrame:
+    """The requests for which a run fetched nothing but errors and empty pages, as they were last sent."""
+    attempts = pages.groupBy("run_id", "request_url").agg(
+        F.expr(f"max_by(struct(portal, kind, {', '.join(SEARCH_CONTEXT)}), seq) AS request"),
+        F.expr("count(DISTINCT seq) AS n_attempts"),
+        F.expr("count_if(html != '') AS n_served"),
+    )
+    return attempts.where("n_served = 0").select("run_id", "request_url", "request.*", "n_attempts")
+
+
 def start_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open a crawl: one request per portal and canton."""
     return seed_requests(read_table(spark, data_dir, "search_regions"), read_table(spark, data_dir, "portals"))
@@ -127,6 +137,14 @@ def plan_next_requests(spark: SparkSession, data_dir: str, target: str | None =
     return store.commit({"requests": Replace(plan)}).read("requests")
 
 
+def retry_failed_fetches(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_attempts: int = 3
+) -> DataFrame:
+    """Write the requests that never gave a page, and have attempts left, to the table ``retry_requests``."""
+    retries = failed_requests(read_table(spark, data_dir, "fetched_pages")).where(f"n_attempts < {max_attempts}")
+    return Store(spark, target).commit({"retry_requests": Replace(retries)}).read("retry_requests")
+
+
 def approx_known_url_screen(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write a Bloom filter of the stored URLs, ``known_url_filter``, and screen the ad requests with it alone.
 

@@ -15,28 +15,32 @@ from gleanery.sources.tables import read_pages
 _PAGES_PER_BLOCK = 10_000
 
 
-def parse_results(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """One row per result page, with its ``hrefs``, ``base_url``, ``page_count`` and ``next_href``.
+def read_result_pages(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """The result pages, row for row, with ``hrefs``, ``base_url``, ``page_count`` and ``next_href`` for their HTML.
 
-    Repeated rows are dropped once the HTML is gone. Spark evaluates only the paths whose columns are used.
+    Spark evaluates only the paths whose columns are used.
     """
-    document = F.col("document")
+    document, is_first = F.col("document"), F.expr("kind = 'start'")
 
     def first_node(path: str | None) -> Column:
         return F.get(all_nodes(document, path), 0) if path else F.expr("string(NULL)")
 
     nodes = {
         "hrefs": per_portal(layouts, lambda layout: all_nodes(document, layout.links)),
-        "page_count": per_portal(layouts, lambda layout: F.when(F.expr("kind = 'start'"), first_node(layout.page_count))),
+        "page_count": F.when(is_first, per_portal(layouts, lambda layout: first_node(layout.page_count))),
         "next_href": per_portal(layouts, lambda layout: first_node(layout.next_page)),
         "base_href": F.when(F.expr("contains(document, '<base ')"), first_node("//base/@href")),
     }
-    results = pages_of(pages, layouts, "start", "results").selectExpr(
-        "seq", "run_id", "portal", "kind", "page_template", "canton", "url AS page_url", "date(fetched_at) AS date", "html"
-    )
-    parsed = with_document(results).withColumns(nodes).drop("document").dropDuplicates(["seq"])
+    context = ("seq", "run_id", "portal", "kind", "page_template", "canton", "url AS page_url")
+    results = pages_of(pages, layouts, "start", "results").selectExpr(*context, "date(fetched_at) AS date", "html")
+    parsed = with_document(results).withColumns(nodes)
     base_url = F.when(F.isnotnull("base_href"), resolve_url(parsed["page_url"], parsed["base_href"]))
-    return parsed.withColumn("base_url", F.coalesce(base_url, "page_url")).drop("base_href")
+    return parsed.withColumn("base_url", F.coalesce(base_url, "page_url")).drop("document", "base_href")
+
+
+def parse_results(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """Like `read_result_pages`, with one row per fetch. Repeated rows are dropped once the HTML is gone."""
+    return read_result_pages(pages, layouts).dropDuplicates(["seq"])
 
 
 def ad_links(results: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -51,12 +55,12 @@ def ad_links(results: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFra
 
 def sightings(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """(url, date) for every link on a result page: the ad stored under that URL was online on that day."""
-    return ad_links(parse_results(pages, layouts), layouts).selectExpr("link_key AS url", "date")
+    return ad_links(read_result_pages(pages, layouts), layouts).selectExpr("link_key AS url", "date")
 
 
 def numbered_pages(results: DataFrame) -> DataFrame:
     """For each first page of `parse_results` with a pager, the ``request_url`` of every ``page_no`` from 2 on."""
-    counted = results.where("kind = 'start' AND page_template IS NOT NULL").select(
+    counted = results.where("page_template IS NOT NULL").select(
         "seq", "run_id", "portal", "canton", "page_template", lenient_int(results["page_count"]).alias("n_pages")
     )
     # Going through blocks keeps an absurd page count out of a single array and a single task.

@@ -9,6 +9,10 @@ SETTINGS = {
     # Joins on URLs and deliveries count on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond this size the JVM would interpret a generated method instead of compiling it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets Spark delete a checkpoint once nothing uses it, which matters for streams that run for long.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,6 +1,7 @@
 """Folders on whatever Hadoop file system the session can reach, and the cluster's shared scratch space."""
 
 import tempfile
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +61,13 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not is_local(spark):
+    current = context.getCheckpointDir()
+    if not configured and not current:
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gleanery-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="gleanery-"))
+    elif configured and not (current and urlsplit(configured).path.strip("./") in current):
+        context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 

@@ -52,9 +52,12 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan that would leave most cores idle out to all of them. A large scan is not shuffled."""
+    """Before costly work on each row, deal a scan out evenly if it has no more splits than there are cores.
+
+    Such a scan would run as long as its largest split. A larger one balances itself and is not shuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -14,7 +14,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     """Read CSV files that share one header. Without ``types``, Spark infers them.
 
     With ``types``, only those columns are returned, bound by name where a Spark schema would bind by position.
-    Files whose headers differ make the read fail; `read_numbered_lines` is the way in for those.
+    Files whose headers differ make the read fail; `numbered_lines` is the way in for those.
     """
     rows = spark.read.csv(path, header=True, escape='"', enforceSchema=False, inferSchema=types is None)
     if types is None:
@@ -22,16 +22,14 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     return rows.select(*(missing_to_null(rows[name]).try_cast(kind).alias(name) for name, kind in types.items()))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files as (file_path, line_no, line), counted from 1. Large files are read in splits."""
-    lines = checkpoint(
-        spark.read.text(path).selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS row_id",
-            "value AS line",
-        )
-    )
+def with_source_file(text: DataFrame) -> DataFrame:
+    """A batch or streaming text scan as (file_path, split, line)."""
+    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split", "value AS line")
+
+
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """Unshuffled text `with_source_file` as (file_path, line_no, line), counted from 1 across a file's splits."""
+    lines = checkpoint(text.selectExpr("*", "monotonically_increasing_id() AS row_id"))
     # Row ids are consecutive within a split, so one offset per split turns them into line numbers.
     splits = lines.groupBy("file_path", "split").agg(F.expr("max(row_id) AS last_id"), F.expr("count(*) AS n_lines"))
     offset = "sum(n_lines) OVER (PARTITION BY file_path ORDER BY split) - last_id AS offset"

@@ -7,21 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.operators.keyed import first_per_key, lookup
-from gleanery.plans.ads.extraction import ad_items
-from gleanery.plans.ads.ingest import new_listings, opening_prices, touch_last_seen
-from gleanery.plans.ads.validation import REJECT_REASONS, judge_items, rejected_items
+from gleanery.operators.keyed import lookup
+from gleanery.operators.tables import union_sources
+from gleanery.plans.ads.extraction import read_ad_pages
+from gleanery.plans.ads.ingest import opening_prices
+from gleanery.plans.ads.stored import known_urls
+from gleanery.plans.ads.validation import REQUIREMENTS, judge_items, rejected_items
 from gleanery.plans.crawl.layouts import LAYOUTS, Layout
 from gleanery.plans.crawl.result_pages import sightings
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Change, Store, Upsert
-from gleanery.sources.tables import read_table, spread
+from gleanery.sources.tables import column_names, read_pages, read_table
 from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, drop_repeats, replay, upsert_batches
 
 _QUALITY_COUNTS = {
     "n_items": "count(*)",
     "n_accepted": "count_if(reject_reason IS NULL)",
-    **{f"n_{reason}": f"count_if(reject_reason = '{reason}')" for reason in REJECT_REASONS},
+    **{f"n_{reason}": f"count_if(reject_reason = '{reason}')" for reason in REQUIREMENTS},
 }
 _QUALITY_SCHEMA = f"window_start DATE, {' BIGINT, '.join(_QUALITY_COUNTS)} BIGINT, reject_rate DOUBLE"
 
@@ -35,29 +37,36 @@ def start_ingest(
 ) -> StreamingQuery:
     """Keep ``live_listings``, ``opening_prices`` and ``rejected_items``, starting from the given listings.
 
-    The order of arrival does not matter. A late item with a lower ``seq`` replaces a new ad and its opening
-    price, and the table ``sightings`` remembers links that come before their ad.
+    Per URL, the stream remembers the valid item with the lowest ``seq`` and the latest link. So the order of
+    arrival does not matter: a late item replaces a new ad and its opening price, and a link may precede its ad.
     """
-
-    def changes_for(batch: DataFrame, store: Store) -> dict[str, Change]:
-        batch = spread(batch)
-        judged = checkpoint(judge_items(ad_items(batch, layouts)))
-        linked = checkpoint(sightings(batch, layouts).groupBy("url").agg(F.expr("max(date) AS date")))
-        touched = linked.select("url").union(judged.select("url")).distinct()
-        seen_before = store.read("sightings", or_empty="url STRING, date DATE").join(touched, "url", "left_semi")
-        seen = checkpoint(linked.unionByName(seen_before).groupBy("url").agg(F.expr("max(date) AS date")))
-        current = checkpoint(lookup(store.read("live_listings"), touched, ["url"], "left_semi"))
-        given = current.where("NOT is_new")
-        contenders = new_listings(judged, given).selectExpr("*", "true AS is_new").unionByName(current.where("is_new"))
-        merged = checkpoint(touch_last_seen(first_per_key(contenders, ["url"], ["seq"]).unionByName(given), seen))
+    items = judge_items(read_ad_pages(pages, layouts).select(column_names("raw_listings")))
+    events = items.withColumnRenamed("zip_code", "zip").selectExpr(
+        "url",
+        f"IF(reject_reason IS NULL, struct({', '.join(column_names('listings'))}), NULL) AS listing",
+        "IF(reject_reason IS NULL, NULL, struct(seq, reject_reason, scraped)) AS rejection",
+    )
+    states = (
+        union_sources(events, sightings(pages, layouts))
+        .groupBy("url", "rejection")
+        .agg(F.expr("min(listing) AS listing"), F.expr("max(date) AS date"))
+    )
+    given = _as_given(listings)
+
+    def changes_for(batch: DataFrame, _store: Store) -> dict[str, Change]:
+        batch = checkpoint(batch)
+        seen = batch.where("date IS NOT NULL").select("url", "date")
+        unknown = batch.where("listing IS NOT NULL").join(known_urls(listings), "url", "left_anti")
+        inserted = unknown.selectExpr("listing.*", "true AS is_new", "date")
+        touched = lookup(given, seen, ["url"], "inner").unionByName(inserted)
+        raised = touched.withColumn("date_last_seen", F.greatest("date_last_seen", "date"))
         return {
-            "live_listings": Upsert(merged, ["url"]),
-            "opening_prices": Upsert(opening_prices(merged.where("is_new")), ["url"]),
-            "sightings": Upsert(seen, ["url"]),
-            "rejected_items": rejected_items(judged),
+            "live_listings": Upsert(raised.select(given.columns), ["url"]),
+            "opening_prices": Upsert(opening_prices(inserted), ["url"]),
+            "rejected_items": rejected_items(batch.select("url", "rejection.*")),
         }
 
-    return commit_batches(pages, target, "ingest", changes_for, trigger, {"live_listings": _as_given(listings)})
+    return commit_batches(states, target, "ingest", changes_for, trigger, {"live_listings": given})
 
 
 def start_item_quality(items: DataFrame, target: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -78,8 +87,8 @@ def _as_given(listings: DataFrame) -> DataFrame:
 
 def stream_ingest_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream both portals' pages into the listings table: insert new ads and mark linked ones as seen."""
-    pages, listings = (read_table(spark, data_dir, table) for table in ("fetched_pages", "listings"))
-    feed = (pages.where("kind != 'price'"), "unix_date(date(fetched_at))")
+    listings = read_table(spark, data_dir, "listings")
+    feed = (read_pages(spark, data_dir).where("kind != 'price'"), "unix_date(date(fetched_at))")
     store = replay(partial(start_ingest, listings=listings), target, feed)
     return store.read("live_listings") if "live_listings" in store else _as_given(listings)
 

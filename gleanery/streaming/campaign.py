@@ -1,13 +1,16 @@
 """Load campaign files as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.operators.keyed import lookup
 from gleanery.operators.tables import split_tables
 from gleanery.plans.campaign.cleaning import CAMPAIGN_YEAR, TABLE_COLUMNS, check_deliveries
+from gleanery.plans.campaign.files import delivery_lines, read_lines
 from gleanery.sources.store import Append, Change, Store
-from gleanery.sources.tables import read_table, spread
+from gleanery.sources.text_files import with_source_file
 from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, replay
 
 _LEDGER_SCHEMA = "delivery_id BIGINT, status STRING, n_records BIGINT, n_faulty BIGINT, n_written BIGINT, reason STRING"
@@ -20,17 +23,29 @@ def start_deliveries(
 
     Each delivery must arrive within one batch. One that the ledger holds already is passed over.
     """
+    return commit_batches(lines, target, "deliveries", partial(_load, year=year), trigger)
+
+
+def start_delivery_folder(
+    spark: SparkSession, folder: str, target: str, year: int = CAMPAIGN_YEAR, trigger: Trigger = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Like `start_deliveries`, for numbered CSV files that are moved into a folder."""
 
     def changes_for(batch: DataFrame, store: Store) -> dict[str, Change]:
-        known = store.read("delivery_ledger", or_empty=_LEDGER_SCHEMA)
-        records, ledger = check_deliveries(lookup(spread(batch), known, ["delivery_id"], "left_anti"), year)
-        tables = {**split_tables(records, TABLE_COLUMNS), "delivery_ledger": ledger}
-        return {name: Append(rows) for name, rows in tables.items()}
+        return _load(delivery_lines(batch), store, year)
+
+    text = with_source_file(spark.readStream.text(folder))
+    return commit_batches(text, target, "delivery_folder", changes_for, trigger)
+
 
-    return commit_batches(lines, target, "deliveries", changes_for, trigger)
+def _load(lines: DataFrame, store: Store, year: int) -> dict[str, Change]:
+    known = store.read("delivery_ledger", or_empty=_LEDGER_SCHEMA)
+    records, ledger = check_deliveries(lookup(lines, known, ["delivery_id"], "left_anti"), year)
+    tables = {**split_tables(records, TABLE_COLUMNS), "delivery_ledger": ledger}
+    return {name: Append(rows) for name, rows in tables.items()}
 
 
 def stream_campaign_deliveries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the delivered files, load each good one exactly once, and return the ledger of all."""
-    store = replay(start_deliveries, target, (read_table(spark, data_dir, "campaign_lines"), "delivery_id"))
+    store = replay(start_deliveries, target, (read_lines(spark, data_dir), "delivery_id"))
     return store.read("delivery_ledger", or_empty=_LEDGER_SCHEMA).drop("reason")
