@@ -56,9 +56,8 @@ _MAX_NAME_LENGTH, _MAX_ATTRIBUTES = 1000, 10_000  # Java's XML parser refuses do
 _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _RAW_ELEMENT = "|".join(rf"{name}(?=[\s/>]){_TAG_BODY}>[^<]*+(?:<(?!/{name}[\s/>])[^<]*+)*+" for name in _RAW_TEXT)
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?"
-_MARKUP = re.compile(
-    rf"(<(?:/\w++>|[a-z]\w?>|(?=[stinxSTINX])(?i:{_RAW_ELEMENT})|/?[a-zA-Z]{_TAG_BODY}>?|{_COMMENT}))", re.ASCII | re.DOTALL
-)
+_SHORT_TAG = r"/\w++>|[a-z]\w?>"
+_MARKUP = re.compile(rf"(?as)(<(?:{_SHORT_TAG}|(?i:(?=[stinx])(?:{_RAW_ELEMENT})|/?[a-z]{_TAG_BODY}>?)|{_COMMENT}))")
 _PROLOGUE = re.compile(
     rf"\ufeff?(?:\s|<!doctype[^>]*>|<!--[^>]*-->)*+(?:<html(?=[\s>])({_TAG_BODY})>\s*)?", re.ASCII | re.IGNORECASE
 )

@@ -67,12 +67,12 @@ def regression_report(rows: DataFrame, actual: str, estimate: str) -> DataFrame:
     """
     median = rows.where("is_training").selectExpr(f"double(percentile_approx({actual}, 0.5))").scalar()
     tested = rows.where(f"NOT is_training AND ({actual}) IS NOT NULL").withColumn("_baseline", median)
-    errors = {"model": f"abs({estimate} - ({actual}))", "baseline": f"abs(_baseline - ({actual}))"}
-    return tested.selectExpr(
-        "count(*) AS n_tested",
-        *(f"avg({error}) AS {name}_mean_error" for name, error in errors.items()),
-        *(f"percentile_approx({error} / ({actual}), 0.5) AS {name}_median_relative_error" for name, error in errors.items()),
-    )
+    measures = ["count(*) AS n_tested"]
+    for name, guess in {"model": estimate, "baseline": "_baseline"}.items():
+        error = f"abs({guess} - ({actual}))"
+        measures.append(f"avg({error}) AS {name}_mean_error")
+        measures.append(f"percentile_approx({error} / ({actual}), 0.5) AS {name}_median_relative_error")
+    return tested.selectExpr(*measures)
 
 
 def ranking_report(scored: DataFrame, label: str, probability: str) -> DataFrame:

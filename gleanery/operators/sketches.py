@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.keyed import lookup
+from gleanery.sources.folders import checkpoint
 
 # Five bits per key in a 64-bit word shared by four keys: 2 bytes a key, and about 0.5% false positives.
 _KEYS_PER_WORD, _BITS_PER_KEY = 4, 5
@@ -59,12 +60,10 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         for batch in batches:
             counts = pa.RecordBatch.from_struct_array(pc.value_counts(batch.column(0)))
             yield counts.filter(pc.greater(counts["counts"], share * batch.num_rows))
+            # The null value carries the number of rows.
             yield pa.record_batch({"values": [None], "counts": [batch.num_rows]}, counts.schema)
 
     partial = rows.select(column).mapInArrow(count_batches, "values STRING, counts BIGINT").toDF(column, "n_rows")
-    totals = partial.groupBy(column).agg(F.expr("sum(n_rows) AS n_rows"))
-    # The null value carries the row count and comes first. No more than 1 / share others can qualify.
-    leaders = totals.orderBy(F.desc("n_rows")).limit(int(1 / share) + 2)
-    return leaders.selectExpr("*", "max(n_rows) OVER () AS n_total").where(
-        f"{column} IS NOT NULL AND n_rows >= {share} * n_total"
-    )
+    totals = checkpoint(partial.groupBy(column).agg(F.expr("sum(n_rows) AS n_rows")))
+    n_total = totals.where(f"{column} IS NULL").select("n_rows").scalar()
+    return totals.withColumn("n_total", n_total).where(f"{column} IS NOT NULL AND n_rows >= {share} * n_total")

@@ -41,7 +41,11 @@ def requiring(**conditions: str) -> Stage:
 
 def defaulting(*optional: str) -> Stage:
     """A stage that adds each optional text column that the input lacks, filled with nulls."""
-    return lambda rows: rows.selectExpr("*", *(f"string(NULL) AS {name}" for name in optional if name not in rows.columns))
+
+    def stage(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", *(f"string(NULL) AS {name}" for name in optional if name not in rows.columns))
+
+    return stage
 
 
 def accepted(rows: DataFrame) -> DataFrame:

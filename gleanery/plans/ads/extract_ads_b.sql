@@ -12,11 +12,13 @@ WITH patterns AS (
            regexp_extract(markup, printf(entry, 'Nebenkosten'), 1) AS in_utilities
     FROM patterns
 ), nodes AS (
-    SELECT seq, canton, url, day, list_filter(regexp_split_to_array(COLUMNS('^in_.*'), '<[^>]*>'), lambda node: node <> '')
+    SELECT seq, canton, url, day,
+           list_filter(regexp_split_to_array(COLUMNS('^in_.*'), '<[^>]*>'), lambda node: node <> '')
     FROM fragments
 )
 SELECT seq, nullif(trim(in_location[1], ', '), '') AS address,
-       nullif(split_part(in_location[2], ' ', 1), '') AS zip_code, nullif(split_part(in_location[2], ' ', 2), '') AS city,
+       nullif(split_part(in_location[2], ' ', 1), '') AS zip_code,
+       nullif(split_part(in_location[2], ' ', 2), '') AS city,
        canton, nullif(replace(trim(in_rooms[1], ', '), '.', ','), '') AS rooms,
        nullif(trim(in_area[1], ' m²'), '') AS area_m2,
        nullif(replace(trim(in_price[2], 'CHF .—–'), '’', ''), '') AS price_chf,

@@ -6,7 +6,8 @@ WITH leads AS (
 ), fragments AS (
     SELECT seq, portal, kind, url, request_url, day,
            regexp_extract(markup, '(?s)<h2>Standort</h2>\s*<p>(.*?)(?:</p>|</article>|$)', 1) AS in_location,
-           array_to_string(regexp_extract_all(first_articles, '(?s)<article>(<h2>.*?)(?:</h2>|$)', 1), '') AS in_headline,
+           array_to_string(regexp_extract_all(first_articles, '(?s)<article>(<h2>.*?)(?:</h2>|$)', 1), '')
+               AS in_headline,
            regexp_extract(first_articles, '(?s)<div><h2>(.*?)(?:</h2>|$)', 1) AS in_price,
            regexp_extract(markup, '(?s)<tr>(\s*<td>Verfügbarkeit.*?)(?:</?tr>|</table>|$)', 1) AS in_available,
            regexp_extract(markup, '(?s)<tr>(\s*<td>Stockwerk.*?)(?:</?tr>|</table>|$)', 1) AS in_floor,

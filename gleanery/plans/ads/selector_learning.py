@@ -61,11 +61,11 @@ def _text_nodes(document):
 
 
 def labelled_pages(pages: DataFrame, listings: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Each stored ad's last page of each day, beside the stored values. So an ad has one vote a day."""
+    """Each stored ad's fullest page of each day, beside the stored values. So an ad has one vote a day."""
     fetches = pages_of(pages, layouts, "ad", "price").where("html != ''")
     ad_key = per_portal(layouts, lambda layout: layout.ad_key(pages["url"])).alias("url")
     keyed = fetches.select("portal", ad_key, F.expr("date(fetched_at) AS fetch_date"), "seq", "html")
-    daily = first_per_key(keyed, ["url", "portal", "fetch_date"], [F.desc("seq")])
+    daily = first_per_key(keyed, ["url", "portal", "fetch_date"], [F.octet_length("html").desc(), "seq"])
     ads = stored_ads(listings).withColumnRenamed("zip", "zip_code").select("url", *AD_FIELDS)
     return daily.repartition(shuffle_partitions(daily), "url").join(ads, "url")
 

@@ -57,11 +57,8 @@ def rejected_pages(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Dat
     """The ad pages that give no valid item, with the offending text. Only their HTML is shuffled."""
     items = read_ad_pages(pages.selectExpr("*", "html AS page_html"), layouts)
     bad_text = "CASE reject_reason WHEN 'bad_price' THEN scraped.price_chf WHEN 'bad_zip' THEN zip_code END AS bad_text"
-    return (
-        rejected(judge_items(items))
-        .selectExpr("seq", "portal", "url", "date_scraped AS fetch_date", "reject_reason", bad_text, "page_html AS html")
-        .dropDuplicates(["seq"])
-    )
+    columns = ("seq", "portal", "url", "date_scraped AS fetch_date", "reject_reason", bad_text, "page_html AS html")
+    return rejected(judge_items(items)).selectExpr(*columns).dropDuplicates(["seq"])
 
 
 def validate_listing_items(spark: SparkSession, data_dir: str) -> DataFrame:

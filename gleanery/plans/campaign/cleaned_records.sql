@@ -8,13 +8,15 @@ WITH cleaned AS (
            MAP {'success': true, 'failure': false, 'nonexistent': false}[previous_outcome] AS previous_outcome,
            MAP {'yes': true, 'no': false}[campaign_outcome] AS campaign_outcome,
            TRY(make_date(2022, coalesce(
-               list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec'], month),
+               list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec'],
+                   month),
                TRY_CAST(regexp_extract(month, '^[0-9]+$') AS INTEGER)), day)) AS last_contact_date,
            cons_price_idx, euribor_three_months, month IS NOT NULL AND day IS NOT NULL AS has_date_parts
     FROM records
 )
 SELECT * EXCLUDE (has_date_parts), list_where(
     ['education', 'credit_default', 'mortgage', 'previous_outcome', 'campaign_outcome', 'last_contact_date'],
-    [coalesce(contains(education, 'unknown'), false), credit_default IS NULL, mortgage IS NULL, previous_outcome IS NULL,
+    [coalesce(contains(education, 'unknown'), false), credit_default IS NULL, mortgage IS NULL,
+        previous_outcome IS NULL,
      campaign_outcome IS NULL, has_date_parts AND last_contact_date IS NULL]) AS failures
 FROM cleaned

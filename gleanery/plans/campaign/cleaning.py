@@ -75,8 +75,8 @@ def check_deliveries(lines: DataFrame, year: int = CAMPAIGN_YEAR) -> tuple[DataF
     The ledger's ``status`` is ``unreadable``, ``refused`` or ``loaded``, with a ``reason`` for the first two.
     All checks have run when this returns, so nothing of a bad delivery can have been written.
     """
-    cleaned = clean_records(parse_lines(lines), year)
-    rows = checkpoint(cleaned.selectExpr(*CLEAN_COLUMNS, "is_record", "flaw", "IF(is_record, failed_check, NULL) AS fault"))
+    cleaned = clean_records(parse_lines(lines), year).selectExpr("*", "IF(is_record, failed_check, NULL) AS fault")
+    rows = checkpoint(cleaned.select(*CLEAN_COLUMNS, "is_record", "flaw", "fault"))
     findings = rows.groupBy("delivery_id").agg(
         F.expr(f"{FIRST_FLAW} AS flaw"),
         F.expr("min(struct(line_no, fault)) FILTER (WHERE fault IS NOT NULL) AS failure"),

@@ -1,5 +1,6 @@
 WITH pagers AS (
-    SELECT *, regexp_extract(markup, '<a>[\s\p{Z}]*([+-]?[0-9]+)[\s\p{Z}]*</a></div><div><a[^>]*><span>Vorwärts', 1) AS n
+    SELECT *, regexp_extract(markup, '<a>[\s\p{Z}]*([+-]?[0-9]+)[\s\p{Z}]*</a></div><div><a[^>]*><span>Vorwärts', 1)
+           AS n
     FROM {{page_markup}} WHERE portal = 'a' AND kind = 'start' AND page_template IS NOT NULL
 ), numbered AS (
     SELECT *, unnest(generate_series(2, TRY_CAST(n AS BIGINT))) AS page_no FROM pagers

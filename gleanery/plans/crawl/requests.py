@@ -13,8 +13,8 @@ from gleanery.plans.ads.stored import known_urls
 from gleanery.plans.crawl.layouts import LAYOUTS, Layout, pages_of, per_portal
 from gleanery.plans.crawl.result_pages import ad_links, next_pages, numbered_pages, parse_results
 from gleanery.sources.folders import checkpoint
-from gleanery.sources.store import Replace, Store
-from gleanery.sources.tables import read_pages, read_table
+from gleanery.sources.store import Replace, Store, Upsert
+from gleanery.sources.tables import read_table, spread
 
 SEARCH_CONTEXT = ("start_url", "page_template", "canton")
 
@@ -129,12 +129,10 @@ def restore_page_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_next_requests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the fetcher's next requests to the table ``requests``, in place of any earlier plan of their runs."""
     listings, portals = (read_table(spark, data_dir, table) for table in ("listings", "portals"))
-    pages, store = read_pages(spark, data_dir), Store(spark, target)
-    plan = next_requests(pages, listings, portals)
-    if "requests" in store:
-        runs = pages_of(pages, LAYOUTS, "start", "results").select("run_id").distinct()
-        plan = plan.unionByName(lookup(store.read("requests"), runs, ["run_id"], "left_anti"))
-    return store.commit({"requests": Replace(plan)}).read("requests")
+    pages = read_table(spark, data_dir, "fetched_pages")
+    runs = pages_of(pages, LAYOUTS, "start", "results").select("run_id").distinct()
+    change = Upsert(next_requests(spread(pages), listings, portals), ["run_id"], withdrawn=runs)
+    return Store(spark, target).commit({"requests": change}).read("requests")
 
 
 def retry_failed_fetches(

@@ -25,9 +25,8 @@ def reachable_pages(pages: DataFrame, layouts: Sequence[Layout] = (LAYOUT_B,)) -
 
 def final_addresses(pages: DataFrame) -> DataFrame:
     """Where each redirected ad ends up if every address follows its latest redirect."""
-    fetches = pages.where("kind IN ('ad', 'price')").select(
-        "seq", "fetched_at", strip_query(pages["request_url"]).alias("source"), strip_query(pages["url"]).alias("target")
-    )
+    addresses = {"source": strip_query(pages["request_url"]), "target": strip_query(pages["url"])}
+    fetches = pages.where("kind IN ('ad', 'price')").withColumns(addresses)
     moves = first_per_key(fetches.where("source != target"), ["source"], [F.desc("fetched_at"), F.desc("seq")])
     return follow_to_end(moves).selectExpr(
         "source AS url", "target AS final_url", "int(hops) AS hops", "target IS NULL AS in_cycle"

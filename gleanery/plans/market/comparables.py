@@ -26,27 +26,28 @@ def with_comparables(listings: DataFrame, run_date: date = RUN_DATE, n: int = 5)
     Among equally close areas, the latest ad comes first.
     """
     usable = stored_ads(listings).where("price_chf > 0 AND area_m2 > 0")
-    ads = checkpoint(
-        usable.selectExpr("url", "seq", "zip", "rooms", "area_m2", "price_chf", "unix_date(date_scraped) AS day", "date_last_seen")
-    )
-    first_day, last_day = ads.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), 0)").first()
-    levels = range(max(1, (last_day - first_day).bit_length()))
-
-    def cuts(side: int) -> str:
-        half = "shiftright(day - ({}), {})".format
-        own = (f"IF({half(first_day, level)} % 2 = {side}, ({half(first_day, level)} | 1) << {level}, NULL)" for level in levels)
-        return f"array_compact(array({', '.join(own)}))"
-
-    candidates = ads.selectExpr("*", f"explode({cuts(side=0)}) AS cut")
-    questions = ads.where(is_running(run_date)).selectExpr("*", f"explode_outer({cuts(side=1)}) AS cut")
-    best = (
+    dated = usable.withColumns({"day": F.unix_date("date_scraped"), "is_running": is_running(run_date)})
+    ads = checkpoint(dated.select("url", "seq", "zip", "rooms", "area_m2", "price_chf", "day", "is_running"))
+    span = ads.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), 0)").first()
+    candidates = ads.selectExpr("*", f"explode({_cuts(*span, half=0)}) AS cut")
+    questions = ads.where("is_running").selectExpr("*", f"explode_outer({_cuts(*span, half=1)}) AS cut")
+    median = "(get(rates, int((size - 1) DIV 2)) + get(rates, int(size DIV 2))) / 2"
+    return (
         lookup(questions, _closest_per_cut(candidates, questions, n), _SHELF)
         .groupBy("url", "price_chf", "area_m2")
         .agg(F.expr(f"slice(sort_array(flatten(collect_list(closest))), 1, {n}) AS closest"))
         .selectExpr("*", "sort_array(closest.per_m2) AS rates", "size(closest) AS size")
+        .selectExpr("url", "price_chf", "closest.url AS comparable_urls", f"area_m2 * ({median}) AS fair_rent_chf")
     )
-    median = "(get(rates, int((size - 1) DIV 2)) + get(rates, int(size DIV 2))) / 2"
-    return best.selectExpr("url", "price_chf", "closest.url AS comparable_urls", f"area_m2 * ({median}) AS fair_rent_chf")
+
+
+def _cuts(first_day: int, last_day: int, half: int) -> str:
+    """SQL for the cuts whose earlier (0) or later (1) half holds ``day``, each named by the first day after it."""
+    cuts = []
+    for level in range(max(1, (last_day - first_day).bit_length())):
+        stretch = f"shiftright(day - ({first_day}), {level})"
+        cuts.append(f"IF({stretch} % 2 = {half}, shiftleft({stretch} | 1, {level}), NULL)")
+    return f"array_compact(array({', '.join(cuts)}))"
 
 
 def _closest_per_cut(candidates: DataFrame, questions: DataFrame, n: int) -> DataFrame:

@@ -43,9 +43,9 @@ def month_end_rents(listings: DataFrame, prices: DataFrame) -> DataFrame:
 def market_stock(listings: DataFrame) -> DataFrame:
     """For every canton and every day that the ads span, the ads that were new, last seen and online."""
     ads = stored_ads(listings).where("date_scraped <= date_last_seen")
-    events = ads.selectExpr("canton", "stack(2, date_scraped, 1L, 0L, date_last_seen, 0L, 1L) AS (date, n_new, n_last_seen)")
+    events = "stack(2, date_scraped, 1L, 0L, date_last_seen, 0L, 1L) AS (date, n_new, n_last_seen)"
     sums = [F.expr(f"sum({count}) AS {count}") for count in ("n_new", "n_last_seen")]
-    days = checkpoint(events.groupBy("canton", "date").agg(*sums))
+    days = checkpoint(ads.selectExpr("canton", events).groupBy("canton", "date").agg(*sums))
     span = days.selectExpr("sequence(unix_date(min(date)), unix_date(max(date)))").scalar()
     calendar = days.select("canton").distinct().withColumn("span", span).selectExpr("canton", "explode(span) AS day")
     quiet_days = calendar.selectExpr("canton", "date_from_unix_date(day) AS date", "0L AS n_new", "0L AS n_last_seen")
@@ -65,7 +65,7 @@ def market_stock(listings: DataFrame) -> DataFrame:
 
 def survival_curves(listings: DataFrame, run_date: date = RUN_DATE) -> DataFrame:
     """Per canton, the Kaplan-Meier estimate of the share of ads that stay online longer than each duration."""
-    ads = stored_ads(listings).select("canton", F.expr(f"{DAYS_ONLINE} AS days_online"), is_running(run_date).alias("runs"))
+    ads = stored_ads(listings).withColumns({"days_online": F.expr(DAYS_ONLINE), "runs": is_running(run_date)})
     counts = (
         ads.where("days_online >= 1")
         .groupBy("canton", "days_online")

@@ -16,7 +16,6 @@ _BLOCK = ["zip", "rooms"]
 _SAME_ADDRESS = [*_BLOCK, "plain_address"]
 _SAME_DETAILS = [*_BLOCK, "area_m2", "price_chf", "utilities_chf", "date_available"]
 _PERIOD = ["date_scraped", "date_last_seen"]
-_SEASON = "shiftright(unix_date({}), 5)"
 
 
 def addressed_ads(listings: DataFrame) -> DataFrame:
@@ -35,14 +34,15 @@ def simultaneous_ads(listings: DataFrame) -> DataFrame:
     ads_a, ads_b = (ads.where(portal_of(ads["url"]) == portal) for portal in "ab")
     spellings = pairs_within_two_edits(ads_a, ads_b, _BLOCK)
 
-    seasons = f"explode(sequence({', '.join(map(_SEASON.format, _PERIOD))})) AS season"
-    ad = f"struct(url, price_chf, {', '.join(_PERIOD)})"
-    left = lookup(ads_a.selectExpr(*_BLOCK, "text AS left_text", *_PERIOD, f"{ad} AS a"), spellings, [*_BLOCK, "left_text"], "inner")
+    seasons = f"explode(sequence({_season('date_scraped')}, {_season('date_last_seen')})) AS season"
+    ad = "struct(url, price_chf, date_scraped, date_last_seen)"
+    left = ads_a.selectExpr(*_BLOCK, "text AS left_text", *_PERIOD, f"{ad} AS a")
+    paired = lookup(left, spellings, [*_BLOCK, "left_text"], "inner").selectExpr("*", seasons)
     right = ads_b.selectExpr(*_BLOCK, "text AS right_text", f"{ad} AS b", seasons)
-    overlap_start = "greatest(a.date_scraped, b.date_scraped)"
     return (
-        lookup(left.selectExpr("*", seasons), right, [*_BLOCK, "right_text", "season"], "inner")
-        .where(f"{overlap_start} <= least(a.date_last_seen, b.date_last_seen) AND season = {_SEASON.format(overlap_start)}")
+        lookup(paired, right, [*_BLOCK, "right_text", "season"], "inner")
+        .selectExpr("*", "greatest(a.date_scraped, b.date_scraped) AS both_online")
+        .where(f"both_online <= least(a.date_last_seen, b.date_last_seen) AND season = {_season('both_online')}")
         .selectExpr(
             "a.url AS url_a",
             "b.url AS url_b",
@@ -53,6 +53,10 @@ def simultaneous_ads(listings: DataFrame) -> DataFrame:
     )
 
 
+def _season(day: str) -> str:
+    return f"shiftright(unix_date({day}), 5)"
+
+
 def previous_ads(listings: DataFrame) -> DataFrame:
     """Each ad with the other ad at its address that was last seen most recently before it appeared.
 
@@ -90,8 +94,7 @@ def flat_identities(listings: DataFrame) -> DataFrame:
     The ads at one address form a single node. Nodes with equal details are linked to the lowest of them rather
     than to each other, so the graph has fewer edges than there are ads.
     """
-    ads = addressed_ads(listings).select("url", "seq", "date_scraped", "plain_address", *_SAME_DETAILS)
-    ads = checkpoint(ads)
+    ads = checkpoint(addressed_ads(listings).select("url", "seq", "date_scraped", "plain_address", *_SAME_DETAILS))
     addresses = ads.groupBy(*_SAME_ADDRESS).agg(F.expr("min(seq) AS node"))
     placed = checkpoint(lookup(ads, addresses, _SAME_ADDRESS).drop("seq", "plain_address"))
     detailed = placed.dropna(subset=_SAME_DETAILS)

@@ -41,8 +41,8 @@ def outlying_rents(listings: DataFrame, spreads: float = 3.0, min_ads: int = 8)
     ads = checkpoint(stored_ads(listings).select("url", *keys, "price_chf"))
     quartiles = exact_quantiles(ads, keys, "price_chf", {"q1_chf": 0.25, "q3_chf": 0.75}).where(f"n >= {min_ads}")
     reach = f"{spreads}D * (q3_chf - q1_chf)"
-    side = f"CASE WHEN price_chf < q1_chf - {reach} THEN 'low' WHEN price_chf > q3_chf + {reach} THEN 'high' END AS side"
-    judged = lookup(ads, quartiles, keys, "inner").selectExpr(*ads.columns, "q1_chf", "q3_chf", side)
+    side = f"CASE WHEN price_chf < q1_chf - {reach} THEN 'low' WHEN price_chf > q3_chf + {reach} THEN 'high' END"
+    judged = lookup(ads, quartiles, keys, "inner").selectExpr(*ads.columns, "q1_chf", "q3_chf", f"{side} AS side")
     return judged.where("side IS NOT NULL")
 
 

@@ -31,8 +31,11 @@ def with_segment(profiles: DataFrame, n_segments: int = 5, seed: int = 1) -> Dat
     scales = profiles.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in _FEATURES)).first()
     if scales[0][0] is None:
         return profiles.selectExpr("*", "0 AS segment")
-    scaled = (f"({name} - ({mean}D)) / {spread}D" if spread else "0D" for name, (mean, spread) in zip(_FEATURES, scales))
-    points = profiles.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
+    scaled = (
+        (profiles[name] - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(_FEATURES, scales)
+    )
+    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 

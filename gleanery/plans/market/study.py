@@ -62,9 +62,10 @@ def rent_levels(listings: DataFrame) -> DataFrame:
 
 def rent_spread(listings: DataFrame, accuracy: int = 500) -> DataFrame:
     """Deciles of rent per square metre by canton, month, both and neither, within 1 / ``accuracy`` in rank."""
-    ads = stored_ads(listings).selectExpr("canton", "trunc(date_scraped, 'month') AS month_start", f"{RENT_PER_M2} AS rate")
     return (
-        ads.where("rate IS NOT NULL")
+        stored_ads(listings)
+        .selectExpr("canton", "trunc(date_scraped, 'month') AS month_start", f"{RENT_PER_M2} AS rate")
+        .where("rate IS NOT NULL")
         .cube("canton", "month_start")
         .agg(F.expr("count(*) AS n_ads"), F.expr(f"percentile_approx(rate, array(0.1, 0.5, 0.9), {accuracy}) AS p"))
         .selectExpr("canton", "month_start", "n_ads", "p[0] AS p10", "p[1] AS p50", "p[2] AS p90")

@@ -52,7 +52,8 @@ def repaired_history(listings: DataFrame, prices: DataFrame) -> DataFrame:
     openings = opening_prices(stored_ads(listings)).join(begins, "url", "left")
     missing = openings.where("first_date IS NULL OR first_date > date").drop("first_date")
     rows = prices.selectExpr("*", "false AS restored").unionByName(missing.selectExpr("*", "true AS restored"))
-    return change_points(rows, price_timeline(prices), "price_chf").select("url", "date", "seq", "price_chf", "restored")
+    changes = change_points(rows, price_timeline(prices), "price_chf")
+    return changes.select("url", "date", "seq", "price_chf", "restored")
 
 
 def store_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:

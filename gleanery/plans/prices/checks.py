@@ -24,7 +24,7 @@ def page_checks(pages: DataFrame, layout: Layout = LAYOUT_A) -> DataFrame:
 def logged_checks(raw_prices: DataFrame) -> DataFrame:
     """The raw log, row for row, with clean URLs. ``price_chf`` is null where the text is no whole number."""
     price_text = blank_to_null(trim_currency(raw_prices["price_chf"]))
-    texts = raw_prices.select("seq", strip_query(raw_prices["url"]).alias("url"), "date", price_text.alias("price_text"))
+    texts = raw_prices.withColumns({"url": strip_query(raw_prices["url"]), "price_text": price_text})
     return texts.withColumn("price_chf", evaluated_once(lenient_int(texts["price_text"])))
 
 

@@ -7,5 +7,6 @@ WITH due AS (
            EXISTS (FROM {{readable_checks}} r WHERE r.date = due.date AND r.url = cut_url) AS is_priced
     FROM due
 )
-SELECT date, portal, count(*) AS n_due, count(*) FILTER (is_checked) AS n_checked, count(*) FILTER (is_priced) AS n_priced
+SELECT date, portal, count(*) AS n_due, count(*) FILTER (is_checked) AS n_checked,
+       count(*) FILTER (is_priced) AS n_priced
 FROM flagged GROUP BY date, portal

@@ -3,4 +3,4 @@ WITH checks AS (
     FROM {{extract_check_prices}} c JOIN (SELECT DISTINCT seq, request_url FROM fetched_pages) USING (seq)
     WHERE c.url <> split_part(request_url, '?', 1) AND c.url NOT IN (SELECT url FROM prices)
 )
-SELECT * FROM {{compared_checks}} WHERE price_chf <> previous_price_chf
+SELECT *, price_chf <> previous_price_chf AS is_change FROM {{compared_checks}}

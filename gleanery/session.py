@@ -18,14 +18,24 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Streams remember their keys for good, which on a cluster is more than the executors' heaps should hold.
+_CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the master that ``spark-submit`` names."""
-    return SparkSession.builder.appName("gleanery").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return _session({**_CLUSTER_SETTINGS, **(settings or {})})
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in this process, with one shuffle partition per core."""
     local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return cluster_session({**local, **(settings or {})})
+    return _session({**local, **(settings or {})})
+
+
+def _session(settings: Mapping[str, str]) -> SparkSession:
+    return SparkSession.builder.appName("gleanery").config(map={**SETTINGS, **settings}).getOrCreate()

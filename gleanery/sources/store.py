@@ -10,7 +10,6 @@ import json
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.operators.keyed import lookup
+from gleanery.operators.tables import union_sources
 from gleanery.sources.folders import Folder, new_folder
 from gleanery.sources.tables import empty_table
 
@@ -50,10 +50,14 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """The rows take the place of all earlier rows with their keys, which must not be null."""
+    """The rows take the place of all earlier rows with their keys, which must not be null.
+
+    Earlier rows whose keys are in ``withdrawn`` go as well, whether or not there are new ones.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
+    withdrawn: DataFrame | None = None
 
 
 Change = Replace | Append | Upsert
@@ -102,7 +106,15 @@ class Store:
             if or_empty is None:
                 raise KeyError(f"{self.root} has no table {table!r}")
             return empty_table(self.spark, or_empty)
-        return _combine(self._layers(table), self._entry(table)["keys"])
+        entry, layers = self._entry(table), self._pending(table)
+        for folder in self.folders(table):
+            schema, options = StructType.fromJson(entry["schema"]), _READ_OPTIONS.get(entry["format"], {})
+            if entry["keys"]:
+                schema.add("_withdrawn", "boolean")
+            layers.append(self.spark.read.load(folder, entry["format"], schema, **options))
+        if not entry["keys"]:
+            return union_sources(*layers)
+        return _newest(layers, entry["keys"]).where("_withdrawn IS NULL").drop("_withdrawn")
 
     def commit(self, changes: Mapping[str, Change], progress: Mapping[str, object] | None = None) -> "Store":
         """Write the changes side by side, then make them visible together with ``progress``."""
@@ -139,25 +151,22 @@ class Store:
     def _pending(self, table: str) -> list[DataFrame]:
         return [self._initial[table]] if table in self._initial and table not in self._state["started"] else []
 
-    def _layers(self, table: str) -> list[DataFrame]:
-        entry, layers = self._entry(table), self._pending(table)
-        for folder in self.folders(table):
-            schema, options = StructType.fromJson(entry["schema"]), _READ_OPTIONS.get(entry["format"], {})
-            layers.append(self.spark.read.load(folder, entry["format"], schema, **options))
-        return layers
-
     def _plan(self, table: str, change: Change) -> tuple[list[str], list[str], list[Replace]]:
         """The folders that stay, the table's keys, and what to write after those folders."""
         if isinstance(change, Replace):
             return [], [], [change]
         entry, pending = self._entry(table), self._pending(table)
-        keys = list(change.keys) if isinstance(change, Upsert) else []
+        keys, rows = [], change.rows
+        if isinstance(change, Upsert):
+            keys = list(change.keys)
+            if change.withdrawn is not None and table in self:
+                rows = union_sources(rows, change.withdrawn.selectExpr(*keys, "true AS _withdrawn"))
         n_folders = len(entry["folders"])
         if n_folders >= self._max_folders or (n_folders and pending) or (n_folders > 1 and keys != entry["keys"]):
-            kept, parts = [], [self.read(table), change.rows]
+            kept, parts = [], [self.read(table), rows]
         else:
-            kept, parts = entry["folders"], [*pending, change.rows]
-        return kept, keys, [Replace(rows, entry["format"]) for rows in parts]
+            kept, parts = entry["folders"], [*pending, rows]
+        return kept, keys, [Replace(part, entry["format"]) for part in parts]
 
     def _write(self, folder: str, part: Replace) -> None:
         options = _WRITE_OPTIONS.get(part.format, {})
@@ -178,11 +187,11 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"
 
 
-def _combine(layers: list[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """All rows of the layers or, with keys, each key's rows in the last layer that has it."""
-    if not keys or len(layers) == 1:
-        return reduce(DataFrame.unionByName, layers)
+def _newest(layers: list[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Each key's rows in the last layer that has it. The first layer, usually the largest, is only probed."""
+    if len(layers) == 1:
+        return layers[0]
     numbered = [layer.selectExpr("*", f"{number} AS _layer") for number, layer in enumerate(layers)]
-    newest = reduce(DataFrame.unionByName, numbered[1:]).groupBy(*keys).agg(F.expr("max(_layer) AS _newest"))
-    rows = lookup(reduce(DataFrame.unionByName, numbered), newest, keys)
-    return rows.where("_layer = coalesce(_newest, 0)").select(layers[0].columns)
+    last = union_sources(*numbered[1:]).groupBy(*keys).agg(F.expr("max(_layer) AS _last"))
+    rows = union_sources(*numbered)
+    return lookup(rows, last, keys).where("_layer = coalesce(_last, 0)").select(rows.columns).drop("_layer")

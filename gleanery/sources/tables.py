@@ -41,9 +41,14 @@ def column_names(table: str) -> list[str]:
     return list(column_types(table))
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies in the data folder."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table of the data folder. It may be one file or a folder of files, partitioned or not."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:

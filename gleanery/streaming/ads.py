@@ -17,8 +17,9 @@ from gleanery.plans.crawl.layouts import LAYOUTS, Layout
 from gleanery.plans.crawl.result_pages import sightings
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Change, Store, Upsert
-from gleanery.sources.tables import column_names, read_pages, read_table
-from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, drop_repeats, replay, upsert_batches
+from gleanery.sources.tables import column_names, read_table
+from gleanery.streaming.backfill import backfill
+from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, drop_repeats, upsert_batches
 
 _QUALITY_COUNTS = {
     "n_items": "count(*)",
@@ -88,12 +89,11 @@ def _as_given(listings: DataFrame) -> DataFrame:
 def stream_ingest_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream both portals' pages into the listings table: insert new ads and mark linked ones as seen."""
     listings = read_table(spark, data_dir, "listings")
-    feed = (read_pages(spark, data_dir).where("kind != 'price'"), "unix_date(date(fetched_at))")
-    store = replay(partial(start_ingest, listings=listings), target, feed)
+    store = backfill(spark, data_dir, "fetched_pages", start=partial(start_ingest, listings=listings), target=target)
     return store.read("live_listings") if "live_listings" in store else _as_given(listings)
 
 
 def stream_item_quality(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the scraped items and count why they are rejected, over sliding windows of seven days."""
-    feed = (read_table(spark, data_dir, "raw_listings"), "unix_date(date_scraped)")
-    return replay(start_item_quality, target, feed).read("item_quality", or_empty=_QUALITY_SCHEMA)
+    store = backfill(spark, data_dir, "raw_listings", start=start_item_quality, target=target)
+    return store.read("item_quality", or_empty=_QUALITY_SCHEMA)

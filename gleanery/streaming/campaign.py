@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.operators.keyed import lookup
 from gleanery.operators.tables import split_tables
 from gleanery.plans.campaign.cleaning import CAMPAIGN_YEAR, TABLE_COLUMNS, check_deliveries
-from gleanery.plans.campaign.files import delivery_lines, read_lines
+from gleanery.plans.campaign.files import delivery_lines
 from gleanery.sources.store import Append, Change, Store
 from gleanery.sources.text_files import with_source_file
-from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, replay
+from gleanery.streaming.backfill import backfill
+from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches
 
 _LEDGER_SCHEMA = "delivery_id BIGINT, status STRING, n_records BIGINT, n_faulty BIGINT, n_written BIGINT, reason STRING"
 
@@ -47,5 +48,5 @@ def _load(lines: DataFrame, store: Store, year: int) -> dict[str, Change]:
 
 def stream_campaign_deliveries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the delivered files, load each good one exactly once, and return the ledger of all."""
-    store = replay(start_deliveries, target, (read_lines(spark, data_dir), "delivery_id"))
+    store = backfill(spark, data_dir, "campaign_lines", start=start_deliveries, target=target, in_order=True)
     return store.read("delivery_ledger", or_empty=_LEDGER_SCHEMA).drop("reason")

@@ -14,7 +14,8 @@ from gleanery.plans.prices.tracking import price_changes
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Append, Change, Store, Upsert
 from gleanery.sources.tables import SCHEMAS, column_names, read_table
-from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, drop_repeats, replay, upsert_batches
+from gleanery.streaming.backfill import backfill
+from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, drop_repeats, upsert_batches
 
 _CHANGES_SCHEMA = f"{SCHEMAS['prices']}, previous_price_chf BIGINT"
 _CURRENT_SCHEMA = """
@@ -93,23 +94,20 @@ def spells(days: DataFrame, gap_days: int) -> DataFrame:
     )
 
 
-def _by_day(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    return read_table(spark, data_dir, "raw_prices"), "unix_date(date)"
-
-
 def stream_price_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the logged checks in date order and emit each change of a rent once."""
     start = partial(start_price_changes, prices=read_table(spark, data_dir, "prices"))
-    return replay(start, target, _by_day(spark, data_dir)).read("price_changes", or_empty=_CHANGES_SCHEMA)
+    store = backfill(spark, data_dir, "raw_prices", start=start, target=target, in_order=True)
+    return store.read("price_changes", or_empty=_CHANGES_SCHEMA)
 
 
 def stream_current_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the logged checks into a table of each ad's latest, lowest and highest rent."""
-    store = replay(start_current_prices, target, _by_day(spark, data_dir))
+    store = backfill(spark, data_dir, "raw_prices", start=start_current_prices, target=target)
     return store.read("current_prices", or_empty=_CURRENT_SCHEMA)
 
 
 def stream_check_spells(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the logged checks into each ad's spells online, which a week without a shown price separates."""
-    store = replay(start_check_spells, target, _by_day(spark, data_dir))
+    store = backfill(spark, data_dir, "raw_prices", start=start_check_spells, target=target)
     return store.read("check_spells", or_empty=_SPELLS_SCHEMA).drop("days")

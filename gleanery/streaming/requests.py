@@ -10,9 +10,10 @@ from gleanery.operators.keyed import lookup
 from gleanery.operators.tables import union_sources
 from gleanery.plans.crawl.requests import with_domain_check, with_request_key
 from gleanery.sources.folders import checkpoint
-from gleanery.sources.store import Append, Change, Replace, Store
+from gleanery.sources.store import Append, Change, Store, Upsert
 from gleanery.sources.tables import read_table
-from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, drop_repeats, replay
+from gleanery.streaming.backfill import backfill
+from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, drop_repeats
 
 _FRONTIER_SCHEMA = "run_id BIGINT, request_key STRING, request_id BIGINT, request_url STRING"
 _REQUESTS_SCHEMA = "request_id BIGINT, run_id BIGINT, request_url STRING, kind STRING, issued_at TIMESTAMP_NTZ"
@@ -25,7 +26,8 @@ def start_frontier(
 ) -> StreamingQuery:
     """Append each run's first allowed request for a URL to ``frontier``, which the fetcher works off."""
     allowed = with_request_key(with_domain_check(requests, portals).where("allowed"))
-    first = drop_repeats(allowed.select("run_id", "request_key", "request_id", "request_url"), ["run_id", "request_key"])
+    keys = ["run_id", "request_key"]
+    first = drop_repeats(allowed.select(*keys, "request_id", "request_url"), keys)
     return commit_batches(first, target, "frontier", lambda batch, _: {"frontier": Append(batch)}, trigger)
 
 
@@ -44,18 +46,22 @@ def start_unanswered(
         batch = checkpoint(batch)
         new_requests = batch.where("request_id IS NOT NULL").select(asked.columns)
         new_answers = batch.where("request_id IS NULL").select(answered.columns)
-        # Earlier requests have met the earlier answers already, so the files of older answers are skipped.
-        since = new_requests.selectExpr("string(min(issued_at))").first()[0]
-        earlier = store.read("answers", or_empty=_ANSWERS_SCHEMA)
-        answers = earlier.where(earlier["fetched_at"] >= F.lit(since).cast("timestamp_ntz")).unionByName(new_answers)
-        waiting = store.read("unanswered_requests", or_empty=_REQUESTS_SCHEMA).unionByName(new_requests)
-        return {"unanswered_requests": Replace(unanswered(waiting, answers).distinct()), "answers": Append(new_answers)}
+        # No page from before the batch's first request can answer one, so the files of older answers are skipped.
+        since = F.lit(new_requests.selectExpr("string(min(issued_at))").first()[0]).cast("timestamp_ntz")
+        answers = store.read("answers", or_empty=_ANSWERS_SCHEMA).unionByName(new_answers)
+        fresh = with_answered(new_requests, answers.where(answers["fetched_at"] >= since))
+        waiting = with_answered(store.read("unanswered_requests", or_empty=_REQUESTS_SCHEMA), new_answers)
+        still_open = fresh.where("NOT answered").drop("answered").distinct()
+        return {
+            "unanswered_requests": Upsert(still_open, ["request_id"], withdrawn=waiting.where("answered")),
+            "answers": Append(new_answers),
+        }
 
     return commit_batches(union_sources(asked, answered), target, "unanswered_requests", changes_for, trigger)
 
 
-def unanswered(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """The requests for which their run fetched no page within an hour of ``issued_at``.
+def with_answered(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add ``answered``: whether the request's run fetched its URL within an hour of ``issued_at``.
 
     Only two fetches can decide that: the last in the request's clock hour and the first in the next. Reducing
     the answers to those keeps the join linear when one URL is requested and fetched very often.
@@ -70,21 +76,17 @@ def unanswered(requests: DataFrame, answers: DataFrame) -> DataFrame:
     )
     matched = lookup(requests.selectExpr("*", f"{_HOUR.format('issued_at')} AS hour"), deciding, keys)
     in_time = "same_hour >= issued_at OR next_hour <= issued_at + INTERVAL 1 HOUR"
-    return matched.where(f"({in_time}) IS NOT TRUE").select(requests.columns)
-
-
-def _requests_by_day(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    return read_table(spark, data_dir, "crawl_requests"), "unix_date(date(issued_at))"
+    return matched.selectExpr(*requests.columns, f"({in_time}) IS TRUE AS answered")
 
 
 def stream_request_frontier(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the requests on to the fetcher, without foreign hosts and URLs that their run has had already."""
     start = partial(start_frontier, portals=read_table(spark, data_dir, "portals"))
-    return replay(start, target, _requests_by_day(spark, data_dir)).read("frontier", or_empty=_FRONTIER_SCHEMA)
+    store = backfill(spark, data_dir, "crawl_requests", start=start, target=target)
+    return store.read("frontier", or_empty=_FRONTIER_SCHEMA)
 
 
 def stream_unanswered_requests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream requests and pages side by side, and report the requests that got no page within an hour."""
-    pages = (read_table(spark, data_dir, "fetched_pages"), "unix_date(date(fetched_at))")
-    store = replay(start_unanswered, target, _requests_by_day(spark, data_dir), pages)
+    store = backfill(spark, data_dir, "crawl_requests", "fetched_pages", start=start_unanswered, target=target)
     return store.read("unanswered_requests", or_empty=_REQUESTS_SCHEMA)

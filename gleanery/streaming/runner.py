@@ -1,4 +1,4 @@
-"""What all streaming jobs share: exactly-once commits, dropping repeats, and replaying a table as a stream."""
+"""What all streaming jobs share: reading files as they land, dropping repeats, and exactly-once commits."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gleanery.sources.folders import Folder, new_folder
 from gleanery.sources.store import Change, Store, Upsert
 
 # The arguments of `DataStreamWriter.trigger`. This one works off what has arrived and stops.
@@ -65,34 +64,3 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield batch.take(firsts["_row_min"].combine_chunks())
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
-
-
-def replay(
-    start: Callable[..., StreamingQuery], target: str | None, *feeds: tuple[DataFrame, str], n_batches: int = 3
-) -> Store:
-    """Backfill a streaming job from tables, and return the store that it wrote.
-
-    Each feed is a table and a SQL expression for the integer along which it is cut into batches; rows with the
-    same value stay together. The batches land in a folder one after the other, and after each the job is
-    started from its checkpoint as ``start(*streams, target)``.
-    """
-    spark = feeds[0][0].sparkSession
-    target = target or new_folder(spark, "tables")
-    folders = [_cut_into_batches(rows, along, n_batches) for rows, along in feeds]
-    streams = [read_file_stream(spark, f"{folder.path}/landed", rows.schema) for folder, (rows, _) in zip(folders, feeds)]
-    for number in range(n_batches):
-        for folder in folders:
-            if folder.holds(f"waiting/batch={number}"):
-                folder.rename(f"waiting/batch={number}", f"landed/{number}")
-        start(*streams, target).awaitTermination()
-    return Store(spark, target)
-
-
-def _cut_into_batches(rows: DataFrame, along: str, n_batches: int) -> Folder:
-    folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, "feed"))
-    shares = ", ".join(str(number / n_batches) for number in range(1, n_batches + 1))
-    limits = rows.selectExpr(f"percentile_approx({along}, array({shares}), 100)").first()[0] or [0]
-    batch = " + ".join(["0", *(f"int({along} > {limit})" for limit in limits[:-1])])
-    rows.selectExpr("*", f"{batch} AS batch").write.partitionBy("batch").parquet(f"{folder.path}/waiting")
-    folder.make("landed")
-    return folder

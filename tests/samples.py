@@ -62,7 +62,9 @@ def page(seq, kind, url, html, on=30, **changes) -> dict:
 
 def listing(seq, url, scraped=1, seen=1, **changes) -> dict:
     row = {"seq": seq, "url": url, "address": "Musterweg 7", "zip": "9000", "city": "St. Gallen", "canton": "SG"}
-    return {**row, "price_chf": 1800, "rooms": "3,5", "date_scraped": day(scraped), "date_last_seen": day(seen), **changes}
+    return {
+        **row, "price_chf": 1800, "rooms": "3,5", "date_scraped": day(scraped), "date_last_seen": day(seen), **changes
+    }
 
 
 def item(seq, url, on=30, **changes) -> dict:
@@ -91,7 +93,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         return rng.choice(values)
 
     def some_url(portal=None) -> str:
-        return ad_url(pick(0, *rng.choices(range(70), k=4)), portal or pick("a", "a", "b", "b", "c")) + pick("", "", "?s=1")
+        return ad_url(pick(0, *rng.choices(range(70), k=4)), portal or pick("a", "a", "b", "b", "c")) + pick(
+            "", "", "?s=1"
+        )
 
     def with_repeats(rows: list) -> list:
         return rng.sample(rows + rows[:8] + rows[:1] * 5, len(rows) + 13)
@@ -151,7 +155,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         )
 
     def some_request(fetch: dict) -> dict:
-        strange = ("https://u:p@A.Example:80/x?b=1&&a#f", "https://a.example/x?&a&b=1", "https://nota.example", "https://", "x")
+        strange = (
+            "https://u:p@A.Example:80/x?b=1&&a#f", "https://a.example/x?&a&b=1", "https://nota.example", "https://", "x"
+        )
         return {
             **fetch,
             "request_id": next(numbers),
@@ -164,7 +170,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     def some_record(delivery_id: int, line_no: int) -> dict:
         faults = [
             *({flag: word} for flag in ("mortgage", "campaign_outcome", "previous_outcome") for word in ("Yes", None)),
-            *({"month": month, "day": number} for month, number in (("feb", 29), ("May", 1), ("13", 1), ("may", 2**40))),
+            *(
+                {"month": month, "day": number}
+                for month, number in (("feb", 29), ("May", 1), ("13", 1), ("may", 2**40))
+            ),
             {"education": "unknown.x", "credit_default": "no "},
         ]
         usual = {
@@ -180,7 +189,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         return record(delivery_id, line_no, **{**usual, **(pick({}, *faults) if delivery_id > 4 else {})})
 
     def quoted(row: dict, names: list[str]) -> str:
-        return ",".join("NA" if row.get(name) is None else '"' + str(row[name]).replace('"', '""') + '"' for name in names)
+        return ",".join(
+            "NA" if row.get(name) is None else '"' + str(row[name]).replace('"', '""') + '"' for name in names
+        )
 
     pages = [some_page() for _ in range(320)]
     records = [some_record(delivery_id, line_no) for delivery_id in range(7) for line_no in range(2, 22)]
@@ -200,14 +211,20 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         lines += delivery(delivery_id, ",".join(names), *own)
     checks = ("CHF 1800.—", "CHF 1800.—", "1850", "CHF\xa0-5.–", "1’800", "", None)
     return {
-        "portals": [("a", "a.example", "https://a.example/{slug}?pn={page}"), ("b", "b.example", "https://b.example/{slug}")],
+        "portals": [
+            ("a", "a.example", "https://a.example/{slug}?pn={page}"), ("b", "b.example", "https://b.example/{slug}")
+        ],
         "search_regions": [("a", "zh", "ZH"), ("b", "be{page}", "BE"), ("c", "ur", "UR")],
         "fetched_pages": with_repeats(pages),
         "crawl_requests": with_repeats([some_request(fetch) for fetch in pages + pages[:120]]),
         "listings": [some_listing() for _ in range(260)],
         "raw_listings": with_repeats([some_item() for _ in range(300)]),
-        "prices": [(next(numbers), some_url(), day(rng.randrange(-70, 32, 10)), pick(1800, 1850, 0)) for _ in range(500)],
-        "raw_prices": with_repeats([(next(numbers), some_url(), day(rng.randrange(20, 55)), pick(*checks)) for _ in range(700)]),
+        "prices": [
+            (next(numbers), some_url(), day(rng.randrange(-70, 32, 10)), pick(1800, 1850, 0)) for _ in range(500)
+        ],
+        "raw_prices": with_repeats(
+            [(next(numbers), some_url(), day(rng.randrange(20, 55)), pick(*checks)) for _ in range(700)]
+        ),
         "campaign_raw": records,
         "campaign_lines": lines,
     }

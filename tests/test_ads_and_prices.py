@@ -60,7 +60,9 @@ def test_items_load_without_their_optional_columns_and_only_once(spark, target):
 
 def test_only_changes_are_appended_and_only_once(spark, target):
     texts = {1: "100", 2: "CHF 120.—", 3: "1’300", 4: "120", 5: "100"}
-    log = frame([*((seq, URL + "?x", day(2), text) for seq, text in texts.items()), (6, "new", day(2), "7")], "raw_prices")
+    log = frame(
+        [*((seq, URL + "?x", day(2), text) for seq, text in texts.items()), (6, "new", day(2), "7")], "raw_prices"
+    )
     history = frame([(9, URL, day(1), 100)], "prices")
     assert [append_checks(log, history, target).count() for _ in range(2)] == [2, 0]
     store = Store(spark, target)
@@ -89,7 +91,9 @@ def test_one_ad_over_three_weeks(target):
         page(7, "price", URL, ad_html_a("1700"), on=20),
         page(8, "results", SEARCH, results_html_a(URL), on=20),
     ]
-    store = replay_days(frame(pages, "fetched_pages"), frame([], "listings"), frame([], "prices"), target, days_per_commit=4)
+    store = replay_days(
+        frame(pages, "fetched_pages"), frame([], "listings"), frame([], "prices"), target, days_per_commit=4
+    )
     assert rows_of(store.read("prices").select("seq", "price_chf")) == [(1, 1800), (4, 1750), (5, 1800), (7, 1700)]
     assert rows_of(store.read("listings").select("price_chf", "date_last_seen")) == [(1800, day(20))]
     assert (store.version, store.progress) == (2, {"last_finished_day": "2024-01-20"})
@@ -163,7 +167,9 @@ def test_a_new_plan_replaces_only_its_own_run(spark, tmp_path, target):
         pages = [page(seq, "results", SEARCH, results_html_a(ad_url(seq)), run_id=run_id)]
         folder = write_tables(tmp_path / str(seq), fetched_pages=pages, portals=[("a", "a.example", "")])
         plan_next_requests(spark, folder, target)
-    assert rows_of(Store(spark, target).read("requests").select("run_id", "request_url")) == [(1, ad_url(2)), (2, ad_url(1))]
+    assert rows_of(Store(spark, target).read("requests").select("run_id", "request_url")) == [
+        (1, ad_url(2)), (2, ad_url(1))
+    ]
 
 
 def test_a_run_with_nothing_left_to_request_loses_its_earlier_plan(spark, tmp_path, target):
@@ -183,10 +189,15 @@ def test_a_relearned_layout_reads_the_redesigned_pages():
     urls = {number: ad_url(number, "b") for number in range(1000, 1006)}
     listings = frame([listing(number, url, price_chf=number) for number, url in urls.items()], "listings")
     before = [page(number, "price", url, ad_html_b(f"{number}.–"), on=30) for number, url in urls.items()]
-    after = [page(-row["seq"], "price", row["url"], row["html"].replace("Miete:", "Zins &amp; mehr"), on=31) for row in before]
+    after = [
+        page(-row["seq"], "price", row["url"], row["html"].replace("Miete:", "Zins &amp; mehr"), on=31)
+        for row in before
+    ]
     odd = [page(1, "price", urls[1000], None, on=31), page(2, "price", urls[1001], '<p>\x01"<b>wait', on=31)]
     selectors = best_selectors(selector_votes(frame(before + after + odd, "fetched_pages"), listings)).cache()
-    assert rows_of(selectors.where("should_replace").select("fetch_date", "field_name", "n_right")) == [(day(31), "price_chf", 6)]
+    assert rows_of(selectors.where("should_replace").select("fetch_date", "field_name", "n_right")) == [
+        (day(31), "price_chf", 6)
+    ]
     assert relearned_layout(LAYOUT_B, selectors, day(30)) == LAYOUT_B
     checks = page_checks(frame(after, "fetched_pages"), relearned_layout(LAYOUT_B, selectors, day(31)))
     assert dict(checks.select("price_chf", "url").collect()) == urls

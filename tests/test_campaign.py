@@ -62,5 +62,7 @@ def test_faulty_records_are_set_aside_as_they_came(spark, tmp_path, target):
 def test_deliveries_merge_to_the_same_table_in_any_order_and_only_once(tmp_path, target):
     records = awkward_tables()["campaign_raw"]
     for deliveries in ((3, 5), (0, 6, 3), (4, 1, 2, 0)):
-        merged = merge_deliveries(frame([row for row in records if row["delivery_id"] in deliveries], "campaign_raw"), target)
+        merged = merge_deliveries(
+            frame([row for row in records if row["delivery_id"] in deliveries], "campaign_raw"), target
+        )
     assert_matches_sql(merged, write_tables(tmp_path, campaign_raw=records), statement("upsert_client_master"))

@@ -45,7 +45,9 @@ CASES = {
     strip_query: {"h://a/1?s=1#top": "h://a/1", "h://a/1#top": "h://a/1#top"},
     url_host: {"https://u@x:p@A.Example:80/a b": "a.example", "http://[::1]:8/": "[::1]", "h://a?x@b": "a"}
     | dict.fromkeys(["mailto:x@a.example", "https://", "//a.example", " https://a.example"]),
-    request_key: {"h://a?b=1&&a&a#c?z": "h://a?&a&a&b=1", "h://a#?b&a": "h://a", "h://a?": "h://a?", "h?b?&a": "h?a&b?"},
+    request_key: {
+        "h://a?b=1&&a&a#c?z": "h://a?&a&a&b=1", "h://a#?b&a": "h://a", "h://a?": "h://a?", "h?b?&a": "h?a&b?"
+    },
 }
 
 # The examples of RFC 3986, section 5.4, for the base http://a/b/c/d;p?q
@@ -84,7 +86,9 @@ def test_only_the_domain_and_its_subdomains_are_on_it():
 
 def test_links_resolve_as_the_standard_prescribes():
     cases = dict(example.split() for example in RFC_EXAMPLES.split("|"))
-    cases |= {"": "http://a/b/c/d;p?q", " \nG%2f?# ": "http://a/b/c/G%2f?#", "HTTP://A/x//../y": "HTTP://A/x/y", None: None}
+    cases |= {
+        "": "http://a/b/c/d;p?q", " \nG%2f?# ": "http://a/b/c/G%2f?#", "HTTP://A/x//../y": "HTTP://A/x/y", None: None
+    }
     resolved = evaluate(lambda href: resolve_url(F.lit("http://a/b/c/d;p?q#old"), href), cases)
     assert dict(zip(cases, resolved)) == cases
 

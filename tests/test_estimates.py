@@ -47,7 +47,9 @@ def test_distinct_url_estimates_are_within_five_percent(spark):
 
 
 def test_hot_urls_are_found_and_counted_within_a_thousandth(spark):
-    counts = dict(duck(LARGE_FOLDER).sql("SELECT split_part(url, '?', 1), count(*) FROM raw_prices GROUP BY 1").fetchall())
+    counts = dict(
+        duck(LARGE_FOLDER).sql("SELECT split_part(url, '?', 1), count(*) FROM raw_prices GROUP BY 1").fetchall()
+    )
     total, found = sum(counts.values()), rows_of(approx_hot_urls(spark, LARGE_FOLDER))
     assert {url for url, _, _ in found} >= {url for url, count in counts.items() if count >= 0.002 * total} != set()
     for url, n_rows, n_total in found:
@@ -57,7 +59,9 @@ def test_hot_urls_are_found_and_counted_within_a_thousandth(spark):
 
 def test_the_url_screen_is_small_and_knows_every_stored_ad(spark, target):
     tables = duck(LARGE_FOLDER)
-    keys = "SELECT DISTINCT IF(portal = 'a', split_part(request_url, '?', 1), request_url) FROM crawl_requests WHERE kind = 'ad'"
+    keys = """
+        SELECT DISTINCT IF(portal = 'a', split_part(request_url, '?', 1), request_url)
+        FROM crawl_requests WHERE kind = 'ad'"""
     stored = {url for (url,) in tables.sql("SELECT url FROM listings").fetchall()}
     screened = rows_of(approx_known_url_screen(spark, LARGE_FOLDER, target))
     assert_same_rows([row[:1] for row in screened], tables.sql(keys).fetchall())
@@ -78,17 +82,25 @@ def test_approximate_deciles_are_within_two_percent_in_rank(spark):
 
 
 def test_the_rent_index_equals_least_squares_with_all_dummies(spark):
-    ads = duck(FOLDER).sql(f"SELECT *, zip || ' ' || rooms AS cell FROM {RATED_ADS} WHERE price_chf BETWEEN 200 AND 20000").df()
+    ads = duck(FOLDER).sql(
+        f"SELECT *, zip || ' ' || rooms AS cell FROM {RATED_ADS} WHERE price_chf BETWEEN 200 AND 20000"
+    ).df()
     months = pd.get_dummies(ads["month"])
     design = np.hstack([months.iloc[:, 1:], pd.get_dummies(ads["cell"])]).astype(float)
     effects = [0, *np.linalg.solve(design.T @ design, design.T @ np.log(ads["rate"]))]
-    expected = [(month.date(), int(months[month].sum()), float(100 * np.exp(effect))) for month, effect in zip(months, effects)]
+    expected = [
+        (month.date(), int(months[month].sum()), float(100 * np.exp(effect))) for month, effect in zip(months, effects)
+    ]
     assert_same_rows(quality_adjusted_rent_index(spark, FOLDER), expected)
 
 
 def test_the_rent_index_chains_through_shared_cells_and_skips_unconnected_months():
-    ads = [("x", 1, 1000), ("x", 32, 1100), ("y", 32, 2000), ("y", 92, 3000), ("z", 61, 900), ("z", 122, 950), ("x", 61, 5)]
-    rows = [listing(seq, str(seq), on, zip=cell, price_chf=price, area_m2=50) for seq, (cell, on, price) in enumerate(ads)]
+    ads = [
+        ("x", 1, 1000), ("x", 32, 1100), ("y", 32, 2000), ("y", 92, 3000), ("z", 61, 900), ("z", 122, 950), ("x", 61, 5)
+    ]
+    rows = [
+        listing(seq, str(seq), on, zip=cell, price_chf=price, area_m2=50) for seq, (cell, on, price) in enumerate(ads)
+    ]
     expected = [(day(1), 1, 100.0), (day(32), 2, 110.0), (day(61), 1, None), (day(92), 1, 165.0), (day(122), 1, None)]
     assert_same_rows(rent_index(frame(rows, "listings")), expected)
 
@@ -116,20 +128,27 @@ def test_identical_postcodes_share_a_segment():
 
 def test_the_rent_model_beats_the_median_on_later_ads(spark, target):
     ads = models.hedonic_rent_model(spark, FOLDER, target)
-    assert_matches_sql(ads.drop("predicted_chf"), FOLDER, f"SELECT url, price_chf FROM {ADS} WHERE date_scraped >= '2023-12-01'")
-    training = f"SELECT median(price_chf) FROM {ADS} WHERE date_scraped < '2023-12-01' AND price_chf BETWEEN 200 AND 20000"
+    assert_matches_sql(
+        ads.drop("predicted_chf"), FOLDER, f"SELECT url, price_chf FROM {ADS} WHERE date_scraped >= '2023-12-01'"
+    )
+    training = f"""
+        SELECT median(price_chf) FROM {ADS} WHERE date_scraped < '2023-12-01' AND price_chf BETWEEN 200 AND 20000"""
     ((median,),) = duck(FOLDER).sql(training).fetchall()
     tested = ads.where("price_chf BETWEEN 200 AND 20000").toPandas()
     error, baseline = ((guess / tested["price_chf"] - 1).abs().median() for guess in (tested["predicted_chf"], median))
     assert error <= 0.6 * baseline
     report = Store(spark, target).read("rent_model_report").first()
-    assert (report.model_median_relative_error, report.baseline_median_relative_error) == pytest.approx((error, baseline), rel=0.02)
+    assert (report.model_median_relative_error, report.baseline_median_relative_error) == pytest.approx(
+        (error, baseline), rel=0.02
+    )
 
 
 def test_the_area_model_beats_the_median_on_later_ads(spark, target):
     is_training = "date_scraped < '2023-12-01' AND area_m2 > 0"
     ads = models.impute_missing_area(spark, FOLDER, target)
-    assert_matches_sql(ads.drop("estimated_m2"), FOLDER, f"SELECT url, area_m2 FROM {ADS} WHERE ({is_training}) IS NOT TRUE")
+    assert_matches_sql(
+        ads.drop("estimated_m2"), FOLDER, f"SELECT url, area_m2 FROM {ADS} WHERE ({is_training}) IS NOT TRUE"
+    )
     ((median,),) = duck(FOLDER).sql(f"SELECT median(area_m2) FROM {ADS} WHERE {is_training}").fetchall()
     tested = ads.where("area_m2 > 0").toPandas()
     error, baseline = ((guess - tested["area_m2"]).abs().mean() for guess in (tested["estimated_m2"], median))
@@ -165,17 +184,23 @@ def test_the_response_model_ranks_later_contacts_and_is_calibrated(spark, target
 
 
 def rent_scores(tables, is_changed):
-    listings = tables["listings"].withColumn("price_chf", F.expr(f"IF({is_changed} AND year(date_scraped) = 2024, 777, price_chf)"))
+    listings = tables["listings"].withColumn(
+        "price_chf", F.expr(f"IF({is_changed} AND year(date_scraped) = 2024, 777, price_chf)")
+    )
     return models.rent_estimates(listings, day(1)).select("url", "predicted_chf")
 
 
 def area_scores(tables, is_changed):
-    listings = tables["listings"].withColumn("area_m2", F.expr(f"IF({is_changed} AND year(date_scraped) = 2024, 333, area_m2)"))
+    listings = tables["listings"].withColumn(
+        "area_m2", F.expr(f"IF({is_changed} AND year(date_scraped) = 2024, 333, area_m2)")
+    )
     return models.area_estimates(listings, day(1)).select("url", "estimated_m2")
 
 
 def cut_scores(tables, is_changed):
-    later = tables["listings"].groupBy("url").agg(F.min_by("date_scraped", "seq").alias("date")).where("year(date) = 2024")
+    later = tables["listings"].groupBy("url").agg(F.min_by("date_scraped", "seq").alias("date")).where(
+        "year(date) = 2024"
+    )
     prices = tables["prices"].unionByName(later.where(str(is_changed)).selectExpr("0L AS seq", "*", "-9L AS price_chf"))
     return models.cut_probabilities(tables["listings"], prices, day(1), day(99)).select("url", "cut_probability")
 
@@ -189,6 +214,8 @@ def response_scores(tables, is_changed):
 @pytest.mark.parametrize("scores", [rent_scores, area_scores, cut_scores, response_scores])
 def test_scores_are_finite_for_odd_rows_and_blind_to_the_answers_they_are_tested_on(scores):
     tables = {name: frame(awkward_tables()[name], name) for name in ("listings", "prices", "campaign_raw")}
-    original, changed = (np.array([row[-1] for row in rows_of(scores(tables, is_changed))]) for is_changed in (False, True))
+    original, changed = (
+        np.array([row[-1] for row in rows_of(scores(tables, is_changed))]) for is_changed in (False, True)
+    )
     assert len(original) and np.isfinite(original).all() and (original > 0).all()
     assert changed == pytest.approx(original, rel=1e-6)

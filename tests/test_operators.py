@@ -33,7 +33,9 @@ def test_chunked_windows_equal_a_walk_over_each_key(pairs, chunk_width):
             changes.append((key, time, value))
         numbered.append((key, time, value, runs[key]))
         last[key] = {"value": value}
-    table, timeline = frame(rows, "key STRING, time INT, value INT"), Timeline("key", ["time"], f"time DIV {chunk_width}")
+    table, timeline = frame(rows, "key STRING, time INT, value INT"), Timeline(
+        "key", ["time"], f"time DIV {chunk_width}"
+    )
     assert_same_rows(with_previous(table, timeline, ["value"]), previous)
     assert_same_rows(change_points(table, timeline, "value"), changes)
     assert_same_rows(with_run_number(table, timeline, "value", "run"), numbered)
@@ -56,7 +58,9 @@ def test_exact_quantiles_equal_numpy():
     }
     rows = [(key, value) for key, values in groups.items() for value in values] + [("one", None), ("none", None)]
     wanted = {"low": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "high": 1.0}
-    result = exact_quantiles(frame(rows, "key STRING, value DOUBLE"), ["key"], "value", wanted, {"up": "int(value > 0)"})
+    result = exact_quantiles(
+        frame(rows, "key STRING, value DOUBLE"), ["key"], "value", wanted, {"up": "int(value > 0)"}
+    )
     expected = [
         (key, len(values), sum(value > 0 for value in values), *np.quantile(values, list(wanted.values())).tolist())
         for key, values in groups.items()
@@ -77,7 +81,9 @@ def test_paths_end_or_run_into_cycles():
     chain = [(node, node + 1) for node in range(70)]
     circling = [(100, 101), (101, 102), (102, 100), (103, 100), (104, 103), (110, 110)]
     result = follow_to_end(frame(chain + circling, "source BIGINT, target BIGINT"))
-    assert_same_rows(result, [(node, 70, 70 - node) for node, _ in chain] + [(node, None, None) for node, _ in circling])
+    assert_same_rows(
+        result, [(node, 70, 70 - node) for node, _ in chain] + [(node, None, None) for node, _ in circling]
+    )
 
 
 def test_components_equal_a_flood_fill():
@@ -91,13 +97,17 @@ def test_components_equal_a_flood_fill():
 
 @pytest.mark.parametrize("max_task_rows", [10, 1_000], ids=["by joins", "in tasks"])
 def test_depths_equal_a_breadth_first_search(max_task_rows):
-    graphs = {1: [*itertools.pairwise(range(60)), (5, 5), (9, 30), (40, 2), (59, 50), (70, 0)], 2: [(0, 1), (1, 0)], 3: []}
+    graphs = {
+        1: [*itertools.pairwise(range(60)), (5, 5), (9, 30), (40, 2), (59, 50), (70, 0)], 2: [(0, 1), (1, 0)], 3: []
+    }
     roots = [(1, 0), (1, 0), (1, 45), (2, 0), (3, 7)]
     edges = [(graph, *edge) for graph, own in graphs.items() for edge in own * 2] + [(4, 0, 1)]
     result = shortest_depths(
         frame(roots, "graph INT, root BIGINT"), frame(edges, "graph INT, source BIGINT, target BIGINT"), max_task_rows
     )
-    expected = [(graph, root, *found) for graph, root in set(roots) for found in depths_from(root, graphs[graph]).items()]
+    expected = [
+        (graph, root, *found) for graph, root in set(roots) for found in depths_from(root, graphs[graph]).items()
+    ]
     assert_same_rows(result, expected)
 
 

@@ -48,20 +48,36 @@ def tag_soup(count: int, tags: str, scraps: list[str]) -> list[str]:
 
 def test_no_page_fails_the_job():
     tags = "html head body p b a i div table tr td tbody caption col li dd svg br pre h1 title script select x:y 1 é"
-    scraps = ["<", ">", "&", "]]>", '"', "<!--", "-->", "<?", "<a 1=", "&#0;", "&#xD800;", "&#xFFFF;", "\0", "\x01", "t", " "]
-    giants = ["<div>" * 20_000, "<b><p>x" * 3_000, "<table><td>" * 2_000, f"&#{'9' * 5_000};", f"<{'x' * 5_000} xmlns=a>"]
+    scraps = [
+        "<", ">", "&", "]]>", '"', "<!--", "-->", "<?", "<a 1=", "&#0;", "&#xD800;", "&#xFFFF;", "\0", "\x01", "t", " "
+    ]
+    giants = [
+        "<div>" * 20_000, "<b><p>x" * 3_000, "<table><td>" * 2_000, f"&#{'9' * 5_000};", f"<{'x' * 5_000} xmlns=a>"
+    ]
     many_attributes = "<a " + " ".join(f"a{number}" for number in range(11_000)) + ">"
     pages = [*tag_soup(4_000, tags, scraps * 3), *giants, many_attributes, chr(0xFFFF), "", None]
     assert None not in evaluate(lambda html: F.size(all_nodes(well_formed(html), "//text()")), pages)
 
 
+def test_remembered_steps_give_the_same_document_as_careful_balancing():
+    # A final <pre> makes the converter forgo its shortcuts, and adds nothing but itself.
+    pages = tag_soup(3_000, "body p b a div table tr td li dd svg br h1 span meta", ["t", " ", "<!---->"] * 9)
+    pages = ["<body>" + html + "</table>" * 20 + "</p>" for html in pages]
+    careful = evaluate(well_formed, [html + "<pre>" for html in pages])
+    assert evaluate(well_formed, pages) == [document.replace("<pre></pre>", "") for document in careful]
+
+
 def test_control_characters_and_long_texts_survive():
     texts = ["a\x01\x0c\x7f\x85\N{LINE SEPARATOR}b", "🏠é " * 200_000, "\x02" + "🏠]" * 50_000]
-    nodes = evaluate(lambda html: all_nodes(well_formed(html), "//p/text() | //p/@id"), [f'<p id="{t}">{t}' for t in texts])
+    nodes = evaluate(
+        lambda html: all_nodes(well_formed(html), "//p/text() | //p/@id"), [f'<p id="{t}">{t}' for t in texts]
+    )
     assert nodes == [[text, text] for text in texts]
 
 
-@pytest.mark.parametrize("path", ['//div[h2="t"]//p//text()', "//div[1]/h2/text()", '//p[@x="1"]/following-sibling::*[1]//text()'])
+@pytest.mark.parametrize(
+    "path", ['//div[h2="t"]//p//text()', "//div[1]/h2/text()", '//p[@x="1"]/following-sibling::*[1]//text()']
+)
 def test_combined_selection_equals_plain_xpath_on_nested_pages(path):
     def both(html):
         document = well_formed(html)
@@ -120,9 +136,13 @@ def test_ads_of_both_portals_give_their_raw_fields():
 
 
 def test_layouts_can_be_extended_and_added():
-    layouts = [LAYOUT_A.with_steps(price_chf=drop_thousands_mark), Layout("c", {"price_chf": Field("//b/text()")}, "//@href")]
+    layouts = [
+        LAYOUT_A.with_steps(price_chf=drop_thousands_mark), Layout("c", {"price_chf": Field("//b/text()")}, "//@href")
+    ]
     pages = [page(1, "ad", ad_url(1), ad_html_a("CHF 1’850.—")), page(2, "ad", ad_url(2), "<b>990", portal="c")]
-    assert rows_of(ad_items(frame(pages, "fetched_pages"), layouts).select("seq", "price_chf")) == [(1, "1850"), (2, "990")]
+    assert rows_of(ad_items(frame(pages, "fetched_pages"), layouts).select("seq", "price_chf")) == [
+        (1, "1850"), (2, "990")
+    ]
 
 
 def test_result_pages_give_links_pages_and_the_next_page():

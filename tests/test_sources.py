@@ -64,7 +64,9 @@ def test_a_missing_table_is_an_error_unless_a_schema_is_given(spark, target):
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_text_formats_read_back_unchanged(spark, target, file_format):
     texts = [' a, "b" ', "\\", '\\"', "two\nlines", "cr\r", "crlf\r\n.", "", None, "#x", "Zürich 🏠", "NA", "\t"]
-    rows = [(text, number / 7, date(1 + number, 2, 3), number % 2 == 0) for number, text in enumerate(texts)] + [(None,) * 4]
+    rows = [
+        (text, number / 7, date(1 + number, 2, 3), number % 2 == 0) for number, text in enumerate(texts)
+    ] + [(None,) * 4]
     table = frame(rows, "text STRING, number DOUBLE, day DATE, flag BOOLEAN")
     assert_same_rows(Store(spark, target).commit({"table": Replace(table, file_format)}).read("table"), rows)
 
@@ -103,3 +105,12 @@ def test_the_command_line_passes_options_to_the_job(spark, tmp_path, target):
     main(["price_check_worklist", folder, *options])
     expected = [(ad_url(2), "price", day(8))]
     assert rows_of(spark.read.parquet(output)) == rows_of(Store(spark, target).read("price_requests")) == expected
+
+
+def test_withdrawn_keys_stay_away_until_they_are_written_again(spark, target):
+    store = Store(spark, target, {"state": pairs(("a", 0), ("b", 0), ("c", 0))}, max_folders=3)
+    store.commit({"state": Upsert(pairs(("b", 1)), ["key"], withdrawn=pairs(("a", 0), ("b", 0)))})
+    for rows in ([], [], [("a", 2)]):
+        assert rows_of(store.read("state")) == [("b", 1), ("c", 0)]
+        store.commit({"state": Upsert(pairs(*rows), ["key"])})
+    assert rows_of(store.read("state")) == [("a", 2), ("b", 1), ("c", 0)]

@@ -13,11 +13,16 @@ from gleanery.sources.store import Store
 from gleanery.sources.tables import SCHEMAS, read_table
 from gleanery.sql import statement
 from gleanery.streaming.ads import start_ingest, start_item_quality
-from gleanery.streaming.campaign import start_deliveries
-from gleanery.streaming.prices import start_check_spells, start_current_prices, start_price_changes
+from gleanery.streaming.campaign import start_deliveries, start_delivery_folder
+from gleanery.streaming.prices import (
+    start_check_spells,
+    start_current_prices,
+    start_price_changes,
+    stream_current_prices,
+)
 from gleanery.streaming.requests import start_frontier, start_unanswered, stream_request_frontier
 from gleanery.streaming.runner import read_file_stream
-from tests.samples import awkward_tables, day
+from tests.samples import CSV_HEADER, awkward_tables, csv_line, day
 from tests.support import assert_matches_sql, assert_same_rows, data_folder, duck, frame, rows_of, write_tables
 
 TABLES = awkward_tables(3)
@@ -118,8 +123,33 @@ def test_the_frontier_of_the_supplied_requests_has_every_key_once(spark):
 
 
 def test_a_delivery_that_lands_twice_is_loaded_once(run, folder):
-    batches = [[line for line in TABLES["campaign_lines"] if line[0] % 3 == number or line[0] == 0] for number in range(3)]
+    batches = [
+        [line for line in TABLES["campaign_lines"] if line[0] % 3 == number or line[0] == 0] for number in range(3)
+    ]
     store = run(start_deliveries, campaign_lines=batches)
     assert_matches_sql(store.read("delivery_ledger").drop("reason"), folder, statement("stream_campaign_deliveries"))
     for table, columns in TABLE_COLUMNS.items():
-        assert_matches_sql(store.read(table), folder, f"SELECT {', '.join(columns)} FROM ({statement('clean_campaign_files')})")
+        assert_matches_sql(
+            store.read(table), folder, f"SELECT {', '.join(columns)} FROM ({statement('clean_campaign_files')})"
+        )
+
+
+def test_csv_files_are_loaded_as_they_land(spark, tmp_path, target):
+    (inbox := tmp_path / "inbox").mkdir()
+    for number, line in enumerate([csv_line(), csv_line(month="May"), csv_line(client_id=8)]):
+        (inbox / f"delivery-{number}.csv").write_text(f"{CSV_HEADER}\n{line}\n")
+        start_delivery_folder(spark, str(inbox), target).awaitTermination()
+    store = Store(spark, target)
+    assert [row[1] for row in rows_of(store.read("delivery_ledger"))] == ["loaded", "refused", "loaded"]
+    assert rows_of(store.read("client").select("client_id")) == [(7,), (8,)]
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies_and_only_once(spark, tmp_path, target, folder):
+    read_table(spark, folder, "raw_prices").write.partitionBy("date").parquet(str(tmp_path / "raw_prices.parquet"))
+    versions = []
+    for _ in range(2):
+        assert_matches_sql(
+            stream_current_prices(spark, str(tmp_path), target), folder, statement("stream_current_prices")
+        )
+        versions.append(Store(spark, target).version)
+    assert versions[0] == versions[1] >= 3
