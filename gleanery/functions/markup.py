@@ -76,7 +76,7 @@ def well_formed(html: Column) -> Column:
         shortcuts, read_markup = {}, lru_cache(_MAX_SHORTCUTS)(_read_markup)
         return pa.array([_to_xml(page.as_py() or "", shortcuts, read_markup) for page in pages], pages.type)
 
-    return F.arrow_udf(convert, StringType())(html)
+    return F.arrow_udf(convert, StringType())(F.make_valid_utf8(html))
 
 
 def _to_xml(html, shortcuts, read_markup):

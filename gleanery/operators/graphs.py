@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.keyed import lookup, with_membership
 from gleanery.operators.tables import union_sources
-from gleanery.sources.folders import checkpoint
+from gleanery.sources.folders import checkpoint, scratch_table
 
 
 def follow_to_end(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def follow_to_end(edges: DataFrame) -> DataFrame:
         onward = paths.selectExpr("source AS via", "target", "hops AS more", "is_open")
         open_paths = known[-1].where("is_open").selectExpr("source", "target AS via", "hops")
         longer = lookup(open_paths, onward, ["via"], "inner")
-        known.append(checkpoint(longer.selectExpr("source", "target", "hops + more AS hops", "is_open")))
+        known.append(scratch_table(longer.selectExpr("source", "target", "hops + more AS hops", "is_open")))
         n_open_before = n_open
     ended = union_sources(*known).where("NOT is_open").select("source", "target", "hops")
     return union_sources(ended, known[-1].where("is_open").select("source"))
@@ -102,15 +102,13 @@ def _search_by_joins(rows: DataFrame) -> DataFrame:
             onward.selectExpr("graph", "root", "target AS node", "depth + length AS depth"),
             reached.selectExpr("*", "depth AS before"),
         )
-        best = checkpoint(offers.groupBy("graph", "root", "node").agg(*map(F.expr, _BEST_OFFER)))
+        is_better = F.expr("min(depth) IS DISTINCT FROM min(before) AS is_better")
+        best = scratch_table(offers.groupBy("graph", "root", "node").agg(F.expr("min(depth) AS depth"), is_better))
         reached = best.drop("is_better")
         if best.where("is_better").isEmpty():
             return reached
         if 2 ** len(steps) <= n_edges:
-            steps.append(checkpoint(_lengthen(steps[-1])))
-
-
-_BEST_OFFER = ("min(depth) AS depth", "min(depth) IS DISTINCT FROM min(before) AS is_better")
+            steps.append(scratch_table(_lengthen(steps[-1])))
 
 
 def _lengthen(shortcuts: DataFrame) -> DataFrame:

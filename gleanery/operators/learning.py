@@ -37,10 +37,13 @@ def with_group_means(rows: DataFrame, means: Mapping[str, tuple[str, str]], prio
     return rows.fillna(priors)
 
 
-def with_linear_estimate(rows: DataFrame, features: Sequence[str], label: str, estimate: str) -> DataFrame:
-    """Add the ``estimate`` of a ridge regression, fitted in one pass; null without labelled training rows."""
+def with_linear_estimate(
+    rows: DataFrame, features: Sequence[str], label: str, estimate: str, limits: tuple[float, float]
+) -> DataFrame:
+    """Add the ``estimate`` of a ridge regression, kept within ``limits``; null without labelled training rows."""
+    limited = F.least(F.greatest("prediction", F.lit(limits[0])), F.lit(limits[1]))
     regression = LinearRegression(solver="normal", regParam=_PENALTY)
-    return _fit_and_score(regression, rows, features, label, estimate, F.col("prediction"))
+    return _fit_and_score(regression, rows, features, label, estimate, limited)
 
 
 def with_probability(rows: DataFrame, features: Sequence[str], label: str, probability: str) -> DataFrame:

@@ -1,28 +1,40 @@
 """Read named values out of a table of HTML pages. No page is shuffled, and no page can fail the job."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.markup import well_formed
-from gleanery.functions.text import blank_to_null
+from gleanery.functions.text import blank_to_null, first_non_empty, nth_node
 from gleanery.functions.xpath import all_nodes, numbered_nodes
 from gleanery.operators.stages import Step, apply_steps
+from gleanery.operators.tables import evaluated_once
 
 
 @dataclass(frozen=True)
 class Field:
-    """The node of an XPath at a position counted from 1, and the steps that clean its text."""
+    """The node of an XPath at a position counted from 1, and the steps that clean its text.
+
+    ``fallbacks`` are further (path, position) pairs for pages on which that gives nothing, as while a portal
+    serves its old and its new design side by side.
+    """
 
     path: str
     position: int = 1
     steps: tuple[Step, ...] = ()
+    fallbacks: tuple[tuple[str, int], ...] = ()
+
+    @property
+    def nodes(self) -> tuple[tuple[str, int], ...]:
+        return (self.path, self.position), *self.fallbacks
 
-    def clean(self, text: Column) -> Column:
-        """Apply the steps to the node's text; null if nothing remains."""
-        return blank_to_null(apply_steps(text, *self.steps))
+    def clean(self, *texts: Column) -> Column:
+        """The first of the nodes' texts of which the steps leave something; null if there is none."""
+        cleaned = [apply_steps(text, *self.steps) for text in texts]
+        return blank_to_null(cleaned[0]) if len(cleaned) == 1 else first_non_empty(F.array(*cleaned))
 
 
 def with_document(pages: DataFrame) -> DataFrame:
@@ -30,14 +42,15 @@ def with_document(pages: DataFrame) -> DataFrame:
     return pages.withColumn("document", well_formed(pages["html"])).drop("html")
 
 
-def evaluated_once(value: Column) -> Column:
-    """Shield a costly column from later filters, which Spark would push down together with a copy of it."""
-    return F.explode(F.array(value))
+def field_texts(document: Column, fields: Mapping[str, Field]) -> Column:
+    """One array with the uncleaned texts of all fields' nodes."""
+    return numbered_nodes(document, [node for field in fields.values() for node in field.nodes])
 
 
-def field_texts(document: Column, fields: Iterable[Field]) -> Column:
-    """An array with the uncleaned text of each field."""
-    return numbered_nodes(document, [(field.path, field.position) for field in fields])
+def field_values(texts: Column, fields: Mapping[str, Field]) -> dict[str, Column]:
+    """Each field's cleaned value, from the array that `field_texts` gave."""
+    places = count(1)
+    return {name: field.clean(*(nth_node(texts, next(places)) for _ in field.nodes)) for name, field in fields.items()}
 
 
 def select_nodes(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
@@ -49,6 +62,5 @@ def select_nodes(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
 
 def load_fields(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Replace ``html`` by one cleaned text column per named field."""
-    texts = with_document(pages).withColumn("_texts", evaluated_once(field_texts(F.col("document"), fields.values())))
-    values = {name: field.clean(F.get("_texts", index)) for index, (name, field) in enumerate(fields.items())}
-    return texts.withColumns(values).drop("document", "_texts")
+    texts = with_document(pages).withColumn("_texts", evaluated_once(field_texts(F.col("document"), fields)))
+    return texts.withColumns(field_values(texts["_texts"], fields)).drop("document", "_texts")

@@ -6,7 +6,7 @@ field, the ad votes for those selectors, and each day's winner is compared with
 
 import re
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from html import unescape
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.keyed import first_per_key
-from gleanery.operators.selectors import Field, field_texts, with_document
+from gleanery.operators.selectors import field_texts, field_values, with_document
 from gleanery.operators.tables import shuffle_partitions
 from gleanery.plans.ads.extraction import AD_FIELDS
 from gleanery.plans.ads.stored import stored_ads
@@ -76,26 +76,17 @@ def selector_votes(pages: DataFrame, listings: DataFrame, layouts: Sequence[Layo
     ``n_missed`` counts those of them for which the selector in use does not. The row without a selector counts
     all ads that have a stored value.
     """
-
-    def fields_given_by(text_for: Callable[[int], Column]) -> Column:
-        def name_if_right(index: int, name: str, field: Field) -> Column:
-            cleaned = field.clean(text_for(index))
-            return F.when((FIELD_READERS[name](cleaned) if name in FIELD_READERS else cleaned) == F.col(name), name)
-
-        def names(layout: Layout) -> Column:
-            return F.array(*(name_if_right(index, *entry) for index, entry in enumerate(layout.fields.items())))
-
-        return F.array_compact(per_portal(layouts, names))
-
-    document = F.col("document")
-    in_use = per_portal(layouts, lambda layout: field_texts(document, layout.fields.values()))
+    document, text = F.col("document"), F.col("text")
+    in_use = per_portal(layouts, lambda layout: field_texts(document, layout.fields))
+    found = per_portal(layouts, lambda layout: _right_fields(field_values(F.col("in_use"), layout.fields)))
+    given = per_portal(layouts, lambda layout: _right_fields({n: f.clean(text) for n, f in layout.fields.items()}))
     stored = F.expr("array(" + ", ".join(f"IF({name} IS NULL, NULL, '{name}')" for name in AD_FIELDS) + ")")
     return (
         with_document(labelled_pages(pages, listings, layouts))
         .withColumns({"in_use": in_use, "nodes": text_nodes(document)})
-        .withColumn("found", fields_given_by(lambda index: F.get("in_use", index)))
+        .withColumn("found", F.array_compact(found))
         .selectExpr("*", "inline(array_append(nodes, NULL))")
-        .withColumn("given", F.when(F.isnull("text"), stored).otherwise(fields_given_by(lambda _: F.col("text"))))
+        .withColumn("given", F.array_compact(F.when(text.isNull(), stored).otherwise(given)))
         .selectExpr("*", "explode_outer(given) AS field_name")
         .where("field_name IS NOT NULL")
         .selectExpr("*", "inline_outer(selectors)")
@@ -104,6 +95,12 @@ def selector_votes(pages: DataFrame, listings: DataFrame, layouts: Sequence[Layo
     )
 
 
+def _right_fields(texts: Mapping[str, Column]) -> Column:
+    """An array with the name of each field whose cleaned text gives the stored value, and null for the others."""
+    values = {name: FIELD_READERS[name](text) if name in FIELD_READERS else text for name, text in texts.items()}
+    return F.array(*(F.when(value == F.col(name), name) for name, value in values.items()))
+
+
 def best_selectors(votes: DataFrame, min_ads: int = 3, min_gain: float = 0.25) -> DataFrame:
     """The winner of `selector_votes` per portal, day and field.
 
@@ -139,12 +136,12 @@ def best_selectors(votes: DataFrame, min_ads: int = 3, min_gain: float = 0.25) -
 
 
 def relearned_layout(layout: Layout, selectors: DataFrame, day: date) -> Layout:
-    """The layout with those of a day's `best_selectors` that should replace its own. Cleaning steps stay."""
-    better = selectors.where((selectors["portal"] == layout.portal) & (selectors["fetch_date"] == day))
-    moved = {
-        row.field_name: replace(layout.fields[row.field_name], path=row.path, position=row.position)
-        for row in better.where("should_replace").take(len(layout.fields))
-    }
+    """The layout with those of a day's `best_selectors` that should replace its own, which become fallbacks."""
+    own = selectors.where((selectors["portal"] == layout.portal) & (selectors["fetch_date"] == day))
+    moved = {}
+    for row in own.where("should_replace").take(len(layout.fields)):
+        field = layout.fields[row.field_name]
+        moved[row.field_name] = replace(field, path=row.path, position=row.position, fallbacks=field.nodes)
     return replace(layout, fields={**layout.fields, **moved})
 
 

@@ -5,6 +5,7 @@ however many of them there are, and gives a sensible value to one that training
 """
 
 from datetime import date, timedelta
+from math import log
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,7 @@ from gleanery.sources.tables import read_table
 
 CUT_WINDOW_DAYS = 30
 
-# Limits keep an absurd value from bending a fit, and every estimate finite.
+# Limits keep an absurd value from bending a fit.
 _MEASURES = (
     f"IF({IS_PLAUSIBLE_RENT}, ln(price_chf), NULL) AS log_rent",
     "IF(area_m2 > 0, ln(least(greatest(area_m2, 8), 600)), NULL) AS log_area",
@@ -77,13 +78,15 @@ def ad_features(listings: DataFrame, test_from: date, usable: str = "true") -> D
 def rent_estimates(listings: DataFrame, test_from: date) -> DataFrame:
     """`ad_features` with ``predicted_chf``, a market rent from location, size, floor and date."""
     ads = ad_features(listings, test_from, IS_PLAUSIBLE_RENT)
-    return with_linear_estimate(ads, _RENT_FEATURES, "log_rent", "fit").selectExpr("*", "exp(fit) AS predicted_chf")
+    fitted = with_linear_estimate(ads, _RENT_FEATURES, "log_rent", "fit", limits=(log(200), log(20_000)))
+    return fitted.selectExpr("*", "exp(fit) AS predicted_chf")
 
 
 def area_estimates(listings: DataFrame, test_from: date) -> DataFrame:
     """`ad_features` with ``estimated_m2``, from the rooms and from what the rent and utilities buy in that place."""
     ads = ad_features(listings, test_from, "area_m2 > 0")
-    return with_linear_estimate(ads, _AREA_FEATURES, "log_area", "fit").selectExpr("*", "exp(fit) AS estimated_m2")
+    fitted = with_linear_estimate(ads, _AREA_FEATURES, "log_area", "fit", limits=(log(8), log(600)))
+    return fitted.selectExpr("*", "exp(fit) AS estimated_m2")
 
 
 def cut_probabilities(listings: DataFrame, prices: DataFrame, test_from: date, run_date: date = RUN_DATE) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gleanery.functions.parsing import lenient_int
 from gleanery.functions.text import blank_to_null, trim_currency
 from gleanery.functions.urls import strip_query
-from gleanery.operators.selectors import evaluated_once, load_fields
+from gleanery.operators.selectors import load_fields
+from gleanery.operators.tables import evaluated_once
 from gleanery.plans.ads.stored import HORIZON_DAYS, RUN_DATE, is_running, last_seen
 from gleanery.plans.crawl.layouts import LAYOUT_A, Layout
 from gleanery.sources.store import Replace, Store

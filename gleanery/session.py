@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond this size the JVM would interpret a generated method instead of compiling it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A micro-batch generates more classes than the default cache holds, and isolated sessions would not share them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Lets Spark delete a checkpoint once nothing uses it, which matters for streams that run for long.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building a plan several times slower.

@@ -80,3 +80,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, as a Parquet table whose true size Spark then knows.
+
+    A checkpoint inherits its plan's estimated size, which a loop of self-joins would square with every pass.
+    """
+    path = new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -10,13 +10,17 @@ from gleanery.operators.keyed import lookup
 from gleanery.sources.folders import checkpoint
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read CSV files that share one header. Without ``types``, Spark infers them.
 
     With ``types``, only those columns are returned, bound by name where a Spark schema would bind by position.
-    Files whose headers differ make the read fail; `numbered_lines` is the way in for those.
+    Files whose headers differ make the read fail; `numbered_lines` is the way in for those. ``multi_line``
+    allows line breaks in quoted fields, at the price of reading each file in one task.
     """
-    rows = spark.read.csv(path, header=True, escape='"', enforceSchema=False, inferSchema=types is None)
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    rows = reader.csv(path, inferSchema=types is None)
     if types is None:
         return rows
     return rows.select(*(missing_to_null(rows[name]).try_cast(kind).alias(name) for name, kind in types.items()))

@@ -19,6 +19,8 @@ _ARRIVAL = {
     "raw_prices": "unix_date(date)",
     "campaign_lines": "delivery_id",
 }
+# The tables whose rows take so long to parse that each batch should come as one file per core.
+_COSTLY_ROWS = ("fetched_pages", "campaign_lines")
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,7 @@ def _feed(spark: SparkSession, data_dir: str, table: str, in_order: bool, n_batc
     limits = rows.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0] or [0]
     batch = " + ".join(f"int({arrival} > {limit})" for limit in limits[:-1]) or "0"
     folder = Folder(spark, new_folder(spark, "feed"))
-    spread(rows).selectExpr("*", f"{batch} AS batch").write.partitionBy("batch").parquet(f"{folder.path}/waiting")
+    rows = spread(rows) if table in _COSTLY_ROWS else rows
+    rows.selectExpr("*", f"{batch} AS batch").write.partitionBy("batch").parquet(f"{folder.path}/waiting")
     folder.make("landed")
     return _Feed(read_file_stream(spark, f"{folder.path}/landed", SCHEMAS[table]), folder)

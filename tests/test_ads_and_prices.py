@@ -199,5 +199,5 @@ def test_a_relearned_layout_reads_the_redesigned_pages():
         (day(31), "price_chf", 6)
     ]
     assert relearned_layout(LAYOUT_B, selectors, day(30)) == LAYOUT_B
-    checks = page_checks(frame(after, "fetched_pages"), relearned_layout(LAYOUT_B, selectors, day(31)))
-    assert dict(checks.select("price_chf", "url").collect()) == urls
+    checks = page_checks(frame(before + after, "fetched_pages"), relearned_layout(LAYOUT_B, selectors, day(31)))
+    assert_same_rows(checks.select("price_chf", "url"), [*urls.items()] * 2)

@@ -67,6 +67,11 @@ def test_remembered_steps_give_the_same_document_as_careful_balancing():
     assert evaluate(well_formed, pages) == [document.replace("<pre></pre>", "") for document in careful]
 
 
+def test_bytes_that_are_no_utf8_are_replaced():
+    texts = evaluate(lambda raw: all_nodes(well_formed(raw.cast("string")), "//p/text()"), [b"<p>Z\xfcrich"], "BINARY")
+    assert texts == [["Z\N{REPLACEMENT CHARACTER}rich"]]
+
+
 def test_control_characters_and_long_texts_survive():
     texts = ["a\x01\x0c\x7f\x85\N{LINE SEPARATOR}b", "🏠é " * 200_000, "\x02" + "🏠]" * 50_000]
     nodes = evaluate(
