@@ -25,7 +25,7 @@ def csv_fields(line: Column) -> Column:
 
 def csv_header(line: Column) -> Column:
     """The column names in a file's first line, which may begin with a byte-order mark; null if it has none."""
-    names = F.regexp_replace(line, r"\A\x{FEFF}", "")
+    names = F.regexp_replace(line, r"\A\x{FEFF}+", "")
     return F.when(names != "", csv_fields(names))
 
 

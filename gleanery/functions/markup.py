@@ -2,6 +2,7 @@
 
 Ad fields are addressed by the position of a text node, so the XML has to have the nodes that a browser
 builds: omitted end tags are supplied, entities are decoded, and comments and white space stay in place.
+This is the only step that Spark has no function for; all selecting and cleaning happens in built-in ones.
 """
 
 import re
@@ -53,6 +54,8 @@ _MAX_SHORTCUTS, _MAX_SHORTCUT_DEPTH = 4096, 64
 _MAX_DEPTH = 512  # Browsers attach deeper elements as siblings.
 _MAX_NAME_LENGTH, _MAX_ATTRIBUTES = 1000, 10_000  # Java's XML parser refuses documents beyond these.
 
+# `_MARKUP` splits a page at tags, comments and whole raw-text elements. Its quantifiers are possessive, so that
+# no page can make it backtrack, and a tag that the end of the page cuts off is matched without its bracket.
 _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _RAW_ELEMENT = "|".join(rf"{name}(?=[\s/>]){_TAG_BODY}>[^<]*+(?:<(?!/{name}[\s/>])[^<]*+)*+" for name in _RAW_TEXT)
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?"
@@ -63,7 +66,7 @@ _PROLOGUE = re.compile(
 )
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_BODY})(>?)(.*)", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_PLAIN_ATTRIBUTE = re.compile(r'(?: [a-w][a-z-]{0,30}="[^"&<>\n\t]*")?')
+_ALREADY_XML = re.compile(r'(?: (?!xmlns)[a-z][a-z-]{0,30}="[^"&<>\n\t]*")?')
 _ENTITY = re.compile(r"&(?:#0*([0-9]+);?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
 _NOT_IN_NAME = re.compile(r"^[^a-z]|[^a-z0-9_.-]|^(?=xmlns)")
 _CONTROL = re.compile("[\x01-\x08\x0b-\x1f\x7f-\x9f\u2028\ufffe\uffff]")
@@ -115,7 +118,7 @@ def _xml_name(name):
 
 
 def _attributes(tag_body):
-    if _PLAIN_ATTRIBUTE.fullmatch(tag_body):
+    if _ALREADY_XML.fullmatch(tag_body):
         return tag_body
     attributes = {}
     for key, *value in _ATTRIBUTE.findall(tag_body)[:_MAX_ATTRIBUTES]:

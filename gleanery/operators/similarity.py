@@ -23,23 +23,26 @@ _PARTNER_THIRDS = [
 ]
 
 
-def pairs_within_two_edits(left: DataFrame, right: DataFrame, keys: Sequence[str], crowd: int = 100) -> DataFrame:
+def pairs_within_two_edits(left: DataFrame, right: DataFrame, keys: Sequence[str], crowd: int = 250) -> DataFrame:
     """All pairs of distinct ``text`` values with equal keys that are at most two edits of a code point apart.
 
     Returns the keys, ``left_text``, ``right_text`` and ``edits``. ``crowd`` is the number of left texts from
     which a shared third counts as too common; it affects only speed.
     """
-    thirds = _thirds(left.selectExpr(*keys, "text").distinct(), keys, _OWN_THIRDS)
-    probes = _thirds(right.selectExpr(*keys, "text").distinct(), keys, _PARTNER_THIRDS)
+    thirds = _thirds(_spellings(left, keys), keys, _OWN_THIRDS)
+    probes = _thirds(_spellings(right, keys), keys, _PARTNER_THIRDS)
     common = checkpoint(thirds.groupBy("signature").count().where(f"count > {crowd}").select("signature"))
     if common.isEmpty():
         return _verified(thirds, probes, keys).distinct()
-    crowded = (
-        _deletions(lookup(side, common, ["signature"], "left_semi").select(*keys, "text").distinct(), keys)
-        for side in (thirds, probes)
-    )
+    crowded = (_spellings(lookup(side, common, ["signature"], "left_semi"), keys) for side in (thirds, probes))
+    near = _verified(*(_deletions(texts, keys) for texts in crowded), keys)
     rare = lookup(thirds, common, ["signature"], "left_anti")
-    return _verified(rare, probes, keys).unionByName(_verified(*crowded, keys)).distinct()
+    return _verified(rare, probes, keys).unionByName(near).distinct()
+
+
+def _spellings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct texts, spread over all partitions because they are about to multiply."""
+    return rows.select(*keys, "text").distinct().repartition(shuffle_partitions(rows), *keys, "text")
 
 
 def _thirds(texts: DataFrame, keys: Sequence[str], placements: list[tuple[int, int, int]]) -> DataFrame:
@@ -55,11 +58,10 @@ def _thirds(texts: DataFrame, keys: Sequence[str], placements: list[tuple[int, i
 def _deletions(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Delete position ``i`` and then position ``j`` of the rest. A position past the end deletes nothing.
 
-    Of equal neighbouring characters only the first is tried. The rows multiply here, so they are spread first.
+    Of equal neighbouring characters only the first is tried.
     """
     return (
-        texts.repartition(shuffle_partitions(texts), *keys, "text")
-        .selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
+        texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
         .where("i = 1 OR substr(text, i, 1) != substr(text, i - 1, 1)")
         .selectExpr("*", "overlay(text, '', i, 1) AS rest")
         .selectExpr("*", "explode(sequence(i, greatest(i, length(text)))) AS j")
@@ -70,6 +72,7 @@ def _deletions(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _verified(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     left, right = left.withColumnRenamed("text", "left_text"), right.withColumnRenamed("text", "right_text")
-    candidates = lookup(right, left, ["signature", *keys], "inner")
+    # Spark sizes a side as if exploding added no rows, and so might broadcast a very large one.
+    candidates = lookup(right, left.hint("merge"), ["signature", *keys], "inner")
     measured = candidates.selectExpr(*keys, "left_text", "right_text", "levenshtein(left_text, right_text, 2) AS edits")
     return measured.where("edits >= 0")

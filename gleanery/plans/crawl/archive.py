@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.operators.keyed import lookup
 from gleanery.operators.sequences import Timeline, slice_of, with_run_number
-from gleanery.sources.store import Replace, Store
+from gleanery.sources.folders import checkpoint
+from gleanery.sources.store import Store, Upsert
 from gleanery.sources.tables import read_table
 
 VERSION_COLUMNS = ("url", "version_no", "seq", "first_date", "last_date", "n_fetches", "html_bytes")
 
+_DIGEST = "unhex(sha2(html, 256)) AS digest"
+_TABLES = ("page_fetches", "page_versions")
+
 
 def fetch_timeline(pages: DataFrame, key: str) -> Timeline:
     """The order in which the pages with one value of ``key`` were fetched."""
@@ -16,16 +21,15 @@ def fetch_timeline(pages: DataFrame, key: str) -> Timeline:
     return Timeline(key, ("fetched_at", "seq"), slice_of(pages, millis))
 
 
-def page_versions(pages: DataFrame) -> DataFrame:
+def page_versions(fetches: DataFrame, contents: DataFrame) -> DataFrame:
     """One row per run of consecutive fetches of a URL with the same HTML, with that HTML.
 
-    Versions are found on SHA-256 digests, so the HTML itself passes through only the final join.
+    Takes fetches (url, fetched_at, seq, digest), each once, and contents (url, digest, html). Versions are found
+    on the digests, so only the final join moves HTML, and of that only one copy per map task.
     """
-    fetched = pages.where("html IS NOT NULL")
-    digests = fetched.selectExpr("url", "fetched_at", "seq", "unhex(sha2(html, 256)) AS digest").distinct()
     versions = (
-        with_run_number(digests, fetch_timeline(pages, "url"), "digest", "version_no")
-        .groupBy("url", "version_no")
+        with_run_number(fetches, fetch_timeline(fetches, "url"), "digest", "version_no")
+        .groupBy("url", "version_no", "digest")
         .agg(
             F.expr("min(struct(fetched_at, seq)).seq AS seq"),
             F.expr("date(min(fetched_at)) AS first_date"),
@@ -33,13 +37,30 @@ def page_versions(pages: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_fetches"),
         )
     )
-    contents = fetched.select("seq", "html").dropDuplicates(["seq"])
-    sized = contents.selectExpr("*", "bigint(octet_length(html)) AS html_bytes")
-    return sized.join(versions, "seq").select(*VERSION_COLUMNS, "html")
+    sized = contents.dropDuplicates(["digest", "url"]).selectExpr("*", "bigint(octet_length(html)) AS html_bytes")
+    # HTML compresses so well that Spark would take far too much of it for small enough to broadcast.
+    return lookup(versions, sized.hint("merge"), ["digest", "url"], "inner").select(*VERSION_COLUMNS, "html")
+
+
+def archive_pages(pages: DataFrame, target: str | None = None) -> Store:
+    """Add pages to the table ``page_versions``, which has one folder per first day.
+
+    The table ``page_fetches`` remembers every fetch without its HTML. So pages may come again or late, and
+    those that are archived need not be kept.
+    """
+    store = Store(pages.sparkSession, target)
+    fetched = pages.where("html IS NOT NULL").selectExpr("url", "fetched_at", "seq", _DIGEST, "html")
+    fetches, contents = checkpoint(fetched.drop("html").distinct()), fetched.select("url", "digest", "html")
+    if "page_versions" in store:
+        urls = fetches.select("url").distinct()
+        log, versions = (lookup(store.read(name), urls, ["url"], "left_semi") for name in _TABLES)
+        fetches = checkpoint(fetches.unionByName(log).distinct())
+        contents = contents.unionByName(versions.selectExpr("url", _DIGEST, "html"))
+    changes = Upsert(fetches, ["url"]), Upsert(page_versions(fetches, contents), ["url"], partition_by=["first_date"])
+    return store.commit(dict(zip(_TABLES, changes)))
 
 
 def archive_page_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rebuild the table ``page_versions`` from the page log, one folder per first day. Returns it without HTML."""
-    versions = page_versions(read_table(spark, data_dir, "fetched_pages"))
-    store = Store(spark, target).commit({"page_versions": Replace(versions, partition_by=["first_date"])})
+    """Archive the fetched pages, keeping a URL's HTML only when it changed. Returns the archive without HTML."""
+    store = archive_pages(read_table(spark, data_dir, "fetched_pages"), target)
     return store.read("page_versions").select(*VERSION_COLUMNS)

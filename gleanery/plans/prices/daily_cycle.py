@@ -23,7 +23,7 @@ from gleanery.plans.prices.checks import page_checks
 from gleanery.plans.prices.tracking import compare_checks, rejected_checks, screen_checks, with_stored_price
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Append, Change, Replace, Store
-from gleanery.sources.tables import column_names, read_table, spread
+from gleanery.sources.tables import SCHEMAS, column_names, read_table, spread
 
 
 def replay_days(
@@ -114,5 +114,6 @@ def replay_daily_cycle(
     """Run both crawls and the price check over a backlog of days. Returns the history with each row's origin."""
     pages, listings, prices = (read_table(spark, data_dir, table) for table in ("fetched_pages", "listings", "prices"))
     store = replay_days(pages, listings, prices, target, first_day, last_day)
-    given = prices.selectExpr("*", "'stored' AS origin")
-    return given.unionByName(store.read("price_origins")) if "price_origins" in store else given
+    added = store.read("price_origins", or_empty=f"{SCHEMAS['prices']}, origin STRING")
+    earlier = store.read("prices").exceptAll(added.drop("origin"))
+    return earlier.selectExpr("*", "'stored' AS origin").unionByName(added)

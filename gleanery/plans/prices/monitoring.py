@@ -72,9 +72,12 @@ def price_check_coverage(
 
 
 def approx_distinct_ads_checked(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write a small sketch per day to the table ``url_sketches``, and estimate from it how many URLs were checked."""
-    sketches = daily_url_sketches(read_table(spark, data_dir, "raw_prices"))
-    return distinct_url_estimates(Store(spark, target).commit({"url_sketches": Replace(sketches)}).read("url_sketches"))
+    """Merge a small sketch per day into the table ``url_sketches``, and estimate from it the URLs checked."""
+    store, sketches = Store(spark, target), daily_url_sketches(read_table(spark, data_dir, "raw_prices"))
+    if "url_sketches" in store:
+        both = sketches.unionByName(store.read("url_sketches"))
+        sketches = both.groupBy("date").agg(F.expr("hll_union_agg(sketch) AS sketch"))
+    return distinct_url_estimates(store.commit({"url_sketches": Replace(sketches)}).read("url_sketches"))
 
 
 def approx_hot_urls(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:

@@ -11,9 +11,9 @@ class Folder:
     """The few file operations that Spark's readers and writers do not offer. None of them deletes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path = str(path)
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""

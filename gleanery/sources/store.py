@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.operators.keyed import lookup
-from gleanery.operators.tables import union_sources
+from gleanery.operators.tables import empty_table, union_sources
 from gleanery.sources.folders import Folder, new_folder
-from gleanery.sources.tables import empty_table
 
 # Options under which text reads back exactly as it was written, and missing JSON values are explicit nulls.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -58,6 +57,7 @@ class Upsert:
     rows: DataFrame
     keys: Sequence[str]
     withdrawn: DataFrame | None = None
+    partition_by: Sequence[str] = ()
 
 
 Change = Replace | Append | Upsert
@@ -156,9 +156,9 @@ class Store:
         if isinstance(change, Replace):
             return [], [], [change]
         entry, pending = self._entry(table), self._pending(table)
-        keys, rows = [], change.rows
+        keys, rows, partition_by = [], change.rows, ()
         if isinstance(change, Upsert):
-            keys = list(change.keys)
+            keys, partition_by = list(change.keys), change.partition_by
             if change.withdrawn is not None and table in self:
                 rows = union_sources(rows, change.withdrawn.selectExpr(*keys, "true AS _withdrawn"))
         n_folders = len(entry["folders"])
@@ -166,7 +166,7 @@ class Store:
             kept, parts = [], [self.read(table), rows]
         else:
             kept, parts = entry["folders"], [*pending, rows]
-        return kept, keys, [Replace(part, entry["format"]) for part in parts]
+        return kept, keys, [Replace(part, entry["format"], partition_by) for part in parts]
 
     def _write(self, folder: str, part: Replace) -> None:
         options = _WRITE_OPTIONS.get(part.format, {})

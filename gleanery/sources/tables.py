@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.sources.store import Store
+
 SCHEMAS = {
     "portals": "portal STRING, allowed_domain STRING, url_template STRING",
     "search_regions": "portal STRING, slug STRING, canton STRING",
@@ -47,7 +49,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table of the data folder. It may be one file or a folder of files, partitioned or not."""
+    """Read a table of the data folder. It may be one file or a folder of files, partitioned or not.
+
+    Where jobs have used the data folder as their target, the table is read as they last committed it.
+    """
+    if table in (store := Store(spark, data_dir)):
+        return store.read(table)
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
@@ -63,8 +70,3 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")

@@ -56,11 +56,11 @@ def start_ingest(
 
     def changes_for(batch: DataFrame, _store: Store) -> dict[str, Change]:
         batch = checkpoint(batch)
-        seen = batch.where("date IS NOT NULL").select("url", "date")
-        unknown = batch.where("listing IS NOT NULL").join(known_urls(listings), "url", "left_anti")
+        updated = batch.where("rejection IS NULL")
+        known = checkpoint(lookup(given, updated.select("url", "date"), ["url"], "inner"))
+        unknown = updated.where("listing IS NOT NULL").join(known_urls(known), "url", "left_anti")
         inserted = unknown.selectExpr("listing.*", "true AS is_new", "date")
-        touched = lookup(given, seen, ["url"], "inner").unionByName(inserted)
-        raised = touched.withColumn("date_last_seen", F.greatest("date_last_seen", "date"))
+        raised = known.unionByName(inserted).withColumn("date_last_seen", F.greatest("date_last_seen", "date"))
         return {
             "live_listings": Upsert(raised.select(given.columns), ["url"]),
             "opening_prices": Upsert(opening_prices(inserted), ["url"]),

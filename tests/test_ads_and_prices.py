@@ -5,20 +5,21 @@ from pathlib import Path
 
 import pytest
 
-from gleanery.plans.ads.ingest import ingest_pages, load_items
+from gleanery.plans.ads.ingest import ingest_pages, ingest_portal_a, load_items
 from gleanery.plans.ads.selector_learning import best_selectors, relearned_layout, selector_votes
 from gleanery.plans.ads.validation import export_item_feed, quarantine_ad_pages
-from gleanery.plans.crawl.archive import archive_page_versions
+from gleanery.plans.crawl.archive import VERSION_COLUMNS, archive_page_versions, archive_pages
 from gleanery.plans.crawl.layouts import LAYOUT_A, LAYOUT_B
 from gleanery.plans.crawl.requests import new_links, plan_next_requests, seen_links
 from gleanery.plans.prices.checks import page_checks
 from gleanery.plans.prices.daily_cycle import replay_daily_cycle, replay_days
-from gleanery.plans.prices.tracking import append_checks, track_pages
+from gleanery.plans.prices.history import current_rents
+from gleanery.plans.prices.tracking import append_checks, track_pages, track_prices
 from gleanery.sources.folders import Folder
 from gleanery.sources.store import Store
 from gleanery.sql import statement
 from tests.samples import ad_html_a, ad_html_b, ad_url, awkward_tables, day, item, listing, page, results_html_a
-from tests.support import assert_same_rows, data_folder, duck, frame, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, duck, frame, rows_of, write_tables
 
 URL = ad_url(1)
 SEARCH = "https://a.example/list"
@@ -201,3 +202,22 @@ def test_a_relearned_layout_reads_the_redesigned_pages():
     assert relearned_layout(LAYOUT_B, selectors, day(30)) == LAYOUT_B
     checks = page_checks(frame(before + after, "fetched_pages"), relearned_layout(LAYOUT_B, selectors, day(31)))
     assert_same_rows(checks.select("price_chf", "url"), [*urls.items()] * 2)
+
+
+def test_the_archive_grows_to_the_same_versions_from_late_and_repeated_pages(spark, tmp_path, target):
+    pages = awkward_tables()["fetched_pages"]
+    for part in (pages[:200], pages[150:]):
+        store = archive_pages(frame(part, "fetched_pages"), target)
+    expected = f"SELECT DISTINCT v.*, html FROM ({statement('archive_page_versions')}) v JOIN fetched_pages USING (seq)"
+    versions = store.read("page_versions").select(*VERSION_COLUMNS, "html")
+    assert_matches_sql(versions, write_tables(tmp_path, fetched_pages=pages), expected)
+
+
+def test_jobs_that_write_into_the_data_folder_build_on_each_other(spark, tmp_path):
+    pages = [page(5, "ad", URL, ad_html_a("1800")), page(6, "price", URL, ad_html_a("1700"), on=31)]
+    stored = {"listings": [listing(2, ad_url(2))], "prices": [(2, ad_url(2), day(1), 1800)]}
+    folder = write_tables(tmp_path, fetched_pages=pages, **stored)
+    for job in (ingest_portal_a, track_prices):
+        job(spark, folder, target=folder)
+    rents = current_rents(spark, folder).select("url", "current_price_chf", "n_prices")
+    assert rows_of(rents) == [(URL, 1700, 2), (ad_url(2), 1800, 1)]

@@ -19,7 +19,7 @@ from gleanery.plans.prices.monitoring import approx_distinct_ads_checked, approx
 from gleanery.sources.store import Store
 from gleanery.sql import statement
 from tests.samples import awkward_tables, day, listing
-from tests.support import assert_matches_sql, assert_same_rows, data_folder, duck, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, duck, frame, rows_of, write_tables
 
 FOLDER = data_folder("sf0.01")
 LARGE_FOLDER = data_folder("sf0.1")
@@ -46,6 +46,13 @@ def test_distinct_url_estimates_are_within_five_percent(spark):
         assert estimates[1:] == pytest.approx(counts[1:], rel=0.05, abs=2)
 
 
+def test_daily_sketches_accumulate_over_runs(spark, tmp_path, target):
+    for run, checks in enumerate([[("x", 1), ("y", 1)], [("y", 1), ("z", 1), ("x?s=1", 8)]]):
+        folder = write_tables(tmp_path / str(run), raw_prices=[(run, url, day(on), None) for url, on in checks])
+        estimates = approx_distinct_ads_checked(spark, folder, target)
+    assert rows_of(estimates) == [(day(1), 3, 3, 3), (day(8), 1, 1, 3)]
+
+
 def test_hot_urls_are_found_and_counted_within_a_thousandth(spark):
     counts = dict(
         duck(LARGE_FOLDER).sql("SELECT split_part(url, '?', 1), count(*) FROM raw_prices GROUP BY 1").fetchall()
