@@ -60,7 +60,12 @@ def select_nodes(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
     return documents.withColumns(nodes).drop("document")
 
 
+def with_fields(documents: DataFrame, fields: Mapping[str, Field], where: str = "true") -> DataFrame:
+    """Add one cleaned text column per named field to pages `with_document`; null unless they meet ``where``."""
+    texts = evaluated_once(F.when(F.expr(where), field_texts(documents["document"], fields)))
+    return documents.withColumn("_texts", texts).withColumns(field_values(F.col("_texts"), fields)).drop("_texts")
+
+
 def load_fields(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Replace ``html`` by one cleaned text column per named field."""
-    texts = with_document(pages).withColumn("_texts", evaluated_once(field_texts(F.col("document"), fields)))
-    return texts.withColumns(field_values(texts["_texts"], fields)).drop("document", "_texts")
+    return with_fields(with_document(pages), fields).drop("document")

@@ -11,7 +11,7 @@ from gleanery.operators.sketches import bloom_filter, with_bloom_test
 from gleanery.operators.tables import union_sources
 from gleanery.plans.ads.stored import known_urls
 from gleanery.plans.crawl.layouts import LAYOUTS, Layout, pages_of, per_portal
-from gleanery.plans.crawl.result_pages import ad_links, next_pages, numbered_pages, parse_results
+from gleanery.plans.crawl.result_pages import RESULT_KINDS, ad_links, next_pages, numbered_pages, parse_results
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Replace, Store, Upsert
 from gleanery.sources.tables import read_table, spread
@@ -130,7 +130,7 @@ def plan_next_requests(spark: SparkSession, data_dir: str, target: str | None =
     """Write the fetcher's next requests to the table ``requests``, in place of any earlier plan of their runs."""
     listings, portals = (read_table(spark, data_dir, table) for table in ("listings", "portals"))
     pages = read_table(spark, data_dir, "fetched_pages")
-    runs = pages_of(pages, LAYOUTS, "start", "results").select("run_id").distinct()
+    runs = pages_of(pages, LAYOUTS, *RESULT_KINDS).select("run_id").distinct()
     change = Upsert(next_requests(spread(pages), listings, portals), ["run_id"], withdrawn=runs)
     return Store(spark, target).commit({"requests": change}).read("requests")
 

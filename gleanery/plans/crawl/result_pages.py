@@ -12,30 +12,40 @@ from gleanery.operators.selectors import with_document
 from gleanery.plans.crawl.layouts import LAYOUT_A, LAYOUT_B, LAYOUTS, Layout, pages_of, per_portal
 from gleanery.sources.tables import read_pages
 
+RESULT_KINDS = ("start", "results")
+
 _PAGES_PER_BLOCK = 10_000
 
 
-def read_result_pages(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """The result pages, row for row, with ``hrefs``, ``base_url``, ``page_count`` and ``next_href`` for their HTML.
+def with_result_columns(documents: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Add ``hrefs``, ``base_url``, ``page_count`` and ``next_href`` to pages `with_document`.
 
-    Spark evaluates only the paths whose columns are used.
+    Spark evaluates only the paths whose columns are used, and only on result pages.
     """
-    document, is_first = F.col("document"), F.expr("kind = 'start'")
+    document, is_first, is_result = F.col("document"), F.expr("kind = 'start'"), F.col("kind").isin(*RESULT_KINDS)
 
     def first_node(path: str | None) -> Column:
         return F.get(all_nodes(document, path), 0) if path else F.expr("string(NULL)")
 
-    nodes = {
-        "hrefs": per_portal(layouts, lambda layout: all_nodes(document, layout.links)),
-        "page_count": F.when(is_first, per_portal(layouts, lambda layout: first_node(layout.page_count))),
-        "next_href": per_portal(layouts, lambda layout: first_node(layout.next_page)),
-        "base_href": F.when(F.expr("contains(document, '<base ')"), first_node("//base/@href")),
-    }
-    context = ("seq", "run_id", "portal", "kind", "page_template", "canton", "url AS page_url")
-    results = pages_of(pages, layouts, "start", "results").selectExpr(*context, "date(fetched_at) AS date", "html")
-    parsed = with_document(results).withColumns(nodes)
-    base_url = F.when(F.isnotnull("base_href"), resolve_url(parsed["page_url"], parsed["base_href"]))
-    return parsed.withColumn("base_url", F.coalesce(base_url, "page_url")).drop("document", "base_href")
+    nodes = documents.withColumns(
+        {
+            "hrefs": F.when(is_result, per_portal(layouts, lambda layout: all_nodes(document, layout.links))),
+            "page_count": F.when(is_first, per_portal(layouts, lambda layout: first_node(layout.page_count))),
+            "next_href": F.when(is_result, per_portal(layouts, lambda layout: first_node(layout.next_page))),
+            "base_href": F.when(is_result & document.contains("<base "), first_node("//base/@href")),
+            "page_url": documents["url"],
+            "date": F.to_date("fetched_at"),
+        }
+    )
+    base_url = F.when(F.isnotnull("base_href"), resolve_url(nodes["page_url"], nodes["base_href"]))
+    return nodes.withColumn("base_url", F.coalesce(base_url, "page_url")).drop("base_href")
+
+
+def read_result_pages(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """The result pages, row for row, with their search context and `with_result_columns` for their HTML."""
+    results = with_result_columns(with_document(pages_of(pages, layouts, *RESULT_KINDS)), layouts)
+    context = ("seq", "run_id", "portal", "page_template", "canton", "page_url", "date")
+    return results.select(*context, "hrefs", "base_url", "page_count", "next_href")
 
 
 def parse_results(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -53,9 +63,9 @@ def ad_links(results: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFra
     return keyed.drop("hrefs", "href", "link_index")
 
 
-def sightings(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """(url, date) for every link on a result page: the ad stored under that URL was online on that day."""
-    return ad_links(read_result_pages(pages, layouts), layouts).selectExpr("link_key AS url", "date")
+def sightings(results: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """(url, date) for every link of parsed result pages: the ad stored under that URL was online on that day."""
+    return ad_links(results, layouts).selectExpr("link_key AS url", "date")
 
 
 def numbered_pages(results: DataFrame) -> DataFrame:

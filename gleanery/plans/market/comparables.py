@@ -34,6 +34,7 @@ def with_comparables(listings: DataFrame, run_date: date = RUN_DATE, n: int = 5)
     median = "(get(rates, int((size - 1) DIV 2)) + get(rates, int(size DIV 2))) / 2"
     return (
         lookup(questions, _closest_per_cut(candidates, questions, n), _SHELF)
+        # An ad gathers at most n candidates per level.
         .groupBy("url", "price_chf", "area_m2")
         .agg(F.expr(f"slice(sort_array(flatten(collect_list(closest))), 1, {n}) AS closest"))
         .selectExpr("*", "sort_array(closest.per_m2) AS rates", "size(closest) AS size")

@@ -23,6 +23,7 @@ def month_end_rents(listings: DataFrame, prices: DataFrame) -> DataFrame:
     closing = prices.groupBy("url", F.expr("last_day(date) AS month_end")).agg(
         F.expr("max(struct(date, seq, price_chf)).price_chf AS rent")
     )
+    # A history holds one price per month, however often the URL changed it.
     histories = closing.groupBy("url").agg(F.expr("collect_list(struct(month_end, rent)) AS months"))
     last_month = "int(months_between(trunc(date_last_seen, 'month'), trunc(date_scraped, 'month')))"
     as_of = "array_max(filter(months, month -> month.month_end <= month_end)).rent"

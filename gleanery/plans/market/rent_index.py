@@ -24,6 +24,7 @@ def month_equations(listings: DataFrame) -> DataFrame:
         .groupBy("zip", "rooms")
         .agg(F.expr("collect_list(struct(month, n, level)) AS months"), F.expr("sum(n) AS n_cell"))
     )
+    # A cell holds one entry per month, so the calendar bounds the links, however many ads the cell has.
     links = (
         cells.selectExpr("*", "inline(months)")
         .selectExpr("*", "inline(months) AS (other_month, other_n, other_level)")

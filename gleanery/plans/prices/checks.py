@@ -18,7 +18,11 @@ from gleanery.sources.tables import read_pages, read_table
 def page_checks(pages: DataFrame, layout: Layout = LAYOUT_A) -> DataFrame:
     """One check per fetch of kind ``price``, read with one layout, and with the ``request_url`` that was due."""
     fetches = pages.where("kind = 'price'").selectExpr("seq", "request_url", "url", "date(fetched_at) AS date", "html")
-    texts = load_fields(fetches, {"price_text": layout.fields["price_chf"]}).distinct()
+    return typed_checks(load_fields(fetches, {"price_text": layout.fields["price_chf"]}).distinct(), layout)
+
+
+def typed_checks(texts: DataFrame, layout: Layout) -> DataFrame:
+    """Give pages with a ``price_text`` their ad's key as ``url``, and ``price_chf``."""
     return texts.withColumns({"url": layout.ad_key(texts["url"]), "price_chf": lenient_int(texts["price_text"])})
 
 

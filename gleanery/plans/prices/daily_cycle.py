@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.keyed import lookup
 from gleanery.operators.tables import union_sources
-from gleanery.plans.ads.extraction import ad_items
 from gleanery.plans.ads.ingest import new_listings, opening_prices, touch_last_seen
 from gleanery.plans.ads.stored import HORIZON_DAYS
 from gleanery.plans.ads.validation import judge_items, rejected_items
+from gleanery.plans.crawl.harvest import harvest
 from gleanery.plans.crawl.layouts import LAYOUTS, Layout
-from gleanery.plans.crawl.result_pages import sightings
-from gleanery.plans.prices.checks import page_checks
 from gleanery.plans.prices.tracking import compare_checks, rejected_checks, screen_checks, with_stored_price
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Append, Change, Replace, Store
@@ -61,13 +59,12 @@ def _between(pages: DataFrame, first_day: date | None, last_day: date | None) ->
 
 
 def _run_days(pages: DataFrame, store: Store, layouts: Sequence[Layout]) -> dict[str, Change]:
-    listings = store.read("listings")
-    judged = checkpoint(judge_items(ad_items(pages, layouts)))
-    seen = checkpoint(sightings(pages, layouts).distinct())
+    listings, found = store.read("listings"), harvest(pages, layouts)
+    judged, seen = judge_items(found.items), checkpoint(found.seen.distinct())
     inserted = checkpoint(new_listings(judged, listings, order=("date_scraped", "portal", "seq")))
     openings = opening_prices(inserted)
 
-    checks = _with_activity(page_checks(pages), listings, inserted, seen)
+    checks = _with_activity(found.checks, listings, inserted, seen)
     screened = screen_checks(_with_opening(with_stored_price(checks, store.read("prices")), openings), "is_active")
     changes = compare_checks(screened).selectExpr(*column_names("prices"), "'check' AS origin")
     added = checkpoint(changes.unionByName(openings.selectExpr("*", "'opening' AS origin")))
@@ -87,6 +84,7 @@ def _with_activity(checks: DataFrame, listings: DataFrame, inserted: DataFrame,
         inserted.selectExpr("url", "date_scraped AS inserted_on", "date_scraped AS date"),
         seen,
     )
+    # `days_seen` cannot be longer than the days of one commit.
     ads = events.groupBy(F.expr("url AS request_url")).agg(
         F.expr("max(date_last_seen) AS date_last_seen"),
         F.expr("min(inserted_on) AS inserted_on"),

@@ -54,6 +54,7 @@ def daily_url_sketches(raw_prices: DataFrame) -> DataFrame:
 
 def distinct_url_estimates(sketches: DataFrame) -> DataFrame:
     """From `daily_url_sketches` alone, the distinct URLs of each day, of its last seven days, and so far."""
+    # These windows have no partitions, but only one row per day.
     merged = "hll_sketch_estimate(hll_union_agg(sketch) OVER (ORDER BY unix_date(date) RANGE {} PRECEDING))"
     return sketches.selectExpr(
         "date",

@@ -14,7 +14,7 @@ from gleanery.plans.ads.ingest import opening_prices
 from gleanery.plans.ads.stored import known_urls
 from gleanery.plans.ads.validation import REQUIREMENTS, judge_items, rejected_items
 from gleanery.plans.crawl.layouts import LAYOUTS, Layout
-from gleanery.plans.crawl.result_pages import sightings
+from gleanery.plans.crawl.result_pages import read_result_pages, sightings
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Change, Store, Upsert
 from gleanery.sources.tables import column_names, read_table
@@ -48,7 +48,7 @@ def start_ingest(
         "IF(reject_reason IS NULL, NULL, struct(seq, reject_reason, scraped)) AS rejection",
     )
     states = (
-        union_sources(events, sightings(pages, layouts))
+        union_sources(events, sightings(read_result_pages(pages, layouts), layouts))
         .groupBy("url", "rejection")
         .agg(F.expr("min(listing) AS listing"), F.expr("max(date) AS date"))
     )

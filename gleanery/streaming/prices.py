@@ -76,7 +76,10 @@ def start_check_spells(
 
 
 def spells(days: DataFrame, gap_days: int) -> DataFrame:
-    """Group daily counts (url, date, n_checks) into spells that a pause of ``gap_days`` or more ends."""
+    """Group daily counts (url, date, n_checks) into spells that a pause of ``gap_days`` or more ends.
+
+    The checks are counted by day already, so the calendar bounds each URL's window and list of ``days``.
+    """
     by_day = "(PARTITION BY url ORDER BY date)"
     return (
         days.selectExpr("*", f"datediff(date, lag(date) OVER {by_day}) AS pause")

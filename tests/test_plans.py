@@ -9,7 +9,7 @@ from gleanery.jobs import JOBS
 from gleanery.operators.keyed import first_per_key, lookup
 from gleanery.operators.sequences import with_previous, with_run_number
 from gleanery.plans.ads.validation import rejected_pages
-from gleanery.plans.crawl.result_pages import sightings
+from gleanery.plans.crawl.result_pages import read_result_pages, sightings
 from gleanery.plans.market.comparables import with_comparables
 from gleanery.plans.market.matching import previous_ads
 from gleanery.plans.prices.history import price_timeline
@@ -75,7 +75,8 @@ def test_a_page_is_filtered_in_the_scan_and_then_parsed_once(spark, job):
 
 def test_later_filters_do_not_repeat_the_parsing(spark):
     pages = read_table(spark, FOLDER, "fetched_pages")
-    rejects, links = final_plan(rejected_pages(pages)), final_plan(sightings(pages).where("url != ''"))
+    rejects = final_plan(rejected_pages(pages))
+    links = final_plan(sightings(read_result_pages(pages)).where("url != ''"))
     assert (rejects.count("ArrowEvalPython"), rejects.count("Stockwerk"), rejects.count("Exchange")) == (1, 1, 1)
     assert (links.count("ArrowEvalPython"), links.count("result-list"), links.count("Exchange")) == (1, 1, 0)
     assert "Vorwärts" not in links
