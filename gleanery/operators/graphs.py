@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns (node, component). The lowest nodes themselves have no row.
     """
     labels = edges.selectExpr("source AS node", "target AS component").limit(0)
-    while not (edges := checkpoint(_downhill(edges))).isEmpty():
+    while not (edges := scratch_table(_downhill(edges))).isEmpty():
         # Every node joins its lowest neighbour, and each tree that forms shrinks to its root.
         trees = follow_to_end(edges.groupBy("source").agg(F.expr("min(target) AS target")))
         roots = trees.selectExpr("source AS node", "target AS component")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from gleanery.sources.folders import checkpoint
 
-# Rises with the value. A band is about 0.1% wide, so the 64-bit integers fill fewer than 90,000 bands.
-_BAND = "bigint(signum(_value) * floor(1024 * log1p(abs(_value))))"
+# Rises with the value. A band is less than 1% wide, and the 64-bit integers fill fewer than 12,000 bands.
+_BAND = "bigint(signum(_value) * floor(128 * log1p(abs(_value))))"
 
 
 def exact_quantiles(

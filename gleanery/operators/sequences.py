@@ -6,6 +6,8 @@ rows. A window runs inside each chunk, and only a row or two per chunk meet to c
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from gleanery.operators.tables import shuffle_partitions
 
 _SLICES_PER_PARTITION = 32
+_QUANTILES = (0.0, 0.001, 0.02, 0.25, 0.5, 0.75, 0.98, 0.999, 1.0)
 
 
 @dataclass(frozen=True)
@@ -28,10 +31,20 @@ class Timeline:
 
 
 def slice_of(rows: DataFrame, position: str) -> str:
-    """SQL that cuts the range of the integer expression ``position`` into many slices per shuffle partition."""
-    low, high = rows.selectExpr(f"min({position})", f"max({position})").first()
+    """SQL that cuts the integer expression ``position`` into many slices per shuffle partition.
+
+    The width follows the approximate quantiles, so that neither gaps nor far outliers crowd rows into one slice.
+    """
+    limits = rows.selectExpr(f"percentile_approx({position}, array{_QUANTILES}, 2000)").first()[0]
+    if limits is None:
+        return "0"
     n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
-    return f"({position}) DIV {1 if low is None else (high - low) // n_slices + 1}"
+    cases = []
+    for part, ((low, high), (start, end)) in enumerate(zip(pairwise(limits), pairwise(_QUANTILES))):
+        width = (high - low) // (ceil((end - start) * n_slices) + 2) + 1
+        is_inside = f"{position} <= {high}" if end < 1 else "true"
+        cases.append(f"WHEN {is_inside} THEN ({part}, ({position}) DIV {width})")
+    return f"CASE {' '.join(cases)} END"
 
 
 def with_previous(rows: DataFrame, timeline: Timeline, columns: Sequence[str], keep: str = "true") -> DataFrame:
@@ -86,5 +99,5 @@ def with_run_number(rows: DataFrame, timeline: Timeline, column: str, number: st
 
 def _in_chunks(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """Shuffle explicitly: Spark would be content with an earlier partitioning by the key alone."""
-    hashed = rows.selectExpr("*", f"{timeline.chunk} AS _chunk", f"xxhash64({timeline.key}, {timeline.chunk}) AS _hash")
-    return hashed.repartition("_hash")
+    chunked = rows.selectExpr("*", f"{timeline.chunk} AS _chunk")
+    return chunked.withColumn("_hash", F.xxhash64(timeline.key, "_chunk")).repartition("_hash")

@@ -13,7 +13,7 @@ from gleanery.plans.ads.stored import known_urls
 from gleanery.plans.crawl.layouts import LAYOUTS, Layout, pages_of, per_portal
 from gleanery.plans.crawl.result_pages import RESULT_KINDS, ad_links, next_pages, numbered_pages, parse_results
 from gleanery.sources.folders import checkpoint
-from gleanery.sources.store import Replace, Store, Upsert
+from gleanery.sources.store import Append, Replace, Store
 from gleanery.sources.tables import read_table, spread
 
 SEARCH_CONTEXT = ("start_url", "page_template", "canton")
@@ -91,6 +91,15 @@ def next_requests(
     return allowed.select(*keys, "request_url", "kind", "canton", "source_seq")
 
 
+def publish_plan(plan: DataFrame, runs: DataFrame, target: str | None = None) -> Store:
+    """Make ``plan`` the only requests of the ``runs``, in plain Parquet files that any reader can take as they are."""
+    store = Store(plan.sparkSession, target)
+    if "requests" not in store or lookup(store.read("requests"), runs, ["run_id"], "left_semi").isEmpty():
+        return store.commit({"requests": Append(plan)})
+    others = lookup(store.read("requests"), runs, ["run_id"], "left_anti")
+    return store.commit({"requests": Replace(plan.unionByName(others))})
+
+
 def failed_requests(pages: DataFrame) -> DataFrame:
     """The requests for which a run fetched nothing but errors and empty pages, as they were last sent."""
     attempts = pages.groupBy("run_id", "request_url").agg(
@@ -131,8 +140,7 @@ def plan_next_requests(spark: SparkSession, data_dir: str, target: str | None =
     listings, portals = (read_table(spark, data_dir, table) for table in ("listings", "portals"))
     pages = read_table(spark, data_dir, "fetched_pages")
     runs = pages_of(pages, LAYOUTS, *RESULT_KINDS).select("run_id").distinct()
-    change = Upsert(next_requests(spread(pages), listings, portals), ["run_id"], withdrawn=runs)
-    return Store(spark, target).commit({"requests": change}).read("requests")
+    return publish_plan(next_requests(spread(pages), listings, portals), runs, target).read("requests")
 
 
 def retry_failed_fetches(

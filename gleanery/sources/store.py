@@ -28,7 +28,10 @@ _WRITE_OPTIONS = {
     "json": {"encoding": "UTF-8", "ignoreNullFields": False},
 }
 # A null marker that no text equals keeps a quoted empty text apart from an empty field.
-_READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": chr(0xFFFF)}}
+_READ_OPTIONS = {
+    "csv": {**_CSV, "multiLine": True, "nullValue": chr(0xFFFF), "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
+}
 
 
 @dataclass(frozen=True)
@@ -126,7 +129,10 @@ class Store:
             schema = change.rows.schema.jsonValue()
             tables[table] = {"folders": [*kept, *new], "keys": keys, "format": parts[0].format, "schema": schema}
         with ThreadPoolExecutor() as pool:
-            list(pool.map(inheritable_thread_target(self.spark)(self._write), writes, writes.values()))
+            # Wrapping each write anew gives it its own copy of the job properties, which Spark changes as it runs.
+            running = [pool.submit(inheritable_thread_target(self.spark)(self._write), *job) for job in writes.items()]
+        for write in running:
+            write.result()
         state = {
             "tables": tables,
             "started": sorted({*self._state["started"], *(self._initial.keys() & changes.keys())}),

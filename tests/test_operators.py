@@ -42,8 +42,8 @@ def test_chunked_windows_equal_a_walk_over_each_key(pairs, chunk_width):
 
 
 @pytest.mark.parametrize("step", [1, 10**14])
-def test_slices_are_even_whether_positions_are_dense_or_sparse(spark, step):
-    rows = spark.range(-5_000 * step, 5_000 * step, step)
+def test_slices_are_even_whether_positions_are_dense_sparse_or_far_out(spark, step):
+    rows = spark.range(-5_000 * step, 5_000 * step, step).union(frame([(-(2**63),), (2**63 - 1,)], "id BIGINT"))
     sizes = [count for _, count in rows.groupBy(F.expr(slice_of(rows, "id"))).count().collect()]
     assert 30 < len(sizes) < 200
     assert max(sizes) < 400
