@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery.operators.tables import shuffle_partitions
+
+_SALTS_PER_PARTITION, _MAX_SALTS = 4, 1024
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """Each key's first ``n`` rows, numbered from 1 in the column ``rank``.
@@ -20,17 +24,32 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows whose keys may be hot to a table with few rows per key.
+def hot_keys(rows: DataFrame, keys: Sequence[str], share: float = 0.01) -> list[int]:
+    """Hashes for `lookup`: at most 1 / ``share`` of them, among which are all keys with that share of the rows."""
+    return rows.select(F.xxhash64(*keys).alias("key_hash")).freqItems(["key_hash"], share).first()[0]
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: Sequence[int] = ()
+) -> DataFrame:
+    """Join rows whose keys may be hot to a table with few rows per key. ``how`` is an inner or a left join.
+
+    The rows of `hot_keys` are salted over many partitions, and the table's rows for just those keys are repeated
+    to meet them. Finding such keys costs a pass over the rows, so by default they are left to adaptive execution.
 
-    Adaptive execution broadcasts the table if it turns out small, and otherwise splits the partitions of hot
-    keys. It can only split when both sides come straight from a shuffle, which an aggregate by the same keys
-    does not. Joining on the keys' hash as well guarantees that shuffle, and lets the join sort by a number
-    instead of by URLs that all begin alike.
+    That broadcasts the table if it turns out small, and otherwise splits oversized partitions. It can only split
+    when both sides come straight from a shuffle, which an aggregate by the same keys does not. Joining on the
+    keys' hash as well guarantees that shuffle, and lets the join sort by a number instead of by similar URLs.
     """
     key_hash = F.xxhash64(*keys)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    if not hot:
+        return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    is_hot = f"_key_hash IN ({', '.join(map(str, hot))})"
+    n_salts = f"IF({is_hot}, {min(_SALTS_PER_PARTITION * shuffle_partitions(rows), _MAX_SALTS)}, 1)"
+    left = left.selectExpr("*", f"pmod(hash(*), {n_salts}) AS _salt")
+    right = right.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
+    return left.join(right, ["_key_hash", "_salt", *keys], how).drop("_key_hash", "_salt")
 
 
 def with_membership(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

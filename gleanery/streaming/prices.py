@@ -10,7 +10,7 @@ from gleanery.functions.urls import strip_query
 from gleanery.plans.ads.stored import HORIZON_DAYS
 from gleanery.plans.prices.checks import logged_checks, readable
 from gleanery.plans.prices.history import latest_prices
-from gleanery.plans.prices.tracking import price_changes
+from gleanery.plans.prices.tracking import compare_checks, screen_log
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Append, Change, Store, Upsert
 from gleanery.sources.tables import SCHEMAS, column_names, read_table
@@ -33,7 +33,7 @@ def start_price_changes(
     """
 
     def changes_for(batch: DataFrame, store: Store) -> dict[str, Change]:
-        changes = checkpoint(price_changes(logged_checks(batch.distinct()), store.read("latest_prices")))
+        changes = checkpoint(compare_checks(screen_log(batch, store.read("latest_prices"))))
         latest = latest_prices(changes.select(column_names("prices")))
         return {"price_changes": Append(changes), "latest_prices": Upsert(latest, ["url"])}
 

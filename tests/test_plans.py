@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.jobs import JOBS
-from gleanery.operators.keyed import first_per_key, lookup
+from gleanery.operators.keyed import first_per_key, hot_keys, lookup
 from gleanery.operators.sequences import with_previous, with_run_number
 from gleanery.plans.ads.validation import rejected_pages
 from gleanery.plans.crawl.result_pages import read_result_pages, sightings
@@ -14,7 +14,7 @@ from gleanery.plans.market.comparables import with_comparables
 from gleanery.plans.market.matching import previous_ads
 from gleanery.plans.prices.history import price_timeline
 from gleanery.sources.tables import read_table, spread
-from tests.support import data_folder, final_plan, settings
+from tests.support import assert_same_rows, data_folder, final_plan, settings
 
 FOLDER = data_folder("sf0.001")
 AS_IF_LARGE = {
@@ -47,6 +47,15 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(checks):
     assert largest_task_share(lookup(checks, totals, ["url"])) < 0.1
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_salting_splits_the_hot_key_without_adaptive_execution(checks, how):
+    totals = checks.where("url NOT LIKE '%1'").groupBy("url").count()
+    with settings({"spark.sql.adaptive.enabled": False}):
+        salted = lookup(checks, totals, ["url"], how, hot_keys(checks, ["url"]))
+        assert largest_task_share(salted) < 0.15
+        assert_same_rows(salted, checks.join(totals, "url", how))
+
+
 def test_ordered_calculations_spread_the_hot_key_even_after_a_shuffle_by_it(checks):
     by_url, timeline = checks.repartition("url"), price_timeline(checks)
     assert largest_task_share(with_previous(by_url, timeline, ["price_chf"])) < 0.12
