@@ -22,7 +22,7 @@ _QUANTILES = (0.0, 0.001, 0.02, 0.25, 0.5, 0.75, 0.98, 0.999, 1.0)
 class Timeline:
     """Orders the rows of each ``key`` by the columns ``order``.
 
-    ``chunk`` is a SQL expression that never decreases along that order; see `slice_of`.
+    ``chunk`` is a SQL expression that is equal only for neighbours in that order; see `slice_of`.
     """
 
     key: str

@@ -6,7 +6,7 @@ field, the ad votes for those selectors, and each day's winner is compared with
 
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from html import unescape
@@ -22,7 +22,7 @@ from gleanery.plans.ads.extraction import AD_FIELDS
 from gleanery.plans.ads.stored import stored_ads
 from gleanery.plans.ads.validation import FIELD_READERS
 from gleanery.plans.crawl.layouts import LAYOUTS, Layout, pages_of, per_portal
-from gleanery.sources.tables import read_pages, read_table
+from gleanery.sources.tables import read_table
 
 _TAG_AND_TEXT = re.compile(r"<(/?)([^\s>]+)[^>]*>([^<]*)")
 _LABEL = re.compile(r'[^"\d]{2,40}')
@@ -40,7 +40,8 @@ def text_nodes(document: Column) -> Column:
     return F.arrow_udf(propose, _NODES_TYPE)(document)
 
 
-def _text_nodes(document):
+def _text_nodes(document: str) -> Iterator[tuple[str, list[tuple[str, int]]]]:
+    """A label is an element with nothing but a short text without digits. It anchors its next sibling's texts."""
     tags, anchors, matched = [], [], Counter()
     only_text = anchor = None
     for is_end, tag, text in _TAG_AND_TEXT.findall(document):
@@ -85,6 +86,7 @@ def selector_votes(pages: DataFrame, listings: DataFrame, layouts: Sequence[Layo
         with_document(labelled_pages(pages, listings, layouts))
         .withColumns({"in_use": in_use, "nodes": text_nodes(document)})
         .withColumn("found", F.array_compact(found))
+        # One extra null node per page votes for every field that has a stored value.
         .selectExpr("*", "inline(array_append(nodes, NULL))")
         .withColumn("given", F.array_compact(F.when(text.isNull(), stored).otherwise(given)))
         .selectExpr("*", "explode_outer(given) AS field_name")
@@ -147,4 +149,5 @@ def relearned_layout(layout: Layout, selectors: DataFrame, day: date) -> Layout:
 
 def relearn_field_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the best selector for each portal, day and field, and say where it beats the one in use."""
-    return best_selectors(selector_votes(read_pages(spark, data_dir), read_table(spark, data_dir, "listings")))
+    pages, listings = (read_table(spark, data_dir, table) for table in ("fetched_pages", "listings"))
+    return best_selectors(selector_votes(pages, listings))

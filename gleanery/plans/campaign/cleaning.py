@@ -8,7 +8,7 @@ from gleanery.functions.text import dots_to_underscores, sentinel_to_null
 from gleanery.operators.checks import count_violations, first_violation
 from gleanery.operators.keyed import lookup
 from gleanery.operators.tables import split_tables
-from gleanery.plans.campaign.files import FIRST_FLAW, RECORD_KEY, parse_lines, read_lines
+from gleanery.plans.campaign.files import FIRST_FLAW, RECORD_KEY, parse_lines, read_delivery_files, read_lines
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Replace, Store
 from gleanery.sources.tables import read_table
@@ -69,6 +69,15 @@ def read_clean_records(spark: SparkSession, data_dir: str, year: int = CAMPAIGN_
     return clean_records(read_table(spark, data_dir, "campaign_raw"), year)
 
 
+def clean_campaign(raw: DataFrame, year: int = CAMPAIGN_YEAR) -> dict[str, DataFrame]:
+    """The three tables for any table of records, all or nothing: raises `ValueError` if a record is faulty."""
+    records = checkpoint(clean_records(raw, year))
+    counts = records.selectExpr(*(f"count_if({broken}) AS {name}" for name, broken in CHECKS.items())).first()
+    if failures := {name: count for name, count in counts.asDict().items() if count}:
+        raise ValueError(f"campaign records fail their checks: {failures}")
+    return split_tables(records, TABLE_COLUMNS)
+
+
 def check_deliveries(lines: DataFrame, year: int = CAMPAIGN_YEAR) -> tuple[DataFrame, DataFrame]:
     """Judge each delivery as a whole. Returns the records of the flawless ones, and a ledger of all.
 
@@ -107,10 +116,14 @@ def clean_deliveries(lines: DataFrame, target: str | None = None, year: int = CA
 
 
 def clean_campaign_files(
-    spark: SparkSession, data_dir: str, target: str | None = None, year: int = CAMPAIGN_YEAR
+    spark: SparkSession, data_dir: str, target: str | None = None, year: int = CAMPAIGN_YEAR, files: str | None = None
 ) -> DataFrame:
-    """Turn delivered files into checked CSV tables. One faulty record keeps its whole file out."""
-    return clean_deliveries(read_lines(spark, data_dir), target, year)
+    """Turn delivered files into checked CSV tables. One faulty record keeps its whole file out.
+
+    ``files`` is a glob of CSV files in the data folder, such as ``*.csv``, to read in place of ``campaign_lines``.
+    """
+    lines = read_delivery_files(spark, f"{data_dir}/{files}") if files else read_lines(spark, data_dir)
+    return clean_deliveries(lines, target, year)
 
 
 def clean_campaign_rows(

@@ -39,10 +39,8 @@ def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def delivery_lines(text: DataFrame) -> DataFrame:
-    """Text `with_source_file` as delivered lines. The last number in a file's name is its ``delivery_id``."""
-    number = r"try_cast(regexp_extract(file_path, r'([0-9]+)[^0-9/]*\z') AS BIGINT)"
-    delivery_id = f"coalesce({number}, raise_error('no number in the name of ' || file_path)) AS delivery_id"
-    return numbered_lines(text).selectExpr(delivery_id, "line_no", "line AS csv_line")
+    """Text `with_source_file` as delivered lines. Each file's path serves as its ``delivery_id``."""
+    return numbered_lines(text).selectExpr("file_path AS delivery_id", "line_no", "line AS csv_line")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -62,10 +60,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *(f"transform(array{tuple(names[kind])}, {position}) AS {kind}_positions" for kind in names),
     )
 
+    # Sixteen separate conversions would generate a method too long for the JVM to compile; three arrays do not.
     def typed(kind: str) -> Column:
         return F.transform(f"{kind}_positions", lambda position: _READERS[kind](F.get("fields", position)))
 
-    # Sixteen separate conversions would generate a method too long for the JVM to compile; three arrays do not.
     split = lines.withColumns({"is_record": F.expr(_IS_RECORD), "fields": csv_fields(lines["csv_line"])})
     arrays = lookup(split, bindings, ["delivery_id"]).withColumns({f"{kind}_values": typed(kind) for kind in names})
     values = (f"get({kind}_values, {names[kind].index(name)}) AS {name}" for name, kind in DATA_TYPES.items())

@@ -30,7 +30,7 @@ def start_deliveries(
 def start_delivery_folder(
     spark: SparkSession, folder: str, target: str, year: int = CAMPAIGN_YEAR, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Like `start_deliveries`, for numbered CSV files that are moved into a folder."""
+    """Like `start_deliveries`, for CSV files that are moved into a folder. The ledger names them by path."""
 
     def changes_for(batch: DataFrame, store: Store) -> dict[str, Change]:
         return _load(delivery_lines(batch), store, year)
@@ -40,8 +40,9 @@ def start_delivery_folder(
 
 
 def _load(lines: DataFrame, store: Store, year: int) -> dict[str, Change]:
-    known = store.read("delivery_ledger", or_empty=_LEDGER_SCHEMA)
-    records, ledger = check_deliveries(lookup(lines, known, ["delivery_id"], "left_anti"), year)
+    if "delivery_ledger" in store:
+        lines = lookup(lines, store.read("delivery_ledger"), ["delivery_id"], "left_anti")
+    records, ledger = check_deliveries(lines, year)
     tables = {**split_tables(records, TABLE_COLUMNS), "delivery_ledger": ledger}
     return {name: Append(rows) for name, rows in tables.items()}
 

@@ -2,10 +2,19 @@ import csv
 from datetime import date
 from pathlib import Path
 
-from gleanery.plans.campaign.cleaning import TABLE_COLUMNS, clean_campaign_rows, clean_deliveries
+import pytest
+
+from gleanery.plans.campaign.cleaning import (
+    TABLE_COLUMNS,
+    clean_campaign,
+    clean_campaign_files,
+    clean_campaign_rows,
+    clean_deliveries,
+)
 from gleanery.plans.campaign.clients import merge_deliveries
-from gleanery.plans.campaign.files import read_campaign_csv, read_delivery_files
+from gleanery.plans.campaign.files import read_campaign_csv
 from gleanery.sources.store import Store
+from gleanery.sources.text_files import read_csv
 from gleanery.sql import statement
 from tests.samples import CSV_HEADER, awkward_tables, csv_line, delivery, record
 from tests.support import assert_matches_sql, frame, rows_of, write_tables
@@ -18,14 +27,14 @@ def written_csv(store: Store, table: str) -> list[dict]:
 
 def test_files_become_three_csv_tables_without_the_faulty_files(spark, tmp_path, target):
     files = {
-        "2024_batch_1.csv": [CSV_HEADER, csv_line(job='" cook, ""head."" "', month="feb", day=29, education="unknown")],
-        "2024_batch_2.csv": [CSV_HEADER, csv_line(), csv_line(mortgage="Yes")],
-        "2024_batch_3.csv": ["client_id", "1"],
+        "good.csv": [CSV_HEADER, csv_line(job='" cook, ""head."" "', month="feb", day=29, education="unknown")],
+        "refused.csv": [CSV_HEADER, csv_line(), csv_line(mortgage="Yes")],
+        "unreadable.csv": ["client_id", "1"],
     }
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines), encoding="utf-8-sig")
     clean_deliveries(frame(delivery(9, CSV_HEADER, csv_line(client_id=99)), "campaign_lines"), target)
-    clean_deliveries(read_delivery_files(spark, f"{tmp_path}/*.csv"), target, year=2024)
+    clean_campaign_files(spark, str(tmp_path), target, year=2024, files="*.csv")
     store = Store(spark, target)
     expected = {
         "client": ["7", "40", ' cook, "head_" ', "single", "", "false", "true"],
@@ -34,9 +43,18 @@ def test_files_become_three_csv_tables_without_the_faulty_files(spark, tmp_path,
     }
     for table, values in expected.items():
         assert [list(row.items()) for row in written_csv(store, table)] == [list(zip(TABLE_COLUMNS[table], values))]
-    refused, unreadable = rows_of(store.read("refused_deliveries"))
-    assert refused == (2, "refused", "bad mortgage in line 3")
-    assert unreadable[:2] == (3, "unreadable") and unreadable[2].startswith("no column age, job")
+    refused, unreadable = ((Path(path).name, *rest) for path, *rest in rows_of(store.read("refused_deliveries")))
+    assert refused == ("refused.csv", "refused", "bad mortgage in line 3")
+    assert unreadable[:2] == ("unreadable.csv", "unreadable") and unreadable[2].startswith("no column age, job")
+
+
+def test_one_file_with_inferred_types_is_cleaned_whole_or_not_at_all(spark, tmp_path):
+    (tmp_path / "good.csv").write_text("\n".join([CSV_HEADER, csv_line(), csv_line()]))
+    (tmp_path / "bad.csv").write_text("\n".join([CSV_HEADER, csv_line(), csv_line(mortgage="", month="feb", day=29)]))
+    tables = clean_campaign(read_csv(spark, str(tmp_path / "good.csv")))
+    assert rows_of(tables["client"]) == [(7, 40, "admin_", "single", "basic_4y", False, True)] * 2
+    with pytest.raises(ValueError, match="'mortgage': 1, 'last_contact_date': 1"):
+        clean_campaign(read_csv(spark, str(tmp_path / "bad.csv")))
 
 
 def test_each_unreadable_delivery_is_reported_with_its_reason(spark, tmp_path, target):
