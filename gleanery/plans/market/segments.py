@@ -36,7 +36,8 @@ def with_segment(profiles: DataFrame, n_segments: int = 5, seed: int = 1) -> Dat
         for name, (mean, deviation) in zip(_FEATURES, scales)
     )
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
+    # The default block solver fails on any partition with fewer rows than features.
+    model = KMeans(k=n_segments, solver="row", seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 

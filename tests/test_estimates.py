@@ -133,6 +133,13 @@ def test_identical_postcodes_share_a_segment():
     assert rows_of(with_segment(postcode_profiles(frame(rows, "listings"))).select("segment")) == [(0,)] * 3
 
 
+@pytest.mark.parametrize("n_zips", [1, 2])
+def test_fewer_postcodes_than_segments_get_one_each(n_zips):
+    rows = [listing(seq, str(seq), zip=str(seq // 5), area_m2=70 + seq) for seq in range(5 * n_zips)]
+    segments = with_segment(postcode_profiles(frame(rows, "listings"))).select("segment")
+    assert rows_of(segments) == [(segment,) for segment in range(n_zips)]
+
+
 def test_the_rent_model_beats_the_median_on_later_ads(spark, target):
     ads = models.hedonic_rent_model(spark, FOLDER, target)
     assert_matches_sql(
