@@ -9,13 +9,15 @@ from gleanery.functions.parsing import matches
 NULL_SPELLINGS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
 
 _FIELD = '(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+# The opening quote, a doubled quote, or the closing quote with any stray text after it.
+_QUOTING = r'(?s)\A"|"(")|"(.*)'
 
 
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of a line; null if a quoted field is never closed."""
 
     def unquote(field: Column) -> Column:
-        return F.when(F.startswith(field, quote), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
+        return F.when(F.startswith(field, quote), F.regexp_replace(field, _QUOTING, "$1$2")).otherwise(field)
 
     quote = F.lit('"')
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)

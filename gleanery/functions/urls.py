@@ -74,6 +74,8 @@ def _remove_dot_segments(url: Column) -> Column:
         return F.when(segment == "/..", parent).when(segment == "/.", kept).otherwise(F.concat(kept, segment))
 
     origin, path, rest = (F.regexp_extract(url, _ORIGIN_PATH_REST, part) for part in (1, 2, 3))
-    segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("/[^/]*+|[^/]++"), 0)
+    # Leading dots of a path without a root go, and trailing dots name a folder.
+    path = F.regexp_replace(F.regexp_replace(path, r"\A(?:\.\.?(?:/|\z))++", ""), r"/\.\.?\z", "$0/")
+    segments = F.regexp_extract_all(path, F.lit("/[^/]*+|[^/]++"), 0)
     plain = F.concat(origin, F.aggregate(segments, F.lit(""), follow), rest)
-    return F.when(F.contains(url, F.lit("/.")), plain).otherwise(url)
+    return F.when(url.contains("/.") | url.contains(":."), plain).otherwise(url)

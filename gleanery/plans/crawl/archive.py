@@ -7,7 +7,7 @@ from gleanery.operators.keyed import lookup
 from gleanery.operators.sequences import Timeline, slice_of, with_run_number
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Store, Upsert
-from gleanery.sources.tables import read_table
+from gleanery.sources.tables import column_names, read_table
 
 VERSION_COLUMNS = ("url", "version_no", "seq", "first_date", "last_date", "n_fetches", "html_bytes")
 
@@ -24,8 +24,8 @@ def fetch_timeline(pages: DataFrame, key: str) -> Timeline:
 def page_versions(fetches: DataFrame, contents: DataFrame) -> DataFrame:
     """One row per run of consecutive fetches of a URL with the same HTML, with that HTML.
 
-    Takes fetches (url, fetched_at, seq, digest), each once, and contents (url, digest, html). Versions are found
-    on the digests, so only the final join moves HTML, and of that only one copy per map task.
+    ``fetches`` are distinct pages with a ``digest`` for their HTML, and ``contents`` are (url, digest, html).
+    Versions are found on the digests, so only the final join moves HTML, and only one copy per map task.
     """
     versions = (
         with_run_number(fetches, fetch_timeline(fetches, "url"), "digest", "version_no")
@@ -37,19 +37,18 @@ def page_versions(fetches: DataFrame, contents: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_fetches"),
         )
     )
-    sized = contents.dropDuplicates(["digest", "url"]).selectExpr("*", "bigint(octet_length(html)) AS html_bytes")
-    # HTML compresses so well that Spark would take far too much of it for small enough to broadcast.
-    return lookup(versions, sized.hint("merge"), ["digest", "url"], "inner").select(*VERSION_COLUMNS, "html")
+    sized = _with_html(versions, contents).selectExpr("*", "bigint(octet_length(html)) AS html_bytes")
+    return sized.select(*VERSION_COLUMNS, "html")
 
 
 def archive_pages(pages: DataFrame, target: str | None = None) -> Store:
     """Add pages to the table ``page_versions``, which has one folder per first day.
 
     The table ``page_fetches`` remembers every fetch without its HTML. So pages may come again or late, and
-    those that are archived need not be kept.
+    `archived_pages` can give them all back.
     """
     store = Store(pages.sparkSession, target)
-    fetched = pages.where("html IS NOT NULL").selectExpr("url", "fetched_at", "seq", _DIGEST, "html")
+    fetched = pages.where("html IS NOT NULL").selectExpr("*", _DIGEST)
     fetches, contents = checkpoint(fetched.drop("html").distinct()), fetched.select("url", "digest", "html")
     if "page_versions" in store:
         urls = fetches.select("url").distinct()
@@ -60,6 +59,18 @@ def archive_pages(pages: DataFrame, target: str | None = None) -> Store:
     return store.commit(dict(zip(_TABLES, changes)))
 
 
+def archived_pages(store: Store) -> DataFrame:
+    """Every archived fetch with its HTML again, ready for any job that reads pages."""
+    contents = store.read("page_versions").selectExpr("url", _DIGEST, "html")
+    return _with_html(store.read("page_fetches"), contents).select(column_names("fetched_pages"))
+
+
+def _with_html(rows: DataFrame, contents: DataFrame) -> DataFrame:
+    """HTML compresses so well that, without the hint, Spark would take far too much of it for broadcastable."""
+    keys = ["digest", "url"]
+    return lookup(rows, contents.dropDuplicates(keys).hint("merge"), keys, "inner")
+
+
 def archive_page_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Archive the fetched pages, keeping a URL's HTML only when it changed. Returns the archive without HTML."""
     store = archive_pages(read_table(spark, data_dir, "fetched_pages"), target)

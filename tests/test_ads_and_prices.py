@@ -8,7 +8,7 @@ import pytest
 from gleanery.plans.ads.ingest import ingest_pages, ingest_portal_a, load_items
 from gleanery.plans.ads.selector_learning import best_selectors, relearned_layout, selector_votes
 from gleanery.plans.ads.validation import export_item_feed, quarantine_ad_pages
-from gleanery.plans.crawl.archive import VERSION_COLUMNS, archive_page_versions, archive_pages
+from gleanery.plans.crawl.archive import VERSION_COLUMNS, archive_page_versions, archive_pages, archived_pages
 from gleanery.plans.crawl.layouts import LAYOUT_A, LAYOUT_B
 from gleanery.plans.crawl.requests import new_links, plan_next_requests, seen_links
 from gleanery.plans.prices.checks import page_checks
@@ -204,13 +204,15 @@ def test_a_relearned_layout_reads_the_redesigned_pages():
     assert_same_rows(checks.select("price_chf", "url"), [*urls.items()] * 2)
 
 
-def test_the_archive_grows_to_the_same_versions_from_late_and_repeated_pages(spark, tmp_path, target):
+def test_the_archive_takes_late_and_repeated_pages_and_gives_them_all_back(spark, tmp_path, target):
     pages = awkward_tables()["fetched_pages"]
     for part in (pages[:200], pages[150:]):
         store = archive_pages(frame(part, "fetched_pages"), target)
     expected = f"SELECT DISTINCT v.*, html FROM ({statement('archive_page_versions')}) v JOIN fetched_pages USING (seq)"
     versions = store.read("page_versions").select(*VERSION_COLUMNS, "html")
-    assert_matches_sql(versions, write_tables(tmp_path, fetched_pages=pages), expected)
+    folder = write_tables(tmp_path, fetched_pages=pages)
+    assert_matches_sql(versions, folder, expected)
+    assert_matches_sql(archived_pages(store), folder, "SELECT DISTINCT * FROM fetched_pages WHERE html IS NOT NULL")
 
 
 def test_jobs_that_write_into_the_data_folder_build_on_each_other(spark, tmp_path):
