@@ -70,7 +70,7 @@ def _merge(base: Column, link: Column) -> Column:
 
 def _remove_dot_segments(url: Column) -> Column:
     def follow(kept: Column, segment: Column) -> Column:
-        parent = F.regexp_replace(kept, r"/[^/]*+\z", "")
+        parent = F.regexp_replace(kept, r"/?[^/]*+\z", "")
         return F.when(segment == "/..", parent).when(segment == "/.", kept).otherwise(F.concat(kept, segment))
 
     origin, path, rest = (F.regexp_extract(url, _ORIGIN_PATH_REST, part) for part in (1, 2, 3))

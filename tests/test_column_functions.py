@@ -89,6 +89,7 @@ def test_links_resolve_as_the_standard_prescribes():
     cases |= {
         "": "http://a/b/c/d;p?q", " \nG%2f?# ": "http://a/b/c/G%2f?#", "HTTP://A/x//../y": "HTTP://A/x/y", None: None
     }
+    cases |= {"g:.././h": "g:h", "g:h/../i": "g:/i"}
     resolved = evaluate(lambda href: resolve_url(F.lit("http://a/b/c/d;p?q#old"), href), cases)
     assert dict(zip(cases, resolved)) == cases
 
@@ -107,6 +108,10 @@ def test_csv_fields_invert_a_csv_writer():
         assert evaluate(csv_fields, lines) == records
 
 
+def test_text_after_a_closing_quote_is_kept_as_it_is():
+    assert evaluate(csv_fields, ['"a""b"c"",d']) == [['a"bc""', "d"]]
+
+
 def test_only_a_quote_that_opens_a_field_has_to_be_closed():
     lines = ['a,5" nail,b', 'a,"open', 'a,"open""', '"' + 'x""' * 100_000 + '"']
     assert evaluate(csv_fields, lines) == [["a", '5" nail', "b"], None, None, ['x"' * 100_000]]
