@@ -1,8 +1,15 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from gleanery.jobs import JOBS
 from gleanery.session import local_session
+from tests.samples import awkward_tables
+from tests.support import data_folder, write_tables
+
 
-pytest.register_assert_rewrite("tests.support")
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda test: "background_job" in test.keywords)
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -18,6 +25,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def folders(spark, tmp_path_factory):
+    return {
+        "supplied": data_folder("sf0.01"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="session", autouse=True)
+def results(request, spark, folders):
+    """The selected background jobs' results. Small jobs mostly wait for planning, so they overlap well."""
+    cases = [test.callspec.params for test in request.session.items if "background_job" in test.keywords]
+    session = spark.newSession()
+
+    def run(job, tables):
+        return JOBS[job](session, folders[tables]).toArrow()
+
+    with ThreadPoolExecutor(3) as pool:
+        yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")

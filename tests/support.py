@@ -5,6 +5,7 @@ import os
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gleanery.sources.folders import Folder
 from gleanery.sources.tables import SCHEMAS
 
 
@@ -67,6 +69,21 @@ def settings(values: dict):
             conf.set(key, value)
 
 
+@contextmanager
+def stopping(target: str, after_commit: bool):
+    """Make any job on a target die at its commit, just before or just after it takes effect."""
+    publish = Folder.publish_text
+
+    def publish_and_die(folder: Folder, name: str, text: str) -> None:
+        if after_commit or folder.path != target:
+            publish(folder, name, text)
+        if folder.path == target:
+            raise OSError("stopped")
+
+    with patch.object(Folder, "publish_text", publish_and_die):
+        yield
+
+
 def write_tables(folder: Path, **tables) -> str:
     """Make a data folder with the given rows, in which all other tables are empty."""
     folder.mkdir(exist_ok=True)

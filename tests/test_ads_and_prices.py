@@ -15,17 +15,25 @@ from gleanery.plans.prices.checks import page_checks
 from gleanery.plans.prices.daily_cycle import replay_daily_cycle, replay_days
 from gleanery.plans.prices.history import current_rents
 from gleanery.plans.prices.tracking import append_checks, track_pages, track_prices
-from gleanery.sources.folders import Folder
 from gleanery.sources.store import Store
 from gleanery.sql import statement
 from tests.samples import ad_html_a, ad_html_b, ad_url, awkward_tables, day, item, listing, page, results_html_a
-from tests.support import assert_matches_sql, assert_same_rows, data_folder, duck, frame, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_folder,
+    duck,
+    frame,
+    rows_of,
+    stopping,
+    write_tables,
+)
 
 URL = ad_url(1)
 SEARCH = "https://a.example/list"
 
 
-def test_an_ad_is_inserted_once_with_its_opening_price_despite_a_stop(spark, target, monkeypatch):
+def test_an_ad_is_inserted_once_with_its_opening_price_despite_a_stop(spark, target):
     pages = [
         page(10, "ad", URL + "?s=0", ad_html_a("auf Anfrage")),
         page(12, "ad", URL + "?s=2", ad_html_a("1900")),
@@ -35,8 +43,7 @@ def test_an_ad_is_inserted_once_with_its_opening_price_despite_a_stop(spark, tar
     ]
     stored = [listing(2, ad_url(2)), listing(3, ad_url(3), seen=40)]
     tables = frame(pages, "fetched_pages"), frame(stored, "listings"), frame([(2, ad_url(2), day(1), 1800)], "prices")
-    with monkeypatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr(Folder, "publish_text")
+    with stopping(target, after_commit=False), pytest.raises(OSError, match="stopped"):
         ingest_pages(*tables, target)
     assert "listings" not in Store(spark, target)
     for _ in range(2):

@@ -1,13 +1,12 @@
 """Every job that SQL can restate returns what its statement returns; every job copes with empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from gleanery.jobs import JOBS
 from gleanery.sql import statement
-from tests.samples import awkward_tables
-from tests.support import assert_matches_sql, data_folder, write_tables
+from tests.support import assert_matches_sql
+
+pytestmark = pytest.mark.background_job
 
 # These have no single right answer or none that SQL can state, and are tested in their own modules.
 WITHOUT_SQL = {
@@ -31,28 +30,6 @@ WITH_SQL = [name for name in JOBS if name not in WITHOUT_SQL]
 SAME_RESULT_AS = {"stream_price_changes": "append_price_changes"}
 
 
-@pytest.fixture(scope="module")
-def folders(tmp_path_factory):
-    return {
-        "supplied": data_folder("sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The selected tests' jobs, run side by side because each spends most of its time planning."""
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
-
-    def run(job, tables):
-        return JOBS[job](spark, folders[tables]).toArrow()
-
-    with ThreadPoolExecutor(5) as pool:
-        yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
-        pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("tables", ["supplied", "awkward"])
 @pytest.mark.parametrize("job", WITH_SQL)
 def test_job_matches_its_statement(results, folders, job, tables):

@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 
 from gleanery.plans.ads.ingest import opening_prices
 from gleanery.plans.campaign.cleaning import TABLE_COLUMNS
-from gleanery.sources.folders import Folder
 from gleanery.sources.store import Store
 from gleanery.sources.tables import SCHEMAS, read_table
 from gleanery.sql import statement
@@ -23,7 +22,16 @@ from gleanery.streaming.prices import (
 from gleanery.streaming.requests import start_frontier, start_unanswered, stream_request_frontier
 from gleanery.streaming.runner import read_file_stream
 from tests.samples import CSV_HEADER, awkward_tables, csv_line, day
-from tests.support import assert_matches_sql, assert_same_rows, data_folder, duck, frame, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_folder,
+    duck,
+    frame,
+    rows_of,
+    stopping,
+    write_tables,
+)
 
 TABLES = awkward_tables(3)
 ALLOWED_REQUESTS = f"""
@@ -42,25 +50,16 @@ def shuffled(table: str) -> list[list]:
 
 
 @pytest.fixture
-def run(spark, tmp_path, target, monkeypatch):
+def run(spark, tmp_path, target):
     """Feed three batches to a job that dies just after the second commit and just before the third."""
-    publish = Folder.publish_text
-
-    def die_after(*arguments):
-        publish(*arguments)
-        raise OSError("stopped")
-
-    def die_before(*arguments):
-        raise OSError("stopped")
 
     def feed(start, **batches) -> Store:
-        for number, death in enumerate([None, die_after, die_before]):
+        for number in range(3):
             for table, rows in batches.items():
                 frame(rows[number], table).coalesce(1).write.parquet(str(tmp_path / table / str(number)))
             streams = [read_file_stream(spark, str(tmp_path / table), SCHEMAS[table]) for table in batches]
-            if death:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-                    patch.setattr(Folder, "publish_text", death)
+            if number > 0:
+                with stopping(target, number == 1), pytest.raises(StreamingQueryException, match="stopped"):
                     start(*streams, target).awaitTermination()
             start(*streams, target).awaitTermination()
         assert Store(spark, target).version == 3
