@@ -26,6 +26,7 @@ JOBS_BY_SUBJECT = {
         requests.approx_known_url_screen,
         routes.follow_pagination,
         routes.resolve_moved_ads,
+        routes.merge_moved_ads,
         archive.archive_page_versions,
         crawl_monitoring.ad_sighting_summary,
         crawl_monitoring.crawl_coverage,

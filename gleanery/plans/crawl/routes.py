@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.urls import strip_query
 from gleanery.operators.graphs import follow_to_end, shortest_depths
-from gleanery.operators.keyed import first_per_key, with_membership
+from gleanery.operators.keyed import first_per_key, lookup, with_membership
+from gleanery.plans.ads.stored import known_urls
 from gleanery.plans.crawl.layouts import LAYOUT_B, Layout, pages_of
 from gleanery.plans.crawl.result_pages import next_pages, parse_results
+from gleanery.sources.folders import checkpoint
+from gleanery.sources.store import Append, Replace, Store
 from gleanery.sources.tables import read_table, spread
 
 
@@ -33,6 +36,23 @@ def final_addresses(pages: DataFrame) -> DataFrame:
     )
 
 
+def true_moves(pages: DataFrame, listings: DataFrame) -> DataFrame:
+    """The stored ads that live on at a ``final_url`` of their own.
+
+    A withdrawn ad is redirected too, but to another stored ad or to a page to which many others lead as well.
+    """
+    stored = known_urls(listings)
+    redirected = final_addresses(pages).where("NOT in_cycle").join(stored, "url", "left_semi")
+    targets = redirected.groupBy("final_url").agg(F.expr("min(url) AS url"), F.expr("count(*) AS n_ads"))
+    unknown = targets.join(stored.toDF("final_url"), "final_url", "left_anti")
+    return unknown.where("n_ads = 1").select("url", "final_url")
+
+
+def at_final_address(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """The rows with the ``url`` of each of the `true_moves` replaced by its final one."""
+    return lookup(rows, moves, ["url"]).withColumn("url", F.coalesce("final_url", "url")).select(rows.columns)
+
+
 def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the result pages of portal b that each run can reach from each of its first pages."""
     return reachable_pages(read_table(spark, data_dir, "fetched_pages"))
@@ -41,3 +61,16 @@ def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_moved_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow redirects to each moved ad's final address, so that its listing and history can stay together."""
     return final_addresses(read_table(spark, data_dir, "fetched_pages"))
+
+
+def merge_moved_ads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store each moved ad's listing and history under its final address, where the price check finds them.
+
+    Both tables change in one commit, which also logs the moves in ``ad_moves``. Returns this run's moves.
+    """
+    tables = ("listings", "prices")
+    store = Store(spark, target, {table: read_table(spark, data_dir, table) for table in tables})
+    moves = checkpoint(true_moves(read_table(spark, data_dir, "fetched_pages"), store.read("listings")))
+    changes = {table: Replace(at_final_address(store.read(table), moves)) for table in tables}
+    store.commit({**changes, "ad_moves": Append(moves)})
+    return moves

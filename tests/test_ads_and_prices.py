@@ -11,6 +11,7 @@ from gleanery.plans.ads.validation import export_item_feed, quarantine_ad_pages
 from gleanery.plans.crawl.archive import VERSION_COLUMNS, archive_page_versions, archive_pages, archived_pages
 from gleanery.plans.crawl.layouts import LAYOUT_A, LAYOUT_B
 from gleanery.plans.crawl.requests import new_links, plan_next_requests, seen_links
+from gleanery.plans.crawl.routes import merge_moved_ads
 from gleanery.plans.prices.checks import page_checks
 from gleanery.plans.prices.daily_cycle import replay_daily_cycle, replay_days
 from gleanery.plans.prices.history import current_rents
@@ -230,3 +231,17 @@ def test_jobs_that_write_into_the_data_folder_build_on_each_other(spark, tmp_pat
         job(spark, folder, target=folder)
     rents = current_rents(spark, folder).select("url", "current_price_chf", "n_prices")
     assert rows_of(rents) == [(URL, 1700, 2), (ad_url(2), 1800, 1)]
+
+
+def test_a_moved_ad_takes_its_history_along_while_withdrawn_ads_stay(spark, tmp_path, target):
+    redirects = {1: ad_url(10), 10: ad_url(11), 2: SEARCH, 3: SEARCH, 4: ad_url(5), 6: ad_url(60), 60: ad_url(6)}
+    folder = write_tables(
+        tmp_path,
+        fetched_pages=[page(old, "price", new, None, request_url=ad_url(old)) for old, new in redirects.items()],
+        listings=[listing(number, ad_url(number)) for number in range(1, 7)],
+        prices=[(number, ad_url(number), day(1), 1800) for number in range(1, 7)],
+    )
+    assert [rows_of(merge_moved_ads(spark, folder, target)) for _ in range(2)] == [[(ad_url(1), ad_url(11))], []]
+    expected = [(1, ad_url(11)), *((number, ad_url(number)) for number in range(2, 7))]
+    for table in ("listings", "prices"):
+        assert_same_rows(Store(spark, target).read(table).select("seq", "url"), expected)
