@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.sources.folders import Folder, new_folder
 from gleanery.sources.store import Store
 from gleanery.sources.tables import SCHEMAS, read_table, spread, table_path
-from gleanery.streaming.runner import read_file_stream
+from gleanery.streaming.runner import file_reader, read_file_stream
 
 # Per table, SQL for a number that grows as its rows arrive. Rows with the same number are never parted.
 _ARRIVAL = {
@@ -59,7 +59,7 @@ def backfill(
 def _feed(spark: SparkSession, data_dir: str, table: str, in_order: bool, n_batches: int) -> _Feed:
     rows, arrival = read_table(spark, data_dir, table), _ARRIVAL[table]
     if not in_order and (files_per_batch := len(rows.inputFiles()) // n_batches):
-        reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+        reader = file_reader(spark).schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
         return _Feed(reader.parquet(table_path(data_dir, table)))
     shares = ", ".join(str(number / n_batches) for number in range(1, n_batches + 1))
     limits = rows.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0] or [0]

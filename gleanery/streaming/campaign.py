@@ -12,7 +12,7 @@ from gleanery.plans.campaign.files import delivery_lines
 from gleanery.sources.store import Append, Change, Store
 from gleanery.sources.text_files import with_source_file
 from gleanery.streaming.backfill import backfill
-from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches
+from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, file_reader
 
 _LEDGER_SCHEMA = "delivery_id BIGINT, status STRING, n_records BIGINT, n_faulty BIGINT, n_written BIGINT, reason STRING"
 
@@ -35,7 +35,7 @@ def start_delivery_folder(
     def changes_for(batch: DataFrame, store: Store) -> dict[str, Change]:
         return _load(delivery_lines(batch), store, year)
 
-    text = with_source_file(spark.readStream.text(folder))
+    text = with_source_file(file_reader(spark).text(folder))
     return commit_batches(text, target, "delivery_folder", changes_for, trigger)
 
 

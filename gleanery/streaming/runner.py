@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from gleanery.sources.store import Change, Store, Upsert
@@ -15,9 +15,14 @@ Trigger = Mapping[str, object]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 
+def file_reader(spark: SparkSession) -> DataStreamReader:
+    """A stream reader for files of any age. By default, Spark skips those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def read_file_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that land anywhere below a folder."""
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return file_reader(spark).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def commit_batches(

@@ -1,5 +1,6 @@
 """Streams reach the batch result although rows come late and twice and the job dies around its commits."""
 
+import os
 import random
 from functools import partial
 
@@ -11,7 +12,7 @@ from gleanery.plans.campaign.cleaning import TABLE_COLUMNS
 from gleanery.sources.store import Store
 from gleanery.sources.tables import SCHEMAS, read_table
 from gleanery.sql import statement
-from gleanery.streaming.ads import start_ingest, start_item_quality
+from gleanery.streaming.ads import start_ingest, start_item_quality, stream_item_quality
 from gleanery.streaming.campaign import start_deliveries, start_delivery_folder
 from gleanery.streaming.prices import (
     start_check_spells,
@@ -137,6 +138,8 @@ def test_csv_files_are_loaded_as_they_land(spark, tmp_path, target):
     (inbox := tmp_path / "inbox").mkdir()
     for number, line in enumerate([csv_line(), csv_line(month="May"), csv_line(client_id=8)]):
         (inbox / f"delivery-{number}.csv").write_text(f"{CSV_HEADER}\n{line}\n")
+        # Each file is a month older than the one before, as after a move that keeps its time stamp.
+        os.utime(inbox / f"delivery-{number}.csv", (0, 1_700_000_000 - number * 30 * 86_400))
         start_delivery_folder(spark, str(inbox), target).awaitTermination()
     store = Store(spark, target)
     assert [row[1] for row in rows_of(store.read("delivery_ledger"))] == ["loaded", "refused", "loaded"]
@@ -152,3 +155,9 @@ def test_a_table_of_many_files_is_streamed_where_it_lies_and_only_once(spark, tm
         )
         versions.append(Store(spark, target).version)
     assert versions[0] == versions[1] >= 3
+
+
+def test_a_stopped_backfill_can_be_run_again(spark, target, folder):
+    with stopping(target, after_commit=True), pytest.raises(StreamingQueryException, match="stopped"):
+        stream_item_quality(spark, folder, target)
+    assert_matches_sql(stream_item_quality(spark, folder, target), folder, statement("stream_item_quality"))
