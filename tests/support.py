@@ -7,7 +7,6 @@ from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,11 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str):
     """A DuckDB connection with a view for every table of a data folder."""
+    # Imported at the top of this module, DuckDB reports leaked objects when a full test run exits.
+    import duckdb
+
     connection = duckdb.connect()
     for file in Path(data_dir).glob("*.parquet"):
         connection.read_parquet(str(file)).create_view(file.stem)
