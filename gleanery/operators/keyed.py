@@ -30,24 +30,26 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], share: float = 0.01) -> list[
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: Sequence[int] = ()
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: Sequence[int] = (), salt: str = "*"
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table with few rows per key. ``how`` is an inner or a left join.
 
-    The rows of `hot_keys` are salted over many partitions, and the table's rows for just those keys are repeated
-    to meet them. Finding such keys costs a pass over the rows, so by default they are left to adaptive execution.
+    The rows of `hot_keys` are dealt over many partitions by the columns ``salt``, and the table's rows for just those
+    keys are repeated to meet them. Finding such keys costs a pass over the rows, so by default they are left to
+    adaptive execution.
 
     That broadcasts the table if it turns out small, and otherwise splits oversized partitions. It can only split
     when both sides come straight from a shuffle, which an aggregate by the same keys does not. Joining on the
     keys' hash as well guarantees that shuffle, and lets the join sort by a number instead of by similar URLs.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    left = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    # Equal values hash alike only in one type. A value that the rows' type cannot hold has no partner anyway.
+    right = table.withColumn("_key_hash", F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)))
     if not hot:
         return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
     is_hot = f"_key_hash IN ({', '.join(map(str, hot))})"
     n_salts = f"IF({is_hot}, {min(_SALTS_PER_PARTITION * shuffle_partitions(rows), _MAX_SALTS)}, 1)"
-    left = left.selectExpr("*", f"pmod(hash(*), {n_salts}) AS _salt")
+    left = left.selectExpr("*", f"pmod(hash({salt}), {n_salts}) AS _salt")
     right = right.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
     return left.join(right, ["_key_hash", "_salt", *keys], how).drop("_key_hash", "_salt")
 
