@@ -2,13 +2,14 @@
 
 Ad fields are addressed by the position of a text node, so the XML has to have the nodes that a browser
 builds: omitted end tags are supplied, entities are decoded, and comments and white space stay in place.
-This is the only step that Spark has no function for; all selecting and cleaning happens in built-in ones.
+Spark cuts each page into tags and text. Balancing the tags is the only step that it has no function for.
 """
 
 import re
 from functools import lru_cache
 from html import escape, unescape
 from html.entities import html5
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -28,8 +29,8 @@ _BLOCKS = _HEADINGS | frozenset(
 _CELLS = frozenset(("td", "th", "caption"))
 _ROW_GROUPS = ("tbody", "thead", "tfoot")
 _TABLE_FRAME = frozenset(("table", "tr", *_ROW_GROUPS))
-_SPECIAL_TEXT_PARENTS = _TABLE_FRAME | {"head", "pre"}
-_SCOPE = _CELLS | {"body", "table", "object", "template"}
+_SPECIAL_TEXT_PARENTS = _TABLE_FRAME | {"head"}
+_SCOPE = _CELLS | {"body", "table", "object"}
 # The ancestors that each table part needs below its table; the first name of a level is the implied one.
 _TABLE_PARTS = {
     **dict.fromkeys(("caption", "colgroup", *_ROW_GROUPS), ()),
@@ -39,220 +40,177 @@ _TABLE_PARTS = {
 }
 _STRUCTURE = _BLOCKS | _SCOPE | {"button", "select", *_TABLE_PARTS}
 _ITEM_SCOPE = _STRUCTURE - {"address", "div", "p"}
-_PARAGRAPH_SCOPE = _SCOPE | {"button"}
 # The open siblings that a start tag ends, and the ancestors that an end tag cannot reach past.
 _SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
 _END_TAG_SCOPE = {
     **dict.fromkeys(_STRUCTURE, _SCOPE),
     **dict.fromkeys(("table", *_TABLE_PARTS), ("table",)),
-    "p": _PARAGRAPH_SCOPE,
+    "p": _SCOPE | {"button"},
     "li": _SCOPE | {"ul", "ol"},
 }
-_OUTLINE = ("html", "head")
-_SPACE = " \t\n\f"
-_MAX_SHORTCUTS, _MAX_SHORTCUT_DEPTH = 4096, 64
-_MAX_DEPTH = 512  # Browsers attach deeper elements as siblings.
-_MAX_NAME_LENGTH, _MAX_ATTRIBUTES = 1000, 10_000  # Java's XML parser refuses documents beyond these.
-
-# `_MARKUP` splits a page at tags, comments and whole raw-text elements. Its quantifiers are possessive, so that
-# no page can make it backtrack, and a tag that the end of the page cuts off is matched without its bracket.
+# Java's XML parser refuses longer names and more attributes, and its XPath engine runs out of stack further down.
+_JAVA_NAME_LENGTH, _JAVA_ATTRIBUTES, _JAVA_DEPTH = 1000, 10_000, 5000
+
+# `_MARKUP` matches tags, comments and whole raw-text elements. Its quantifiers are possessive, so that no page can
+# make it backtrack, and a tag that the end of the page cuts off is matched without its bracket.
 _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
-_RAW_ELEMENT = "|".join(rf"{name}(?=[\s/>]){_TAG_BODY}>[^<]*+(?:<(?!/{name}[\s/>])[^<]*+)*+" for name in _RAW_TEXT)
-_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?"
-_SHORT_TAG = r"/\w++>|[a-z]\w?>"
-_MARKUP = re.compile(rf"(?as)(<(?:{_SHORT_TAG}|(?i:(?=[stinx])(?:{_RAW_ELEMENT})|/?[a-z]{_TAG_BODY}>?)|{_COMMENT}))")
-_PROLOGUE = re.compile(
-    rf"\ufeff?(?:\s|<!doctype[^>]*>|<!--[^>]*-->)*+(?:<html(?=[\s>])({_TAG_BODY})>\s*)?", re.ASCII | re.IGNORECASE
-)
-_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_BODY})(>?)(.*)", re.ASCII | re.DOTALL)
-_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ALREADY_XML = re.compile(r'(?: (?!xmlns)[a-z][a-z-]{0,30}="[^"&<>\n\t]*")?')
+_RAW_ELEMENT = rf"(?=[stinx])({'|'.join(_RAW_TEXT)})(?=[\s/>]){_TAG_BODY}(?<!/)>[^<]*+(?:<(?!/\1[\s/>])[^<]*+)*+"
+_MARKUP = rf"(?is)<(?:/\w++>|{_RAW_ELEMENT}|/?[a-z]{_TAG_BODY}>?|!--(?:-?>|.*?(?:--!?>|\z))|[!?/][^>]*+>?)"
+_PROLOGUE = re.compile(rf"(?ai)\ufeff?(?:\s|\0<!(?:doctype|--)[^\0]*\0)*+(?:\0<html(?=[\s>])([^\0]*)>\0\s*)?")
+_TAG = re.compile(rf"(?as)<(/?)([a-zA-Z][^\s/>]*+)({_TAG_BODY})(>?)(.*)")
+_ATTRIBUTE = re.compile(r"""(?a)([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ENTITY = re.compile(r"&(?:#0*([0-9]+);?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
 _NOT_IN_NAME = re.compile(r"^[^a-z]|[^a-z0-9_.-]|^(?=xmlns)")
 _CONTROL = re.compile("[\x01-\x08\x0b-\x1f\x7f-\x9f\u2028\ufffe\uffff]")
 
 
-def well_formed(html: Column) -> Column:
-    """The page as one XML document. Any text is accepted, and null gives a document without content."""
-
-    def convert(pages: pa.Array) -> pa.Array:
-        shortcuts, read_markup = {}, lru_cache(_MAX_SHORTCUTS)(_read_markup)
-        return pa.array([_to_xml(page.as_py() or "", shortcuts, read_markup) for page in pages], pages.type)
+class _BeyondXml(Exception):
+    """The page cannot be given to Java's XML functions whole."""
 
-    return F.arrow_udf(convert, StringType())(F.make_valid_utf8(html))
 
+def well_formed(html: Column) -> Column:
+    """The whole page as one XML document. Null gives a document without content, and so does a `page_fault`."""
 
-def _to_xml(html, shortcuts, read_markup):
-    """The pieces of a page alternate between text and markup. NUL, which browsers drop, serves as a separator."""
-    if "\r" in html or "\0" in html:
-        html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    prologue = _PROLOGUE.match(html)
-    pieces = _MARKUP.split(html[prologue.end() :])
-    pieces[::2] = escape(_decode("\0".join(pieces[::2])), quote=False).split("\0")
-    content = _by_shortcuts(pieces, shortcuts) or _Writer().write(pieces, read_markup)
-    xml, n_controls = _CONTROL.subn(_character_code, f"<html{_attributes(prologue[1] or '')}><head>{content}")
+    def convert(pages: pa.Array) -> pa.Array:
+        read_markup = lru_cache(4096)(_read_markup)
+        return pa.array([_to_xml(page.as_py() or "", read_markup) for page in pages], pages.type)
+
+    # NUL, which browsers drop, marks the borders between text and markup.
+    cleaned = F.replace(F.make_valid_utf8(html), F.lit("\r\n"), F.lit("\n"))
+    cleaned = F.replace(F.replace(cleaned, F.lit("\r"), F.lit("\n")), F.lit("\0"))
+    return F.arrow_udf(convert, StringType())(F.regexp_replace(cleaned, _MARKUP, "\0$0\0"))
+
+
+def page_fault(document: Column) -> Column:
+    """Why `well_formed` could not convert the page; null if it could. No page is ever converted in part."""
+    return F.when(document.startswith("<fault "), F.split_part(document, F.lit('"'), F.lit(2)))
+
+
+def _to_xml(marked, read_markup):
+    prologue = _PROLOGUE.match(marked)
+    pieces = marked[prologue.end() :].split("\0")
+    texts = escape(_decode("\0".join(pieces[::2])), quote=False).split("\0")
+    try:
+        xml = _Balancer(_attributes(prologue[1] or "")).write(zip(["</>", *pieces[1::2]], texts), read_markup)
+    except _BeyondXml as reason:
+        return f'<fault reason="{reason}"/>'
+    # Control characters survive as numeric codes in XML 1.1; U+FFFE and U+FFFF become U+FFFD.
+    xml, n_controls = _CONTROL.subn(lambda match: f"&#{min(ord(match[0]), 0xFFFD)};", xml)
     return '<?xml version="1.1"?>' + xml if n_controls else xml
 
 
-def _character_code(match):
-    """Control characters survive as numeric codes in XML 1.1; U+FFFE and U+FFFF become U+FFFD."""
-    return f"&#{min(ord(match[0]), 0xFFFD)};"
-
-
 def _decode(text, in_attribute=False):
     """Decode entities. In an attribute, a query such as ``?a=1&copy=2`` holds none."""
 
     def character(match):
         entity, decimal, name = match[0], match[1], match[2]
-        if name in html5:
-            return html5[name]
-        if name and in_attribute:
-            return entity
+        if name in html5 or (name and in_attribute):
+            return html5.get(name, entity)
         return "\ufffd" if decimal and len(decimal) > 7 else unescape(f"&#{decimal};" if decimal else entity)
 
     return _ENTITY.sub(character, text)
 
 
 def _xml_name(name):
-    return _NOT_IN_NAME.sub("_", name.lower()) if len(name) < _MAX_NAME_LENGTH // 2 else "_"
+    if len(name := _NOT_IN_NAME.sub("_", name.lower())) > _JAVA_NAME_LENGTH:
+        raise _BeyondXml("name_too_long")
+    return name
 
 
 def _attributes(tag_body):
-    if _ALREADY_XML.fullmatch(tag_body):
-        return tag_body
     attributes = {}
-    for key, *value in _ATTRIBUTE.findall(tag_body)[:_MAX_ATTRIBUTES]:
+    for key, *value in _ATTRIBUTE.findall(tag_body):
         text = escape(_decode("".join(value), in_attribute=True))
         attributes.setdefault(_xml_name(key), text.replace("\n", "&#10;").replace("\t", "&#9;"))
+    if len(attributes) > _JAVA_ATTRIBUTES:
+        raise _BeyondXml("too_many_attributes")
     return "".join(f' {key}="{value}"' for key, value in attributes.items())
 
 
 def _read_markup(markup):
-    """One tag, comment or raw-text element as (writer method, element name, XML)."""
-    tag = _TAG.match(markup)
-    if not tag:
-        return _Writer.verbatim, None, "" if markup.lower().startswith(("</>", "<!doctype")) else "<!---->"
+    """One tag, comment or raw-text element as (method of the balancer, element name, XML)."""
+    if not (tag := _TAG.match(markup)):
+        return _Balancer.leaf, None, "" if markup.lower().startswith(("</>", "<!doctype")) else "<!---->"
     is_end, name, body, is_complete, content = tag.groups()
-    name = _xml_name(name)
-    if not is_complete or name in ("html", "head") or (is_end and name in ("body", *_RAW_TEXT)):
-        return _Writer.verbatim, None, ""
+    if not is_complete or (name := _xml_name(name)) in ("html", "head") or (is_end and name in ("body", *_RAW_TEXT)):
+        return _Balancer.leaf, None, ""
     if is_end:
-        return (_Writer.self_closed, name, "<br>") if name == "br" else (_Writer.end, name, f"</{name}>")
+        return (_Balancer.self_closed, name, "<br>") if name == "br" else (_Balancer.end, name, f"</{name}>")
     xml = f"<{name}{_attributes(body)}>"
-    if name in _RAW_TEXT:
+    if name in _RAW_TEXT and not body.endswith("/"):
         content = _decode(content) if name in ("title", "textarea") else content
-        return _Writer.leaf, name, f"{xml}{escape(content, quote=False)}</{name}>"
-    return _Writer.self_closed if name in _VOID or body.endswith("/") else _Writer.start, name, xml
-
-
-def _by_shortcuts(pieces, shortcuts):
-    """What the writer would make of a page, at one dictionary lookup per tag; None if the page is too tangled."""
-    if len(shortcuts) > _MAX_SHORTCUTS:
-        shortcuts.clear()
-    steps, out = shortcuts.setdefault(_OUTLINE, _Steps(_OUTLINE, shortcuts)), pieces.copy()
-    for index in range(1, len(out), 2):
-        if steps.is_picky and out[index - 1].strip(_SPACE):
-            return None
-        out[index], steps = steps[out[index]]
-        if steps is None:
-            return None
-    return None if steps.is_picky and out[-1].strip(_SPACE) else "".join(out) + steps.end_tags
-
-
-class _Steps(dict):
-    """For one stack of open elements: what each markup writes and the steps after it, learnt from the writer."""
-
-    def __init__(self, names, shortcuts):
-        self.names, self.shortcuts = names, shortcuts
-        self.is_picky = names[-1] in _SPECIAL_TEXT_PARENTS
-        self.end_tags = "".join(f"</{name}>" for name in reversed(names))
-
-    def __missing__(self, markup):
-        action, name, xml = _read_markup(markup)
-        template, after = self.get((action, name)) or self._learn(action, name)
-        step = template.replace("\0", xml), after
-        if len(self) < _MAX_SHORTCUTS:
-            self[action, name], self[markup] = (template, after), step
-        return step
-
-    def _learn(self, action, name):
-        """Only a step that just adds to the output, and leaves nothing to remember but the stack, can be reused."""
-        writer, earlier = _Writer(self.names), ["?"] * len(self.names)
-        writer.out[:] = earlier
-        action(writer, name, "\0")
-        names, template = tuple(writer.names), "".join(writer.out[len(earlier) :])
-        looks_back = "?" in template or writer.out[: len(earlier)] != earlier
-        is_stray = names[-2] in _TABLE_FRAME and names[-1] not in _TABLE_PARTS
-        if looks_back or is_stray or writer.carried or name == "pre" or len(names) > _MAX_SHORTCUT_DEPTH:
-            return "", None
-        return template, self.shortcuts.setdefault(names, _Steps(names, self.shortcuts))
-
-
-class _Writer:
-    """Balances a stream of tags while it writes them out, inside elements that are open already."""
-
-    def __init__(self, names=_OUTLINE):
+        return _Balancer.leaf, name, f"{xml}{escape(content, quote=False)}</{name}>"
+    if name == "template":
+        return _Balancer.template, name, xml
+    return _Balancer.self_closed if name in _VOID or body.endswith("/") else _Balancer.start, name, xml
+
+
+class _Balancer:
+    """Balances a stream of tags while it writes them out."""
+
+    def __init__(self, attributes):
         # The open elements, and where their start tags are in the output.
-        self.names, self.starts, self.out = list(names), list(range(len(names))), [""] * len(names)
+        self.names, self.starts, self.out = ["html", "head"], [0, 1], [f"<html{attributes}>", "<head>"]
         # Formatting elements cut short by the end of a block; they continue in the next one.
         self.carried = []
 
     def write(self, pieces, read_markup):
-        for index, piece in enumerate(pieces):
-            if index % 2:
-                action, name, xml = read_markup(piece)
-                action(self, name, xml)
-            elif piece:
-                self.text(piece)
+        """``pieces`` gives each markup with the text that follows it."""
+        self.pieces = pieces
+        for markup, self.text in pieces:
+            action, name, xml = read_markup(markup)
+            action(self, name, xml)
+            if self.text:
+                self._write_text(self.text)
         self._pop_to(0)
         return "".join(self.out)
 
-    def verbatim(self, _name, xml):
-        self.out.append(xml)
-
     def leaf(self, name, xml):
-        if name not in _HEAD_CONTENT:
+        if name and name not in _HEAD_CONTENT:
             self._enter_body()
         self.out.append(xml)
 
-    def text(self, text):
-        if self.carried or self.names[-1] in _SPECIAL_TEXT_PARENTS:
-            if self.names[-1] == "pre":
-                text = text.removeprefix("\n") if self.starts[-1] == len(self.out) - 1 else text
-            elif text.strip(_SPACE) or self.names[-1] not in _SPECIAL_TEXT_PARENTS:
-                self._enter_body()
-                self._reopen()
-                if self.names[-1] in _TABLE_FRAME:
-                    self._put_before_table(text)
-                    return
-        self.out.append(text)
+    def template(self, name, xml):
+        """A template's content is no part of the page."""
+        self.out.append(f"{xml}</{name}>")
+        n_open = 1
+        while n_open:
+            markup, self.text = next(self.pieces, (f"</{name}>", ""))
+            if (tag := _TAG.match(markup)) and tag[2].lower() == name:
+                n_open += -1 if tag[1] else 1
 
     def start(self, name, xml):
         names = self.names
-        if name == "body":
-            self._enter_body(xml)
+        if names[1] == "head" and name not in _HEAD_CONTENT:
+            self._enter_body(xml if name == "body" else "<body>")
+        if name == "body" or (name in _TABLE_PARTS and "table" not in names):
             return
-        if name not in _HEAD_CONTENT:
-            self._enter_body()
         if name in _SIBLINGS:
             self._close(_SIBLINGS[name], _ITEM_SCOPE)
         if name in _BLOCKS:
-            self._close(("p",), _PARAGRAPH_SCOPE)
+            if "p" in names:
+                self._close(("p",), _END_TAG_SCOPE["p"])
             if names[-1] in _HEADINGS and name in _HEADINGS:
                 self._pop_to(len(names) - 1)
+            if name == "pre":
+                self.text = self.text.removeprefix("\n")
         elif name in _TABLE_PARTS:
-            if "table" not in names:
-                return
             self._reach_table_level(_TABLE_PARTS[name])
         elif name not in _HEAD_CONTENT:
-            if name == "a":
+            if name == "a" and (self.carried or "a" in names):
                 self._end_formatting("a")
             self._reopen()
         self._push(name, xml)
 
     def self_closed(self, name, xml):
+        """Only in SVG and MathML does the slash end an element."""
+        is_empty = name in _VOID or name in ("svg", "math") or "svg" in self.names or "math" in self.names
+        if name in _RAW_TEXT and not is_empty:
+            inside = takewhile(lambda piece: not piece[0].lower().startswith(f"</{name}"), self._following())
+            self.leaf(name, xml + self.text + "".join(escape(tag) + text for tag, text in inside) + f"</{name}>")
+            return
         self.start(name, xml)
-        if self.names[-1] == name and (name in _VOID or "svg" in self.names or "math" in self.names):
+        if is_empty and self.names[-1] == name:
             self._pop_to(len(self.names) - 1)
 
     def end(self, name, xml):
@@ -270,9 +228,23 @@ class _Writer:
             if name == "p":
                 self.leaf("p", "<p></p>")
 
+    def _following(self):
+        for markup, self.text in self.pieces:
+            yield markup, self.text
+        self.text = ""
+
+    def _write_text(self, text):
+        if self.names[-1] not in _SPECIAL_TEXT_PARENTS or text.strip(" \t\n\f"):
+            if self.names[-1] == "head":
+                self._enter_body()
+            self._reopen()
+            if self.names[-1] in _TABLE_FRAME:
+                return self._put_before_table(text)
+        self.out.append(text)
+
     def _push(self, name, xml):
-        if len(self.names) > _MAX_DEPTH and name not in _TABLE_PARTS:
-            self._pop_to(_MAX_DEPTH)
+        if len(self.names) > _JAVA_DEPTH:
+            raise _BeyondXml("nested_too_deeply")
         self.names.append(name)
         self.starts.append(len(self.out))
         self.out.append(xml)
@@ -291,8 +263,7 @@ class _Writer:
         return 0
 
     def _close(self, wanted, scope):
-        depth = self._find(wanted, scope)
-        if depth:
+        if depth := self._find(wanted, scope):
             if _CELLS.isdisjoint(self.names[depth:]):
                 inner = zip(self.names[depth + 1 :], self.starts[depth + 1 :])
                 self.carried[:0] = [(name, self.out[start]) for name, start in inner if name in _FORMATTING]
@@ -321,17 +292,15 @@ class _Writer:
 
     def _reopen(self):
         """Continue the carried formatting elements, at most three equal ones as in a browser."""
-        carried, self.carried = self.carried, []
-        for position, element in enumerate(carried):
-            if carried[position:].count(element) <= 3:
+        while self.carried:
+            if self.carried.count(element := self.carried.pop(0)) < 3:
                 self._push(*element)
 
     def _end_formatting(self, name):
         """End a formatting element. Blocks opened inside it stay open and get their own copy of it."""
         for element in reversed(self.carried):
             if element[0] == name:
-                self.carried.remove(element)
-                return
+                return self.carried.remove(element)
         names, starts, out = self.names, self.starts, self.out
         depth = self._find((name,), _SCOPE)
         while depth and not _STRUCTURE.isdisjoint(names[depth:]):

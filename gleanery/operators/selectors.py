@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.markup import well_formed
+from gleanery.functions.markup import page_fault, well_formed
 from gleanery.functions.text import blank_to_null, first_non_empty, nth_node
 from gleanery.functions.xpath import all_nodes, numbered_nodes
 from gleanery.operators.stages import Step, apply_steps
@@ -53,11 +53,16 @@ def field_values(texts: Column, fields: Mapping[str, Field]) -> dict[str, Column
     return {name: field.clean(*(nth_node(texts, next(places)) for _ in field.nodes)) for name, field in fields.items()}
 
 
-def select_nodes(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
-    """Replace ``html`` by one array of nodes per named XPath. A path ends in ``text()`` or an attribute."""
+def select_nodes(pages: DataFrame, selectors: Mapping[str, str], fault: str | None = None) -> DataFrame:
+    """Replace ``html`` by one array of nodes per named XPath. A path ends in ``text()`` or an attribute.
+
+    A page that cannot be converted has no nodes; ``fault`` names a column for the reason.
+    """
     documents = with_document(pages)
-    nodes = {name: all_nodes(documents["document"], path) for name, path in selectors.items()}
-    return documents.withColumns(nodes).drop("document")
+    reason = page_fault(documents["document"])
+    readable = F.when(reason.isNull(), documents["document"]).otherwise("<html/>")
+    nodes = {name: all_nodes(readable, path) for name, path in selectors.items()}
+    return documents.withColumns(nodes | ({fault: reason} if fault else {})).drop("document")
 
 
 def with_fields(documents: DataFrame, fields: Mapping[str, Field], where: str = "true") -> DataFrame:
