@@ -36,6 +36,8 @@ ITEM_STAGES: Mapping[int, Stage] = {
     30: requiring(**REQUIREMENTS),
 }
 BEFORE_TYPING = 15
+# For judged items, the text that caused the rejection.
+BAD_TEXT = "CASE reject_reason WHEN 'bad_price' THEN scraped.price_chf WHEN 'bad_zip' THEN zip_code END AS bad_text"
 
 
 def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +56,9 @@ def rejected_items(judged: DataFrame) -> Upsert:
 
 
 def rejected_pages(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """The ad pages that give no valid item, with the offending text. Only their HTML is shuffled."""
-    items = read_ad_pages(pages.selectExpr("*", "html AS page_html"), layouts)
-    bad_text = "CASE reject_reason WHEN 'bad_price' THEN scraped.price_chf WHEN 'bad_zip' THEN zip_code END AS bad_text"
-    columns = ("seq", "portal", "url", "date_scraped AS fetch_date", "reject_reason", bad_text, "page_html AS html")
+    """The ad pages that give no valid item, with all that a later attempt needs. Only their HTML is shuffled."""
+    items = read_ad_pages(pages.selectExpr("*", "struct(run_id, request_url, canton, html) AS page"), layouts)
+    columns = ("seq", "portal", "url", "date_scraped AS fetch_date", "reject_reason", BAD_TEXT, "page.*")
     return rejected(judge_items(items)).selectExpr(*columns).dropDuplicates(["seq"])
 
 
@@ -75,4 +76,5 @@ def export_item_feed(spark: SparkSession, data_dir: str, target: str | None = No
 def quarantine_ad_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Put ad pages that give no valid listing into the table ``quarantined_pages``. Returns it without HTML."""
     change = Upsert(rejected_pages(read_pages(spark, data_dir)), ["seq"])
-    return Store(spark, target).commit({"quarantined_pages": change}).read("quarantined_pages").drop("html")
+    quarantine = Store(spark, target).commit({"quarantined_pages": change}).read("quarantined_pages")
+    return quarantine.select("seq", "portal", "url", "fetch_date", "reject_reason", "bad_text")

@@ -146,7 +146,7 @@ def plan_next_requests(spark: SparkSession, data_dir: str, target: str | None =
 def retry_failed_fetches(
     spark: SparkSession, data_dir: str, target: str | None = None, max_attempts: int = 3
 ) -> DataFrame:
-    """Write the requests that never gave a page, and have attempts left, to the table ``retry_requests``."""
+    """Write the requests that gave only errors or empty pages, and have attempts left, to ``retry_requests``."""
     retries = failed_requests(read_table(spark, data_dir, "fetched_pages")).where(f"n_attempts < {max_attempts}")
     return Store(spark, target).commit({"retry_requests": Replace(retries)}).read("retry_requests")
 

@@ -14,7 +14,7 @@ from gleanery.sources.tables import read_pages
 
 RESULT_KINDS = ("start", "results")
 
-_PAGES_PER_BLOCK = 10_000
+_PAGES_PER_BLOCK, _MAX_PAGES = 10_000, 10**9
 
 
 def with_result_columns(documents: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -69,12 +69,17 @@ def sightings(results: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFr
 
 
 def numbered_pages(results: DataFrame) -> DataFrame:
-    """For each first page of `parse_results` with a pager, the ``request_url`` of every ``page_no`` from 2 on."""
+    """For each first page of `parse_results` with a pager, the ``request_url`` of every ``page_no`` from 2 on.
+
+    A pager that claims over a billion pages cannot be followed, and fails the job with the ``seq`` of its page.
+    """
     counted = results.where("page_template IS NOT NULL").select(
         "seq", "run_id", "portal", "canton", "page_template", lenient_int(results["page_count"]).alias("n_pages")
     )
     # Going through blocks keeps an absurd page count out of a single array and a single task.
-    blocks = counted.where("n_pages >= 2").selectExpr("*", f"explode(sequence(2L, n_pages, {_PAGES_PER_BLOCK})) AS low")
+    refusal = "raise_error(format_string('the pager of the page with seq %d claims %d pages', seq, n_pages))"
+    lows = f"sequence(2L, IF(n_pages > {_MAX_PAGES}, {refusal}, n_pages), {_PAGES_PER_BLOCK})"
+    blocks = counted.where("n_pages >= 2").selectExpr("*", f"explode({lows}) AS low")
     numbered = blocks.repartition("seq", "low").selectExpr(
         "*", f"explode(sequence(low, least(low + {_PAGES_PER_BLOCK - 1}, n_pages))) AS page_no"
     )

@@ -1,5 +1,6 @@
-"""Price checks as rows of (seq, url, date, price_text, price_chf), from pages or from the raw log."""
+"""Price checks as rows of (seq, url, date, price_text, price_chf, reject_reason), from pages or from the raw log."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,29 +9,36 @@ from gleanery.functions.parsing import lenient_int
 from gleanery.functions.text import blank_to_null, trim_currency
 from gleanery.functions.urls import strip_query
 from gleanery.operators.selectors import load_fields
+from gleanery.operators.stages import Stage, apply_stages, requiring
 from gleanery.operators.tables import evaluated_once
 from gleanery.plans.ads.stored import HORIZON_DAYS, RUN_DATE, is_running, last_seen
 from gleanery.plans.crawl.layouts import LAYOUT_A, Layout
 from gleanery.sources.store import Replace, Store
 from gleanery.sources.tables import read_pages, read_table
 
+# A check enters with its stripped ``price_text``: typing, then validation. There is room for stages of your own.
+CHECK_STAGES: Mapping[int, Stage] = {
+    20: lambda checks: checks.withColumn("price_chf", evaluated_once(lenient_int(checks["price_text"]))),
+    30: requiring(bad_price="price_chf IS NOT NULL"),
+}
 
-def page_checks(pages: DataFrame, layout: Layout = LAYOUT_A) -> DataFrame:
+
+def page_checks(pages: DataFrame, layout: Layout = LAYOUT_A, stages: Mapping[int, Stage] = CHECK_STAGES) -> DataFrame:
     """One check per fetch of kind ``price``, read with one layout, and with the ``request_url`` that was due."""
     fetches = pages.where("kind = 'price'").selectExpr("seq", "request_url", "url", "date(fetched_at) AS date", "html")
-    return typed_checks(load_fields(fetches, {"price_text": layout.fields["price_chf"]}).distinct(), layout)
+    return typed_checks(load_fields(fetches, {"price_text": layout.fields["price_chf"]}).distinct(), layout, stages)
 
 
-def typed_checks(texts: DataFrame, layout: Layout) -> DataFrame:
-    """Give pages with a ``price_text`` their ad's key as ``url``, and ``price_chf``."""
-    return texts.withColumns({"url": layout.ad_key(texts["url"]), "price_chf": lenient_int(texts["price_text"])})
+def typed_checks(texts: DataFrame, layout: Layout, stages: Mapping[int, Stage] = CHECK_STAGES) -> DataFrame:
+    """Give pages with a ``price_text`` their ad's key as ``url``, and run them through the stages."""
+    return apply_stages(texts.withColumn("url", layout.ad_key(texts["url"])), stages)
 
 
-def logged_checks(raw_prices: DataFrame) -> DataFrame:
+def logged_checks(raw_prices: DataFrame, stages: Mapping[int, Stage] = CHECK_STAGES) -> DataFrame:
     """The raw log, row for row, with clean URLs. ``price_chf`` is null where the text is no whole number."""
     price_text = blank_to_null(trim_currency(raw_prices["price_chf"]))
     texts = raw_prices.withColumns({"url": strip_query(raw_prices["url"]), "price_text": price_text})
-    return texts.withColumn("price_chf", evaluated_once(lenient_int(texts["price_text"])))
+    return apply_stages(texts, stages)
 
 
 def readable(checks: DataFrame) -> DataFrame:
@@ -46,7 +54,7 @@ def due_requests(listings: DataFrame, run_date: date = RUN_DATE, horizon_days: i
 
 def extract_check_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the rent from each price-check page with portal a's layout, which finds none on most pages of b."""
-    return page_checks(read_pages(spark, data_dir)).drop("request_url")
+    return page_checks(read_pages(spark, data_dir)).drop("request_url", "reject_reason")
 
 
 def price_check_worklist(

@@ -5,23 +5,25 @@ when its ad was inserted, on which days it was linked, and which price came befo
 takes one pass over their pages and one commit, with the same result as a run per day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.keyed import lookup
+from gleanery.operators.stages import Stage, defaulting
 from gleanery.operators.tables import union_sources
 from gleanery.plans.ads.ingest import new_listings, opening_prices, touch_last_seen
 from gleanery.plans.ads.stored import HORIZON_DAYS
-from gleanery.plans.ads.validation import judge_items, rejected_items
-from gleanery.plans.crawl.harvest import harvest
+from gleanery.plans.ads.validation import ITEM_STAGES, judge_items, rejected_items
+from gleanery.plans.crawl.harvest import Harvest, harvest
 from gleanery.plans.crawl.layouts import LAYOUTS, Layout
-from gleanery.plans.prices.tracking import compare_checks, rejected_checks, screen_checks, with_stored_price
+from gleanery.plans.prices.checks import CHECK_STAGES
+from gleanery.plans.prices.tracking import busiest_urls, compare_checks, rejected_checks, screen_checks
 from gleanery.sources.folders import checkpoint
-from gleanery.sources.store import Append, Change, Replace, Store
-from gleanery.sources.tables import SCHEMAS, column_names, read_table, spread
+from gleanery.sources.store import Append, Change, Replace, Store, Upsert
+from gleanery.sources.tables import column_names, read_table, spread
 
 
 def replay_days(
@@ -33,23 +35,37 @@ def replay_days(
     last_day: date | None = None,
     days_per_commit: int = 31,
     layouts: Sequence[Layout] = LAYOUTS,
+    stages: Mapping[int, Stage] = ITEM_STAGES,
+    check_stages: Mapping[int, Stage] = CHECK_STAGES,
 ) -> Store:
     """Apply the pages of a range of days, by default all, to the stored tables.
 
-    Each commit records its last day, and a later call resumes after it. Besides the tables of the crawl and of
-    the price check it keeps ``price_origins``, which tells opening prices from checked ones.
+    Each commit records its last day, and a later call resumes after it. A page that arrives after its day is
+    finished goes to ``skipped_pages`` as ``late``, from where `ingest_pages` or `track_pages` can take it. The rows
+    added to ``prices`` carry their ``origin``, which tells opening prices from checked ones.
     """
     store = Store(pages.sparkSession, target, {"listings": listings, "prices": prices})
     if finished := store.progress.get("last_finished_day"):
-        first_day = max(first_day or date.min, date.fromisoformat(finished) + timedelta(days=1))
+        finished = date.fromisoformat(finished)
+        _set_aside_late(_between(pages, first_day, min(last_day or finished, finished)), store)
+        first_day = max(first_day or date.min, finished + timedelta(days=1))
     days = _between(pages, first_day, last_day).selectExpr("sort_array(collect_set(date(fetched_at)))").first()[0]
     for start in range(0, len(days), days_per_commit):
         stretch = days[start : start + days_per_commit]
-        changes = _run_days(spread(_between(pages, stretch[0], stretch[-1])), store, layouts)
+        own = _between(pages, stretch[0], stretch[-1])
+        changes = _run_days(harvest(spread(own), layouts, check_stages=check_stages), store, stages)
+        changes["replayed_fetches"] = Append(own.select("seq"))
         store.commit(changes, {"last_finished_day": stretch[-1].isoformat()})
     return store
 
 
+def _set_aside_late(pages: DataFrame, store: Store) -> None:
+    unknown = pages.select("seq", "url").join(store.read("replayed_fetches", or_empty="seq BIGINT"), "seq", "left_anti")
+    if not (late := checkpoint(unknown.distinct())).isEmpty():
+        skipped = Upsert(late.selectExpr("*", "'late' AS reason"), ["seq"])
+        store.commit({"skipped_pages": skipped, "replayed_fetches": Append(late.select("seq"))})
+
+
 def _between(pages: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
     if first_day:
         pages = pages.where(f"fetched_at >= TIMESTAMP_NTZ '{first_day}'")
@@ -58,22 +74,22 @@ def _between(pages: DataFrame, first_day: date | None, last_day: date | None) ->
     return pages
 
 
-def _run_days(pages: DataFrame, store: Store, layouts: Sequence[Layout]) -> dict[str, Change]:
-    listings, found = store.read("listings"), harvest(pages, layouts)
-    judged, seen = judge_items(found.items), checkpoint(found.seen.distinct())
+def _run_days(found: Harvest, store: Store, stages: Mapping[int, Stage]) -> dict[str, Change]:
+    listings = store.read("listings")
+    judged, seen = judge_items(found.items, stages), checkpoint(found.seen.distinct())
     inserted = checkpoint(new_listings(judged, listings, order=("date_scraped", "portal", "seq")))
     openings = opening_prices(inserted)
 
     checks = _with_activity(found.checks, listings, inserted, seen)
-    screened = screen_checks(_with_opening(with_stored_price(checks, store.read("prices")), openings), "is_active")
+    priced = _with_earlier_price(checks, store.read("prices"), openings, busiest_urls(found.checks))
+    screened = screen_checks(priced, "is_active")
     changes = compare_checks(screened).selectExpr(*column_names("prices"), "'check' AS origin")
-    added = checkpoint(changes.unionByName(openings.selectExpr("*", "'opening' AS origin")))
     return {
         "listings": Replace(touch_last_seen(listings.unionByName(inserted), seen)),
-        "prices": Append(added.drop("origin")),
-        "price_origins": Append(added),
+        "prices": Append(changes.unionByName(openings.selectExpr("*", "'opening' AS origin"))),
         "rejected_items": rejected_items(judged),
         "rejected_checks": rejected_checks(screened),
+        "skipped_pages": found.skipped,
     }
 
 
@@ -96,10 +112,13 @@ def _with_activity(checks: DataFrame, listings: DataFrame, inserted: DataFrame,
     return lookup(checks, ads, ["request_url"]).selectExpr(*checks.columns, is_active)
 
 
-def _with_opening(checks: DataFrame, openings: DataFrame) -> DataFrame:
-    """From its day on, a new ad's opening price counts as ``stored``."""
-    opened = lookup(checks, openings.selectExpr("url", "struct(date, seq, price_chf) AS opening"), ["url"])
-    return opened.withColumn("stored", F.expr("greatest(stored, IF(opening.date <= date, opening, NULL))"))
+def _with_earlier_price(checks: DataFrame, prices: DataFrame, openings: DataFrame, hot: Sequence[int]) -> DataFrame:
+    """Add ``stored``: the last row of the URL's history, to which a new ad's opening price belongs from its day on."""
+    row = "struct(date, seq, price_chf)"
+    both = union_sources(prices.selectExpr("url", f"{row} AS stored"), openings.selectExpr("url", f"{row} AS opening"))
+    latest = both.groupBy("url").agg(F.expr("max(stored) AS stored"), F.expr("max(opening) AS opening"))
+    found = lookup(checks, latest, ["url"], hot=hot)
+    return found.withColumn("stored", F.expr("greatest(stored, IF(opening.date <= date, opening, NULL))"))
 
 
 def replay_daily_cycle(
@@ -111,7 +130,5 @@ def replay_daily_cycle(
 ) -> DataFrame:
     """Run both crawls and the price check over a backlog of days. Returns the history with each row's origin."""
     pages, listings, prices = (read_table(spark, data_dir, table) for table in ("fetched_pages", "listings", "prices"))
-    store = replay_days(pages, listings, prices, target, first_day, last_day)
-    added = store.read("price_origins", or_empty=f"{SCHEMAS['prices']}, origin STRING")
-    earlier = store.read("prices").exceptAll(added.drop("origin"))
-    return earlier.selectExpr("*", "'stored' AS origin").unionByName(added)
+    history = replay_days(pages, listings, prices, target, first_day, last_day).read("prices")
+    return defaulting("origin")(history).fillna({"origin": "stored"})

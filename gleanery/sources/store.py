@@ -45,7 +45,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """The rows join the table."""
+    """The rows join the table. A column that only the old or only the new rows have is null in the others."""
 
     rows: DataFrame
 
@@ -127,6 +127,9 @@ class Store:
             new = {f"{table}/{self.version + 1:08d}-{uuid4().hex[:12]}": part for part in parts}
             writes |= new
             schema = change.rows.schema.jsonValue()
+            if table in tables and not isinstance(change, Replace):
+                earlier = tables[table]["schema"]["fields"]
+                schema["fields"] += [field for field in earlier if field["name"] not in change.rows.columns]
             tables[table] = {"folders": [*kept, *new], "keys": keys, "format": parts[0].format, "schema": schema}
         with ThreadPoolExecutor() as pool:
             # Wrapping each write anew gives it its own copy of the job properties, which Spark changes as it runs.

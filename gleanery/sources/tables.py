@@ -54,7 +54,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     Where jobs have used the data folder as their target, the table is read as they last committed it.
     """
     if table in (store := Store(spark, data_dir)):
-        return store.read(table)
+        return store.read(table).select(column_names(table))
+    return read_delivered(spark, data_dir, table)
+
+
+def read_delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table as it was put into the data folder, without what jobs have committed since."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 

@@ -4,17 +4,20 @@ import random
 from html.parser import HTMLParser
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from gleanery.functions.markup import well_formed
+from gleanery.functions.markup import page_fault, well_formed
 from gleanery.functions.text import drop_thousands_mark
 from gleanery.functions.xpath import all_nodes, numbered_nodes
 from gleanery.operators.selectors import Field, load_fields, select_nodes
 from gleanery.plans.ads.extraction import ad_items, select_page_nodes
+from gleanery.plans.ads.ingest import ingest_portal_a
 from gleanery.plans.crawl.layouts import LAYOUT_A, Layout
 from gleanery.plans.crawl.result_pages import ad_links, next_pages, numbered_pages, parse_results
+from gleanery.sources.store import Store
 from tests.samples import ad_html_a, ad_html_b, ad_url, day, page, results_html_a, results_html_b
-from tests.support import assert_same_rows, data_folder, duck, evaluate, frame, rows_of
+from tests.support import assert_same_rows, data_folder, duck, evaluate, frame, rows_of, write_tables
 
 BODIES = {
     "<P>a<p>b<div>c</div>": "<p>a</p><p>b</p><div>c</div>",
@@ -31,6 +34,10 @@ BODIES = {
     "1 < 2 &amp 3 &nbsp;&#x2019;&#150;&bogus;": "1 &lt; 2 &amp; 3 \xa0’–&amp;bogus;",
     '<a href="?a&copy=1&amp;b" title="x>y">': '<a href="?a&amp;copy=1&amp;b" title="x&gt;y"></a>',
     "<svg><path/></svg><div/>x</body></html>y": "<svg><path></path></svg><div>xy</div>",
+    "<svg><title/><style/></svg>x<svg/>y": "<svg><title></title><style></style></svg>x<svg></svg>y",
+    "x<script/><p>a</script>b": "x<script>&lt;p&gt;a</script>b",
+    "x<template><p>a<template>b</template>c</TEMPLATE>d": "x<template></template>d",
+    "<pre>\n\na</pre>": "<pre>\na</pre>",
     'a\r\nb<a href="cut off': "a\nb",
 }
 
@@ -59,12 +66,54 @@ def test_no_page_fails_the_job():
     assert None not in evaluate(lambda html: F.size(all_nodes(well_formed(html), "//text()")), pages)
 
 
-def test_remembered_steps_give_the_same_document_as_careful_balancing():
-    # A final <pre> makes the converter forgo its shortcuts, and adds nothing but itself.
-    pages = tag_soup(3_000, "body p b a div table tr td li dd svg br h1 span meta", ["t", " ", "<!---->"] * 9)
-    pages = ["<body>" + html + "</table>" * 20 + "</p>" for html in pages]
-    careful = evaluate(well_formed, [html + "<pre>" for html in pages])
-    assert evaluate(well_formed, pages) == [document.replace("<pre></pre>", "") for document in careful]
+def test_hundreds_of_unclosed_cards_give_all_their_links():
+    html = "<div data-test=result-list>" + "".join(f'<div><a href="/ad/{number}">Ad</a>' for number in range(700))
+    results = parse_results(frame([page(1, "results", "https://b.example/list", html)], "fetched_pages"))
+    assert_same_rows(ad_links(results).select("link_url"), [(ad_url(number, "b"),) for number in range(700)])
+
+
+def test_the_rent_is_found_behind_icons_templates_and_deep_nesting():
+    teaser = "<template><article><div><h2>CHF 1.—</h2></div></article></template>"
+    fronts = ["<svg><title/></svg>", "<svg><style/></svg>", teaser, "<div>" * 520]
+    pages = [page(seq, "ad", ad_url(seq), front + ad_html_a()) for seq, front in enumerate(fronts)]
+    assert rows_of(ad_items(frame(pages, "fetched_pages")).select("price_chf", "zip_code")) == [("1850", "9000")] * 4
+
+
+def test_a_page_is_converted_whole_or_reported():
+    def attributes(count):
+        return "<a " + " ".join(f"a{number}" for number in range(count)) + ">"
+
+    cases = {
+        "<div>" * 4_990: None,
+        "<div>" * 5_010: "nested_too_deeply",
+        attributes(10_000): None,
+        attributes(10_001): "too_many_attributes",
+        f"<{'x' * 1_000}>": None,
+        f"<{'x' * 1_001}>": "name_too_long",
+    }
+
+    def outcome(html):
+        return F.array(page_fault(well_formed(html)), numbered_nodes(well_formed(html), [("//body", 1)])[0])
+
+    expected = [[reason, "" if reason else "end"] for reason in cases.values()]
+    assert evaluate(outcome, [html + "end" for html in cases]) == expected
+
+
+def test_jobs_list_the_pages_beyond_repair(spark, tmp_path, target):
+    broken = "<div>" * 6_000 + ad_html_a()
+    tables = {"pages": [(1, "u", broken), (2, "v", "<title>t")], "fetched_pages": [page(3, "ad", ad_url(3), broken)]}
+    folder = write_tables(tmp_path, **tables)
+    selected = select_page_nodes(spark, folder, {"nodes": "//title/text() | //@*"}, target)
+    assert rows_of(selected) == [(1, "u", []), (2, "v", ["t"])]
+    assert ingest_portal_a(spark, folder, target).isEmpty()
+    assert rows_of(Store(spark, target).read("faulty_pages")) == [(1, "u", "nested_too_deeply")]
+    assert rows_of(Store(spark, target).read("skipped_pages")) == [(3, ad_url(3), "nested_too_deeply")]
+
+
+def test_an_absurd_pager_is_reported_with_its_page():
+    first = page(77, "start", "https://a.example/list", results_html_a(last_page="9" * 15), page_template="{page}")
+    with pytest.raises(SparkRuntimeException, match="seq 77 claims 999999999999999 pages"):
+        numbered_pages(parse_results(frame([first], "fetched_pages"))).collect()
 
 
 def test_bytes_that_are_no_utf8_are_replaced():
