@@ -1,26 +1,29 @@
 """Keep the listings table and a quality monitor current as pages and items arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.operators.keyed import lookup
+from gleanery.operators.keyed import with_membership
+from gleanery.operators.stages import Stage, accepted
 from gleanery.operators.tables import union_sources
-from gleanery.plans.ads.extraction import read_ad_pages
-from gleanery.plans.ads.ingest import opening_prices
-from gleanery.plans.ads.stored import known_urls
-from gleanery.plans.ads.validation import REQUIREMENTS, judge_items, rejected_items
-from gleanery.plans.crawl.layouts import LAYOUTS, Layout
-from gleanery.plans.crawl.result_pages import read_result_pages, sightings
+from gleanery.plans.ads.ingest import opening_prices, starting_tables
+from gleanery.plans.ads.validation import ITEM_STAGES, REQUIREMENTS, judge_items, rejected_items
+from gleanery.plans.crawl.harvest import harvest
+from gleanery.plans.crawl.layouts import LAYOUTS, Layout, pages_of
+from gleanery.plans.crawl.result_pages import RESULT_KINDS
+from gleanery.plans.prices.checks import CHECK_STAGES
+from gleanery.plans.prices.tracking import track_pages
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Change, Store, Upsert
-from gleanery.sources.tables import column_names, read_table
+from gleanery.sources.tables import column_names, read_pages, read_table
 from gleanery.streaming.backfill import backfill
 from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, drop_repeats, upsert_batches
 
+_STREAMED_SCHEMA = "url STRING, date_linked DATE, is_inserted BOOLEAN"
 _QUALITY_COUNTS = {
     "n_items": "count(*)",
     "n_accepted": "count_if(reject_reason IS NULL)",
@@ -33,41 +36,64 @@ def start_ingest(
     pages: DataFrame,
     target: str,
     listings: DataFrame,
+    prices: DataFrame | None = None,
     layouts: Sequence[Layout] = LAYOUTS,
+    stages: Mapping[int, Stage] = ITEM_STAGES,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Keep ``live_listings``, ``opening_prices`` and ``rejected_items``, starting from the given listings.
+    """Keep the same tables as `ingest_pages` current, starting from the given ones.
 
-    Per URL, the stream remembers the valid item with the lowest ``seq`` and the latest link. So the order of
-    arrival does not matter: a late item replaces a new ad and its opening price, and a link may precede its ad.
+    The order of arrival does not matter: a late item replaces an ad that the stream inserted, with its opening
+    price, and a link may precede its ad. For that, the table ``streamed_urls`` remembers each URL's latest link and
+    whether the stream inserted it. Nothing is held in Spark's state store.
     """
-    items = judge_items(read_ad_pages(pages, layouts).select(column_names("raw_listings")))
-    events = items.withColumnRenamed("zip_code", "zip").selectExpr(
-        "url",
-        f"IF(reject_reason IS NULL, struct({', '.join(column_names('listings'))}), NULL) AS listing",
-        "IF(reject_reason IS NULL, NULL, struct(seq, reject_reason, scraped)) AS rejection",
-    )
-    states = (
-        union_sources(events, sightings(read_result_pages(pages, layouts), layouts))
-        .groupBy("url", "rejection")
-        .agg(F.expr("min(listing) AS listing"), F.expr("max(date) AS date"))
-    )
-    given = _as_given(listings)
-
-    def changes_for(batch: DataFrame, _store: Store) -> dict[str, Change]:
-        batch = checkpoint(batch)
-        updated = batch.where("rejection IS NULL")
-        known = checkpoint(lookup(given, updated.select("url", "date"), ["url"], "inner"))
-        unknown = updated.where("listing IS NOT NULL").join(known_urls(known), "url", "left_anti")
-        inserted = unknown.selectExpr("listing.*", "true AS is_new", "date")
-        raised = known.unionByName(inserted).withColumn("date_last_seen", F.greatest("date_last_seen", "date"))
+
+    def changes_for(batch: DataFrame, store: Store) -> dict[str, Change]:
+        crawl = harvest(pages_of(batch, layouts, "ad", *RESULT_KINDS), layouts)
+        judged = judge_items(crawl.items, stages)
+        ads = checkpoint(_beside_stored(accepted(judged), crawl.seen, store))
+        current = ads.where("wins OR date_linked > stored.date_last_seen").selectExpr(
+            "inline(array(IF(wins, item, stored)))", "date_linked"
+        )
+        raised = current.withColumn("date_last_seen", F.greatest("date_last_seen", "date_linked")).drop("date_linked")
+        row_key, replaced = ["url", "seq"], ads.where("wins AND stored IS NOT NULL").select("stored.*")
+        remembered = ads.where("stored IS NULL OR is_inserted")
         return {
-            "live_listings": Upsert(raised.select(given.columns), ["url"]),
-            "opening_prices": Upsert(opening_prices(inserted), ["url"]),
-            "rejected_items": rejected_items(batch.select("url", "rejection.*")),
+            "listings": Upsert(raised, row_key, replaced),
+            "prices": Upsert(opening_prices(ads.where("wins").select("item.*")), row_key, replaced),
+            "streamed_urls": Upsert(remembered.select("url", "date_linked", "is_inserted"), ["url"]),
+            "rejected_items": rejected_items(judged),
+            "skipped_pages": crawl.skipped,
         }
 
-    return commit_batches(states, target, "ingest", changes_for, trigger, {"live_listings": given})
+    return commit_batches(pages, target, "ingest", changes_for, trigger, {"listings": listings, "prices": prices})
+
+
+def _beside_stored(items: DataFrame, seen: DataFrame, store: Store) -> DataFrame:
+    """A batch's first ``item`` and latest link per URL beside each ``stored`` row, and whether the item ``wins``."""
+    row = f"struct({', '.join(column_names('listings'))})"
+    events = union_sources(items.withColumnRenamed("zip_code", "zip").selectExpr("url", f"{row} AS item"), seen)
+    wins = "(item IS NOT NULL AND (stored IS NULL OR is_inserted AND item.seq < stored.seq)) IS TRUE"
+    return (
+        events.groupBy("url")
+        .agg(F.expr("min(item) AS item"), F.expr("max(date) AS date"))
+        .join(store.read("streamed_urls", or_empty=_STREAMED_SCHEMA), "url", "left")
+        .join(store.read("listings").selectExpr("url", f"{row} AS stored"), "url", "left")
+        .selectExpr(
+            "url",
+            "item",
+            "stored",
+            "greatest(date, date_linked) AS date_linked",
+            f"{wins} AS wins",
+            f"is_inserted IS TRUE OR {wins} AS is_inserted",
+        )
+    )
+
+
+def mark_streamed(rows: DataFrame, store: Store) -> DataFrame:
+    """Add ``is_new``: whether `start_ingest` inserted the ad with the row's URL into this store."""
+    inserted = store.read("streamed_urls", or_empty=_STREAMED_SCHEMA).where("is_inserted")
+    return with_membership(rows, inserted, ["url"], "is_new").select(*rows.columns, "is_new")
 
 
 def start_item_quality(items: DataFrame, target: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -82,18 +108,30 @@ def start_item_quality(items: DataFrame, target: str, trigger: Trigger = AVAILAB
     return upsert_batches(windows, target, "item_quality", ["window_start"], trigger)
 
 
-def _as_given(listings: DataFrame) -> DataFrame:
-    return listings.selectExpr("*", "false AS is_new")
-
-
 def stream_ingest_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream both portals' pages into the listings table: insert new ads and mark linked ones as seen."""
-    listings = read_table(spark, data_dir, "listings")
-    store = backfill(spark, data_dir, "fetched_pages", start=partial(start_ingest, listings=listings), target=target)
-    return store.read("live_listings") if "live_listings" in store else _as_given(listings)
+    listings, prices = starting_tables(spark, data_dir, target)
+    start = partial(start_ingest, listings=listings, prices=prices)
+    store = backfill(spark, data_dir, "fetched_pages", job="ingest", start=start, target=target)
+    return mark_streamed(store.read("listings") if "listings" in store else listings, store)
+
+
+def track_streamed_ads(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    stages: Mapping[int, Stage] = ITEM_STAGES,
+    check_stages: Mapping[int, Stage] = CHECK_STAGES,
+) -> DataFrame:
+    """Stream the crawl into the stored tables, then run the price check on them, so that new ads are tracked too."""
+    listings, prices = (read_table(spark, data_dir, table) for table in ("listings", "prices"))
+    start = partial(start_ingest, listings=listings, prices=prices, stages=stages)
+    store = backfill(spark, data_dir, "fetched_pages", job="ingest", start=start, target=target)
+    outcomes = track_pages(read_pages(spark, data_dir), listings, prices, store.root, stages=check_stages)
+    return mark_streamed(outcomes, store)
 
 
 def stream_item_quality(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the scraped items and count why they are rejected, over sliding windows of seven days."""
-    store = backfill(spark, data_dir, "raw_listings", start=start_item_quality, target=target)
+    store = backfill(spark, data_dir, "raw_listings", job="item_quality", start=start_item_quality, target=target)
     return store.read("item_quality", or_empty=_QUALITY_SCHEMA)

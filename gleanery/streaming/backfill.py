@@ -1,15 +1,18 @@
-"""Run a streaming job over tables that are already there, in several batches."""
+"""Run a streaming job over tables that are already there, in several batches, and resume it as they grow."""
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.sources.folders import Folder, new_folder
 from gleanery.sources.store import Store
-from gleanery.sources.tables import SCHEMAS, read_table, spread, table_path
-from gleanery.streaming.runner import file_reader, read_file_stream
+from gleanery.sources.tables import SCHEMAS, read_delivered, spread, table_path
+from gleanery.streaming.runner import read_file_stream
 
 # Per table, SQL for a number that grows as its rows arrive. Rows with the same number are never parted.
 _ARRIVAL = {
@@ -21,51 +24,78 @@ _ARRIVAL = {
 }
 # The tables whose rows take so long to parse that each batch should come as one file per core.
 _COSTLY_ROWS = ("fetched_pages", "campaign_lines")
-
-
-@dataclass(frozen=True)
-class _Feed:
-    stream: DataFrame
-    folder: Folder | None = None
-
-    def land(self, batch: int) -> None:
-        if self.folder and self.folder.holds(f"waiting/batch={batch}"):
-            self.folder.rename(f"waiting/batch={batch}", f"landed/{batch}")
+# A file that was replaced under its old name is new input.
+_FILE_VERSION = """
+    concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_millis(_metadata.file_modification_time))"""
+_INPUTS = "_inputs.json"
 
 
 def backfill(
     spark: SparkSession,
     data_dir: str,
     *tables: str,
+    job: str,
     start: Callable[..., StreamingQuery],
     target: str | None = None,
-    in_order: bool = False,
-    n_batches: int = 3,
+    batch_bytes: int = 64 << 30,
+    min_batches: int = 3,
 ) -> Store:
-    """Stream tables of the data folder through the job ``start(*streams, target)``, and return its store.
+    """Stream tables of the data folder through ``start(*streams, target, trigger=...)``, and return its store.
 
-    A table of many files is streamed where it lies. If it has too few, or the job needs its rows ``in_order``,
-    it is copied in slices of its arrival time, and the job resumes from its checkpoint as each slice lands.
+    The streams always read the job's own feeds below the target. Input files that a feed has not had yet are copied
+    into it in slices of their arrival time, of about ``batch_bytes`` each, and the slices land one after the other.
+    So a second call carries on where the first one stopped, and without new input it commits nothing.
     """
     target = target or new_folder(spark, "tables")
-    feeds = [_feed(spark, data_dir, table, in_order, n_batches) for table in tables]
-    for batch in range(n_batches):
-        for feed in feeds:
-            feed.land(batch)
-        start(*(feed.stream for feed in feeds), target).awaitTermination()
+    feeds = [_Feed(spark, f"{target}/_feeds/{job}/{table}", table) for table in tables]
+    for feed in feeds:
+        feed.stage(data_dir, batch_bytes, min_batches)
+    query = start(*(feed.stream() for feed in feeds), target, trigger={"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        while sum(feed.land_next() for feed in feeds):
+            query.processAllAvailable()
+    finally:
+        query.stop()
     return Store(spark, target)
 
 
-def _feed(spark: SparkSession, data_dir: str, table: str, in_order: bool, n_batches: int) -> _Feed:
-    rows, arrival = read_table(spark, data_dir, table), _ARRIVAL[table]
-    if not in_order and (files_per_batch := len(rows.inputFiles()) // n_batches):
-        reader = file_reader(spark).schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-        return _Feed(reader.parquet(table_path(data_dir, table)))
-    shares = ", ".join(str(number / n_batches) for number in range(1, n_batches + 1))
-    limits = rows.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0] or [0]
-    batch = " + ".join(f"int({arrival} > {limit})" for limit in limits[:-1]) or "0"
-    folder = Folder(spark, new_folder(spark, "feed"))
-    rows = spread(rows) if table in _COSTLY_ROWS else rows
-    rows.selectExpr("*", f"{batch} AS batch").write.partitionBy("batch").parquet(f"{folder.path}/waiting")
-    folder.make("landed")
-    return _Feed(read_file_stream(spark, f"{folder.path}/landed", SCHEMAS[table]), folder)
+class _Feed:
+    """A folder in which slices move from ``staged/<number>`` to ``landed``. Each step is one atomic rename."""
+
+    def __init__(self, spark: SparkSession, path: str, table: str):
+        self._spark, self._folder, self._table = spark, Folder(spark, path), table
+        for subfolder in ("staged", "landed"):
+            self._folder.make(subfolder)
+
+    def stream(self) -> DataFrame:
+        return read_file_stream(self._spark, f"{self._folder.path}/landed", SCHEMAS[self._table])
+
+    def stage(self, data_dir: str, batch_bytes: int, min_batches: int) -> None:
+        """Slice the table's new files. The slices appear together with the list of those files."""
+        folder, path, arrival = self._folder, table_path(data_dir, self._table), _ARRIVAL[self._table]
+        earlier = folder.names("staged")
+        known = {file for number in earlier for file in json.loads(folder.read_text(f"staged/{number}/{_INPUTS}"))}
+        listed = self._spark.read.load(path, "binaryFile").selectExpr(_FILE_VERSION, "length").collect()
+        if not (new := {file: length for file, length in listed if file not in known}):
+            return
+        rows = read_delivered(self._spark, data_dir, self._table)
+        if known:
+            rows = rows.where(F.expr(_FILE_VERSION).isin(*new))
+        n_batches = max(min_batches, ceil(sum(new.values()) / batch_bytes))
+        shares = [number / n_batches for number in range(1, n_batches + 1)]
+        limits = rows.agg(F.percentile_approx(F.expr(arrival), shares, 40 * n_batches)).first()[0] or [0]
+        batch = f"size(filter(array({', '.join(map(str, limits[:-1]))}), top -> {arrival} > top)) AS batch"
+        rows, draft = spread(rows) if self._table in _COSTLY_ROWS else rows, f"draft-{uuid4().hex}"
+        rows.selectExpr("*", batch).write.partitionBy("batch").parquet(f"{folder.path}/{draft}")
+        folder.publish_text(f"{draft}/{_INPUTS}", json.dumps(list(new)))
+        folder.rename(draft, f"staged/{len(earlier):08d}")
+
+    def land_next(self) -> bool:
+        """Hand the stream the oldest slice that it has not had; false if there is none."""
+        for number in self._folder.names("staged"):
+            names = self._folder.names(f"staged/{number}")
+            if waiting := [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]:
+                self._folder.rename(f"staged/{number}/batch={min(waiting)}", f"landed/{number}-{min(waiting)}")
+                return True
+        return False

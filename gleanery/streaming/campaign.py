@@ -43,11 +43,11 @@ def _load(lines: DataFrame, store: Store, year: int) -> dict[str, Change]:
     if "delivery_ledger" in store:
         lines = lookup(lines, store.read("delivery_ledger"), ["delivery_id"], "left_anti")
     records, ledger = check_deliveries(lines, year)
-    tables = {**split_tables(records, TABLE_COLUMNS), "delivery_ledger": ledger}
+    tables = {**split_tables(records, TABLE_COLUMNS), "delivery_ledger": ledger.drop("stopped_by", "first_line_no")}
     return {name: Append(rows) for name, rows in tables.items()}
 
 
 def stream_campaign_deliveries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the delivered files, load each good one exactly once, and return the ledger of all."""
-    store = backfill(spark, data_dir, "campaign_lines", start=start_deliveries, target=target, in_order=True)
+    store = backfill(spark, data_dir, "campaign_lines", job="deliveries", start=start_deliveries, target=target)
     return store.read("delivery_ledger", or_empty=_LEDGER_SCHEMA).drop("reason")

@@ -1,5 +1,6 @@
 """Follow rents as price checks arrive."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions.urls import strip_query
+from gleanery.operators.stages import Stage
 from gleanery.plans.ads.stored import HORIZON_DAYS
-from gleanery.plans.prices.checks import logged_checks, readable
-from gleanery.plans.prices.history import latest_prices
+from gleanery.plans.prices.checks import CHECK_STAGES, logged_checks, readable
 from gleanery.plans.prices.tracking import compare_checks, screen_log
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Append, Change, Store, Upsert
@@ -24,21 +25,24 @@ _SPELLS_SCHEMA = "url STRING, first_date DATE, last_date DATE, n_checks BIGINT,
 
 
 def start_price_changes(
-    raw_prices: DataFrame, target: str, prices: DataFrame, trigger: Trigger = AVAILABLE_NOW
+    raw_prices: DataFrame,
+    target: str,
+    prices: DataFrame,
+    stages: Mapping[int, Stage] = CHECK_STAGES,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Append every change of a rent to ``price_changes``. Batches must follow date order and not split a day.
+    """Append every change of a rent to ``prices``, and with the price before it to ``price_changes``.
 
-    Each URL's last price is remembered for good in the table ``latest_prices``, which starts from the given
-    history. Keyed state would instead bring all of a hot URL's checks in a batch to a single task.
+    Batches must follow date order and not split a day. The history, which starts from the given one, is the only
+    state, so the batch jobs on the same target and this stream see each other's rows. Keyed state would instead
+    bring all of a hot URL's checks in a batch to a single task.
     """
 
     def changes_for(batch: DataFrame, store: Store) -> dict[str, Change]:
-        changes = checkpoint(compare_checks(screen_log(batch, store.read("latest_prices"))))
-        latest = latest_prices(changes.select(column_names("prices")))
-        return {"price_changes": Append(changes), "latest_prices": Upsert(latest, ["url"])}
+        changes = checkpoint(compare_checks(screen_log(batch, store.read("prices"), stages)))
+        return {"price_changes": Append(changes), "prices": Append(changes.select(column_names("prices")))}
 
-    initial = {"latest_prices": latest_prices(prices)}
-    return commit_batches(raw_prices, target, "price_changes", changes_for, trigger, initial)
+    return commit_batches(raw_prices, target, "price_changes", changes_for, trigger, {"prices": prices})
 
 
 def start_current_prices(raw_prices: DataFrame, target: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -100,17 +104,17 @@ def spells(days: DataFrame, gap_days: int) -> DataFrame:
 def stream_price_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the logged checks in date order and emit each change of a rent once."""
     start = partial(start_price_changes, prices=read_table(spark, data_dir, "prices"))
-    store = backfill(spark, data_dir, "raw_prices", start=start, target=target, in_order=True)
+    store = backfill(spark, data_dir, "raw_prices", job="price_changes", start=start, target=target)
     return store.read("price_changes", or_empty=_CHANGES_SCHEMA)
 
 
 def stream_current_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the logged checks into a table of each ad's latest, lowest and highest rent."""
-    store = backfill(spark, data_dir, "raw_prices", start=start_current_prices, target=target)
+    store = backfill(spark, data_dir, "raw_prices", job="current_prices", start=start_current_prices, target=target)
     return store.read("current_prices", or_empty=_CURRENT_SCHEMA)
 
 
 def stream_check_spells(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the logged checks into each ad's spells online, which a week without a shown price separates."""
-    store = backfill(spark, data_dir, "raw_prices", start=start_check_spells, target=target)
+    store = backfill(spark, data_dir, "raw_prices", job="check_spells", start=start_check_spells, target=target)
     return store.read("check_spells", or_empty=_SPELLS_SCHEMA).drop("days")

@@ -37,7 +37,7 @@ def start_unanswered(
     """Keep ``unanswered_requests``, from which a page removes its requests however late it arrives.
 
     A stream-to-stream join cannot do that: it needs a watermark, and then forgets the pages behind it. The
-    table ``answers`` remembers them instead.
+    table ``answers`` remembers them instead, each once.
     """
     asked = requests.select("request_id", "run_id", "request_url", "kind", "issued_at")
     answered = pages.where("html IS NOT NULL").select("run_id", "request_url", "fetched_at")
@@ -46,15 +46,16 @@ def start_unanswered(
         batch = checkpoint(batch)
         new_requests = batch.where("request_id IS NOT NULL").select(asked.columns)
         new_answers = batch.where("request_id IS NULL").select(answered.columns)
-        # No page from before the batch's first request can answer one, so the files of older answers are skipped.
-        since = F.lit(new_requests.selectExpr("string(min(issued_at))").first()[0]).cast("timestamp_ntz")
-        answers = store.read("answers", or_empty=_ANSWERS_SCHEMA).unionByName(new_answers)
-        fresh = with_answered(new_requests, answers.where(answers["fetched_at"] >= since))
+        # Nothing older than the batch's first row can answer or repeat one of its rows, so those files are skipped.
+        since = batch.selectExpr("string(min(coalesce(issued_at, fetched_at)))").first()[0]
+        known = store.read("answers", or_empty=_ANSWERS_SCHEMA)
+        known = known.where(known["fetched_at"] >= F.lit(since).cast("timestamp_ntz"))
+        fresh = with_answered(new_requests, known.unionByName(new_answers))
         waiting = with_answered(store.read("unanswered_requests", or_empty=_REQUESTS_SCHEMA), new_answers)
         still_open = fresh.where("NOT answered").drop("answered").distinct()
         return {
             "unanswered_requests": Upsert(still_open, ["request_id"], withdrawn=waiting.where("answered")),
-            "answers": Append(new_answers),
+            "answers": Append(new_answers.distinct().join(known, answered.columns, "left_anti")),
         }
 
     return commit_batches(union_sources(asked, answered), target, "unanswered_requests", changes_for, trigger)
@@ -82,11 +83,12 @@ def with_answered(requests: DataFrame, answers: DataFrame) -> DataFrame:
 def stream_request_frontier(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the requests on to the fetcher, without foreign hosts and URLs that their run has had already."""
     start = partial(start_frontier, portals=read_table(spark, data_dir, "portals"))
-    store = backfill(spark, data_dir, "crawl_requests", start=start, target=target)
+    store = backfill(spark, data_dir, "crawl_requests", job="frontier", start=start, target=target)
     return store.read("frontier", or_empty=_FRONTIER_SCHEMA)
 
 
 def stream_unanswered_requests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream requests and pages side by side, and report the requests that got no page within an hour."""
-    store = backfill(spark, data_dir, "crawl_requests", "fetched_pages", start=start_unanswered, target=target)
+    tables = ("crawl_requests", "fetched_pages")
+    store = backfill(spark, data_dir, *tables, job="unanswered_requests", start=start_unanswered, target=target)
     return store.read("unanswered_requests", or_empty=_REQUESTS_SCHEMA)

@@ -3,16 +3,18 @@
 import os
 import random
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gleanery.jobs import JOBS
 from gleanery.plans.ads.ingest import opening_prices
 from gleanery.plans.campaign.cleaning import TABLE_COLUMNS
 from gleanery.sources.store import Store
 from gleanery.sources.tables import SCHEMAS, read_table
 from gleanery.sql import statement
-from gleanery.streaming.ads import start_ingest, start_item_quality, stream_item_quality
+from gleanery.streaming.ads import mark_streamed, start_ingest, start_item_quality, stream_item_quality
 from gleanery.streaming.campaign import start_deliveries, start_delivery_folder
 from gleanery.streaming.prices import (
     start_check_spells,
@@ -70,11 +72,12 @@ def run(spark, tmp_path, target):
 
 
 def test_listings_do_not_depend_on_the_order_of_pages(spark, run, folder):
-    start = partial(start_ingest, listings=read_table(spark, folder, "listings"))
-    store = run(start, fetched_pages=shuffled("fetched_pages"))
-    listings = store.read("live_listings")
+    given = {table: read_table(spark, folder, table) for table in ("listings", "prices")}
+    store = run(partial(start_ingest, **given), fetched_pages=shuffled("fetched_pages"))
+    listings = mark_streamed(store.read("listings"), store)
     assert_matches_sql(listings, folder, statement("stream_ingest_listings"))
-    assert_same_rows(store.read("opening_prices"), opening_prices(listings.where("is_new")))
+    assert_same_rows(store.read("prices"), given["prices"].union(opening_prices(listings.where("is_new"))))
+    assert not os.path.exists(f"{store.root}/_streams/ingest/state")
     rejects = f"SELECT seq, reject_reason FROM ({statement('quarantine_ad_pages')})"
     assert_matches_sql(store.read("rejected_items").select("seq", "reject_reason"), folder, rejects)
 
@@ -88,6 +91,8 @@ def test_price_changes_carry_over_from_batch_to_batch(spark, run, folder):
     weeks = [[row for row in TABLES["raw_prices"] if day(first) <= row[2] < day(first + 12)] for first in (20, 32, 44)]
     store = run(partial(start_price_changes, prices=read_table(spark, folder, "prices")), raw_prices=weeks)
     assert_matches_sql(store.read("price_changes"), folder, statement("append_price_changes"))
+    appended = rows_of(store.read("price_changes").drop("previous_price_chf"))
+    assert_same_rows(store.read("prices"), TABLES["prices"] + appended)
 
 
 def test_a_late_check_never_replaces_a_newer_one(run, folder):
@@ -103,6 +108,7 @@ def test_late_checks_extend_and_join_spells(run, folder):
 def test_a_page_answers_its_request_whichever_arrives_first(run, folder):
     store = run(start_unanswered, crawl_requests=shuffled("crawl_requests"), fetched_pages=shuffled("fetched_pages"))
     assert_matches_sql(store.read("unanswered_requests"), folder, statement("stream_unanswered_requests"))
+    assert_same_rows(store.read("answers"), store.read("answers").distinct())
 
 
 def test_the_frontier_passes_each_url_from_the_first_batch_that_has_it(spark, run, folder):
@@ -146,7 +152,7 @@ def test_csv_files_are_loaded_as_they_land(spark, tmp_path, target):
     assert rows_of(store.read("client").select("client_id")) == [(7,), (8,)]
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies_and_only_once(spark, tmp_path, target, folder):
+def test_a_partitioned_table_is_streamed_only_once(spark, tmp_path, target, folder):
     read_table(spark, folder, "raw_prices").write.partitionBy("date").parquet(str(tmp_path / "raw_prices.parquet"))
     versions = []
     for _ in range(2):
@@ -161,3 +167,39 @@ def test_a_stopped_backfill_can_be_run_again(spark, target, folder):
     with stopping(target, after_commit=True), pytest.raises(StreamingQueryException, match="stopped"):
         stream_item_quality(spark, folder, target)
     assert_matches_sql(stream_item_quality(spark, folder, target), folder, statement("stream_item_quality"))
+
+
+@pytest.mark.parametrize(
+    "job, tables",
+    {
+        "stream_ingest_listings": ["fetched_pages"],
+        "stream_item_quality": ["raw_listings"],
+        "stream_price_changes": ["raw_prices"],
+        "stream_current_prices": ["raw_prices"],
+        "stream_check_spells": ["raw_prices"],
+        "stream_request_frontier": ["crawl_requests"],
+        "stream_unanswered_requests": ["crawl_requests", "fetched_pages"],
+        "stream_campaign_deliveries": ["campaign_lines"],
+    }.items(),
+)
+def test_a_job_resumes_when_its_input_grows_from_one_file_to_three(spark, tmp_path, target, folder, job, tables):
+    parts = {table: shuffled(table) for table in tables} | {
+        "raw_prices": [[row for row in TABLES["raw_prices"] if day(n) <= row[2] < day(n + 12)] for n in (20, 32, 44)],
+        "campaign_lines": [[line for line in TABLES["campaign_lines"] if line[0] % 3 == n] for n in range(3)],
+    }
+    for table in set(SCHEMAS) - set(tables):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{folder}/{table}.parquet")
+    versions = []
+    for landing in ([0], [1, 2], []):
+        for table, number in product(tables, landing):
+            frame(parts[table][number], table).coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet", "append")
+        result = JOBS[job](spark, str(tmp_path), target)
+        versions.append(Store(spark, target).version)
+    assert 0 < versions[0] < versions[1] == versions[2]
+    for table in tables:
+        assert spark.read.parquet(f"{target}/_feeds/*/{table}/landed/*").count() == sum(map(len, parts[table]))
+    if job == "stream_request_frontier":
+        keys = f"SELECT DISTINCT run_id, request_key FROM ({ALLOWED_REQUESTS})"
+        assert_matches_sql(result.select("run_id", "request_key"), folder, keys)
+    else:
+        assert_matches_sql(result, folder, statement(job.replace("stream_price_changes", "append_price_changes")))
