@@ -1,9 +1,5 @@
 """Graph traversals as joins. Paths double in length with each pass, so long chains need few passes."""
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,58 +53,38 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
 
 
-def shortest_depths(roots: DataFrame, edges: DataFrame, max_task_rows: int = 200_000) -> DataFrame:
+def shortest_depths(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Every node that each root reaches, with the least number of edges, in many separate graphs at once.
 
-    Takes roots (graph, root) and edges (graph, source, target), and returns (graph, root, node, depth).
-    Graphs are measured first. Those of at most ``max_task_rows`` roots and edges are each searched inside
-    a task, and all larger ones together by joins.
+    Takes roots (graph, root) and edges (graph, source, target), and returns (graph, root, node, depth). Depths are
+    relaxed along the edges and along ever longer shortcuts over stretches without a fork, until none improves.
     """
-    rows = checkpoint(union_sources(roots.select("graph", "root"), edges.where("source != target")).distinct())
-    large = rows.groupBy("graph").count().where(f"count > {max_task_rows}").select("graph")
-    schema = roots.selectExpr("graph", "root", "root AS node", "0L AS depth").schema.toNullable()
-    if large.isEmpty():
-        return rows.groupBy("graph").applyInArrow(_search_one_graph, schema)
-    small = lookup(rows, large, ["graph"], "left_anti").groupBy("graph").applyInArrow(_search_one_graph, schema)
-    return small.unionByName(_search_by_joins(checkpoint(lookup(rows, large, ["graph"], "left_semi"))))
-
-
-def _search_one_graph(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    graph = pa.Table.from_batches(batches)
-    targets = defaultdict(list)
-    for source, target in zip(graph["source"].to_pylist(), graph["target"].to_pylist()):
-        targets[source].append(target)
-    for root in graph["root"].drop_null():
-        depths, queue = {root.as_py(): 0}, [root.as_py()]
-        for node in queue:
-            for target in targets[node]:
-                if target not in depths:
-                    depths[target] = depths[node] + 1
-                    queue.append(target)
-        constants = {"graph": pa.repeat(key[0], len(queue)), "root": pa.repeat(root, len(queue))}
-        yield pa.record_batch({**constants, "node": pa.array(queue, root.type), "depth": list(depths.values())})
-
-
-def _search_by_joins(rows: DataFrame) -> DataFrame:
-    """Relax depths along the edges and along shortcuts over stretches without a fork, until none improves."""
-    edges = rows.where("root IS NULL").selectExpr("graph", "source AS node", "target", "1L AS length")
-    n_edges = edges.count()
+    edges = checkpoint(edges.where("source != target").selectExpr("graph", "source AS node", "target").distinct())
     degrees = edges.groupBy("graph", "node").agg(F.expr("count(*) = 1 AS is_only_way"))
-    steps = [checkpoint(lookup(edges, degrees, ["graph", "node"]))]
-    reached = rows.where("root IS NOT NULL").selectExpr("graph", "root", "root AS node", "0L AS depth")
+    longest = scratch_table(lookup(edges.selectExpr("*", "1L AS length"), degrees, ["graph", "node"]))
+    steps, n_edges = [longest], longest.count()
+    reached = roots.selectExpr("graph", "root", "root AS node", "0L AS depth").distinct()
     while True:
-        onward = lookup(reached, union_sources(*steps), ["graph", "node"], "inner")
-        offers = union_sources(
-            onward.selectExpr("graph", "root", "target AS node", "depth + length AS depth"),
-            reached.selectExpr("*", "depth AS before"),
-        )
-        is_better = F.expr("min(depth) IS DISTINCT FROM min(before) AS is_better")
-        best = scratch_table(offers.groupBy("graph", "root", "node").agg(F.expr("min(depth) AS depth"), is_better))
-        reached = best.drop("is_better")
-        if best.where("is_better").isEmpty():
+        found = _relax(reached, union_sources(*steps))
+        lengthens = 2 ** len(steps) <= n_edges
+        # Depths and shortcuts do not depend on each other, so one job writes both.
+        written = scratch_table(union_sources(found, _lengthen(longest)) if lengthens else found)
+        reached = written.where("depth IS NOT NULL").select("graph", "root", "node", "depth")
+        if written.where("is_better").isEmpty():
             return reached
-        if 2 ** len(steps) <= n_edges:
-            steps.append(scratch_table(_lengthen(steps[-1])))
+        if lengthens:
+            longest = written.where("length IS NOT NULL").select(longest.columns)
+            steps.append(longest)
+
+
+def _relax(reached: DataFrame, steps: DataFrame) -> DataFrame:
+    onward = lookup(reached, steps, ["graph", "node"], "inner")
+    offers = union_sources(
+        onward.selectExpr("graph", "root", "target AS node", "depth + length AS depth"),
+        reached.selectExpr("*", "depth AS before"),
+    )
+    is_better = F.expr("min(depth) IS DISTINCT FROM min(before) AS is_better")
+    return offers.groupBy("graph", "root", "node").agg(F.expr("min(depth) AS depth"), is_better)
 
 
 def _lengthen(shortcuts: DataFrame) -> DataFrame:

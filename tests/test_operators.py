@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gleanery.operators.graphs import connected_components, follow_to_end, shortest_depths
+from gleanery.operators.keyed import hot_keys, lookup
 from gleanery.operators.quantiles import exact_quantiles
 from gleanery.operators.sequences import Timeline, change_points, slice_of, with_previous, with_run_number
 from gleanery.operators.similarity import pairs_within_two_edits
@@ -95,15 +96,22 @@ def test_components_equal_a_flood_fill():
     assert_same_rows(result, [(node, component) for node, component in lowest.items() if node != component])
 
 
-@pytest.mark.parametrize("max_task_rows", [10, 1_000], ids=["by joins", "in tasks"])
-def test_depths_equal_a_breadth_first_search(max_task_rows):
+@pytest.mark.parametrize("left, right", [("INT", "BIGINT"), ("BIGINT", "INT"), ("INT", "DOUBLE")])
+def test_lookup_joins_keys_of_different_types_as_a_plain_join_does(left, right):
+    rows = frame([(1,), (1,), (2,)], f"key {left}")
+    table = frame([(1, "one"), (7 if right == "INT" else 2**40, "far")], f"key {right}, name STRING")
+    for hot in ((), hot_keys(rows, ["key"])):
+        assert rows_of(lookup(rows, table, ["key"], "inner", hot)) == [(1, "one")] * 2
+
+
+def test_depths_equal_a_breadth_first_search():
     graphs = {
         1: [*itertools.pairwise(range(60)), (5, 5), (9, 30), (40, 2), (59, 50), (70, 0)], 2: [(0, 1), (1, 0)], 3: []
     }
     roots = [(1, 0), (1, 0), (1, 45), (2, 0), (3, 7)]
     edges = [(graph, *edge) for graph, own in graphs.items() for edge in own * 2] + [(4, 0, 1)]
     result = shortest_depths(
-        frame(roots, "graph INT, root BIGINT"), frame(edges, "graph INT, source BIGINT, target BIGINT"), max_task_rows
+        frame(roots, "graph INT, root BIGINT"), frame(edges, "graph INT, source BIGINT, target BIGINT")
     )
     expected = [
         (graph, root, *found) for graph, root in set(roots) for found in depths_from(root, graphs[graph]).items()
