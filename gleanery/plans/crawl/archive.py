@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.keyed import lookup
 from gleanery.operators.sequences import Timeline, slice_of, with_run_number
+from gleanery.operators.tables import union_sources
 from gleanery.sources.folders import checkpoint
-from gleanery.sources.store import Store, Upsert
+from gleanery.sources.store import Append, Store, Upsert
 from gleanery.sources.tables import column_names, read_table
 
 VERSION_COLUMNS = ("url", "version_no", "seq", "first_date", "last_date", "n_fetches", "html_bytes")
 
-_DIGEST = "unhex(sha2(html, 256)) AS digest"
-_TABLES = ("page_fetches", "page_versions")
+# What a later extraction needs to know of a version's first fetch.
+_FIRST_FETCH = ("seq", "portal", "kind", "canton")
 
 
 def fetch_timeline(pages: DataFrame, key: str) -> Timeline:
@@ -21,54 +22,70 @@ def fetch_timeline(pages: DataFrame, key: str) -> Timeline:
     return Timeline(key, ("fetched_at", "seq"), slice_of(pages, millis))
 
 
-def page_versions(fetches: DataFrame, contents: DataFrame) -> DataFrame:
-    """One row per run of consecutive fetches of a URL with the same HTML, with that HTML.
-
-    ``fetches`` are distinct pages with a ``digest`` for their HTML, and ``contents`` are (url, digest, html).
-    Versions are found on the digests, so only the final join moves HTML, and only one copy per map task.
-    """
-    versions = (
+def page_versions(fetches: DataFrame) -> DataFrame:
+    """One row per run of consecutive fetches of a URL with the same ``digest``, from distinct fetches without HTML."""
+    return (
         with_run_number(fetches, fetch_timeline(fetches, "url"), "digest", "version_no")
         .groupBy("url", "version_no", "digest")
         .agg(
-            F.expr("min(struct(fetched_at, seq)).seq AS seq"),
-            F.expr("date(min(fetched_at)) AS first_date"),
+            F.expr(f"min(struct(fetched_at, {', '.join(_FIRST_FETCH)})) AS first"),
             F.expr("date(max(fetched_at)) AS last_date"),
             F.expr("count(*) AS n_fetches"),
         )
+        .selectExpr("*", "first.*", "date(first.fetched_at) AS first_date")
+        .drop("first", "fetched_at")
     )
-    sized = _with_html(versions, contents).selectExpr("*", "bigint(octet_length(html)) AS html_bytes")
-    return sized.select(*VERSION_COLUMNS, "html")
 
 
 def archive_pages(pages: DataFrame, target: str | None = None) -> Store:
     """Add pages to the table ``page_versions``, which has one folder per first day.
 
     The table ``page_fetches`` remembers every fetch without its HTML. So pages may come again or late, and
-    `archived_pages` can give them all back.
+    `archived_pages` can give them all back. Versions are worked out on digests. Only those that new fetches add or
+    alter are written, and only for that is HTML shuffled, once.
     """
     store = Store(pages.sparkSession, target)
-    fetched = pages.where("html IS NOT NULL").selectExpr("*", _DIGEST)
-    fetches, contents = checkpoint(fetched.drop("html").distinct()), fetched.select("url", "digest", "html")
+    fetched = pages.where("html IS NOT NULL")
+    new, contents = fetched.selectExpr("*", "unhex(sha2(html, 256)) AS digest").drop("html"), fetched
     if "page_versions" in store:
-        urls = fetches.select("url").distinct()
-        log, versions = (lookup(store.read(name), urls, ["url"], "left_semi") for name in _TABLES)
-        fetches = checkpoint(fetches.unionByName(log).distinct())
-        contents = contents.unionByName(versions.selectExpr("url", _DIGEST, "html"))
-    changes = Upsert(fetches, ["url"]), Upsert(page_versions(fetches, contents), ["url"], partition_by=["first_date"])
-    return store.commit(dict(zip(_TABLES, changes)))
+        new = checkpoint(new.join(store.read("page_fetches"), "seq", "left_anti").distinct())
+        if new.isEmpty():
+            return store
+        versions = _altered_versions(new, store)
+        contents = union_sources(contents, store.read("page_versions"))
+    else:
+        new = checkpoint(new.distinct())
+        versions = page_versions(new).selectExpr("*", "seq AS html_seq")
+    filled = _with_html(versions, contents).selectExpr("*", "bigint(octet_length(html)) AS html_bytes")
+    change = Upsert(filled, ["url", "version_no"], partition_by=["first_date"])
+    return store.commit({"page_fetches": Append(new), "page_versions": change})
 
 
 def archived_pages(store: Store) -> DataFrame:
     """Every archived fetch with its HTML again, ready for any job that reads pages."""
-    contents = store.read("page_versions").selectExpr("url", _DIGEST, "html")
-    return _with_html(store.read("page_fetches"), contents).select(column_names("fetched_pages"))
+    versions = store.read("page_versions")
+    fetches = lookup(store.read("page_fetches"), _holders(versions), ["url", "digest"])
+    contents = versions.selectExpr("seq AS html_seq", "html").hint("merge")
+    return lookup(fetches, contents, ["html_seq"]).select(column_names("fetched_pages"))
+
+
+def _altered_versions(new: DataFrame, store: Store) -> DataFrame:
+    """The versions that differ once the new fetches count, each with the ``html_seq`` of a page that has its HTML."""
+    urls = new.select("url").distinct()
+    log, stored = (lookup(store.read(name), urls, ["url"], "left_semi") for name in ("page_fetches", "page_versions"))
+    versions = page_versions(checkpoint(new.unionByName(log)))
+    altered = versions.join(stored, ["url", "version_no", "seq", "last_date", "n_fetches"], "left_anti")
+    return lookup(altered, _holders(union_sources(new, stored)), ["url", "digest"])
+
+
+def _holders(pages: DataFrame) -> DataFrame:
+    return pages.groupBy("url", "digest").agg(F.expr("min(seq) AS html_seq"))
 
 
-def _with_html(rows: DataFrame, contents: DataFrame) -> DataFrame:
+def _with_html(versions: DataFrame, pages: DataFrame) -> DataFrame:
     """HTML compresses so well that, without the hint, Spark would take far too much of it for broadcastable."""
-    keys = ["digest", "url"]
-    return lookup(rows, contents.dropDuplicates(keys).hint("merge"), keys, "inner")
+    contents = pages.selectExpr("seq AS html_seq", "html").dropDuplicates(["html_seq"])
+    return versions.join(contents.hint("merge"), "html_seq").drop("html_seq")
 
 
 def archive_page_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -27,7 +27,8 @@ class Layout:
 
     ``fields`` are read from an ad page; without a ``canton`` field, an ad gets the canton of its search.
     ``links`` finds the ads on a result page. Further result pages come from ``page_count``, the number of the
-    last page, or from the link ``next_page``. ``query_in_key`` says whether a URL's query tells ads apart.
+    last page, or from the link ``next_page``. ``query_in_key`` says whether a URL's query tells ads apart, and the
+    regular expression ``ad_address`` tells the URLs of ads from those of other pages.
     """
 
     portal: str
@@ -36,6 +37,7 @@ class Layout:
     page_count: str | None = None
     next_page: str | None = None
     query_in_key: bool = False
+    ad_address: str = "^[^?#]*/ad/[^/?#]"
 
     def ad_key(self, url: Column) -> Column:
         """The URL under which the ad at this address is stored."""
@@ -46,6 +48,11 @@ class Layout:
         longer = {name: replace(self.fields[name], steps=(*self.fields[name].steps, steps[name])) for name in steps}
         return replace(self, fields={**self.fields, **longer})
 
+    def with_paths(self, **paths: str) -> "Layout":
+        """A copy in which each named field is found by another XPath."""
+        moved = {name: replace(self.fields[name], path=path) for name, path in paths.items()}
+        return replace(self, fields={**self.fields, **moved})
+
 
 # The XPaths and node positions below are dictated by the two portals' markup.
 _LOCATION_A = '//article[h2="Standort"]//p/text()'
@@ -91,6 +98,16 @@ LAYOUT_B = Layout(
 
 LAYOUTS = (LAYOUT_A, LAYOUT_B)
 
+# These also know the second name that each portal uses for one label, and read all amounts with thousands marks.
+REVISED_LAYOUTS = (
+    LAYOUT_A.with_steps(price_chf=drop_thousands_mark, utilities_chf=drop_thousands_mark).with_paths(
+        floor='//article[h2="Hauptangaben"]//tr[td="Stockwerk" or td="Etage"]//text()'
+    ),
+    LAYOUT_B.with_steps(utilities_chf=drop_thousands_mark).with_paths(
+        price_chf='//div[h2="Kosten"]//dt[text()="Miete:" or text()="Mietzins:"]/following-sibling::*[1]//text()'
+    ),
+)
+
 
 def pages_of(pages: DataFrame, layouts: Sequence[Layout], *kinds: str) -> DataFrame:
     """The pages of these kinds on the layouts' portals."""

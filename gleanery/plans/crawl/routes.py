@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from gleanery.functions.urls import strip_query
 from gleanery.operators.graphs import follow_to_end, shortest_depths
 from gleanery.operators.keyed import first_per_key, lookup, with_membership
+from gleanery.operators.stages import Step
 from gleanery.plans.ads.stored import known_urls
-from gleanery.plans.crawl.layouts import LAYOUT_B, Layout, pages_of
+from gleanery.plans.crawl.layouts import LAYOUT_B, LAYOUTS, Layout, pages_of, per_portal
 from gleanery.plans.crawl.result_pages import next_pages, parse_results
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Append, Replace, Store
@@ -26,9 +27,9 @@ def reachable_pages(pages: DataFrame, layouts: Sequence[Layout] = (LAYOUT_B,)) -
     return flagged.select(*reached.columns, "fetched")
 
 
-def final_addresses(pages: DataFrame) -> DataFrame:
-    """Where each redirected ad ends up if every address follows its latest redirect."""
-    addresses = {"source": strip_query(pages["request_url"]), "target": strip_query(pages["url"])}
+def final_addresses(pages: DataFrame, ad_key: Step = strip_query) -> DataFrame:
+    """Where each redirected ad ends up if every address, reduced by ``ad_key``, follows its latest redirect."""
+    addresses = {"source": ad_key(pages["request_url"]), "target": ad_key(pages["url"])}
     fetches = pages.where("kind IN ('ad', 'price')").withColumns(addresses)
     moves = first_per_key(fetches.where("source != target"), ["source"], [F.desc("fetched_at"), F.desc("seq")])
     return follow_to_end(moves).selectExpr(
@@ -36,13 +37,16 @@ def final_addresses(pages: DataFrame) -> DataFrame:
     )
 
 
-def true_moves(pages: DataFrame, listings: DataFrame) -> DataFrame:
-    """The stored ads that live on at a ``final_url`` of their own.
+def true_moves(pages: DataFrame, listings: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """The stored ads that live on at a ``final_url`` of their own, both in the form in which their portal is stored.
 
-    A withdrawn ad is redirected too, but to another stored ad or to a page to which many others lead as well.
+    A withdrawn ad is redirected too, but to a page that is no ad, to another stored ad, or to one to which other
+    ads lead as well.
     """
     stored = known_urls(listings)
-    redirected = final_addresses(pages).where("NOT in_cycle").join(stored, "url", "left_semi")
+    ends = final_addresses(pages, lambda url: per_portal(layouts, lambda layout: layout.ad_key(url)))
+    is_ad = ends["final_url"].rlike("|".join(layout.ad_address for layout in layouts))
+    redirected = ends.where(is_ad).join(stored, "url", "left_semi")
     targets = redirected.groupBy("final_url").agg(F.expr("min(url) AS url"), F.expr("count(*) AS n_ads"))
     unknown = targets.join(stored.toDF("final_url"), "final_url", "left_anti")
     return unknown.where("n_ads = 1").select("url", "final_url")

@@ -11,14 +11,25 @@ from gleanery.plans.ads.validation import export_item_feed, quarantine_ad_pages
 from gleanery.plans.crawl.archive import VERSION_COLUMNS, archive_page_versions, archive_pages, archived_pages
 from gleanery.plans.crawl.layouts import LAYOUT_A, LAYOUT_B
 from gleanery.plans.crawl.requests import new_links, plan_next_requests, seen_links
-from gleanery.plans.crawl.routes import merge_moved_ads
+from gleanery.plans.crawl.routes import follow_pagination, merge_moved_ads
 from gleanery.plans.prices.checks import page_checks
 from gleanery.plans.prices.daily_cycle import replay_daily_cycle, replay_days
 from gleanery.plans.prices.history import current_rents
 from gleanery.plans.prices.tracking import append_checks, track_pages, track_prices
 from gleanery.sources.store import Store
 from gleanery.sql import statement
-from tests.samples import ad_html_a, ad_html_b, ad_url, awkward_tables, day, item, listing, page, results_html_a
+from tests.samples import (
+    ad_html_a,
+    ad_html_b,
+    ad_url,
+    awkward_tables,
+    day,
+    item,
+    listing,
+    page,
+    results_html_a,
+    results_html_b,
+)
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -168,7 +179,8 @@ def test_quarantine_and_archive_keep_the_html_once(spark, tmp_path, target):
     store = Store(spark, target)
     assert rows_of(store.read("quarantined_pages").select("seq", "bad_text", "html")) == [(3, "CH-80", bad)]
     assert rows_of(store.read("page_versions").select("seq", "html")) == [(1, good), (3, bad), (4, good)]
-    assert len(list(Path(store.folders("page_versions")[0]).glob("first_date=*"))) == 3
+    (archive,) = store.folders("page_versions")
+    assert len(list(Path(archive).glob("first_date=*"))) == spark.read.parquet(archive).count() == 3
 
 
 def test_a_new_plan_replaces_only_its_own_run(spark, tmp_path, target):
@@ -245,3 +257,43 @@ def test_a_moved_ad_takes_its_history_along_while_withdrawn_ads_stay(spark, tmp_
     expected = [(1, ad_url(11)), *((number, ad_url(number)) for number in range(2, 7))]
     for table in ("listings", "prices"):
         assert_same_rows(Store(spark, target).read(table).select("seq", "url"), expected)
+
+
+def test_a_single_withdrawal_stays_put_and_ads_of_portal_b_move_with_their_query(spark, tmp_path, target):
+    moves = [(ad_url(3, "b"), ad_url("4?s=1", "b")), (ad_url("6?s=1", "b"), ad_url(7, "b"))]
+    redirects = [(ad_url(5), f"{SEARCH}/zh?from=/ad/5"), *moves]
+    folder = write_tables(
+        tmp_path,
+        fetched_pages=[page(seq, "price", new, None, request_url=old) for seq, (old, new) in enumerate(redirects)],
+        listings=[listing(seq, old) for seq, (old, _) in enumerate(redirects)],
+    )
+    assert rows_of(merge_moved_ads(spark, folder, target)) == moves
+    stored = Store(spark, target).read("listings").select("seq", "url")
+    assert rows_of(stored) == [(0, ad_url(5)), (1, ad_url("4?s=1", "b")), (2, ad_url(7, "b"))]
+
+
+def test_pagination_follows_a_long_chain_with_a_fork_and_a_cycle(spark, tmp_path):
+    address = "https://b.example/list?ep={}".format
+    links = [*((number, number + 1) for number in range(400)), (100, 150), (399, 7)]
+    pages = [
+        page(seq, "results" if source else "start", address(source), results_html_b(next_page=address(onward)))
+        for seq, (source, onward) in enumerate(links)
+    ]
+    expected = [(1, address(0), address(n), n if n < 150 else n - 49, n < 400) for n in range(401)]
+    assert_same_rows(follow_pagination(spark, write_tables(tmp_path, fetched_pages=pages)), expected)
+
+
+def test_a_page_that_comes_after_its_day_is_finished_is_set_aside_once(target):
+    pages = [page(1, "ad", URL, ad_html_a()), page(2, "ad", ad_url(2), ad_html_a())]
+    for arrived in (pages[:1], pages, pages):
+        store = replay_days(frame(arrived, "fetched_pages"), frame([], "listings"), frame([], "prices"), target)
+    assert rows_of(store.read("skipped_pages")) == [(2, ad_url(2), "late")]
+    assert (store.version, store.read("listings").count()) == (2, 1)
+
+
+def test_a_new_fetch_rewrites_only_the_version_that_it_extends(spark, target):
+    pages = [page(seq, "ad", URL, html, on=seq) for seq, html in enumerate("abb", 1)]
+    for arrived in (pages[:2], pages):
+        store = archive_pages(frame(arrived, "fetched_pages"), target)
+    rewritten = spark.read.parquet(store.folders("page_versions")[-1])
+    assert rows_of(rewritten.select("version_no", "n_fetches", "html")) == [(2, 2, "b")]
