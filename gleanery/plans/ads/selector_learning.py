@@ -65,10 +65,14 @@ def labelled_pages(pages: DataFrame, listings: DataFrame, layouts: Sequence[Layo
     """Each stored ad's fullest page of each day, beside the stored values. So an ad has one vote a day."""
     fetches = pages_of(pages, layouts, "ad", "price").where("html != ''")
     ad_key = per_portal(layouts, lambda layout: layout.ad_key(pages["url"])).alias("url")
-    keyed = fetches.select("portal", ad_key, F.expr("date(fetched_at) AS fetch_date"), "seq", "html")
-    daily = first_per_key(keyed, ["url", "portal", "fetch_date"], [F.octet_length("html").desc(), "seq"])
+    sizes = fetches.select(
+        "portal", ad_key, F.expr("date(fetched_at) AS fetch_date"), "seq", F.expr("octet_length(html) AS n_bytes")
+    )
+    daily = first_per_key(sizes, ["url", "portal", "fetch_date"], [F.desc("n_bytes"), "seq"]).drop("n_bytes")
     ads = stored_ads(listings).withColumnRenamed("zip", "zip_code").select("url", *AD_FIELDS)
-    return daily.repartition(shuffle_partitions(daily), "url").join(ads, "url")
+    # One shuffle of the HTML drops its repeats, serves the join and keeps all tasks busy for the parsing.
+    contents = fetches.select("seq", "html").repartition(shuffle_partitions(daily), "seq").dropDuplicates(["seq"])
+    return contents.hint("merge").join(daily.join(ads, "url"), "seq")
 
 
 def selector_votes(pages: DataFrame, listings: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:

@@ -9,7 +9,7 @@ from gleanery.operators.checks import count_violations, first_violation
 from gleanery.operators.keyed import lookup
 from gleanery.operators.tables import split_tables
 from gleanery.plans.campaign.files import FIRST_FLAW, RECORD_KEY, parse_lines, read_delivery_files, read_lines
-from gleanery.sources.folders import checkpoint
+from gleanery.sources.folders import checkpoint, scratch_table
 from gleanery.sources.store import Replace, Store
 from gleanery.sources.tables import read_table
 
@@ -82,17 +82,20 @@ def check_deliveries(lines: DataFrame, year: int = CAMPAIGN_YEAR) -> tuple[DataF
     """Judge each delivery as a whole. Returns the records of the flawless ones, and a ledger of all.
 
     The ledger's ``status`` is ``unreadable``, ``refused`` or ``loaded``, with a ``reason`` for the first two.
+    ``stopped_by`` is ``unreadable`` or the first of the `CHECKS` that any record fails, first in ``first_line_no``.
     All checks have run when this returns, so nothing of a bad delivery can have been written.
     """
     cleaned = clean_records(parse_lines(lines), year).selectExpr("*", "IF(is_record, failed_check, NULL) AS fault")
     rows = checkpoint(cleaned.select(*CLEAN_COLUMNS, "is_record", "flaw", "fault"))
+    rank = f"array_position(array{tuple(CHECKS)}, fault)"
     findings = rows.groupBy("delivery_id").agg(
         F.expr(f"{FIRST_FLAW} AS flaw"),
         F.expr("min(struct(line_no, fault)) FILTER (WHERE fault IS NOT NULL) AS failure"),
+        F.expr(f"min(struct({rank}, line_no, fault)) FILTER (WHERE fault IS NOT NULL) AS stop"),
         F.expr("count_if(is_record) AS n_records"),
         F.expr("count(fault) AS n_faulty"),
     )
-    ledger = checkpoint(
+    ledger = scratch_table(
         findings.selectExpr(
             "delivery_id",
             "CASE WHEN flaw IS NOT NULL THEN 'unreadable' WHEN n_faulty > 0 THEN 'refused' ELSE 'loaded' END AS status",
@@ -100,15 +103,37 @@ def check_deliveries(lines: DataFrame, year: int = CAMPAIGN_YEAR) -> tuple[DataF
             "IF(flaw IS NULL, n_faulty, NULL) AS n_faulty",
             "IF(flaw IS NULL AND n_faulty = 0, n_records, 0) AS n_written",
             "coalesce(flaw, concat('bad ', failure.fault, ' in line ', failure.line_no)) AS reason",
+            "IF(flaw IS NULL, stop.fault, 'unreadable') AS stopped_by",
+            "IF(flaw IS NULL, stop.line_no, NULL) AS first_line_no",
         )
     )
     good = lookup(rows.where("is_record"), ledger.where("status = 'loaded'"), ["delivery_id"], "left_semi")
     return good.select(*CLEAN_COLUMNS), ledger
 
 
-def clean_deliveries(lines: DataFrame, target: str | None = None, year: int = CAMPAIGN_YEAR) -> DataFrame:
-    """Replace the three CSV tables in ``target`` and list the rest in ``refused_deliveries``. Returns the records."""
+def require_flawless(ledger: DataFrame) -> None:
+    """Raise `ValueError` for the first delivery of a `check_deliveries` ledger that fails, or if it has none."""
+    first = ledger.orderBy(F.isnull("stopped_by"), "delivery_id").first()
+    if first is None:
+        raise ValueError("there is no delivery")
+    if first.stopped_by == "unreadable":
+        raise ValueError(f"delivery {first.delivery_id} is unreadable: {first.reason}")
+    if first.stopped_by:
+        raise ValueError(f"delivery {first.delivery_id} fails check {first.stopped_by} in line {first.first_line_no}")
+
+
+def clean_deliveries(
+    lines: DataFrame, target: str | None = None, year: int = CAMPAIGN_YEAR, on_failure: str = "skip"
+) -> DataFrame:
+    """Replace the three CSV tables in ``target`` and list the rest in ``refused_deliveries``. Returns the records.
+
+    With ``on_failure="abort"``, one bad delivery raises `ValueError` instead, and the target stays as it was.
+    """
+    if on_failure not in ("skip", "abort"):
+        raise ValueError(f"on_failure is skip or abort, not {on_failure!r}")
     records, ledger = check_deliveries(lines, year)
+    if on_failure == "abort":
+        require_flawless(ledger)
     tables = split_tables(records, TABLE_COLUMNS)
     tables["refused_deliveries"] = ledger.where("status != 'loaded'").select("delivery_id", "status", "reason")
     Store(lines.sparkSession, target).commit({name: Replace(rows, "csv") for name, rows in tables.items()})
@@ -116,14 +141,20 @@ def clean_deliveries(lines: DataFrame, target: str | None = None, year: int = CA
 
 
 def clean_campaign_files(
-    spark: SparkSession, data_dir: str, target: str | None = None, year: int = CAMPAIGN_YEAR, files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    year: int = CAMPAIGN_YEAR,
+    files: str | None = None,
+    on_failure: str = "skip",
 ) -> DataFrame:
     """Turn delivered files into checked CSV tables. One faulty record keeps its whole file out.
 
     ``files`` is a glob of CSV files in the data folder, such as ``*.csv``, to read in place of ``campaign_lines``.
+    With ``on_failure`` set to ``abort``, a bad file fails the job and the earlier output stays.
     """
     lines = read_delivery_files(spark, f"{data_dir}/{files}") if files else read_lines(spark, data_dir)
-    return clean_deliveries(lines, target, year)
+    return clean_deliveries(lines, target, year, on_failure)
 
 
 def clean_campaign_rows(

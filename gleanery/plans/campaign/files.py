@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.csv_text import csv_fields, csv_header, missing_to_null
 from gleanery.functions.parsing import strict_double, strict_int
 from gleanery.operators.keyed import lookup
-from gleanery.sources.folders import checkpoint
+from gleanery.sources.folders import checkpoint, scratch_table
 from gleanery.sources.store import Replace, Store
 from gleanery.sources.tables import column_types, read_table, spread
 from gleanery.sources.text_files import numbered_lines, with_source_file
@@ -44,9 +44,12 @@ def delivery_lines(text: DataFrame) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """Each delivery that has a readable first line, with its column names in ``header``."""
+    """Each delivery that has a readable first line, with its column names in ``header``.
+
+    They are written out, so that Spark knows how few they are before it plans, and moves no line to meet them.
+    """
     first_lines = lines.where("line_no = 1").select("delivery_id", csv_header(lines["csv_line"]).alias("header"))
-    return first_lines.where("header IS NOT NULL")
+    return scratch_table(first_lines.where("header IS NOT NULL"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def column_profiles(lines: DataFrame) -> DataFrame:
     """Per delivery and header column, the narrowest type that fits all values, and how many are there or null."""
     names = headers(lines)
     records = lines.where(_IS_RECORD).select("delivery_id", csv_fields(lines["csv_line"]).alias("fields"))
-    sized = lookup(records, names.selectExpr("delivery_id", "size(header) AS n_columns"), ["delivery_id"], "inner")
+    sized = lookup(records, names.selectExpr("delivery_id", "size(header) AS n_columns"), ["delivery_id"])
     padded = "IF(size(fields) <= n_columns, concat(fields, array_repeat('', n_columns - size(fields))), NULL)"
     cells = sized.selectExpr("delivery_id", f"posexplode({padded}) AS (position, text)")
     # Most columns repeat a few values, so each distinct one is classified only once.

@@ -13,6 +13,7 @@ from gleanery.plans.campaign.cleaning import (
 )
 from gleanery.plans.campaign.clients import merge_deliveries
 from gleanery.plans.campaign.files import read_campaign_csv
+from gleanery.plans.campaign.publishing import publish_deliveries, publish_delivery
 from gleanery.sources.store import Store
 from gleanery.sources.text_files import read_csv
 from gleanery.sql import statement
@@ -84,3 +85,24 @@ def test_deliveries_merge_to_the_same_table_in_any_order_and_only_once(tmp_path,
             frame([row for row in records if row["delivery_id"] in deliveries], "campaign_raw"), target
         )
     assert_matches_sql(merged, write_tables(tmp_path, campaign_raw=records), statement("upsert_client_master"))
+
+
+def test_only_the_last_passing_delivery_is_published_and_failed_runs_keep_it(spark, tmp_path, target):
+    faulty = delivery(4, CSV_HEADER, csv_line(mortgage="Yes"), csv_line(education="unknown.x"))
+    lines = [
+        *delivery(1, "client_id", "1"),
+        *delivery(2, CSV_HEADER, csv_line(client_id=2)),
+        *delivery(3, CSV_HEADER, csv_line(client_id=3), csv_line(client_id=3)),
+        *faulty,
+    ]
+    assert rows_of(publish_deliveries(frame(lines, "campaign_lines"), target)) == [
+        (1, "unreadable", None, None, None), (2, None, None, 2, 1), (3, None, None, 3, 2), (4, "education", 3, 3, 2)
+    ]
+    publish_deliveries(frame(faulty, "campaign_lines"), target)
+    with pytest.raises(ValueError, match="delivery 4 fails check education in line 3"):
+        publish_delivery(frame(faulty, "campaign_lines"), target)
+    with pytest.raises(ValueError, match="delivery 1 is unreadable: no column age"):
+        clean_campaign_files(spark, write_tables(tmp_path, campaign_lines=lines), target, on_failure="abort")
+    assert [row["client_id"] for row in written_csv(Store(spark, target), "economics")] == ["3", "3"]
+    store = publish_delivery(frame(delivery(5, CSV_HEADER, csv_line(client_id=5)), "campaign_lines"), target)
+    assert (store.version, [row["client_id"] for row in written_csv(store, "client")]) == (2, ["5"])

@@ -1,6 +1,9 @@
 """The plans have the shapes on which behaviour at scale depends."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +11,16 @@ from pyspark.sql import functions as F
 from gleanery.jobs import JOBS
 from gleanery.operators.keyed import first_per_key, hot_keys, lookup
 from gleanery.operators.sequences import with_previous, with_run_number
+from gleanery.plans.ads.selector_learning import labelled_pages
 from gleanery.plans.ads.validation import rejected_pages
+from gleanery.plans.campaign.cleaning import check_deliveries
+from gleanery.plans.campaign.files import column_profiles, parse_lines
+from gleanery.plans.crawl.archive import archive_pages
 from gleanery.plans.crawl.result_pages import read_result_pages, sightings
 from gleanery.plans.market.comparables import with_comparables
 from gleanery.plans.market.matching import previous_ads
 from gleanery.plans.prices.history import price_timeline
+from gleanery.sources.store import Store
 from gleanery.sources.tables import read_table, spread
 from tests.support import assert_same_rows, data_folder, final_plan, settings
 
@@ -100,3 +108,31 @@ def test_one_crowded_address_is_not_compared_pair_by_pair(spark, study, n_rows):
         *(f"date_add(DATE '2024-02-01', int(id % 200)) AS {name}" for name in ("date_scraped", "date_last_seen")),
     )
     assert study(listings).toArrow().num_rows == n_rows
+
+
+def shuffles_of(column: str, rows) -> int:
+    """How many of the planned shuffles carry a column whose name matches."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b(?:{column})#", plan.getvalue()))
+
+
+def test_no_line_is_shuffled_to_meet_its_header_or_its_verdict(spark):
+    lines = read_table(spark, data_folder("sf0.1"), "campaign_lines")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": 50_000}):
+        assert shuffles_of("line_no", parse_lines(lines)) == shuffles_of("fields", column_profiles(lines)) == 0
+        assert shuffles_of("client_id", check_deliveries(lines)[0]) == 0
+
+
+def test_html_is_shuffled_once_for_the_archive_and_for_learning_selectors(spark, target):
+    pages, listings = (read_table(spark, FOLDER, table) for table in ("fetched_pages", "listings"))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert shuffles_of("html", labelled_pages(pages, listings)) == 1
+        with patch.object(Store, "commit") as commit:
+            archive_pages(pages, target)
+        # While its repeats are dropped, the HTML travels as the buffer of the aggregate `first`.
+        assert shuffles_of("html|first", commit.call_args.args[0]["page_versions"].rows) == 1
+
+
+def test_the_replayed_history_is_labelled_without_a_shuffle(spark):
+    assert "Exchange" not in final_plan(JOBS["replay_daily_cycle"](spark, FOLDER))
