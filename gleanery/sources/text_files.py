@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.csv_text import missing_to_null
+from gleanery.functions.parsing import strict_double, strict_int
 from gleanery.operators.keyed import lookup
 from gleanery.sources.folders import checkpoint
 
@@ -13,7 +14,7 @@ from gleanery.sources.folders import checkpoint
 def read_csv(
     spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool = False
 ) -> DataFrame:
-    """Read CSV files that share one header. Without ``types``, Spark infers them.
+    """Read CSV files that share one header. Without ``types``, they are inferred from all values that are there.
 
     With ``types``, only those columns are returned, bound by name where a Spark schema would bind by position.
     Files whose headers differ make the read fail; `numbered_lines` is the way in for those. ``multi_line``
@@ -22,10 +23,27 @@ def read_csv(
     reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
     rows = reader.csv(path, inferSchema=types is None)
     if types is None:
-        return rows
+        return _with_missing_values(rows)
     return rows.select(*(missing_to_null(rows[name]).try_cast(kind).alias(name) for name, kind in types.items()))
 
 
+def _with_missing_values(inferred: DataFrame) -> DataFrame:
+    """Spark knows only one spelling of a missing value, and so takes numbers with any other among them for text."""
+    rows = inferred.toDF(*(f"c{place}" for place in range(len(inferred.columns))))
+    texts = {name: missing_to_null(rows[name]) for name, kind in rows.dtypes if kind == "string"}
+    if not texts:
+        return inferred
+    kinds = rows.select(*map(_narrowest_type, texts.values())).first()
+    typed = {name: text.try_cast(kind) for (name, text), kind in zip(texts.items(), kinds)}
+    return rows.withColumns(typed).toDF(*inferred.columns)
+
+
+def _narrowest_type(text: Column) -> Column:
+    n_values = F.nullif(F.count(text), F.lit(0))
+    integers = F.when(F.count(strict_int(text)) == n_values, "bigint")
+    return integers.when(F.count(strict_double(text)) == n_values, "double").otherwise("string")
+
+
 def with_source_file(text: DataFrame) -> DataFrame:
     """A batch or streaming text scan as (file_path, split, line)."""
     return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split", "value AS line")

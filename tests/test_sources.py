@@ -83,11 +83,17 @@ def test_a_cluster_has_to_name_its_shared_folder():
 
 def test_csv_columns_bind_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text('note,age,id\n"x, ""y""",NA,1\nz,40,2\n')
-    assert read_csv(spark, str(tmp_path)).dtypes == [("note", "string"), ("age", "string"), ("id", "int")]
     typed = read_csv(spark, str(tmp_path), {"id": "BIGINT", "age": "BIGINT", "note": "STRING"})
     assert rows_of(typed) == [(1, None, 'x, "y"'), (2, 40, "z")]
 
 
+def test_inference_reads_every_spelling_of_a_missing_value_as_null(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,age,price.idx,job,note\n1,NA,n/a,NULL,NA\n2,40,93.5,cook,\n3,null,4,7,nan\n")
+    rows = read_csv(spark, str(tmp_path))
+    assert [kind for _, kind in rows.dtypes] == ["int", "bigint", "double", "string", "string"]
+    assert rows_of(rows) == [(1, None, None, None, None), (2, 40, 93.5, "cook", None), (3, None, 4.0, "7", None)]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"long.txt": [f"line {number}" if number % 9 else "" for number in range(800)], "short.txt": ["only"]}
     for name, lines in files.items():
