@@ -24,7 +24,6 @@ WITHOUT_SQL = {
     "replay_daily_cycle",
     "select_page_nodes",
     "stream_request_frontier",
-    "sync_sql_database",
 }
 WITH_SQL = [name for name in JOBS if name not in WITHOUT_SQL]
 SAME_RESULT_AS = {"stream_price_changes": "append_price_changes"}
