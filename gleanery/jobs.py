@@ -1,11 +1,11 @@
 """All runnable jobs in one place. Each takes a session and a data folder, and returns a DataFrame."""
 
-from gleanery.plans.ads import extraction, ingest, rejections, selector_learning, sql_sync, validation
-from gleanery.plans.campaign import cleaning, clients, files, profiles, reports
+from gleanery.plans.ads import extraction, ingest, rejections, reprocessing, selector_learning, sql_sync, validation
+from gleanery.plans.campaign import cleaning, clients, files, profiles, publishing, reports
 from gleanery.plans.crawl import archive, requests, result_pages, routes
 from gleanery.plans.crawl import monitoring as crawl_monitoring
 from gleanery.plans.market import comparables, dynamics, matching, models, quality, rent_index, segments, study
-from gleanery.plans.prices import audit, checks, daily_cycle, history, tracking
+from gleanery.plans.prices import audit, checks, daily_cycle, history, restating, tracking
 from gleanery.plans.prices import monitoring as price_monitoring
 from gleanery.streaming import ads as ad_streams
 from gleanery.streaming import campaign as campaign_streams
@@ -49,6 +49,8 @@ JOBS_BY_SUBJECT = {
         ingest.ingest_portal_a,
         ingest.ingest_portal_b,
         ingest.load_listing_items,
+        reprocessing.reextract_archive,
+        reprocessing.release_quarantined_ads,
         sql_sync.sync_sql_database,
     ),
     "prices": (
@@ -60,6 +62,7 @@ JOBS_BY_SUBJECT = {
         tracking.append_price_changes,
         daily_cycle.replay_daily_cycle,
         history.rebuild_price_history,
+        restating.restate_price_history,
         history.current_rents,
         history.price_validity_periods,
         audit.store_consistency_audit,
@@ -72,6 +75,7 @@ JOBS_BY_SUBJECT = {
         files.read_campaign_csv,
         files.infer_campaign_csv_types,
         cleaning.clean_campaign_files,
+        publishing.publish_campaign_tables,
         cleaning.clean_campaign_rows,
         cleaning.campaign_check_report,
         profiles.campaign_value_mappings,
@@ -105,6 +109,7 @@ JOBS_BY_SUBJECT = {
     ),
     "streaming": (
         ad_streams.stream_ingest_listings,
+        ad_streams.track_streamed_ads,
         ad_streams.stream_item_quality,
         price_streams.stream_price_changes,
         price_streams.stream_current_prices,
