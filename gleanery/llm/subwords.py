@@ -13,15 +13,18 @@ import pyarrow.compute as pc
 
 from gleanery.llm.ragged import HASH_MULTIPLIER, flat_bytes, offsets_of, spaced_words, sums, text_chunks
 
-_GRAM_LENGTHS = range(3, 6)
+_GRAM_LENGTHS = range(4, 7)
 _TABLE_BITS = 21
 _CHUNK_BYTES = 2 << 20
 # ASCII punctuation separates words, except for the signs that commonly stand in for a letter.
 _ALPHABET = bytes(byte if byte > 0x7F or chr(byte).isalnum() or byte in b"@$*" else ord(" ") for byte in range(256))
+# So many zero vectors join every bag, so that a chance n-gram in a text of a few words does not fill its mean.
+_PADDING = 200
+_MAX_WORD_SHARE = 0.02
 # One word is a tiny share of a bag. The output layer starts large enough for such shares to move the result.
 _OUTPUT_SCALE = 60.0
 _STARTING_BIAS = (2.0, -2.0)
-_LEARNING_RATES = (0.1, 1.0, 0.03)
+_LEARNING_RATES = (0.3, 1.0, 0.03)
 _MOMENTUM, _STEP_DAMPING = 0.9, 1e-4
 
 
@@ -46,7 +49,7 @@ class SubwordModel:
 
 
 def train(
-    texts: pa.Array, labels: np.ndarray, dimension: int = 8, epochs: int = 100, sparsity: float = 0.005
+    texts: pa.Array, labels: np.ndarray, dimension: int = 8, epochs: int = 100, sparsity: float = 0.002
 ) -> SubwordModel:
     """Fit embeddings and output layer together by Adam, on cross-entropy in which both classes weigh the same.
 
@@ -74,15 +77,22 @@ def train(
 
 
 class Bags:
-    """Texts as a sparse linear map from table rows to texts. A repeated word is cut into n-grams only once."""
+    """Texts as a sparse linear map from table rows to texts. A repeated word is cut into n-grams only once.
+
+    A word's repeats count up to a share of its text, so that a harmless one said over and over cannot decide alone.
+    """
 
     def __init__(self, texts: pa.Array):
-        spaced, spaces, self._text_offsets = spaced_words(pc.utf8_lower(texts), _ALPHABET)
+        spaced, spaces, word_offsets = spaced_words(pc.utf8_lower(texts), _ALPHABET)
         words = pa.Array.from_buffers(pa.large_binary(), len(spaces) - 1, [None, *map(pa.py_buffer, (spaces, spaced))])
         encoded = words.dictionary_encode()
-        self._words = encoded.indices.to_numpy()
+        text_keys = np.arange(len(texts) + 1) << 32
+        uses = np.repeat(text_keys[:-1], np.diff(word_offsets)) | encoded.indices.to_numpy()
+        uses, counts = np.unique(uses, return_counts=True)
+        self._words, self._text_offsets = uses & 0xFFFFFFFF, np.searchsorted(uses, text_keys)
+        self._weights = np.minimum(counts, 1 + _MAX_WORD_SHARE * np.diff(word_offsets)[uses >> 32])
         self._rows, self._word_offsets = _gram_rows(flat_bytes(encoded.dictionary)[0].tobytes().decode() + " ")
-        self.sizes = sums(np.diff(self._word_offsets)[self._words], self._text_offsets)
+        self.sizes = sums(np.diff(self._word_offsets)[self._words] * self._weights, self._text_offsets)
 
     def drop_unused_rows(self) -> np.ndarray:
         """Renumber the table rows that occur from 0, and return their former numbers."""
@@ -94,11 +104,12 @@ class Bags:
     def average(self, by_row: np.ndarray) -> np.ndarray:
         """For one number per table row, the mean over each bag; 0 for an empty one."""
         by_word = sums(by_row[self._rows], self._word_offsets)
-        return sums(by_word[self._words], self._text_offsets) / np.maximum(self.sizes, 1)
+        return sums(by_word[self._words] * self._weights, self._text_offsets) / (self.sizes + _PADDING)
 
     def spread(self, by_text: np.ndarray) -> np.ndarray:
         """The transpose of `average`, which carries a gradient back to the table rows."""
-        by_word = np.bincount(self._words, np.repeat(by_text / np.maximum(self.sizes, 1), np.diff(self._text_offsets)))
+        by_use = np.repeat(by_text / (self.sizes + _PADDING), np.diff(self._text_offsets)) * self._weights
+        by_word = np.bincount(self._words, by_use)
         return np.bincount(self._rows, np.repeat(by_word, np.diff(self._word_offsets)))
 
 
