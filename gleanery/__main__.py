@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args
 
@@ -12,11 +12,11 @@ from gleanery.session import cluster_session, local_session
 _OPTION_READERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job. A job's text, number and date parameters become its options."""
     parser = argparse.ArgumentParser(prog="gleanery", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("data_dir", help="the folder that holds the input tables as <name>.parquet")
@@ -30,9 +30,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, output, cores = JOBS[options.pop("job")], options.pop("output"), options.pop("cores")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, output, cores = jobs[options.pop("job")], options.pop("output"), options.pop("cores")
     result = job(local_session(cores) if cores else cluster_session(), **options)
     if output:
         result.write.parquet(output)
