@@ -7,6 +7,7 @@ loss per node, feature and bin. Only those sums leave the cluster, to have the b
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,9 +55,9 @@ def fit_trees(
     Boosting ends early once a tree finds nothing worth splitting.
     """
     sample = scratch_table(sample.select("label", *(F.col(name).cast("double") for name in features)))
-    shares = [step / _N_BINS for step in range(_N_BINS)]
+    shares = [step / _N_BINS for step in range(_N_BINS + 1)]
     quantiles = sample.agg(*(F.percentile(name, shares) for name in features)).first()
-    limits = [sorted(set(values or [0.0])) for values in quantiles]
+    limits = [[(low + high) / 2 for low, high in pairwise(sorted(set(own or ())))] or [0.0] for own in quantiles]
     bins = [f"size(filter(array({_doubles(tops)}), top -> top < {name}))" for name, tops in zip(features, limits)]
     cells = sample.groupBy(F.expr(f"array({', '.join(bins)}) AS bins")).agg(
         F.count("*").alias("n"), F.count_if("label").alias("n_true")

@@ -55,6 +55,7 @@ class UrlModel:
     trees: BoostedTrees
     suffix_counts: DataFrame
     n_examples: int
+    blocked_share: float
 
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
@@ -89,16 +90,16 @@ def fit_url_model(examples: DataFrame, *, max_examples: int = 100_000, **tree_op
     drawn = distinct.where(lot < max_examples).orderBy(lot, "url").limit(max_examples)
     parts = [column.alias(name) for name, column in _url_parts("url").items()]
     sample = scratch_table(drawn.select("label", F.expr(f"pmod(hash(url), {_N_FOLDS}) AS fold"), *parts))
-    n_examples = sample.count()
+    n_examples, blocked_share = sample.selectExpr("count(*)", "zeroifnull(avg(int(label)))").first()
 
     suffixes = sample.select("label", "fold", F.explode(F.array(*map(_suffix_key, _SUFFIXES))).alias("suffix"))
     counts = F.count("*").alias("n"), F.count_if("label").alias("n_blocked")
     # A training URL sees the statistics of the other folds only, or the trees would read its own label from them.
     for_other_folds = suffixes.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {_N_FOLDS - 1}), fold))"))
     out_of_fold = scratch_table(for_other_folds.groupBy("suffix", "fold").agg(*counts))
-    features = _with_features(sample, out_of_fold, n_examples * (1 - 1 / _N_FOLDS))
+    features = _with_features(sample, out_of_fold, n_examples * (1 - 1 / _N_FOLDS), blocked_share)
     trees = fit_trees(features, _FEATURES, **tree_options)
-    return UrlModel(trees, scratch_table(suffixes.groupBy("suffix").agg(*counts)), n_examples)
+    return UrlModel(trees, scratch_table(suffixes.groupBy("suffix").agg(*counts)), n_examples, blocked_share)
 
 
 def judge_urls(rows: DataFrame, rules: Sequence[Rule], model: UrlModel, url: str = "url") -> DataFrame:
@@ -108,7 +109,7 @@ def judge_urls(rows: DataFrame, rules: Sequence[Rule], model: UrlModel, url: str
     examples blocks nothing.
     """
     ruled = apply_rules(pack(rows, url=or_empty(url)), rules)
-    scored = _with_features(ruled, model.suffix_counts, model.n_examples).withColumn(
+    scored = _with_features(ruled, model.suffix_counts, model.n_examples, model.blocked_share).withColumn(
         "block_probability", model.trees.probability()
     )
     judged = scored.withColumn("verdict", F.expr("coalesce(verdict, IF(block_probability > 0.5, 'block', 'allow'))"))
@@ -124,14 +125,17 @@ def _suffix_key(kind: str) -> Column:
     return F.xxhash64(F.lit(kind), F.expr(_SUFFIXES[kind]))
 
 
-def _with_features(urls: DataFrame, counts: DataFrame, n_examples: float) -> DataFrame:
-    """``counts`` has a few numbers for each suffix of the bounded training sample, and so may be broadcast."""
+def _with_features(urls: DataFrame, counts: DataFrame, n_examples: float, blocked_share: float) -> DataFrame:
+    """A suffix that training saw rarely or never is taken to be blocked as often as any URL.
+
+    ``counts`` has a few numbers for each suffix of the bounded training sample, and so may be broadcast.
+    """
     keys = [name for name in counts.columns if name not in ("n", "n_blocked")]
     for kind in _SUFFIXES:
         found = urls.withColumn("suffix", _suffix_key(kind)).join(F.broadcast(counts), keys, "left")
         urls = found.selectExpr(
             *urls.columns,
-            f"(zeroifnull(n_blocked) + 1) / (zeroifnull(n) + 2) AS {kind}_blocked",
+            f"(zeroifnull(n_blocked) + {2 * blocked_share}D) / (zeroifnull(n) + 2) AS {kind}_blocked",
             f"round(log10((zeroifnull(n) + 1) / {n_examples + 1}D)) AS {kind}_share",
         )
     return urls.withColumns({name: F.expr(sql) for name, sql in _LEXICAL_FEATURES.items()})
