@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.frames import freeze
 from gleanery.operators.keyed import top_per_key
+from gleanery.operators.tables import shuffle_partitions
 
 _VECTORS = "vec_id bigint, dimension int, vector array<double>"
 _FOUND = "query_row bigint, query_id bigint, vec_id bigint, score double"
 _CELLS_AT_ONCE = 1 << 20
 _FIRST_GUESSES = 4
+_BYTES_PER_ROW, _MIN_BLOCK_ROWS = 512, 500
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,8 @@ class VectorIndex:
         if k < 1:
             raise ValueError("k must be at least 1")
         queries = queries.select("row_id", "own_row", "vec_id", "dimension", "vector")
-        n_query_blocks, n_index_blocks = self._block_counts(queries), self._block_counts(self.table)
+        n_query_blocks = self._block_counts(queries, n_tasks=1)
+        n_index_blocks = self._block_counts(self.table, n_tasks=shuffle_partitions(queries))
         quantisers, confidence = self.quantisers, self.confidence
 
         def dealt(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column):
@@ -99,10 +102,12 @@ class VectorIndex:
             "query_id", "rank", "vec_id", "score"
         )
 
-    def _block_counts(self, rows: DataFrame) -> Column:
-        """The number of blocks that these rows need for a row's dimension; null if they have none of it."""
-        counts = rows.groupBy("dimension").count().collect()
-        pairs = [F.lit(part) for size, n in counts for part in (size, ceil(n * (8 * size + 512) / self.block_bytes))]
+    def _block_counts(self, rows: DataFrame, n_tasks: int) -> Column:
+        """The number of blocks for a row's dimension, enough for ``n_tasks`` if possible; null if there is none."""
+        pairs = []
+        for dimension, n_rows in rows.groupBy("dimension").count().collect():
+            needed = ceil(n_rows * (8 * dimension + _BYTES_PER_ROW) / self.block_bytes)
+            pairs += F.lit(dimension), F.lit(max(needed, min(n_tasks, n_rows // _MIN_BLOCK_ROWS)))
         return F.try_element_at(F.create_map(*pairs).cast("map<int, int>"), F.col("dimension"))
 
 
