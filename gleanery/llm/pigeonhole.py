@@ -23,7 +23,7 @@ from gleanery.sources.folders import scratch_table
 # Shuffling one probe takes about as long as verifying so many candidates.
 _PROBE_COST = 300
 _HISTOGRAM_BITS = 13
-_ROWS_AT_ONCE = 2048
+_ROWS_AT_ONCE, _PROBES_AT_ONCE = 2048, 1 << 18
 
 
 def close_links(fingerprints: DataFrame, distance: int, n_parts: int | None = None, tile: int = 1024) -> DataFrame:
@@ -92,13 +92,13 @@ class Layout:
             thresholds = allocate_thresholds(self.costs(fingerprints))
             for part, pieces in enumerate(self.pieces):
                 bits = np.int64(1) << np.concatenate(pieces)
-                values = fingerprints & np.bitwise_or.reduce(bits)
-                yield _visit_batch(part, values, False, fingerprints)
+                mask = np.bitwise_or.reduce(bits)
+                yield _visit_batch(part, fingerprints & mask, False, fingerprints)
                 for radius in range(thresholds[part].max() + 1):
                     flips = np.array([sum(chosen) for chosen in combinations(bits.tolist(), radius)], np.int64)
-                    reaches = thresholds[part] >= radius
-                    probed = (values[reaches, None] ^ flips).ravel()
-                    yield _visit_batch(part, probed, True, fingerprints[reaches].repeat(len(flips)))
+                    probing, step = fingerprints[thresholds[part] >= radius], ceil(_PROBES_AT_ONCE / max(len(flips), 1))
+                    for some in np.split(probing, range(step, len(probing), step)):
+                        yield _visit_batch(part, (some[:, None] & mask ^ flips).ravel(), True, some.repeat(len(flips)))
 
 
 def allocate_thresholds(costs: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ CLASHING = (
 
 def documents(texts, ids=None) -> DataFrame:
     """(doc_id, text) in several partitions, numbered from 0 unless ids are given."""
-    return frame(list(zip(range(len(texts)) if ids is None else ids, texts)), "doc_id BIGINT, text STRING").repartition(3)
+    return frame(list(zip(ids or range(len(texts)), texts)), "doc_id BIGINT, text STRING").repartition(3)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def test_the_job_gives_every_source_its_target_to_within_one_document(spark):
 
 
 @pytest.mark.parametrize(
-    "share, expected", [(1.5, [20, 200, 1445, 0, 0]), (0.1, [20, 60.666667, 30.333333, 0, 0]), (9, [20, 200, 1800, 0, 0])]
+    "share, expected",
+    [(1.5, [20, 200, 1445, 0, 0]), (0.1, [20, 60.666667, 30.333333, 0, 0]), (9, [20, 200, 1800, 0, 0])],
 )
 def test_excess_is_shared_again_until_no_target_is_above_its_cap(share, expected):
     sources = [("a", 10, 5), ("b", 100, 2), ("c", 900, 1), ("d", 0, 7), ("e", 100, None)]

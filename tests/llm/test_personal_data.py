@@ -124,7 +124,8 @@ def test_a_model_of_an_empty_table_still_finds_certain_spans():
 def test_reliabilities_are_recovered_without_labels():
     random = np.random.default_rng(18)
     truth, accuracies = random.choice([-1, 1], 30_000, p=[0.7, 0.3]), np.array([0.95, 0.8, 0.7, 0.55])
-    votes = truth[:, None] * np.where(random.random((30_000, 4)) < accuracies, 1, -1) * (random.random((30_000, 4)) < 0.8)
+    is_right, is_cast = random.random((30_000, 4)) < accuracies, random.random((30_000, 4)) < 0.8
+    votes = truth[:, None] * np.where(is_right, 1, -1) * is_cast
     patterns, of_span, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     posterior, reliabilities = estimate_reliabilities(patterns, counts, np.zeros(len(counts), bool))
     assert reliabilities[:, 1, 2] / 0.8 == pytest.approx(accuracies, abs=0.03)

@@ -34,7 +34,8 @@ def test_each_stage_removes_what_was_planted_and_nothing_else(spark, tmp_path):
     item, original = prose(random, 20), prose(random, 5000)
     # The insult is made up.
     texts = {n: prose(random, 60) + ("" if n % 4 else " you snarglewort") for n in range(240)}
-    texts |= {300: original, 301: original, 302: original + " fin", 310: f"{prose(random, 80)} {item}", 320: None, 321: ""}
+    texts |= {300: original, 301: original, 302: original + " fin", 310: f"{prose(random, 80)} {item}"}
+    texts |= {320: None, 321: ""}
     rows = [(n, text, random.choice(["en", None]), (None, "a", "b")[n % 3], None) for n, text in texts.items()]
     rows += [rows[1], (None, prose(random, 60), None, "a", None)]
     folder = corpus_folder(tmp_path, labels=[(n, int(n % 4 == 0)) for n in range(200)], benchmark=[(1, item)])

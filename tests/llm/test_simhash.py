@@ -56,7 +56,9 @@ def test_fingerprints_of_odd_and_very_long_texts():
     assert [value % 2**64 for value in evaluate(fingerprint, texts)] == list(map(plain_fingerprint, texts))
 
 
-@pytest.mark.parametrize("distance, n_parts, tile", [(4, None, 16), (4, 3, 1024), (3, 2, 16), (6, 9, 64), (0, None, 16)])
+@pytest.mark.parametrize(
+    "distance, n_parts, tile", [(4, None, 16), (4, 3, 1024), (3, 2, 16), (6, 9, 64), (0, None, 16)]
+)
 def test_no_link_is_lost_whatever_the_parts_and_tiles(distance, n_parts, tile):
     random, values = Random(10), [0, 2**64 - 1, 2**63]
     for n in range(700):

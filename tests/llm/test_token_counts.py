@@ -34,7 +34,7 @@ def counts(texts: list) -> list[int]:
 
 def test_the_job_counts_as_the_library_does(spark):
     ids, texts = zip(*supplied("SELECT doc_id, text FROM documents ORDER BY doc_id"))
-    expected = [(n, len(text.encode()), count, count > 1024) for n, text, count in zip(ids, texts, library_counts(texts))]
+    expected = [(key, len(text.encode()), n, n > 1024) for key, text, n in zip(ids, texts, library_counts(texts))]
     assert by_id(document_token_counts(spark, data_folder("sf0.01"))) == expected
 
 
@@ -53,7 +53,8 @@ def test_characters_from_all_over_unicode():
 
 def test_very_long_texts_and_pre_tokens():
     random = Random(20)
-    texts = [prose(random, 500_000), prose(random, 20_000).replace(" ", ""), "a" * 200_001, " " * 99_999 + "x", "=" * 777]
+    texts = [prose(random, 500_000), prose(random, 20_000).replace(" ", "")]
+    texts += ["a" * 200_001, " " * 99_999 + "x", "=" * 777]
     assert counts(texts) == library_counts(texts)
 
 
