@@ -157,7 +157,7 @@ def test_replaying_all_days_at_once_equals_walking_through_them(spark, tmp_path,
     for _ in range(2):
         assert_same_rows(replay_daily_cycle(spark, folder, target), history)
     store = Store(spark, target)
-    assert_same_rows(store.read("prices"), [row[:-1] for row in history])
+    assert_same_rows(store.read("prices").fillna({"origin": "stored"}), history)
     assert dict(store.read("listings").groupBy("url").agg({"date_last_seen": "max"}).collect()) == last_seen
 
 
