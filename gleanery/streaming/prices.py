@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions.urls import strip_query
+from gleanery.operators.keyed import lookup
 from gleanery.operators.stages import Stage
 from gleanery.plans.ads.stored import HORIZON_DAYS
 from gleanery.plans.prices.checks import CHECK_STAGES, logged_checks, readable
@@ -39,7 +40,9 @@ def start_price_changes(
     """
 
     def changes_for(batch: DataFrame, store: Store) -> dict[str, Change]:
-        changes = checkpoint(compare_checks(screen_log(batch, store.read("prices"), stages)))
+        urls = batch.select(strip_query(batch["url"]).alias("url")).distinct()
+        history = lookup(store.read("prices"), urls, ["url"], "left_semi")
+        changes = checkpoint(compare_checks(screen_log(batch, history, stages)))
         return {"price_changes": Append(changes), "prices": Append(changes.select(column_names("prices")))}
 
     return commit_batches(raw_prices, target, "price_changes", changes_for, trigger, {"prices": prices})
