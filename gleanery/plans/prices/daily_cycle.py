@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gleanery.operators.keyed import lookup
 from gleanery.operators.stages import Stage, defaulting
 from gleanery.operators.tables import union_sources
-from gleanery.plans.ads.ingest import new_listings, opening_prices, touch_last_seen
+from gleanery.plans.ads.ingest import listing_changes, new_listings, opening_prices
 from gleanery.plans.ads.stored import HORIZON_DAYS
 from gleanery.plans.ads.validation import ITEM_STAGES, judge_items, rejected_items
 from gleanery.plans.crawl.harvest import Harvest, harvest
@@ -22,7 +22,7 @@ from gleanery.plans.crawl.layouts import LAYOUTS, Layout
 from gleanery.plans.prices.checks import CHECK_STAGES
 from gleanery.plans.prices.tracking import busiest_urls, compare_checks, rejected_checks, screen_checks
 from gleanery.sources.folders import checkpoint
-from gleanery.sources.store import Append, Change, Replace, Store, Upsert
+from gleanery.sources.store import Append, Change, Store, Upsert
 from gleanery.sources.tables import column_names, read_table, spread
 
 
@@ -85,7 +85,7 @@ def _run_days(found: Harvest, store: Store, stages: Mapping[int, Stage]) -> dict
     screened = screen_checks(priced, "is_active")
     changes = compare_checks(screened).selectExpr(*column_names("prices"), "'check' AS origin")
     return {
-        "listings": Replace(touch_last_seen(listings.unionByName(inserted), seen)),
+        "listings": listing_changes(listings, inserted, seen),
         "prices": Append(changes.unionByName(openings.selectExpr("*", "'opening' AS origin"))),
         "rejected_items": rejected_items(judged),
         "rejected_checks": rejected_checks(screened),

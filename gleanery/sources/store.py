@@ -45,7 +45,10 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """The rows join the table. A column that only the old or only the new rows have is null in the others."""
+    """The rows join the table; if it was upserted before, their keys must be new.
+
+    A column that only the old or only the new rows have is null in the others.
+    """
 
     rows: DataFrame
 
@@ -165,7 +168,7 @@ class Store:
         if isinstance(change, Replace):
             return [], [], [change]
         entry, pending = self._entry(table), self._pending(table)
-        keys, rows, partition_by = [], change.rows, ()
+        keys, rows, partition_by = entry["keys"], change.rows, ()
         if isinstance(change, Upsert):
             keys, partition_by = list(change.keys), change.partition_by
             if change.withdrawn is not None and table in self:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.operators.keyed import with_membership
 from gleanery.operators.stages import Stage, accepted
 from gleanery.operators.tables import union_sources
-from gleanery.plans.ads.ingest import opening_prices, starting_tables
+from gleanery.plans.ads.ingest import ROW_KEY, opening_prices, starting_tables
 from gleanery.plans.ads.validation import ITEM_STAGES, REQUIREMENTS, judge_items, rejected_items
 from gleanery.plans.crawl.harvest import harvest
 from gleanery.plans.crawl.layouts import LAYOUTS, Layout, pages_of
@@ -56,11 +56,11 @@ def start_ingest(
             "inline(array(IF(wins, item, stored)))", "date_linked"
         )
         raised = current.withColumn("date_last_seen", F.greatest("date_last_seen", "date_linked")).drop("date_linked")
-        row_key, replaced = ["url", "seq"], ads.where("wins AND stored IS NOT NULL").select("stored.*")
+        replaced = ads.where("wins AND stored IS NOT NULL").select("stored.*")
         remembered = ads.where("stored IS NULL OR is_inserted")
         return {
-            "listings": Upsert(raised, row_key, replaced),
-            "prices": Upsert(opening_prices(ads.where("wins").select("item.*")), row_key, replaced),
+            "listings": Upsert(raised, ROW_KEY, replaced),
+            "prices": Upsert(opening_prices(ads.where("wins").select("item.*")), ROW_KEY, replaced),
             "streamed_urls": Upsert(remembered.select("url", "date_linked", "is_inserted"), ["url"]),
             "rejected_items": rejected_items(judged),
             "skipped_pages": crawl.skipped,

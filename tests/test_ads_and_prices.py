@@ -66,6 +66,7 @@ def test_an_ad_is_inserted_once_with_its_opening_price_despite_a_stop(spark, tar
         assert_same_rows(store.read("prices"), [(11, URL, day(31), 1850), (2, ad_url(2), day(1), 1800)])
         ((seq, _, reason, scraped),) = rows_of(store.read("rejected_items"))
         assert (seq, reason, json.loads(scraped)["price_chf"]) == (10, "bad_price", "auf Anfrage")
+    assert spark.read.parquet(store.folders("listings")[-1]).isEmpty()
 
 
 def test_items_load_without_their_optional_columns_and_only_once(spark, target):

@@ -36,6 +36,15 @@ def test_initial_rows_join_a_table_that_was_begun_without_them(spark, target):
     assert rows_of(Store(spark, target).read("log")) == [("new", 1), ("newer", 2), ("old", 0)]
 
 
+def test_appends_and_upserts_in_turn_rewrite_nothing(spark, target):
+    store = Store(spark, target)
+    for number in range(2):
+        store.commit({"table": Upsert(pairs(("a", number)), ["key"])})
+        store.commit({"table": Append(pairs((f"new {number}", 0)))})
+    assert rows_of(store.read("table")) == [("a", 1), ("new 0", 0), ("new 1", 0)]
+    assert not store.unused_folders()
+
+
 def test_a_failed_commit_changes_no_table(spark, target):
     store = Store(spark, target).commit({"one": Replace(pairs(("a", 1))), "two": Replace(pairs(("a", 1)))})
     failing = spark.range(1).selectExpr("string(raise_error('lost')) AS key", "1 AS value")
