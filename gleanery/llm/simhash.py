@@ -63,10 +63,10 @@ def drop_near_duplicates(
     The smallest key wins and null keys come last. Among equal keys a hash of the text decides, and of rows with the
     same key and text any one stays. Texts are shuffled at most once, by their identity, which no copies can crowd.
     """
-    identity = F.struct(F.isnull(key).alias("is_null"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
-    prints = docs.select(identity.alias("identity"), fingerprint(text, shingle_words).alias("fingerprint"))
-    firsts = _first_of_components(scratch_table(prints), "identity", max_distance)
-    winners = firsts.where("is_first").selectExpr("first AS identity")
+    identity = F.concat_ws(" ", F.xxhash64(text), key)
+    order = F.struct(F.isnull(key), F.col(key).alias("key"), identity.alias("identity")).alias("order")
+    prints = scratch_table(docs.select(order, fingerprint(text, shingle_words).alias("fingerprint")))
+    winners = _first_of_components(prints, "order", max_distance).where("is_first").select("first.identity")
     distinct = first_per_key(pack(docs, identity=identity), ["identity"], ["identity"])
     return unpack(distinct.join(winners, "identity", "left_semi"))
 

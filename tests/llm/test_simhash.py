@@ -19,7 +19,7 @@ from tests.llm.support import (
     supplied,
     with_clashing_columns,
 )
-from tests.support import data_folder, evaluate, frame, rows_of, settings
+from tests.support import data_folder, evaluate, final_plan, frame, rows_of, settings
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -108,7 +108,10 @@ def test_one_row_stays_of_copies_repeated_rows_and_null_keys():
     docs = with_clashing_columns(documents(texts, ids))
     groups = [(5, 4), (4, 4), (4, 4), (None, 4), (4, 4), (None, None), (None, None), (8, 7), (7, 7)]
     assert rows_of(near_duplicate_groups(docs).drop("fingerprint")) == rows_of(groups)
-    kept = drop_near_duplicates(docs).collect()
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = drop_near_duplicates(docs)
+        kept, plan = result.collect(), final_plan(result)
+    assert plan.count("Exchange hashpartitioning(identity") == 2, "one shuffle of the rows, one of the winners"
     assert rows_of([row[:2] for row in kept]) == rows_of([(4, long + " more"), (4, other), (None, third), (7, " ")])
     assert_clashing_columns_kept(kept)
 
