@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.frames import freeze, pack, unpack
 from gleanery.llm.ordering import rank_among, with_totals_before
+from gleanery.operators.tables import evaluated_once
 from gleanery.sources.folders import scratch_table
 
 
@@ -40,7 +41,8 @@ def assign_shards(
     weight = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(1))
     table = freeze(pack(rows, weight=weight, **axes, **tie_keys))
     n_rows, total = table.agg(F.count("*"), F.sum("weight")).first()
-    on_curve = table.withColumn("curve_index", hilbert_index(_quantise(table, list(axes), n_rows, bits), bits))
+    index = hilbert_index(_quantise(table, list(axes), n_rows, bits), bits)
+    on_curve = table.withColumn("curve_index", evaluated_once(index))
     placed = with_totals_before(
         on_curve, ["curve_index", *tie_keys, "row_id"], {"weight_before": F.col("weight"), "place": F.lit(1)}
     ).withColumn("shard", F.expr(f"int(CAST(weight_before AS DECIMAL(20)) * {n_shards} DIV {total or 1})"))
