@@ -57,7 +57,8 @@ def plan_mix(
         }
     )
     rated = lookup(table, targets, ["stratum"], hot=hot_keys(table, ["stratum"]), salt="row_id")
-    laid_out = with_totals_before(rated, ["size", "lot", "row_id"], {"before": F.col("expected")}, by=["stratum"])
+    order = ["size", "lot", "row_id"]
+    laid_out = with_totals_before(rated, order, {"before": F.col("expected")}, by=["stratum"], load="size")
     copies = F.expr("bigint(floor(offset + before + expected) - floor(offset + before))")
     return unpack(laid_out.withColumn("copies", copies), "size", "source_size", "target", "copies")
 

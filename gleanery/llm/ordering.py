@@ -23,17 +23,17 @@ def rank_among(key: Column, key_type: StructType, limits: Sequence[tuple]) -> Co
 
 
 def with_totals_before(
-    table: DataFrame, order: Sequence[str], amounts: Mapping[str, Column], by: Sequence[str] = ()
+    table: DataFrame, order: Sequence[str], amounts: Mapping[str, Column], by: Sequence[str] = (), load: str = "0"
 ) -> DataFrame:
     """Add for each of the ``amounts`` its sum over the earlier rows of the same ``by`` group.
 
     ``table`` is read several times and should be a written table; ``order`` must have no ties within a group.
     The order is cut into one range per shuffle partition. Rows are shuffled once, to their range, and summed
     there; a group that spans several ranges gets the totals of the earlier ones added. The result's partitions
-    are the ranges, each sorted.
+    are the ranges, each sorted. They are balanced both in rows and in the SQL expression ``load``, such as bytes.
     """
     key = F.struct(*by, *order)
-    limits = _range_limits(table.select(*by, *order), shuffle_partitions(table))
+    limits = _range_limits(table.select(key.alias("key"), F.expr(load).alias("load")), shuffle_partitions(table))
     ranged = table.withColumns(
         {"_range": rank_among(key, table.select(*by, *order).schema, limits), "_group": F.struct(*by, F.lit(0))}
     )
@@ -55,8 +55,10 @@ def with_totals_before(
 
 def _range_limits(keys: DataFrame, n_ranges: int) -> list[tuple]:
     """Keys that cut the order into ranges of about equal size. They balance the work and never change a result."""
-    fraction = min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(keys.count(), 1))
-    sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("keys"))
+    n_rows, total = keys.selectExpr("count(*)", "sum(load)").first()
+    share = (1 / max(n_rows, 1) + (F.col("load") / total if total else 1 / max(n_rows, 1))) / 2
+    drawn = keys.where(F.rand(seed=0) < share * _SAMPLES_PER_RANGE * n_ranges)
+    sample = drawn.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     evenly_spaced = F.filter("keys", lambda _, place: (place + 1) % _SAMPLES_PER_RANGE == 0)
     return sample.select(evenly_spaced).first()[0]
 

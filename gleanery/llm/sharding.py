@@ -43,9 +43,10 @@ def assign_shards(
     n_rows, total = table.agg(F.count("*"), F.sum("weight")).first()
     index = hilbert_index(_quantise(table, list(axes), n_rows, bits), bits)
     on_curve = table.withColumn("curve_index", evaluated_once(index))
-    placed = with_totals_before(
-        on_curve, ["curve_index", *tie_keys, "row_id"], {"weight_before": F.col("weight"), "place": F.lit(1)}
-    ).withColumn("shard", F.expr(f"int(CAST(weight_before AS DECIMAL(20)) * {n_shards} DIV {total or 1})"))
+    amounts = {"weight_before": F.col("weight"), "place": F.lit(1)}
+    placed = with_totals_before(on_curve, ["curve_index", *tie_keys, "row_id"], amounts, load="weight").withColumn(
+        "shard", F.expr(f"int(CAST(weight_before AS DECIMAL(20)) * {n_shards} DIV {total or 1})")
+    )
     # At most one row per shard.
     starts = scratch_table(placed.groupBy("shard").agg(F.min("place").alias("first_place")))
     slotted = placed.join(F.broadcast(starts), "shard", "left").withColumn("slot", F.expr("place - first_place"))
