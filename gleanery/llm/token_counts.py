@@ -3,10 +3,14 @@
 A task cuts a batch of texts into pre-tokens and holds the distinct ones as one ragged array of symbols. In every
 step, each sequence merges its own lowest-ranked pair, all sequences at once. A sequence without a known pair is
 done, and its surviving symbols are its tokens. No token list is ever built, and nothing is shuffled.
+
+A long run without spaces holds thousands of different ranks. So that it does not take a step for each, it also
+merges the pairs that are lowest as far around them as any earlier merge could reach, which gives the same tokens.
 """
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,6 +25,7 @@ from gleanery.llm.ragged import flat_bytes, offsets_of, sums, text_chunks
 from gleanery.llm.text import or_empty
 
 _CHUNK_BYTES = 2 << 20
+_LONG_SEQUENCE = 64
 _NO_RANK = np.iinfo(np.int32).max
 _UNKNOWN, _LETTER, _DIGIT, _OTHER, _WHITE = range(5)
 # The endings that the byte-level pre-tokenizer splits off after an apostrophe.
@@ -58,6 +63,7 @@ class MergeTable:
         self.special_strings = sorted((token["content"] for token in tokenizer["added_tokens"]), key=len, reverse=True)
         self._byte_symbols = np.array([ids[character] for character in _byte_characters()], np.int32)
         self._merged = np.array([ids[left + right] for left, right in pairs], np.int32)
+        self._reaches = np.fromiter(_reaches(pairs), np.int32)
         order = np.argsort(keys)
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._ranks = np.append(order, _NO_RANK).astype(np.int32)
@@ -75,7 +81,11 @@ class MergeTable:
             lowest = np.minimum.reduceat(ranks, offsets[:-1])
             is_open = lowest != _NO_RANK
             is_kept = np.repeat(is_open, lengths)
-            places = _without_overlaps(np.flatnonzero(is_kept & (ranks == np.repeat(lowest, lengths))))
+            is_due = is_kept & (ranks == np.repeat(lowest, lengths))
+            if (is_long := lengths > _LONG_SEQUENCE).any():
+                waiting = np.flatnonzero(np.repeat(is_long, lengths) & (ranks != _NO_RANK) & ~is_due)
+                is_due[self._unrivalled(ranks, waiting)] = True
+            places = _without_overlaps(np.flatnonzero(is_due))
             symbols[places] = self._merged[ranks[places]]
             is_kept[places + 1] = False
             is_changed = np.zeros(len(symbols), bool)
@@ -87,6 +97,17 @@ class MergeTable:
             offsets = offsets_of(lengths)
         return counts
 
+    def _unrivalled(self, ranks: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Those of the pairs that come before all others within their reach, by rank and then from the left."""
+        found, distance = [places[:0]], 0
+        while len(places):
+            distance += 1
+            own, before, after = (ranks.take(places + step, mode="clip") for step in (0, -distance, distance))
+            is_first, is_settled = (own < before) & (own <= after), self._reaches[own] <= distance
+            found.append(places[is_first & is_settled])
+            places = places[is_first & ~is_settled]
+        return np.concatenate(found)
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) << 32 | right
         places = np.searchsorted(self._keys, keys)
@@ -149,6 +170,15 @@ def _count(texts: pa.Array, splitter: PreTokenizer, merges: MergeTable) -> np.nd
     return sums(counts, piece_offsets[stretch_offsets]) + np.diff(stretch_offsets) - 1
 
 
+def _reaches(pairs: list[list[str]]) -> Iterator[int]:
+    """For each merge, the bytes of the longest neighbour that could take one of its two symbols away first."""
+    longest_before, longest_after = defaultdict(int), defaultdict(int)
+    for left, right in pairs:
+        longest_before[right] = max(longest_before[right], len(left))
+        longest_after[left] = max(longest_after[left], len(right))
+        yield max(longest_before[left], longest_after[right])
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """In a run such as ``aaaa`` equal pairs overlap; every second one is merged, from the left."""
     is_first = np.diff(places, prepend=-2) != 1

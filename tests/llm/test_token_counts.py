@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 from random import Random
 
@@ -58,6 +59,16 @@ def test_very_long_texts_and_pre_tokens():
     assert counts(texts) == library_counts(texts)
 
 
+@pytest.mark.parametrize("kind", ["[a-z]", "[A-Za-z]+", "[0-9]+", "[-=_*#.]+", r"[^\W\d_a-zA-Z]+"])
+def test_unbroken_runs_of_tokens_of_many_ranks(kind):
+    tokenizer, random = Tokenizer.from_file(str(tokenizer_file())), Random(24)
+    vocabulary = tokenizer.decode_batch([[number] for number in range(tokenizer.get_vocab_size())])
+    tokens = [token for token in vocabulary if re.fullmatch(kind, token)]
+    texts = ["".join(random.choices(tokens, k=n_tokens)) for n_tokens in (100_000, *range(10, 300))]
+    texts += ["".join(token * random.randint(1, 40) for token in random.choices(tokens, k=30)) for _ in range(100)]
+    assert counts(texts) == library_counts(texts)
+
+
 def test_repeated_rows_clashing_columns_and_tables_without_text():
     rows = count_tokens(with_clashing_columns(documents(["a b"] * 2, [None, None])), tokenizer_file()).collect()
     assert [row.n_tokens for row in rows] == [2, 2]
