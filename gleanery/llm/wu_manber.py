@@ -33,11 +33,21 @@ class PatternSet:
         """(start, end, pattern number) of every occurrence, overlapping ones included, in no particular order."""
         blocks = _blocks(text)
         for tables in self._tables:
-            for start, bucket in tables.candidates(blocks):
-                for number in bucket:
-                    pattern = self._data[self._offsets[number] : self._offsets[number + 1]]
-                    if text.startswith(pattern, start):
-                        yield start, start + len(pattern), number
+            buckets = {}
+            for start, first, last in tables.candidates(blocks):
+                if first not in buckets:
+                    buckets[first] = self._by_length(tables.members[first:last])
+                for length, patterns in buckets[first].items():
+                    for number in patterns.get(text[start : start + length], ()):
+                        yield start, start + length, number
+
+    def _by_length(self, bucket: np.ndarray) -> dict[int, dict[bytes, list[int]]]:
+        """A bucket laid out for one comparison per length, since patterns from one template all share a bucket."""
+        lengths = {}
+        for number in bucket.tolist():
+            pattern = self._data[self._offsets[number] : self._offsets[number + 1]]
+            lengths.setdefault(len(pattern), {}).setdefault(pattern, []).append(number)
+        return lengths
 
 
 class _Tables:
@@ -57,8 +67,8 @@ class _Tables:
         order = np.argsort(keys)
         self.keys, self.members = keys[order], members[order]
 
-    def candidates(self, blocks: np.ndarray) -> Iterator[tuple[int, list[int]]]:
-        """Each place at which a pattern may start, with the bucket of patterns to test there."""
+    def candidates(self, blocks: np.ndarray) -> Iterator[list[int]]:
+        """Each place at which a pattern may start, and the bounds in ``members`` of the bucket to test there."""
         n_places = len(blocks) - self.window + 1
         cursors = np.arange(0, n_places, _STRETCH)
         ends = np.minimum(cursors + _STRETCH, n_places)
@@ -67,8 +77,7 @@ class _Tables:
             stops = cursors[shifts == 0]
             keys = self._bucket_keys(blocks, stops)
             firsts, lasts = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, side="right")
-            for start, first, last in np.column_stack([stops, firsts, lasts])[lasts > firsts].tolist():
-                yield start, self.members[first:last].tolist()
+            yield from np.column_stack([stops, firsts, lasts])[lasts > firsts].tolist()
             cursors = cursors + np.maximum(shifts, 1)
             is_running = cursors < ends
             cursors, ends = cursors[is_running], ends[is_running]

@@ -58,6 +58,14 @@ def test_the_search_finds_what_trying_every_place_finds(random, lengths, n_bytes
     assert sorted(PatternSet(pa.array(patterns, pa.binary())).occurrences(text)) == sorted(expected)
 
 
+def test_patterns_from_one_template_are_not_tried_one_by_one():
+    # A billion comparisons would not finish.
+    template = b" the following are multiple choice questions with answers about the topic "
+    patterns = [b"%s%05d " % (template, number) for number in range(50_000)]
+    found = PatternSet(pa.array(patterns)).occurrences(b"".join(patterns[:20_000]) + template)
+    assert sorted(found) == [(n * len(patterns[0]), (n + 1) * len(patterns[0]), n) for n in range(20_000)]
+
+
 def test_the_job_matches_a_plain_search_and_shuffles_no_document(spark):
     texts = supplied("SELECT doc_id, text FROM documents ORDER BY doc_id")
     expected = []
