@@ -8,23 +8,28 @@ distances only for the vectors that, by their bound, could still be among the ne
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.frames import freeze
 from gleanery.operators.keyed import top_per_key
-from gleanery.operators.tables import shuffle_partitions
+from gleanery.sources.folders import Folder, new_folder
 
 _VECTORS = "vec_id bigint, dimension int, vector array<double>"
 _FOUND = "query_row bigint, query_id bigint, vec_id bigint, score double"
+_NEAREST = "query_id bigint, rank int, vec_id bigint, score double"
 _CELLS_AT_ONCE = 1 << 20
 _FIRST_GUESSES = 4
-_BYTES_PER_ROW, _MIN_BLOCK_ROWS = 512, 500
+_BYTES_PER_ROW = 512
+# Cosines are estimated in single precision.
+_ROUNDING_ERROR = 1e-5
 
 
 @dataclass(frozen=True)
@@ -57,9 +62,10 @@ class Quantiser:
 class VectorIndex:
     """A written table of all usable vectors with their codes; see `build_index`.
 
-    A search cuts the table and the queries into blocks of about ``block_bytes``. Each pair of blocks meets in one
-    call, so nothing is broadcast and neither side has to fit anywhere as a whole. ``confidence`` is the width of the
-    error bound in standard deviations; a wider bound reranks more vectors and misses fewer.
+    A search measures the queries and broadcasts them in blocks of about ``block_bytes``, one after the other. Each
+    block costs one scan of the table, which is never shuffled: a task keeps the best rows so far for every query and
+    passes on only those. ``confidence`` is the width of the error bound in standard deviations; a wider bound reranks
+    more vectors and misses fewer.
 
     Results are (query_id, rank, vec_id, score), where the score is the exact Euclidean distance in double precision
     and ties go to the smaller ``vec_id``. A query meets only vectors of its own dimension, and gets all of them if
@@ -82,33 +88,26 @@ class VectorIndex:
     def _search(self, queries: DataFrame, k: int) -> DataFrame:
         if k < 1:
             raise ValueError("k must be at least 1")
-        queries = queries.select("row_id", "own_row", "vec_id", "dimension", "vector")
-        n_query_blocks = self._block_counts(queries, n_tasks=1)
-        n_index_blocks = self._block_counts(self.table, n_tasks=shuffle_partitions(queries))
-        quantisers, confidence = self.quantisers, self.confidence
-
-        def dealt(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column):
-            block = F.pmod(F.hash("row_id"), n_own).alias(own)
-            copies = rows.select("*", block, F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other))
-            return copies.toDF(*copies.columns).groupBy("dimension", "query_block", "index_block")
-
-        def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-            return _search_tile(asked, indexed, quantisers, k, confidence)
-
-        asked = dealt(queries, "query_block", n_query_blocks, "index_block", n_index_blocks)
-        indexed = dealt(self.table, "index_block", n_index_blocks, "query_block", n_query_blocks)
-        found = asked.cogroup(indexed).applyInArrow(search_tile, _FOUND)
-        return top_per_key(found, ["query_row"], ["score", "vec_id"], k, "rank").select(
-            "query_id", "rank", "vec_id", "score"
-        )
-
-    def _block_counts(self, rows: DataFrame, n_tasks: int) -> Column:
-        """The number of blocks for a row's dimension, enough for ``n_tasks`` if possible; null if there is none."""
-        pairs = []
-        for dimension, n_rows in rows.groupBy("dimension").count().collect():
-            needed = ceil(n_rows * (8 * dimension + _BYTES_PER_ROW) / self.block_bytes)
-            pairs += F.lit(dimension), F.lit(max(needed, min(n_tasks, n_rows // _MIN_BLOCK_ROWS)))
-        return F.try_element_at(F.create_map(*pairs).cast("map<int, int>"), F.col("dimension"))
+        spark = queries.sparkSession
+        path = new_folder(spark, "neighbours")
+        Folder(spark, path).make(".")
+        for dimension, block in self._query_blocks(queries):
+            asked = spark.sparkContext.broadcast(block)
+            scan = partial(_scan, asked, self.quantisers[dimension], k, self.confidence)
+            found = self.table.where(F.col("dimension") == dimension).mapInArrow(scan, _FOUND)
+            nearest = top_per_key(found, ["query_row"], ["score", "vec_id"], k, "rank")
+            nearest.drop("query_row").write.parquet(path, mode="append")
+            asked.destroy()
+        return spark.read.schema(_NEAREST).parquet(path)
+
+    def _query_blocks(self, queries: DataFrame) -> Iterator[tuple[int, pa.Table]]:
+        """The queries in blocks of one dimension each, for the dimensions that the index has."""
+        for dimension, n_rows in queries.groupBy("dimension").count().collect():
+            n_blocks = ceil(n_rows * (8 * dimension + _BYTES_PER_ROW) / self.block_bytes)
+            for number in range(n_blocks if dimension in self.quantisers else 0):
+                block = queries.where(f"dimension = {dimension} AND pmod(hash(row_id), {n_blocks}) = {number}")
+                if len(rows := block.select("row_id", "own_row", "vec_id", "vector").toArrow()):
+                    yield dimension, rows
 
 
 def build_index(
@@ -160,58 +159,86 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.asarray(pc.list_flatten(rows["vector"])).reshape(len(rows), -1)
 
 
-def _search_tile(
-    asked: pa.Table, indexed: pa.Table, quantisers: Mapping[int, Quantiser], k: int, confidence: float
-) -> pa.Table:
-    """The ``k`` nearest rows of one index block for each query of one query block."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(asked) and len(indexed):
-        block = _Block(indexed, quantisers[indexed["dimension"][0].as_py()], confidence)
-        queries, own_rows = _matrix(asked), asked["own_row"].to_numpy()
-        step = ceil(_CELLS_AT_ONCE / len(indexed))
-        for start in range(0, len(asked), step):
-            places, ids, scores = block.nearest(queries[start : start + step], own_rows[start : start + step], k)
-            found.append((places + start, ids, scores))
-    places, ids, scores = map(np.concatenate, zip(*found))
-    columns = [asked["row_id"].take(places), asked["vec_id"].take(places), ids, scores]
-    return pa.table(columns, ["query_row", "query_id", "vec_id", "score"])
-
-
-class _Block:
-    """One block of the index, laid out for matrix products."""
-
-    def __init__(self, rows: pa.Table, quantiser: Quantiser, confidence: float):
-        self.quantiser, self.vectors = quantiser, _matrix(rows)
+def _scan(
+    asked: Broadcast, quantiser: Quantiser, k: int, confidence: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The ``k`` nearest rows of one partition of the index for each query of one block."""
+    shortlists = _Shortlists(asked.value, quantiser, k)
+    for batch in filter(len, batches):
+        shortlists.offer(_Codes(_without_spare_copies(batch, k + 1), confidence))
+    yield from shortlists.rows().to_batches()
+
+
+def _without_spare_copies(rows: pa.RecordBatch, n_copies: int) -> pa.RecordBatch:
+    """Of equal vectors, the ``n_copies`` with the smallest ids. The others would lose every tie against these."""
+    rows = rows.sort_by("vec_id")
+    groups = pa.array(map(bytes, _matrix(rows)), pa.large_binary()).dictionary_encode().indices.to_numpy()
+    order = np.argsort(groups, kind="stable")
+    return rows.take(order[_places_in_groups(groups[order]) < n_copies])
+
+
+def _places_in_groups(groups: np.ndarray) -> np.ndarray:
+    """For sorted group numbers, each one's place within its group."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+class _Codes:
+    """Some rows of the index, laid out for matrix products."""
+
+    def __init__(self, rows: pa.RecordBatch, confidence: float):
+        self.vectors = _matrix(rows)
         self.ids, self.row_ids, self.radii = (rows[name].to_numpy() for name in ("vec_id", "row_id", "radius"))
         alignments = rows["alignment"].to_numpy()
         bits = np.unpackbits(np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8)).reshape(len(rows), -1)
         scales = (1 / (sqrt(bits.shape[1]) * alignments))[:, None]
         self.scaled_codes = np.where(bits, scales, -scales)
-        self.errors = confidence * np.sqrt(np.maximum(1 / alignments**2 - 1, 0) / (bits.shape[1] - 1))
-
-    def nearest(self, queries: np.ndarray, own_rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query number, id, distance) of up to ``k`` rows per query."""
-        directions, radii = self.quantiser.rotate(queries)
-        products = 2 * radii[:, None] * self.radii
-        estimates = radii[:, None] ** 2 + self.radii**2 - products * (directions @ self.scaled_codes.T)
-        is_other = own_rows[:, None] != self.row_ids
-        # The best estimates give a distance that k other rows surely reach; only rows that may beat it are reranked.
-        is_chosen = np.ones_like(is_other)
-        if (n_guesses := _FIRST_GUESSES * k) < len(self.ids):
-            guesses = np.argpartition(np.where(is_other, estimates, np.inf), n_guesses, axis=1)[:, :n_guesses]
-            distances = self._distances(queries, np.arange(len(queries)).repeat(n_guesses), guesses.ravel())
-            reached = np.sort(distances.reshape(guesses.shape), axis=1)[:, k - 1]
-            is_chosen = estimates - products * self.errors <= reached[:, None] ** 2 * (1 + 1e-9)
-            np.put_along_axis(is_chosen, guesses, True, axis=1)
-        asking, rows = np.nonzero(is_chosen & is_other)
-        scores = self._distances(queries, asking, rows)
-        order = np.lexsort((self.ids[rows], scores, asking))
-        best = order[np.arange(len(order)) - np.searchsorted(asking, asking) < k]
-        return asking[best], self.ids[rows[best]], scores[best]
-
-    def _distances(self, queries: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        distances, step = np.empty(len(rows)), ceil(_CELLS_AT_ONCE / queries.shape[1])
+        spread = np.sqrt(np.maximum(1 / alignments**2 - 1, 0) / (bits.shape[1] - 1))
+        self.errors = confidence * spread + _ROUNDING_ERROR
+
+    def lower_bounds(self, directions: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """[query, row]: the estimated squared distance less its error bound, for rotated queries."""
+        cosines = directions @ self.scaled_codes.T + self.errors
+        return radii[:, None] ** 2 + self.radii**2 - 2 * radii[:, None] * self.radii * cosines
+
+
+class _Shortlists:
+    """The ``k`` nearest rows so far of each query. The closer they get, the fewer later rows are reranked."""
+
+    def __init__(self, asked: pa.Table, quantiser: Quantiser, k: int):
+        self.asked, self.k = asked, k
+        self.queries, self.own_rows = _matrix(asked), asked["own_row"].to_numpy()
+        self.directions, self.radii = quantiser.rotate(self.queries)
+        # A free place has no score, and so sorts last.
+        self.ids, self.scores = np.zeros((len(asked), k), np.int64), np.full((len(asked), k), np.nan)
+
+    def offer(self, codes: _Codes) -> None:
+        """Rerank those of the rows that, by their bound, may beat the last of a query's list."""
+        step = ceil(_CELLS_AT_ONCE / len(codes.ids))
+        for some in np.split(np.arange(len(self.queries)), range(step, len(self.queries), step)):
+            bounds = codes.lower_bounds(self.directions[some], self.radii[some])
+            is_open = self.own_rows[some, None] != codes.row_ids
+            # Lists with free places would take every row, so they are filled with the most promising ones first.
+            if (n_guesses := _FIRST_GUESSES * self.k) < len(codes.ids) and np.isnan(self.scores[some, -1]).any():
+                is_guess = np.zeros_like(is_open)
+                np.put_along_axis(is_guess, np.argpartition(bounds, n_guesses, axis=1)[:, :n_guesses], True, axis=1)
+                self._rerank(some, codes, is_open & is_guess)
+                is_open &= ~is_guess
+            self._rerank(some, codes, is_open & ~(bounds > self.scores[some, -1:] ** 2 * (1 + 1e-9)))
+
+    def rows(self) -> pa.Table:
+        asking, places = np.nonzero(~np.isnan(self.scores))
+        columns = [self.asked[name].take(asking) for name in ("row_id", "vec_id")]
+        found = [self.ids[asking, places], self.scores[asking, places]]
+        return pa.table(columns + found, ["query_row", "query_id", "vec_id", "score"])
+
+    def _rerank(self, some: np.ndarray, codes: _Codes, is_chosen: np.ndarray) -> None:
+        places, rows = np.nonzero(is_chosen)
+        asking, scores, step = some[places], np.empty(len(rows)), ceil(_CELLS_AT_ONCE / self.queries.shape[1])
         for start in range(0, len(rows), step):
             pairs = slice(start, start + step)
-            distances[pairs] = np.linalg.norm(queries[asking[pairs]] - self.vectors[rows[pairs]], axis=1)
-        return distances
+            scores[pairs] = np.linalg.norm(self.queries[asking[pairs]] - codes.vectors[rows[pairs]], axis=1)
+        asking = np.append(asking, some.repeat(self.k))
+        ids, scores = np.append(codes.ids[rows], self.ids[some]), np.append(scores, self.scores[some])
+        order = np.lexsort((ids, scores, asking))
+        best = order[_places_in_groups(asking[order]) < self.k].reshape(-1, self.k)
+        self.ids[some], self.scores[some] = ids[best], scores[best]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.llm.jobs import nearest_embeddings
 from gleanery.llm.neighbours import Quantiser, build_index
 from tests.llm.support import supplied, with_clashing_columns
-from tests.support import data_folder, frame
+from tests.support import data_folder, frame, settings
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<FLOAT>"
 
@@ -45,6 +45,14 @@ def test_recall_holds_over_many_blocks_with_clusters_and_a_hot_vector():
     assert recall(index.neighbours(F.col("vec_id") % 5 == 0, 10).collect(), vectors, range(0, 3000, 5), 10) >= 0.98
 
 
+@pytest.mark.parametrize("batch_rows", [3, 50, 10_000])
+def test_ties_among_copies_go_to_the_smallest_ids_wherever_batches_end(batch_rows):
+    rows = [(n, [1, 2, 3] if n % 2 else [9, n, 0]) for n in np.random.default_rng(25).permutation(400).tolist()]
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = build_index(frame(rows, VECTORS)).neighbours(F.col("vec_id").isin(3, 200, 399), 4)
+    assert [row.vec_id for row in sorted(found.collect())] == [1, 5, 7, 9, 198, 202, 196, 204, 1, 3, 5, 7]
+
+
 def test_estimates_are_unbiased_and_within_their_bound():
     random = np.random.default_rng(9)
     vectors, queries = random.normal(size=(400, 64)), random.normal(size=(50, 64))
