@@ -1,4 +1,4 @@
-"""Graph traversals as joins. Paths double in length with each pass, so long chains need few passes."""
+"""Graph traversals as joins. Paths at least double in length with each pass, so long chains need few passes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,9 @@ from gleanery.operators.keyed import lookup, with_membership
 from gleanery.operators.tables import union_sources
 from gleanery.sources.folders import checkpoint, scratch_table
 
+# The jumps of one pass share a single shuffle of the known paths, and a single write.
+_JUMPS_PER_PASS = 4
+
 
 def follow_to_end(edges: DataFrame) -> DataFrame:
     """Follow edges (source, target), at most one per source, to a node that has none.
@@ -19,15 +22,22 @@ def follow_to_end(edges: DataFrame) -> DataFrame:
     # If no path of the current lengths ends, no longer one can: what is still open goes in circles.
     while (n_open := known[-1].where("is_open").count()) not in (0, n_open_before):
         paths = union_sources(*(paths.where("NOT is_open") for paths in known[:-1]), known[-1])
-        onward = paths.selectExpr("source AS via", "target", "hops AS more", "is_open")
-        open_paths = known[-1].where("is_open").selectExpr("source", "target AS via", "hops")
-        longer = lookup(open_paths, onward, ["via"], "inner")
-        known.append(scratch_table(longer.selectExpr("source", "target", "hops + more AS hops", "is_open")))
+        longer = known[-1].where("is_open")
+        for _ in range(_JUMPS_PER_PASS):
+            longer = _jump(longer, paths)
+        known.append(scratch_table(longer))
         n_open_before = n_open
     ended = union_sources(*known).where("NOT is_open").select("source", "target", "hops")
     return union_sources(ended, known[-1].where("is_open").select("source"))
 
 
+def _jump(paths: DataFrame, known: DataFrame) -> DataFrame:
+    onward = known.selectExpr("source AS target", "target AS beyond", "hops AS more", "is_open AS goes_on")
+    return lookup(paths, onward, ["target"]).selectExpr(
+        "source", "coalesce(beyond, target) AS target", "hops + coalesce(more, 0) AS hops", "goes_on IS TRUE AS is_open"
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (source, target), each node with the lowest node of its component.
 
@@ -56,17 +66,44 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 def shortest_depths(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Every node that each root reaches, with the least number of edges, in many separate graphs at once.
 
-    Takes roots (graph, root) and edges (graph, source, target), and returns (graph, root, node, depth). Depths are
-    relaxed along the edges and along ever longer shortcuts over stretches without a fork, until none improves.
+    Takes roots (graph, root) and edges (graph, source, target), and returns (graph, root, node, depth). A node with
+    just one way in lies at a fixed distance behind a junction: a root, or a node with none or several ways in. So only
+    the junctions are searched, and the nodes behind them are attached at the end.
     """
-    edges = checkpoint(edges.where("source != target").selectExpr("graph", "source AS node", "target").distinct())
-    degrees = edges.groupBy("graph", "node").agg(F.expr("count(*) = 1 AS is_only_way"))
-    longest = scratch_table(lookup(edges.selectExpr("*", "1L AS length"), degrees, ["graph", "node"]))
-    steps, n_edges = [longest], longest.count()
-    reached = roots.selectExpr("graph", "root", "root AS node", "0L AS depth").distinct()
+    edges = edges.where("source != target").selectExpr("graph", "target AS node", "source")
+    # Being a root is one more way in, which has no source.
+    ways = scratch_table(union_sources(edges, roots.selectExpr("graph", "root AS node")).distinct())
+    behind = scratch_table(_behind_junctions(ways))
+    crossings = lookup(ways.where("source IS NOT NULL"), behind, ["graph", "node"], "left_anti")
+    links = lookup(crossings, behind.withColumnRenamed("node", "source"), ["graph", "source"]).selectExpr(
+        "graph", "coalesce(junction, source) AS node", "node AS target", "coalesce(hops, 0) + 1 AS length"
+    )
+    junctions = _search(ways.where("source IS NULL"), links.where("node != target"))
+    attached = lookup(behind, junctions.withColumnRenamed("node", "junction"), ["graph", "junction"], "inner")
+    return junctions.unionByName(attached.selectExpr("graph", "root", "node", "depth + hops AS depth"))
+
+
+def _behind_junctions(ways: DataFrame) -> DataFrame:
+    """(graph, node, junction, hops) for the nodes with one way in. A ring that nothing enters has a null junction."""
+    only_ways = (
+        ways.groupBy("graph", "node")
+        .agg(F.expr("IF(count(*) = 1, min(source), NULL) AS before"))
+        .where("before IS NOT NULL")
+    )
+    backwards = only_ways.selectExpr("struct(graph, node) AS source", "struct(graph, before AS node) AS target")
+    return follow_to_end(backwards).selectExpr("source.*", "target.node AS junction", "hops")
+
+
+def _search(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Relax depths along the links and ever longer shortcuts over stretches without a fork, until none improves."""
+    links = checkpoint(links.groupBy("graph", "node", "target").agg(F.expr("min(length) AS length")))
+    degrees = links.groupBy("graph", "node").agg(F.expr("count(*) = 1 AS is_only_way"))
+    longest = scratch_table(lookup(links, degrees, ["graph", "node"]))
+    steps, n_links = [longest], longest.count()
+    reached = roots.selectExpr("graph", "node AS root", "node", "0L AS depth")
     while True:
         found = _relax(reached, union_sources(*steps))
-        lengthens = 2 ** len(steps) <= n_edges
+        lengthens = 2 ** len(steps) <= n_links
         # Depths and shortcuts do not depend on each other, so one job writes both.
         written = scratch_table(union_sources(found, _lengthen(longest)) if lengthens else found)
         reached = written.where("depth IS NOT NULL").select("graph", "root", "node", "depth")

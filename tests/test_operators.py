@@ -119,6 +119,20 @@ def test_depths_equal_a_breadth_first_search():
     assert_same_rows(result, expected)
 
 
+def test_depths_hold_where_branches_rings_and_roots_meet():
+    rng = random.Random(8)
+    graphs = {number: [(rng.randrange(14), rng.randrange(14)) for _ in range(8 + number)] for number in range(20)}
+    # A ring that nothing enters, but whose tail joins the root's chain.
+    graphs[20] = [(0, 1), (1, 2), (2, 3), (20, 21), (21, 22), (22, 20), (21, 23), (23, 2)]
+    # Every node of this chain has a second way in.
+    graphs[21] = [*itertools.pairwise(range(40)), *((100 + node, node) for node in range(40))]
+    roots = list(itertools.product(graphs, (0, 5)))
+    edges = [(graph, *edge) for graph, own in graphs.items() for edge in own]
+    result = shortest_depths(frame(roots, "graph INT, root INT"), frame(edges, "graph INT, source INT, target INT"))
+    expected = [(graph, root, *found) for graph, root in roots for found in depths_from(root, graphs[graph]).items()]
+    assert_same_rows(result, expected)
+
+
 def edit_distance(left: str, right: str) -> int:
     costs = list(range(len(right) + 1))
     for row, letter in enumerate(left, 1):
