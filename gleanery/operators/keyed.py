@@ -44,7 +44,8 @@ def lookup(
     """
     left = rows.withColumn("_key_hash", F.xxhash64(*keys))
     # Equal values hash alike only in one type. A value that the rows' type cannot hold has no partner anyway.
-    right = table.withColumn("_key_hash", F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)))
+    types = rows.schema.toNullable()
+    right = table.withColumn("_key_hash", F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys)))
     if not hot:
         return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
     is_hot = f"_key_hash IN ({', '.join(map(str, hot))})"
