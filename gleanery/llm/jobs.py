@@ -7,7 +7,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.llm.conversation_repair import repair_conversations, repair_report
 from gleanery.llm.decontamination import find_contamination
+from gleanery.llm.embedding_duplicates import duplicate_groups
+from gleanery.llm.hard_negatives import mine_hard_negatives
 from gleanery.llm.mixing import cycling_weights, plan_mix
 from gleanery.llm.neighbours import build_index
 from gleanery.llm.personal_data import find_personal_data, fit_span_model
@@ -125,6 +128,22 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, data_dir: str, min_cosine: float = 0.9) -> DataFrame:
+    """Give each embedding its number of near duplicates and the smallest id in its group, which is the one to keep."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return duplicate_groups(vectors, min_cosine=min_cosine).drop("embedding")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Mine training triples for the embeddings whose id is a multiple of ``anchor_every``."""
+    return mine_hard_negatives(read(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each conversation's faults and the cheapest edits that put its roles in order."""
+    return repair_report(repair_conversations(read(spark, data_dir, "conversations")))
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> SubwordModel:
     """The toxicity model, trained without the held-out labels."""
     return fit_toxicity(docs, labels.where(~_is_held_out()))
@@ -177,5 +196,8 @@ JOBS = {
         document_token_counts,
         secret_spans,
         document_shards,
+        embedding_groups,
+        hard_negatives,
+        conversation_repairs,
     )
 }
