@@ -6,10 +6,10 @@ Spark cuts each page into tags and text. Balancing the tags is the only step tha
 """
 
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
+from hashlib import sha256
 from html import escape, unescape
 from html.entities import html5
-from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -54,8 +54,8 @@ _JAVA_NAME_LENGTH, _JAVA_ATTRIBUTES, _JAVA_DEPTH = 1000, 10_000, 5000
 # `_MARKUP` matches tags, comments and whole raw-text elements. Its quantifiers are possessive, so that no page can
 # make it backtrack, and a tag that the end of the page cuts off is matched without its bracket.
 _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
-_RAW_ELEMENT = rf"(?=[stinx])({'|'.join(_RAW_TEXT)})(?=[\s/>]){_TAG_BODY}(?<!/)>[^<]*+(?:<(?!/\1[\s/>])[^<]*+)*+"
-_MARKUP = rf"(?is)<(?:/\w++>|{_RAW_ELEMENT}|/?[a-z]{_TAG_BODY}>?|!--(?:-?>|.*?(?:--!?>|\z))|[!?/][^>]*+>?)"
+_RAW_ELEMENT = rf"(?=[stinx])({'|'.join(_RAW_TEXT)})(?=[\s/>]){_TAG_BODY}>[^<]*+(?:<(?!/\1[\s/>])[^<]*+)*+"
+_MARKUP = rf"(?is)<(?:/\w++>|{_RAW_ELEMENT}|/?[a-z]{_TAG_BODY}>?|!--(?:-?>|.*?(?:--!?>|(?!.)))|[!?/][^>]*+>?)"
 _PROLOGUE = re.compile(rf"(?ai)\ufeff?(?:\s|\0<!(?:doctype|--)[^\0]*\0)*+(?:\0<html(?=[\s>])([^\0]*)>\0\s*)?")
 _TAG = re.compile(rf"(?as)<(/?)([a-zA-Z][^\s/>]*+)({_TAG_BODY})(>?)(.*)")
 _ATTRIBUTE = re.compile(r"""(?a)([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -88,10 +88,8 @@ def page_fault(document: Column) -> Column:
 
 def _to_xml(marked, read_markup):
     prologue = _PROLOGUE.match(marked)
-    pieces = marked[prologue.end() :].split("\0")
-    texts = escape(_decode("\0".join(pieces[::2])), quote=False).split("\0")
     try:
-        xml = _Balancer(_attributes(prologue[1] or "")).write(zip(["</>", *pieces[1::2]], texts), read_markup)
+        xml = _Balancer(_attributes(prologue[1] or ""), _pieces(marked[prologue.end() :])).write(read_markup)
     except _BeyondXml as reason:
         return f'<fault reason="{reason}"/>'
     # Control characters survive as numeric codes in XML 1.1; U+FFFE and U+FFFF become U+FFFD.
@@ -99,6 +97,12 @@ def _to_xml(marked, read_markup):
     return '<?xml version="1.1"?>' + xml if n_controls else xml
 
 
+def _pieces(marked):
+    """Each markup with the text that follows it, last first."""
+    parts = marked.split("\0")
+    return list(zip(["</>", *parts[1::2]], escape(_decode("\0".join(parts[::2])), quote=False).split("\0")))[::-1]
+
+
 def _decode(text, in_attribute=False):
     """Decode entities. In an attribute, a query such as ``?a=1&copy=2`` holds none."""
 
@@ -112,19 +116,20 @@ def _decode(text, in_attribute=False):
 
 
 def _xml_name(name):
-    if len(name := _NOT_IN_NAME.sub("_", name.lower())) > _JAVA_NAME_LENGTH:
-        raise _BeyondXml("name_too_long")
-    return name
+    name = _NOT_IN_NAME.sub("_", name.lower())
+    return name if len(name) <= _JAVA_NAME_LENGTH else f"_{sha256(name.encode()).hexdigest()}"
 
 
 def _attributes(tag_body):
     attributes = {}
     for key, *value in _ATTRIBUTE.findall(tag_body):
-        text = escape(_decode("".join(value), in_attribute=True))
-        attributes.setdefault(_xml_name(key), text.replace("\n", "&#10;").replace("\t", "&#9;"))
+        attributes.setdefault(_xml_name(key), escape(_decode("".join(value), in_attribute=True)))
+    # One missing quote can turn inlined data into a host of bare names, which then share an attribute.
+    if len(attributes) > _JAVA_ATTRIBUTES:
+        attributes = {key: value for key, value in attributes.items() if value} | {"_names": " ".join(attributes)}
     if len(attributes) > _JAVA_ATTRIBUTES:
         raise _BeyondXml("too_many_attributes")
-    return "".join(f' {key}="{value}"' for key, value in attributes.items())
+    return "".join(f' {key}="{text}"' for key, text in attributes.items()).replace("\n", "&#10;").replace("\t", "&#9;")
 
 
 def _read_markup(markup):
@@ -137,27 +142,25 @@ def _read_markup(markup):
     if is_end:
         return (_Balancer.self_closed, name, "<br>") if name == "br" else (_Balancer.end, name, f"</{name}>")
     xml = f"<{name}{_attributes(body)}>"
-    if name in _RAW_TEXT and not body.endswith("/"):
-        content = _decode(content) if name in ("title", "textarea") else content
-        return _Balancer.leaf, name, f"{xml}{escape(content, quote=False)}</{name}>"
-    if name == "template":
-        return _Balancer.template, name, xml
-    return _Balancer.self_closed if name in _VOID or body.endswith("/") else _Balancer.start, name, xml
+    if name in _RAW_TEXT:
+        return partial(_Balancer.raw, content=content, has_slash=body.endswith("/")), name, xml
+    opening = _Balancer.self_closed if name in _VOID or body.endswith("/") else _Balancer.start
+    return _Balancer.template if name == "template" else opening, name, xml
 
 
 class _Balancer:
     """Balances a stream of tags while it writes them out."""
 
-    def __init__(self, attributes):
+    def __init__(self, attributes, pieces):
         # The open elements, and where their start tags are in the output.
         self.names, self.starts, self.out = ["html", "head"], [0, 1], [f"<html{attributes}>", "<head>"]
         # Formatting elements cut short by the end of a block; they continue in the next one.
         self.carried = []
-
-    def write(self, pieces, read_markup):
-        """``pieces`` gives each markup with the text that follows it."""
         self.pieces = pieces
-        for markup, self.text in pieces:
+
+    def write(self, read_markup):
+        while self.pieces:
+            markup, self.text = self.pieces.pop()
             action, name, xml = read_markup(markup)
             action(self, name, xml)
             if self.text:
@@ -170,12 +173,20 @@ class _Balancer:
             self._enter_body()
         self.out.append(xml)
 
+    def raw(self, name, xml, content, has_slash):
+        if has_slash and ("svg" in self.names or "math" in self.names):
+            # The element is empty after all. Its like are closed too, so that the rest is cut anew only once.
+            rest, content = re.sub(rf"(?i)(<{name}(?:\s[^<>]*)?)/>", rf"\1></{name}>", content), ""
+            self.pieces += _pieces(re.sub(_MARKUP, "\0\\g<0>\0", rest, flags=re.ASCII))
+        text = _decode(content) if name in ("title", "textarea") else content
+        self.leaf(name, f"{xml}{escape(text, quote=False)}</{name}>")
+
     def template(self, name, xml):
         """A template's content is no part of the page."""
         self.out.append(f"{xml}</{name}>")
         n_open = 1
         while n_open:
-            markup, self.text = next(self.pieces, (f"</{name}>", ""))
+            markup, self.text = self.pieces.pop() if self.pieces else (f"</{name}>", "")
             if (tag := _TAG.match(markup)) and tag[2].lower() == name:
                 n_open += -1 if tag[1] else 1
 
@@ -204,18 +215,12 @@ class _Balancer:
 
     def self_closed(self, name, xml):
         """Only in SVG and MathML does the slash end an element."""
-        is_empty = name in _VOID or name in ("svg", "math") or "svg" in self.names or "math" in self.names
-        if name in _RAW_TEXT and not is_empty:
-            inside = takewhile(lambda piece: not piece[0].lower().startswith(f"</{name}"), self._following())
-            self.leaf(name, xml + self.text + "".join(escape(tag) + text for tag, text in inside) + f"</{name}>")
-            return
         self.start(name, xml)
-        if is_empty and self.names[-1] == name:
+        if self.names[-1] == name and (name in _VOID or "svg" in self.names or "math" in self.names):
             self._pop_to(len(self.names) - 1)
 
     def end(self, name, xml):
-        names = self.names
-        if names[-1] == name:
+        if (names := self.names)[-1] == name:
             names.pop()
             start = self.starts.pop()
             self.out.append(xml)
@@ -228,11 +233,6 @@ class _Balancer:
             if name == "p":
                 self.leaf("p", "<p></p>")
 
-    def _following(self):
-        for markup, self.text in self.pieces:
-            yield markup, self.text
-        self.text = ""
-
     def _write_text(self, text):
         if self.names[-1] not in _SPECIAL_TEXT_PARENTS or text.strip(" \t\n\f"):
             if self.names[-1] == "head":

@@ -30,12 +30,17 @@ class Timeline:
     chunk: str
 
 
-def slice_of(rows: DataFrame, position: str) -> str:
+def slice_limits(position: str) -> str:
+    """The SQL aggregate that `slice_of` needs, for callers that pass over the rows anyway."""
+    return f"percentile_approx({position}, array{_QUANTILES}, 2000)"
+
+
+def slice_of(rows: DataFrame, position: str, limits: Sequence[int] | None = None) -> str:
     """SQL that cuts the integer expression ``position`` into many slices per shuffle partition.
 
     The width follows the approximate quantiles, so that neither gaps nor far outliers crowd rows into one slice.
     """
-    limits = rows.selectExpr(f"percentile_approx({position}, array{_QUANTILES}, 2000)").first()[0]
+    limits = limits or rows.selectExpr(slice_limits(position)).first()[0]
     if limits is None:
         return "0"
     n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)

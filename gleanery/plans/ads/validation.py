@@ -9,6 +9,7 @@ from gleanery.functions.text import blank_to_null
 from gleanery.operators.stages import Stage, Step, accepted, apply_stages, cleaning, defaulting, rejected, requiring
 from gleanery.plans.ads.extraction import read_ad_pages
 from gleanery.plans.crawl.layouts import LAYOUTS, Layout
+from gleanery.plans.crawl.skipping import listing_skipped
 from gleanery.sources.store import Replace, Store, Upsert
 from gleanery.sources.tables import column_names, read_pages, read_table
 
@@ -55,11 +56,12 @@ def rejected_items(judged: DataFrame) -> Upsert:
     return Upsert(rejected(judged).selectExpr("seq", "url", "reject_reason", "to_json(scraped) AS scraped"), ["seq"])
 
 
-def rejected_pages(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def rejected_pages(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS, target: str | None = None) -> DataFrame:
     """The ad pages that give no valid item, with all that a later attempt needs. Only their HTML is shuffled."""
     items = read_ad_pages(pages.selectExpr("*", "struct(run_id, request_url, canton, html) AS page"), layouts)
-    columns = ("seq", "portal", "url", "date_scraped AS fetch_date", "reject_reason", BAD_TEXT, "page.*")
-    return rejected(judge_items(items)).selectExpr(*columns).dropDuplicates(["seq"])
+    columns = ("seq", "portal", "url", "date_scraped AS fetch_date", "reject_reason", BAD_TEXT, "page.*", "skipped")
+    faulty = rejected(judge_items(items)).selectExpr(*columns).dropDuplicates(["seq"])
+    return listing_skipped(faulty, target).drop("skipped")
 
 
 def validate_listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,6 @@ def export_item_feed(spark: SparkSession, data_dir: str, target: str | None = No
 
 def quarantine_ad_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Put ad pages that give no valid listing into the table ``quarantined_pages``. Returns it without HTML."""
-    change = Upsert(rejected_pages(read_pages(spark, data_dir)), ["seq"])
+    change = Upsert(rejected_pages(read_pages(spark, data_dir), target=target), ["seq"])
     quarantine = Store(spark, target).commit({"quarantined_pages": change}).read("quarantined_pages")
     return quarantine.select("seq", "portal", "url", "fetch_date", "reject_reason", "bad_text")

@@ -7,8 +7,15 @@ from gleanery.functions.urls import url_host
 from gleanery.operators.keyed import with_membership
 from gleanery.operators.sequences import with_previous
 from gleanery.plans.crawl.archive import fetch_timeline
-from gleanery.plans.crawl.layouts import LAYOUT_A
-from gleanery.plans.crawl.result_pages import ad_links, numbered_pages, parse_results
+from gleanery.plans.crawl.layouts import LAYOUT_A, LAYOUTS
+from gleanery.plans.crawl.result_pages import (
+    ad_links,
+    numbered_pages,
+    parse_results,
+    with_pager_check,
+    with_result_columns,
+)
+from gleanery.plans.crawl.skipping import read_documents
 from gleanery.sources.tables import read_pages, read_table
 
 # The pause that a polite fetcher leaves between two requests to one host.
@@ -52,6 +59,19 @@ def fetch_gaps(pages: DataFrame, delay_ms: int = FETCH_DELAY_MS) -> DataFrame:
     )
 
 
+def page_losses(pages: DataFrame) -> DataFrame:
+    """The fetches that no job can use in full, with a ``reason`` that tells failed fetches from faulty pages."""
+    missing = "CASE WHEN html IS NULL THEN 'fetch_failed' WHEN html = '' THEN 'empty_page' END AS missing"
+    parsed = with_pager_check(with_result_columns(read_documents(pages.selectExpr("*", missing)), LAYOUTS))
+    reason = "explode(array_compact(array(nvl(missing, skipped.reason)))) AS reason"
+    return parsed.selectExpr("seq", "run_id", "portal", "kind", "url", reason).distinct()
+
+
+def unreadable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fetches that failed, came back empty, are beyond repair or show an absurd pager."""
+    return page_losses(read_pages(spark, data_dir))
+
+
 def ad_sighting_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell known links from new ones, and record when and how often result pages showed each."""
     return sighting_summary(read_pages(spark, data_dir), read_table(spark, data_dir, "listings"))

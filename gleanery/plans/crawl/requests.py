@@ -11,9 +11,17 @@ from gleanery.operators.sketches import bloom_filter, with_bloom_test
 from gleanery.operators.tables import union_sources
 from gleanery.plans.ads.stored import known_urls
 from gleanery.plans.crawl.layouts import LAYOUTS, Layout, pages_of, per_portal
-from gleanery.plans.crawl.result_pages import RESULT_KINDS, ad_links, next_pages, numbered_pages, parse_results
+from gleanery.plans.crawl.result_pages import (
+    RESULT_KINDS,
+    ad_links,
+    next_pages,
+    numbered_pages,
+    parse_results,
+    with_pager_check,
+)
+from gleanery.plans.crawl.skipping import skipped_pages
 from gleanery.sources.folders import checkpoint
-from gleanery.sources.store import Append, Replace, Store
+from gleanery.sources.store import Append, Change, Replace, Store
 from gleanery.sources.tables import read_table, spread
 
 SEARCH_CONTEXT = ("start_url", "page_template", "canton")
@@ -73,31 +81,35 @@ def seen_links(links: DataFrame, listings: DataFrame) -> DataFrame:
     return lookup(links, known_urls(listings).toDF("link_key"), ["link_key"], "left_semi")
 
 
-def next_requests(
-    pages: DataFrame, listings: DataFrame, portals: DataFrame, layouts: Sequence[Layout] = LAYOUTS
-) -> DataFrame:
-    """The unknown ads and further result pages that result pages lead to, on their domain and once per run."""
-    results = checkpoint(parse_results(pages, layouts))
+def wanted_requests(results: DataFrame, listings: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """Each unknown ad and further result page that a page of `parse_results`, its ``source_seq``, leads to."""
     origin = ("run_id", "portal", "canton", "seq AS source_seq")
     wanted = union_sources(
         new_links(ad_links(results, layouts), listings).selectExpr(*origin, "link_url AS request_url", "'ad' AS kind"),
         numbered_pages(results).selectExpr(*origin, "request_url", "'results' AS kind"),
         next_pages(results).selectExpr(*origin, "next_url AS request_url", "'results' AS kind"),
     )
+    return with_request_key(wanted)
+
+
+def next_requests(
+    results: DataFrame, listings: DataFrame, portals: DataFrame, layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
+    """The `wanted_requests` that stay on their portal's domain, once per run."""
     keys = ["run_id", "portal", "request_key"]
     # Requests with one key have one host, so the domain can be checked on the few that remain.
-    distinct = first_per_key(with_request_key(wanted), keys, ["source_seq", "request_url", "kind"])
+    distinct = first_per_key(wanted_requests(results, listings, layouts), keys, ["source_seq", "request_url", "kind"])
     allowed = with_domain_check(distinct, portals).where("allowed")
     return allowed.select(*keys, "request_url", "kind", "canton", "source_seq")
 
 
-def publish_plan(plan: DataFrame, runs: DataFrame, target: str | None = None) -> Store:
+def publish_plan(plan: DataFrame, runs: DataFrame, target: str | None = None, **others: Change) -> Store:
     """Make ``plan`` the only requests of the ``runs``, in plain Parquet files that any reader can take as they are."""
     store = Store(plan.sparkSession, target)
     if "requests" not in store or lookup(store.read("requests"), runs, ["run_id"], "left_semi").isEmpty():
-        return store.commit({"requests": Append(plan)})
-    others = lookup(store.read("requests"), runs, ["run_id"], "left_anti")
-    return store.commit({"requests": Replace(plan.unionByName(others))})
+        return store.commit({"requests": Append(plan), **others})
+    other_runs = lookup(store.read("requests"), runs, ["run_id"], "left_anti")
+    return store.commit({"requests": Replace(plan.unionByName(other_runs)), **others})
 
 
 def failed_requests(pages: DataFrame) -> DataFrame:
@@ -140,7 +152,9 @@ def plan_next_requests(spark: SparkSession, data_dir: str, target: str | None =
     listings, portals = (read_table(spark, data_dir, table) for table in ("listings", "portals"))
     pages = read_table(spark, data_dir, "fetched_pages")
     runs = pages_of(pages, LAYOUTS, *RESULT_KINDS).select("run_id").distinct()
-    return publish_plan(next_requests(spread(pages), listings, portals), runs, target).read("requests")
+    results = checkpoint(with_pager_check(parse_results(spread(pages))))
+    plan = next_requests(results, listings, portals)
+    return publish_plan(plan, runs, target, skipped_pages=skipped_pages(results)).read("requests")
 
 
 def retry_failed_fetches(

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from gleanery.functions.parsing import lenient_int
 from gleanery.functions.urls import resolve_url
 from gleanery.functions.xpath import all_nodes
-from gleanery.operators.selectors import with_document
 from gleanery.plans.crawl.layouts import LAYOUT_A, LAYOUT_B, LAYOUTS, Layout, pages_of, per_portal
+from gleanery.plans.crawl.skipping import listing_skipped, read_documents, skipped_for
 from gleanery.sources.tables import read_pages
 
 RESULT_KINDS = ("start", "results")
+# No search has more result pages. A pager that claims more shows some other number, such as an id or a count of ads.
+MAX_PAGES = 1_000_000
 
-_PAGES_PER_BLOCK, _MAX_PAGES = 10_000, 10**9
+_PAGES_PER_BLOCK = 10_000
 
 
 def with_result_columns(documents: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -43,9 +45,9 @@ def with_result_columns(documents: DataFrame, layouts: Sequence[Layout]) -> Data
 
 def read_result_pages(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """The result pages, row for row, with their search context and `with_result_columns` for their HTML."""
-    results = with_result_columns(with_document(pages_of(pages, layouts, *RESULT_KINDS)), layouts)
+    results = with_result_columns(read_documents(pages_of(pages, layouts, *RESULT_KINDS)), layouts)
     context = ("seq", "run_id", "portal", "page_template", "canton", "page_url", "date")
-    return results.select(*context, "hrefs", "base_url", "page_count", "next_href")
+    return results.select(*context, "hrefs", "base_url", "page_count", "next_href", "skipped")
 
 
 def parse_results(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -68,18 +70,23 @@ def sightings(results: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFr
     return ad_links(results, layouts).selectExpr("link_key AS url", "date")
 
 
-def numbered_pages(results: DataFrame) -> DataFrame:
+def with_pager_check(results: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Mark the pages of `parse_results` as ``skipped`` whose pager is too long for `numbered_pages`."""
+    reason = F.when(lenient_int(results["page_count"]) > max_pages, "absurd_pager")
+    return results.withColumn("skipped", F.coalesce("skipped", skipped_for(results["page_url"], reason)))
+
+
+def numbered_pages(results: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """For each first page of `parse_results` with a pager, the ``request_url`` of every ``page_no`` from 2 on.
 
-    A pager that claims over a billion pages cannot be followed, and fails the job with the ``seq`` of its page.
+    A pager that claims over ``max_pages`` gives no rows and affects no other page; `with_pager_check` reports it.
     """
     counted = results.where("page_template IS NOT NULL").select(
         "seq", "run_id", "portal", "canton", "page_template", lenient_int(results["page_count"]).alias("n_pages")
     )
-    # Going through blocks keeps an absurd page count out of a single array and a single task.
-    refusal = "raise_error(format_string('the pager of the page with seq %d claims %d pages', seq, n_pages))"
-    lows = f"sequence(2L, IF(n_pages > {_MAX_PAGES}, {refusal}, n_pages), {_PAGES_PER_BLOCK})"
-    blocks = counted.where("n_pages >= 2").selectExpr("*", f"explode({lows}) AS low")
+    # Going through blocks keeps a long pager out of a single array and a single task.
+    lows = f"sequence(2L, n_pages, {_PAGES_PER_BLOCK})"
+    blocks = counted.where(f"n_pages BETWEEN 2 AND {max_pages}").selectExpr("*", f"explode({lows}) AS low")
     numbered = blocks.repartition("seq", "low").selectExpr(
         "*", f"explode(sequence(low, least(low + {_PAGES_PER_BLOCK - 1}, n_pages))) AS page_no"
     )
@@ -94,18 +101,20 @@ def next_pages(results: DataFrame) -> DataFrame:
     return results.where("next_href IS NOT NULL").select("seq", "run_id", "portal", "canton", "page_url", next_url)
 
 
-def extract_result_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_result_links(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """List every link on both portals' result pages, absolute and with the key under which its ad is stored."""
-    links = ad_links(parse_results(read_pages(spark, data_dir)))
+    links = ad_links(listing_skipped(parse_results(read_pages(spark, data_dir)), target))
     return links.select("seq", "link_no", "portal", "page_url", "link_url", "link_key")
 
 
-def expand_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def expand_result_pages(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_pages: int = MAX_PAGES
+) -> DataFrame:
     """Request pages 2 to N of every search on portal a, N being the last number in the first page's pager."""
-    first_pages = read_pages(spark, data_dir).where("kind = 'start'")
-    return numbered_pages(parse_results(first_pages, [LAYOUT_A])).drop("portal")
+    first_pages = parse_results(read_pages(spark, data_dir).where("kind = 'start'"), [LAYOUT_A])
+    return numbered_pages(listing_skipped(with_pager_check(first_pages, max_pages), target), max_pages).drop("portal")
 
 
-def next_page_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_page_edges(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Find the page that each result page of portal b names as its next one, even if that leads backwards."""
-    return next_pages(parse_results(read_pages(spark, data_dir), [LAYOUT_B])).drop("portal")
+    return next_pages(listing_skipped(parse_results(read_pages(spark, data_dir), [LAYOUT_B]), target)).drop("portal")

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gleanery.functions.parsing import lenient_int
 from gleanery.functions.text import blank_to_null, trim_currency
 from gleanery.functions.urls import strip_query
-from gleanery.operators.selectors import load_fields
+from gleanery.operators.selectors import with_fields
 from gleanery.operators.stages import Stage, apply_stages, requiring
 from gleanery.operators.tables import evaluated_once
 from gleanery.plans.ads.stored import HORIZON_DAYS, RUN_DATE, is_running, last_seen
 from gleanery.plans.crawl.layouts import LAYOUT_A, Layout
+from gleanery.plans.crawl.skipping import listing_skipped, read_documents
+from gleanery.sources.database import Database
 from gleanery.sources.store import Replace, Store
 from gleanery.sources.tables import read_pages, read_table
 
@@ -26,7 +28,8 @@ CHECK_STAGES: Mapping[int, Stage] = {
 def page_checks(pages: DataFrame, layout: Layout = LAYOUT_A, stages: Mapping[int, Stage] = CHECK_STAGES) -> DataFrame:
     """One check per fetch of kind ``price``, read with one layout, and with the ``request_url`` that was due."""
     fetches = pages.where("kind = 'price'").selectExpr("seq", "request_url", "url", "date(fetched_at) AS date", "html")
-    return typed_checks(load_fields(fetches, {"price_text": layout.fields["price_chf"]}).distinct(), layout, stages)
+    texts = with_fields(read_documents(fetches), {"price_text": layout.fields["price_chf"]}).drop("document")
+    return typed_checks(texts.distinct(), layout, stages)
 
 
 def typed_checks(texts: DataFrame, layout: Layout, stages: Mapping[int, Stage] = CHECK_STAGES) -> DataFrame:
@@ -52,9 +55,10 @@ def due_requests(listings: DataFrame, run_date: date = RUN_DATE, horizon_days: i
     return running.selectExpr("url AS request_url", "'price' AS kind", "date_last_seen")
 
 
-def extract_check_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_check_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Read the rent from each price-check page with portal a's layout, which finds none on most pages of b."""
-    return page_checks(read_pages(spark, data_dir)).drop("request_url", "reject_reason")
+    checks = listing_skipped(page_checks(read_pages(spark, data_dir)), target)
+    return checks.drop("request_url", "skipped", "reject_reason")
 
 
 def price_check_worklist(
@@ -63,7 +67,12 @@ def price_check_worklist(
     target: str | None = None,
     run_date: date = RUN_DATE,
     horizon_days: int = HORIZON_DAYS,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
-    """Write the recently seen ads, which the next price check must fetch, to the table ``price_requests``."""
-    requests = due_requests(read_table(spark, data_dir, "listings"), run_date, horizon_days)
+    """Write the recently seen ads, which the next price check must fetch, to the table ``price_requests``.
+
+    With a JDBC URL, the ads are those of that database, which is asked only for the recently seen ones.
+    """
+    ads = Database(spark, jdbc_url).read("listings", "seq") if jdbc_url else read_table(spark, data_dir, "listings")
+    requests = due_requests(ads, run_date, horizon_days)
     return Store(spark, target).commit({"price_requests": Replace(requests)}).read("price_requests")

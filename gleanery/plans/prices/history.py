@@ -1,5 +1,7 @@
 """The price history: each ad's first rent and every change, ordered by date and then by fetch number."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from gleanery.plans.prices.checks import logged_checks, readable
 from gleanery.sources.tables import read_table
 
 
-def price_timeline(rows: DataFrame) -> Timeline:
+def price_timeline(rows: DataFrame, seq_limits: Sequence[int] | None = None) -> Timeline:
     """The order of a URL's prices. ``rows`` give the range of ``seq`` over which a busy day is spread."""
-    return Timeline("url", ("date", "seq"), f"struct(date, {slice_of(rows, 'seq')})")
+    return Timeline("url", ("date", "seq"), f"struct(date, {slice_of(rows, 'seq', seq_limits)})")
 
 
 def latest_prices(prices: DataFrame) -> DataFrame:

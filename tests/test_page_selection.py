@@ -4,20 +4,30 @@ import random
 from html.parser import HTMLParser
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from gleanery.functions.markup import page_fault, well_formed
 from gleanery.functions.text import drop_thousands_mark
 from gleanery.functions.xpath import all_nodes, numbered_nodes
+from gleanery.jobs import JOBS
 from gleanery.operators.selectors import Field, load_fields, select_nodes
 from gleanery.plans.ads.extraction import ad_items, select_page_nodes
 from gleanery.plans.ads.ingest import ingest_portal_a
 from gleanery.plans.crawl.layouts import LAYOUT_A, Layout
 from gleanery.plans.crawl.result_pages import ad_links, next_pages, numbered_pages, parse_results
 from gleanery.sources.store import Store
-from tests.samples import ad_html_a, ad_html_b, ad_url, day, page, results_html_a, results_html_b
-from tests.support import assert_same_rows, data_folder, duck, evaluate, frame, rows_of, write_tables
+from gleanery.sql import statement
+from tests.samples import ad_html_a, ad_html_b, ad_url, day, listing, page, results_html_a, results_html_b
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_folder,
+    duck,
+    evaluate,
+    frame,
+    rows_of,
+    write_tables,
+)
 
 BODIES = {
     "<P>a<p>b<div>c</div>": "<p>a</p><p>b</p><div>c</div>",
@@ -36,6 +46,10 @@ BODIES = {
     "<svg><path/></svg><div/>x</body></html>y": "<svg><path></path></svg><div>xy</div>",
     "<svg><title/><style/></svg>x<svg/>y": "<svg><title></title><style></style></svg>x<svg></svg>y",
     "x<script/><p>a</script>b": "x<script>&lt;p&gt;a</script>b",
+    'x<script src=/a/>if(a<b){x="<!--"}</script>y': 'x<script src="/a/">if(a&lt;b){x="&lt;!--"}</script>y',
+    "<svg><script/><title/><g>a</g><title>b</title></svg>&lt;": (
+        "<svg><script></script><title></title><g>a</g><title>b</title></svg>&lt;"
+    ),
     "x<template><p>a<template>b</template>c</TEMPLATE>d": "x<template></template>d",
     "<pre>\n\na</pre>": "<pre>\na</pre>",
     'a\r\nb<a href="cut off': "a\nb",
@@ -81,7 +95,7 @@ def test_the_rent_is_found_behind_icons_templates_and_deep_nesting():
 
 def test_a_page_is_converted_whole_or_reported():
     def attributes(count):
-        return "<a " + " ".join(f"a{number}" for number in range(count)) + ">"
+        return "<a " + " ".join(f"a{number}=1" for number in range(count)) + ">"
 
     cases = {
         "<div>" * 4_990: None,
@@ -89,7 +103,9 @@ def test_a_page_is_converted_whole_or_reported():
         attributes(10_000): None,
         attributes(10_001): "too_many_attributes",
         f"<{'x' * 1_000}>": None,
-        f"<{'x' * 1_001}>": "name_too_long",
+        f"<{'x' * 1_001}>": None,
+        attributes(20_000).replace("=1", ""): None,
+        "<svg>" + "<title/><style/>" * 20_000 + "</svg>": None,
     }
 
     def outcome(html):
@@ -110,10 +126,63 @@ def test_jobs_list_the_pages_beyond_repair(spark, tmp_path, target):
     assert rows_of(Store(spark, target).read("skipped_pages")) == [(3, ad_url(3), "nested_too_deeply")]
 
 
-def test_an_absurd_pager_is_reported_with_its_page():
-    first = page(77, "start", "https://a.example/list", results_html_a(last_page="9" * 15), page_template="{page}")
-    with pytest.raises(SparkRuntimeException, match="seq 77 claims 999999999999999 pages"):
-        numbered_pages(parse_results(frame([first], "fetched_pages"))).collect()
+def portal_tables(front: str) -> dict[str, list]:
+    """One page of each sort, each beginning with this markup, and the stored rows of the ad that is checked."""
+    pages = [
+        page(1, "start", "https://a.example/list", results_html_a("/ad/7", last_page="2"), page_template="p{page}"),
+        page(2, "start", "https://b.example/list", results_html_b("/ad/8", next_page="?ep=2")),
+        page(3, "ad", ad_url(7), ad_html_a()),
+        page(4, "ad", ad_url(8, "b"), ad_html_b()),
+        page(5, "price", ad_url(9), ad_html_a()),
+    ]
+    return {
+        "fetched_pages": [{**row, "html": front + row["html"]} for row in pages * 2],
+        "listings": [listing(0, ad_url(9), seen=29)],
+        "prices": [(0, ad_url(9), day(1), 1800)],
+    }
+
+
+# The jobs that read pages, and the fetches of `portal_tables` that each reads.
+PAGES_READ = {
+    "extract_result_links": [1, 2],
+    "expand_result_pages": [1],
+    "next_page_edges": [2],
+    "follow_pagination": [2],
+    "extract_ads_a": [3],
+    "extract_ads_b": [4],
+    "extract_check_prices": [5],
+    "track_prices": [5],
+}
+
+
+@pytest.mark.parametrize("job", PAGES_READ)
+def test_a_missing_quote_or_a_slash_after_a_script_loses_nothing(spark, tmp_path, job):
+    images = ("A" * 1_200, "/".join(f"b{number}" for number in range(12_000)))
+    front = "".join(f'<img alt="x src="data:image/png;base64,{data}">' for data in images)
+    front += '<script src=/a/>if(a<b){x="<!--"}</script>'
+    result = JOBS[job](spark, write_tables(tmp_path / "broken", **portal_tables(front))).toArrow()
+    assert len(result) > 0
+    assert_matches_sql(result, write_tables(tmp_path / "sound", **portal_tables("")), statement(job))
+
+
+@pytest.mark.parametrize(
+    "job, read", [*PAGES_READ.items(), ("plan_next_requests", [1, 2]), ("quarantine_ad_pages", [3, 4])]
+)
+def test_each_job_lists_the_pages_that_it_could_not_read(spark, tmp_path, target, job, read):
+    JOBS[job](spark, write_tables(tmp_path, **portal_tables("<div>" * 5_100)), target=target)
+    listed = Store(spark, target).read("skipped_pages").select("seq", "reason")
+    assert rows_of(listed) == [(seq, "nested_too_deeply") for seq in read]
+
+
+def test_an_absurd_pager_is_reported_and_stops_no_other_page(spark, tmp_path, target):
+    claims = {1: "9" * 15, 2: "999999999", 3: "3"}
+    pages = [page(seq, "start", "u", results_html_a(last_page=n), page_template="{page}") for seq, n in claims.items()]
+    folder = write_tables(tmp_path, fetched_pages=[*pages, page(4, "ad", "v", "<i>" * 6_000), page(5, "ad", "w", None)])
+    assert rows_of(JOBS["expand_result_pages"](spark, folder, target).select("seq", "page_no")) == [(3, 2), (3, 3)]
+    absurd = [(1, "u", "absurd_pager"), (2, "u", "absurd_pager")]
+    assert rows_of(Store(spark, target).read("skipped_pages")) == absurd
+    losses = JOBS["unreadable_pages"](spark, folder).select("seq", "url", "reason")
+    assert rows_of(losses) == [*absurd, (4, "v", "nested_too_deeply"), (5, "w", "fetch_failed")]
 
 
 def test_bytes_that_are_no_utf8_are_replaced():
