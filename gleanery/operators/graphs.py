@@ -61,71 +61,3 @@ def _downhill(edges: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     found = lookup(rows, roots.toDF(column, "_root"), [column])
     return found.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
-
-
-def shortest_depths(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every node that each root reaches, with the least number of edges, in many separate graphs at once.
-
-    Takes roots (graph, root) and edges (graph, source, target), and returns (graph, root, node, depth). A node with
-    just one way in lies at a fixed distance behind a junction: a root, or a node with none or several ways in. So only
-    the junctions are searched, and the nodes behind them are attached at the end.
-    """
-    edges = edges.where("source != target").selectExpr("graph", "target AS node", "source")
-    # Being a root is one more way in, which has no source.
-    ways = scratch_table(union_sources(edges, roots.selectExpr("graph", "root AS node")).distinct())
-    behind = scratch_table(_behind_junctions(ways))
-    crossings = lookup(ways.where("source IS NOT NULL"), behind, ["graph", "node"], "left_anti")
-    links = lookup(crossings, behind.withColumnRenamed("node", "source"), ["graph", "source"]).selectExpr(
-        "graph", "coalesce(junction, source) AS node", "node AS target", "coalesce(hops, 0) + 1 AS length"
-    )
-    junctions = _search(ways.where("source IS NULL"), links.where("node != target"))
-    attached = lookup(behind, junctions.withColumnRenamed("node", "junction"), ["graph", "junction"], "inner")
-    return junctions.unionByName(attached.selectExpr("graph", "root", "node", "depth + hops AS depth"))
-
-
-def _behind_junctions(ways: DataFrame) -> DataFrame:
-    """(graph, node, junction, hops) for the nodes with one way in. A ring that nothing enters has a null junction."""
-    only_ways = (
-        ways.groupBy("graph", "node")
-        .agg(F.expr("IF(count(*) = 1, min(source), NULL) AS before"))
-        .where("before IS NOT NULL")
-    )
-    backwards = only_ways.selectExpr("struct(graph, node) AS source", "struct(graph, before AS node) AS target")
-    return follow_to_end(backwards).selectExpr("source.*", "target.node AS junction", "hops")
-
-
-def _search(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """Relax depths along the links and ever longer shortcuts over stretches without a fork, until none improves."""
-    links = checkpoint(links.groupBy("graph", "node", "target").agg(F.expr("min(length) AS length")))
-    degrees = links.groupBy("graph", "node").agg(F.expr("count(*) = 1 AS is_only_way"))
-    longest = scratch_table(lookup(links, degrees, ["graph", "node"]))
-    steps, n_links = [longest], longest.count()
-    reached = roots.selectExpr("graph", "node AS root", "node", "0L AS depth")
-    while True:
-        found = _relax(reached, union_sources(*steps))
-        lengthens = 2 ** len(steps) <= n_links
-        # Depths and shortcuts do not depend on each other, so one job writes both.
-        written = scratch_table(union_sources(found, _lengthen(longest)) if lengthens else found)
-        reached = written.where("depth IS NOT NULL").select("graph", "root", "node", "depth")
-        if written.where("is_better").isEmpty():
-            return reached
-        if lengthens:
-            longest = written.where("length IS NOT NULL").select(longest.columns)
-            steps.append(longest)
-
-
-def _relax(reached: DataFrame, steps: DataFrame) -> DataFrame:
-    onward = lookup(reached, steps, ["graph", "node"], "inner")
-    offers = union_sources(
-        onward.selectExpr("graph", "root", "target AS node", "depth + length AS depth"),
-        reached.selectExpr("*", "depth AS before"),
-    )
-    is_better = F.expr("min(depth) IS DISTINCT FROM min(before) AS is_better")
-    return offers.groupBy("graph", "root", "node").agg(F.expr("min(depth) AS depth"), is_better)
-
-
-def _lengthen(shortcuts: DataFrame) -> DataFrame:
-    onward = shortcuts.where("is_only_way").selectExpr("graph", "node AS target", "target AS beyond", "length AS more")
-    return lookup(shortcuts, onward, ["graph", "target"]).selectExpr(
-        "graph", "node", "coalesce(beyond, target) AS target", "length + coalesce(more, 0) AS length", "is_only_way"
-    )

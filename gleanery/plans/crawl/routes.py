@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.urls import strip_query
-from gleanery.operators.graphs import follow_to_end, shortest_depths
+from gleanery.operators.depths import shortest_depths
+from gleanery.operators.graphs import follow_to_end
 from gleanery.operators.keyed import first_per_key, lookup, with_membership
 from gleanery.operators.stages import Step
 from gleanery.plans.ads.stored import known_urls
 from gleanery.plans.crawl.layouts import LAYOUT_B, LAYOUTS, Layout, pages_of, per_portal
 from gleanery.plans.crawl.result_pages import next_pages, parse_results
+from gleanery.plans.crawl.skipping import listing_skipped
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Append, Replace, Store
 from gleanery.sources.tables import read_table, spread
 
 
-def reachable_pages(pages: DataFrame, layouts: Sequence[Layout] = (LAYOUT_B,)) -> DataFrame:
+def reachable_pages(pages: DataFrame, layouts: Sequence[Layout] = (LAYOUT_B,), target: str | None = None) -> DataFrame:
     """Per run and first page, every URL that next links lead to, its ``depth``, and whether it was fetched."""
     roots = pages_of(pages, layouts, "start").selectExpr("run_id AS graph", "url AS root")
-    edges = next_pages(parse_results(spread(pages), layouts))
+    edges = next_pages(listing_skipped(parse_results(spread(pages), layouts), target))
     depths = shortest_depths(roots, edges.selectExpr("run_id AS graph", "page_url AS source", "next_url AS target"))
     reached = depths.selectExpr("graph AS run_id", "root AS root_url", "node AS url", "int(depth) AS depth")
     flagged = with_membership(reached, pages.where("html IS NOT NULL"), ["run_id", "url"], "fetched")
@@ -57,9 +59,9 @@ def at_final_address(rows: DataFrame, moves: DataFrame) -> DataFrame:
     return lookup(rows, moves, ["url"]).withColumn("url", F.coalesce("final_url", "url")).select(rows.columns)
 
 
-def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_pagination(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """List the result pages of portal b that each run can reach from each of its first pages."""
-    return reachable_pages(read_table(spark, data_dir, "fetched_pages"))
+    return reachable_pages(read_table(spark, data_dir, "fetched_pages"), target=target)
 
 
 def resolve_moved_ads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gleanery.operators.graphs import connected_components, follow_to_end, shortest_depths
+from gleanery.operators.depths import shortest_depths
+from gleanery.operators.graphs import connected_components, follow_to_end
 from gleanery.operators.keyed import hot_keys, lookup
 from gleanery.operators.quantiles import exact_quantiles
 from gleanery.operators.sequences import Timeline, change_points, slice_of, with_previous, with_run_number
