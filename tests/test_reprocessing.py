@@ -7,6 +7,7 @@ from gleanery.plans.ads.reprocessing import reextract_archive, release_quarantin
 from gleanery.plans.ads.validation import ITEM_STAGES
 from gleanery.plans.crawl.archive import archive_pages
 from gleanery.plans.crawl.layouts import LAYOUTS
+from gleanery.plans.prices.checks import CHECK_STAGES
 from gleanery.plans.prices.daily_cycle import replay_daily_cycle, replay_days
 from gleanery.plans.prices.restating import LENIENT_STAGES, restate_price_history
 from gleanery.plans.prices.tracking import append_price_changes, track_prices
@@ -66,6 +67,16 @@ def test_restating_moves_a_change_to_the_check_that_first_showed_it(spark, tmp_p
         assert rows_of(store.read("rejected_checks").select("seq", "reject_reason")) == [(5, "bad_price")]
 
 
+def test_restating_undoes_an_earlier_restatement(spark, tmp_path, target):
+    log = [(1, URL, day(1), "1800"), (2, URL, day(2), "1’700"), (3, URL, day(3), "1700"), (4, URL, day(4), "5")]
+    folder = write_tables(tmp_path, raw_prices=log, prices=[(1, URL, day(1), 1800)])
+    restate_price_history(spark, folder, target, {**LENIENT_STAGES, 40: requiring(too_cheap="price_chf > 9")})
+    restate_price_history(spark, folder, target, CHECK_STAGES)
+    store = Store(spark, target)
+    assert rows_of(store.read("prices").select("seq", "price_chf")) == [(1, 1800), (3, 1700), (4, 5)]
+    assert rows_of(store.read("rejected_checks").select("seq", "reject_reason")) == [(2, "bad_price")]
+
+
 def test_reextraction_reports_changed_fields_of_all_versions_and_only_reads(spark, tmp_path, target):
     versions = [ad_html_a().replace("Stockwerk", "Etage"), ad_html_a("1’900"), ad_html_a(), "<<a"]
     pages = [page(seq, "price", URL, html, on=seq) for seq, html in enumerate(versions, 1)]
