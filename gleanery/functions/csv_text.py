@@ -1,4 +1,4 @@
-"""Split single lines of CSV text whose number and order of columns are not known in advance."""
+"""Split records of CSV text whose number and order of columns are not known in advance."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ _FIELD = '(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _QUOTING = r'(?s)\A"|"(")|"(.*)'
 
 
+def ends_in_quotes(text: Column) -> Column:
+    """Whether text that begins a record leaves a quoted field open. A quote inside an unquoted field opens none."""
+    return F.contains(text, F.lit('"')) & ~matches(text, f"{_FIELD}(?:,{_FIELD})*+")
+
+
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of a line; null if a quoted field is never closed."""
 
@@ -21,7 +26,7 @@ def csv_fields(line: Column) -> Column:
 
     quote = F.lit('"')
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    is_closed = matches(line, f"{_FIELD}(?:,{_FIELD})*+")
+    is_closed = ~ends_in_quotes(line)
     return F.when(~F.contains(line, quote), F.split(line, ",")).when(is_closed, F.transform(fields, unquote))
 
 

@@ -78,15 +78,16 @@ def clean_campaign(raw: DataFrame, year: int = CAMPAIGN_YEAR) -> dict[str, DataF
     return split_tables(records, TABLE_COLUMNS)
 
 
-def check_deliveries(lines: DataFrame, year: int = CAMPAIGN_YEAR) -> tuple[DataFrame, DataFrame]:
-    """Judge each delivery as a whole. Returns the records of the flawless ones, and a ledger of all.
+def judge_deliveries(lines: DataFrame, year: int = CAMPAIGN_YEAR) -> tuple[DataFrame, DataFrame]:
+    """Judge each delivery as a whole. Returns all cleaned records with their ``fault``, and a ledger of deliveries.
 
     The ledger's ``status`` is ``unreadable``, ``refused`` or ``loaded``, with a ``reason`` for the first two.
     ``stopped_by`` is ``unreadable`` or the first of the `CHECKS` that any record fails, first in ``first_line_no``.
     All checks have run when this returns, so nothing of a bad delivery can have been written.
     """
     cleaned = clean_records(parse_lines(lines), year).selectExpr("*", "IF(is_record, failed_check, NULL) AS fault")
-    rows = checkpoint(cleaned.select(*CLEAN_COLUMNS, "is_record", "flaw", "fault"))
+    carried = lines.drop(*RECORD_KEY, "csv_line").columns
+    rows = checkpoint(cleaned.select(*CLEAN_COLUMNS, *carried, "is_record", "flaw", "fault"))
     rank = f"array_position(array{tuple(CHECKS)}, fault)"
     findings = rows.groupBy("delivery_id").agg(
         F.expr(f"{FIRST_FLAW} AS flaw"),
@@ -107,8 +108,23 @@ def check_deliveries(lines: DataFrame, year: int = CAMPAIGN_YEAR) -> tuple[DataF
             "IF(flaw IS NULL, stop.line_no, NULL) AS first_line_no",
         )
     )
-    good = lookup(rows.where("is_record"), ledger.where("status = 'loaded'"), ["delivery_id"], "left_semi")
-    return good.select(*CLEAN_COLUMNS), ledger
+    return rows.where("is_record"), ledger
+
+
+def check_deliveries(lines: DataFrame, year: int = CAMPAIGN_YEAR) -> tuple[DataFrame, DataFrame]:
+    """Like `judge_deliveries`, but returns only the records of the flawless deliveries."""
+    records, ledger = judge_deliveries(lines, year)
+    return _flawless(records, ledger), ledger
+
+
+def _flawless(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    return lookup(records, ledger.where("status = 'loaded'"), ["delivery_id"], "left_semi").select(*CLEAN_COLUMNS)
+
+
+def _publish(records: DataFrame, ledger: DataFrame, target: str | None) -> None:
+    tables = split_tables(records, TABLE_COLUMNS)
+    tables["refused_deliveries"] = ledger.where("status != 'loaded'").select("delivery_id", "status", "reason")
+    Store(records.sparkSession, target).commit({name: Replace(rows, "csv") for name, rows in tables.items()})
 
 
 def require_flawless(ledger: DataFrame) -> None:
@@ -134,12 +150,26 @@ def clean_deliveries(
     records, ledger = check_deliveries(lines, year)
     if on_failure == "abort":
         require_flawless(ledger)
-    tables = split_tables(records, TABLE_COLUMNS)
-    tables["refused_deliveries"] = ledger.where("status != 'loaded'").select("delivery_id", "status", "reason")
-    Store(lines.sparkSession, target).commit({name: Replace(rows, "csv") for name, rows in tables.items()})
+    _publish(records, ledger, target)
     return records
 
 
+def clean_delivery_folder(
+    spark: SparkSession, folder: str, target: str | None = None, year: int = CAMPAIGN_YEAR
+) -> DataFrame:
+    """`clean_deliveries` for the CSV files in a folder, whose quoted fields may hold line breaks.
+
+    Returns every record of every readable file, also of the refused ones: its file's path as ``delivery_id``, its
+    ``record_no`` from 1, its first ``failed_check``, and whether its ``delivery_passes`` and so was written.
+    """
+    records, ledger = judge_deliveries(read_delivery_files(spark, folder), year)
+    _publish(_flawless(records, ledger), ledger, target)
+    readable = lookup(records, ledger.where("status != 'unreadable'"), ["delivery_id"], "inner")
+    values = (name for name in CLEAN_COLUMNS if name not in RECORD_KEY)
+    verdicts = ("fault AS failed_check", "status = 'loaded' AS delivery_passes")
+    return readable.selectExpr("delivery_id", "record_no", *values, *verdicts)
+
+
 def clean_campaign_files(
     spark: SparkSession,
     data_dir: str,
@@ -150,7 +180,8 @@ def clean_campaign_files(
 ) -> DataFrame:
     """Turn delivered files into checked CSV tables. One faulty record keeps its whole file out.
 
-    ``files`` is a glob of CSV files in the data folder, such as ``*.csv``, to read in place of ``campaign_lines``.
+    ``files`` is a glob of CSV files in the data folder, such as ``*.csv``, to read in place of ``campaign_lines``;
+    their quoted fields may hold line breaks.
     With ``on_failure`` set to ``abort``, a bad file fails the job and the earlier output stays.
     """
     lines = read_delivery_files(spark, f"{data_dir}/{files}") if files else read_lines(spark, data_dir)

@@ -12,7 +12,7 @@ from gleanery.operators.keyed import lookup
 from gleanery.sources.folders import checkpoint, scratch_table
 from gleanery.sources.store import Replace, Store
 from gleanery.sources.tables import column_types, read_table, spread
-from gleanery.sources.text_files import numbered_lines, with_source_file
+from gleanery.sources.text_files import csv_records, read_text
 
 RECORD_KEY = ("delivery_id", "line_no")
 DATA_TYPES = {name: kind for name, kind in column_types("campaign_raw").items() if name not in RECORD_KEY}
@@ -35,12 +35,13 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
     """The `delivery_lines` of the CSV files in a folder or glob."""
-    return delivery_lines(with_source_file(spark.read.text(path)))
+    return delivery_lines(read_text(spark.read, path))
 
 
 def delivery_lines(text: DataFrame) -> DataFrame:
-    """Text `with_source_file` as delivered lines. Each file's path serves as its ``delivery_id``."""
-    return numbered_lines(text).selectExpr("file_path AS delivery_id", "line_no", "line AS csv_line")
+    """The `csv_records` as delivered lines, which may hold line breaks. A file's path serves as its ``delivery_id``."""
+    records = csv_records(text).selectExpr("file_path AS delivery_id", "line_no", "record_no", "record AS csv_line")
+    return scratch_table(records)
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``is_record``, its typed values, and any ``flaw`` that makes its delivery unreadable."""
+    """Every line with its typed values, ``is_record``, and any ``flaw`` that makes its delivery unreadable."""
     names = {kind: [name for name in DATA_TYPES if DATA_TYPES[name] == kind] for kind in _READERS}
     position = "name -> int(array_position(header, name)) - 1"
     bindings = headers(lines).selectExpr(
@@ -70,7 +71,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     split = lines.withColumns({"is_record": F.expr(_IS_RECORD), "fields": csv_fields(lines["csv_line"])})
     arrays = lookup(split, bindings, ["delivery_id"]).withColumns({f"{kind}_values": typed(kind) for kind in names})
     values = (f"get({kind}_values, {names[kind].index(name)}) AS {name}" for name, kind in DATA_TYPES.items())
-    return arrays.selectExpr(*RECORD_KEY, *values, "is_record", f"{_FLAW} AS flaw")
+    return arrays.selectExpr(*lines.drop("csv_line").columns, *values, "is_record", f"{_FLAW} AS flaw")
 
 
 def column_profiles(lines: DataFrame) -> DataFrame:

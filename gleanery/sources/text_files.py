@@ -1,14 +1,19 @@
-"""Read CSV and other text files from a folder or glob."""
+"""Read CSV files from a folder or glob. Even with line breaks in its fields, a large file is read by many tasks."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from gleanery.functions.csv_text import missing_to_null
+from gleanery.functions.csv_text import csv_fields, csv_header, ends_in_quotes, missing_to_null
 from gleanery.functions.parsing import strict_double, strict_int
-from gleanery.operators.keyed import lookup
-from gleanery.sources.folders import checkpoint
+from gleanery.operators.tables import evaluated_once
+from gleanery.sources.folders import scratch_table
+
+_SPLIT = ["file_path", "split"]
+_ALONG_SPLIT = "PARTITION BY file_path, split ORDER BY row_id"
+_ALONG_FILE = "PARTITION BY file_path ORDER BY split"
 
 
 def read_csv(
@@ -17,16 +22,29 @@ def read_csv(
     """Read CSV files that share one header. Without ``types``, they are inferred from all values that are there.
 
     With ``types``, only those columns are returned, bound by name where a Spark schema would bind by position.
-    Files whose headers differ make the read fail; `numbered_lines` is the way in for those. ``multi_line``
-    allows line breaks in quoted fields, at the price of reading each file in one task.
+    Files whose headers differ make the read fail; `csv_records` is the way in for those. ``multi_line`` allows line
+    breaks in quoted fields, at the price of one shuffle. A quoted field that is never closed then fails the read.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
-    rows = reader.csv(path, inferSchema=types is None)
+    if multi_line:
+        rows = _read_multi_line(spark, path, list(types or ()))
+    else:
+        rows = spark.read.csv(path, header=True, escape='"', enforceSchema=False, inferSchema=types is None)
     if types is None:
         return _with_missing_values(rows)
     return rows.select(*(missing_to_null(rows[name]).try_cast(kind).alias(name) for name, kind in types.items()))
 
 
+def _read_multi_line(spark: SparkSession, path: str, names_if_empty: list[str]) -> DataFrame:
+    records = scratch_table(csv_records(read_text(spark.read, path)))
+    headers = records.where("record_no = 0").select(csv_header(records["record"])).distinct().take(2)
+    if len(headers) > 1 or (names := headers[0][0] if headers else names_if_empty) is None:
+        raise ValueError(f"the files in {path} do not share one readable header: {[row[0] for row in headers]}")
+    unclosed = F.raise_error(F.format_string("unclosed quote in line %d of %s", "line_no", "file_path"))
+    fields = evaluated_once(F.coalesce(csv_fields(records["record"]), unclosed)).alias("fields")
+    rows = records.where("record_no > 0").select(fields)
+    return rows.select(*(F.get("fields", names.index(name)).alias(name) for name in dict.fromkeys(names)))
+
+
 def _with_missing_values(inferred: DataFrame) -> DataFrame:
     """Spark knows only one spelling of a missing value, and so takes numbers with any other among them for text."""
     rows = inferred.toDF(*(f"c{place}" for place in range(len(inferred.columns))))
@@ -44,16 +62,93 @@ def _narrowest_type(text: Column) -> Column:
     return integers.when(F.count(strict_double(text)) == n_values, "double").otherwise("string")
 
 
-def with_source_file(text: DataFrame) -> DataFrame:
-    """A batch or streaming text scan as (file_path, split, line)."""
-    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split", "value AS line")
+def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """A batch or streaming scan of text files as (file_path, split, line). Lines keep their LF, CR LF or CR."""
+    ended = r"value || '\n'"
+    lines = rf"IF(instr(value, '\r') IN (0, length(value)), array({ended}), split({ended}, '(?<=\r)(?!\n)'))"
+    text = reader.text(path, lineSep="\n")
+    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split", f"explode({lines}) AS line")
+
+
+def csv_records(text: DataFrame) -> DataFrame:
+    """Unshuffled lines of `read_text`, joined into whole CSV records: (file_path, line_no, record_no, record).
+
+    ``line_no`` is that of a record's first line, from 1. ``record_no`` counts a file's records from 0, and is null for
+    an empty line. Line breaks inside quotes stay as they are. A record whose quote is never closed is given as its
+    first line alone, so that the rest of its file is not gathered in one row.
+
+    A split cannot tell by itself whether it begins inside quotes. So each is summed up for both cases, a prefix scan
+    over those summaries settles every split's case, and the same scan along each split finds the borders.
+    """
+    line = text["line"]
+    lines = scratch_table(
+        text.select(
+            "*",
+            F.monotonically_increasing_id().alias("row_id"),
+            ends_in_quotes(line).alias("from_outside"),
+            ends_in_quotes(F.concat(F.lit('"'), line)).alias("from_inside"),
+            line.isin("\n", "\r\n", "\r").alias("is_empty"),
+        )
+    )
+    placed = (
+        _with_quote_parity(lines.join(_settled_splits(lines), _SPLIT), _ALONG_SPLIT)
+        .selectExpr("*", f"{_begins_inside('enters')} AS continues", f"{_ends_inside('enters')} AS is_continued")
+        .selectExpr(
+            "*",
+            "row_id + line_offset AS line_no",
+            f"count_if(NOT continues AND NOT is_empty) OVER ({_ALONG_SPLIT}) + n_earlier - 1 AS record_no",
+        )
+    )
+    whole = placed.where("NOT continues AND NOT is_continued").selectExpr(
+        "file_path", "IF(is_empty, NULL, record_no) AS record_no", "line_no", "line"
+    )
+    joined = (
+        placed.where("IF(continues, record_no IS DISTINCT FROM unclosed_no, is_continued)")
+        .groupBy("file_path", "record_no")
+        .agg(F.min("line_no"), F.expr("array_join(sort_array(collect_list(struct(line_no, line))).line, '')"))
+    )
+    return whole.union(joined).selectExpr("file_path", "line_no", "record_no", r"rtrim('\r\n', line) AS record")
+
+
+def _settled_splits(lines: DataFrame) -> DataFrame:
+    """Per split, whether it ``enters`` inside quotes, how to number its lines and records, and ``unclosed_no``."""
+    cases = {"outside": "false", "inside": "true"}
+    summaries = (
+        _with_quote_parity(lines, _ALONG_SPLIT)
+        .groupBy(*_SPLIT)
+        .agg(
+            F.expr("count(*) AS n_lines"),
+            F.expr("max(row_id) AS last_id"),
+            *(F.expr(f"max_by({_ends_inside(cases[case])}, row_id) AS from_{case}") for case in cases),
+            *(F.expr(f"count_if(NOT {_begins_inside(cases[case])} AND NOT is_empty) AS n_{case}") for case in cases),
+        )
+    )
+    enters, whole_file = _begins_inside("false"), "OVER (PARTITION BY file_path)"
+    counted = _with_quote_parity(summaries, _ALONG_FILE).selectExpr("*", f"IF({enters}, n_inside, n_outside) AS n_own")
+    return counted.selectExpr(
+        *_SPLIT,
+        f"{enters} AS enters",
+        f"sum(n_lines) OVER ({_ALONG_FILE}) - last_id AS line_offset",
+        f"sum(n_own) OVER ({_ALONG_FILE}) - n_own AS n_earlier",
+        f"IF(max_by({_ends_inside('false')}, split) {whole_file}, sum(n_own) {whole_file} - 1, NULL) AS unclosed_no",
+    )
+
+
+def _with_quote_parity(stretches: DataFrame, along: str) -> DataFrame:
+    """Prepare `_begins_inside`. ``from_outside`` and ``from_inside`` say whether a stretch then ends inside quotes.
+
+    A stretch keeps the state, flips it, or sets it whatever it was. So the state before one is that after the last
+    ``reset``, flipped if the flips since then are odd.
+    """
+    earlier = f"OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    counted = stretches.selectExpr("*", f"count_if(from_outside AND NOT from_inside) {earlier} % 2 = 1 AS is_odd")
+    reset = "IF(from_outside = from_inside, from_outside != is_odd, NULL)"
+    return counted.selectExpr("*", f"last({reset}, true) {earlier} AS reset")
+
+
+def _begins_inside(at_first: str) -> str:
+    return f"(nvl(reset, {at_first}) != is_odd)"
 
 
-def numbered_lines(text: DataFrame) -> DataFrame:
-    """Unshuffled text `with_source_file` as (file_path, line_no, line), counted from 1 across a file's splits."""
-    lines = checkpoint(text.selectExpr("*", "monotonically_increasing_id() AS row_id"))
-    # Row ids are consecutive within a split, so one offset per split turns them into line numbers.
-    splits = lines.groupBy("file_path", "split").agg(F.expr("max(row_id) AS last_id"), F.expr("count(*) AS n_lines"))
-    offset = "sum(n_lines) OVER (PARTITION BY file_path ORDER BY split) - last_id AS offset"
-    numbered = lookup(lines, splits.selectExpr("file_path", "split", offset), ["file_path", "split"])
-    return numbered.selectExpr("file_path", "row_id + offset AS line_no", "line")
+def _ends_inside(at_first: str) -> str:
+    return f"IF({_begins_inside(at_first)}, from_inside, from_outside)"

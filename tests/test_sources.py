@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from gleanery.__main__ import main
 from gleanery.sources.folders import new_folder, shared_folder
 from gleanery.sources.store import Append, Replace, Store, Upsert
-from gleanery.sources.text_files import numbered_lines, read_csv, with_source_file
+from gleanery.sources.text_files import csv_records, read_csv, read_text
 from tests.samples import ad_url, day, listing
 from tests.support import assert_same_rows, frame, rows_of, settings, write_tables
 
@@ -108,7 +108,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines))
     with settings({"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 1}):
-        numbered = numbered_lines(with_source_file(spark.read.text(str(tmp_path))))
+        numbered = csv_records(read_text(spark.read, str(tmp_path))).drop("record_no")
     found = [(Path(path).name, *line) for path, *line in numbered.collect()]
     assert_same_rows(found, [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)])
 
