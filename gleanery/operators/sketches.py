@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.keyed import lookup
@@ -14,6 +14,7 @@ from gleanery.sources.folders import checkpoint
 _KEYS_PER_WORD, _BITS_PER_KEY = 4, 5
 _WORDS_PER_BLOCK = 256
 _MIN_WORDS = 1024
+_MAX_RUNTIME_WORDS = 1 << 21
 _MASK = " | ".join(f"shiftleft(1L, int(shiftright(_bit_hash, {6 * bit}) & 63))" for bit in range(_BITS_PER_KEY))
 
 
@@ -44,6 +45,22 @@ def with_bloom_test(rows: DataFrame, column: str, bloom: DataFrame, flag: str) -
     return lookup(probes, words, ["_word"]).selectExpr(*rows.columns, f"(_bits & _mask) <=> _mask AS {flag}")
 
 
+def runtime_filter(keys: DataFrame, column: str, n_keys: int) -> Column:
+    """A condition on another table's ``column`` that holds for all its values in ``keys``, and for few others.
+
+    Spark pushes it down to that table's scans, so a join with the keys shuffles little more than the rows that match.
+    The filter is a subquery of two bytes per key and never more than 16 MiB. Beyond eight million keys, or if
+    ``n_keys`` is too low, it only lets more rows through.
+    """
+    n_words = min(max(_MIN_WORDS, n_keys // _KEYS_PER_WORD), _MAX_RUNTIME_WORDS)
+    word = F.expr(f"int(pmod(xxhash64({column}), {n_words}))")
+    mask = F.expr(_MASK.replace("_bit_hash", f"xxhash64(xxhash64({column}))"))
+    blank = keys.sparkSession.range(0, n_words, 1, 1).selectExpr("int(id) AS word", "0L AS bits")
+    words = blank.union(keys.select(word, mask)).groupBy("word").agg(F.expr("bit_or(bits) AS bits"))
+    bloom = words.selectExpr("sort_array(collect_list(struct(word, bits))).bits").scalar()
+    return F.get(bloom, word).bitwiseAND(mask) == mask
+
+
 def _with_hashes(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr("*", f"xxhash64({column}) AS _word_hash", f"xxhash64(xxhash64({column})) AS _bit_hash")
 

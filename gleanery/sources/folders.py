@@ -24,6 +24,9 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def holds_folder(self, name: str) -> bool:
+        return self.holds(name) and self._files.getFileStatus(self._child(name)).isDirectory()
+
     def make(self, subfolder: str) -> None:
         self._files.mkdirs(self._child(subfolder))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.operators.keyed import with_membership
+from gleanery.operators.sketches import runtime_filter
 from gleanery.operators.stages import Stage, accepted
 from gleanery.operators.tables import union_sources
 from gleanery.plans.ads.ingest import ROW_KEY, opening_prices, starting_tables
@@ -20,9 +21,10 @@ from gleanery.plans.prices.tracking import track_pages
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Change, Store, Upsert
 from gleanery.sources.tables import column_names, read_pages, read_table
-from gleanery.streaming.backfill import backfill
+from gleanery.streaming.backfill import BATCH_BYTES, backfill
 from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, drop_repeats, upsert_batches
 
+_CRAWLED = "kind != 'price'"
 _STREAMED_SCHEMA = "url STRING, date_linked DATE, is_inserted BOOLEAN"
 _QUALITY_COUNTS = {
     "n_items": "count(*)",
@@ -51,7 +53,7 @@ def start_ingest(
     def changes_for(batch: DataFrame, store: Store) -> dict[str, Change]:
         crawl = harvest(pages_of(batch, layouts, "ad", *RESULT_KINDS), layouts)
         judged = judge_items(crawl.items, stages)
-        ads = checkpoint(_beside_stored(accepted(judged), crawl.seen, store))
+        ads = checkpoint(beside_stored(accepted(judged), crawl.seen, store))
         current = ads.where("wins OR date_linked > stored.date_last_seen").selectExpr(
             "inline(array(IF(wins, item, stored)))", "date_linked"
         )
@@ -69,16 +71,19 @@ def start_ingest(
     return commit_batches(pages, target, "ingest", changes_for, trigger, {"listings": listings, "prices": prices})
 
 
-def _beside_stored(items: DataFrame, seen: DataFrame, store: Store) -> DataFrame:
-    """A batch's first ``item`` and latest link per URL beside each ``stored`` row, and whether the item ``wins``."""
+def beside_stored(items: DataFrame, seen: DataFrame, store: Store) -> DataFrame:
+    """A batch's first ``item`` and latest link per URL beside each ``stored`` row, and whether the item ``wins``.
+
+    The stored tables are filtered by the batch's URLs as they are scanned, so their other rows are never shuffled.
+    """
     row = f"struct({', '.join(column_names('listings'))})"
     events = union_sources(items.withColumnRenamed("zip_code", "zip").selectExpr("url", f"{row} AS item"), seen)
     wins = "(item IS NOT NULL AND (stored IS NULL OR is_inserted AND item.seq < stored.seq)) IS TRUE"
+    touched = checkpoint(events.groupBy("url").agg(F.expr("min(item) AS item"), F.expr("max(date) AS date")))
+    is_touched = runtime_filter(touched, "url", touched.count())
     return (
-        events.groupBy("url")
-        .agg(F.expr("min(item) AS item"), F.expr("max(date) AS date"))
-        .join(store.read("streamed_urls", or_empty=_STREAMED_SCHEMA), "url", "left")
-        .join(store.read("listings").selectExpr("url", f"{row} AS stored"), "url", "left")
+        touched.join(store.read("streamed_urls", or_empty=_STREAMED_SCHEMA).where(is_touched), "url", "left")
+        .join(store.read("listings").where(is_touched).selectExpr("url", f"{row} AS stored"), "url", "left")
         .selectExpr(
             "url",
             "item",
@@ -108,11 +113,13 @@ def start_item_quality(items: DataFrame, target: str, trigger: Trigger = AVAILAB
     return upsert_batches(windows, target, "item_quality", ["window_start"], trigger)
 
 
-def stream_ingest_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_ingest_listings(
+    spark: SparkSession, data_dir: str, target: str | None = None, feed: str = "slices", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream both portals' pages into the listings table: insert new ads and mark linked ones as seen."""
     listings, prices = starting_tables(spark, data_dir, target)
     start = partial(start_ingest, listings=listings, prices=prices)
-    store = backfill(spark, data_dir, "fetched_pages", job="ingest", start=start, target=target)
+    store = backfill(spark, data_dir, ["fetched_pages"], "ingest", start, target, feed, batch_bytes, _CRAWLED)
     return mark_streamed(store.read("listings") if "listings" in store else listings, store)
 
 
@@ -122,16 +129,20 @@ def track_streamed_ads(
     target: str | None = None,
     stages: Mapping[int, Stage] = ITEM_STAGES,
     check_stages: Mapping[int, Stage] = CHECK_STAGES,
+    feed: str = "slices",
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the crawl into the stored tables, then run the price check on them, so that new ads are tracked too."""
     listings, prices = (read_table(spark, data_dir, table) for table in ("listings", "prices"))
     start = partial(start_ingest, listings=listings, prices=prices, stages=stages)
-    store = backfill(spark, data_dir, "fetched_pages", job="ingest", start=start, target=target)
+    store = backfill(spark, data_dir, ["fetched_pages"], "ingest", start, target, feed, batch_bytes, _CRAWLED)
     outcomes = track_pages(read_pages(spark, data_dir), listings, prices, store.root, stages=check_stages)
     return mark_streamed(outcomes, store)
 
 
-def stream_item_quality(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_item_quality(
+    spark: SparkSession, data_dir: str, target: str | None = None, feed: str = "slices", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the scraped items and count why they are rejected, over sliding windows of seven days."""
-    store = backfill(spark, data_dir, "raw_listings", job="item_quality", start=start_item_quality, target=target)
+    store = backfill(spark, data_dir, ["raw_listings"], "item_quality", start_item_quality, target, feed, batch_bytes)
     return store.read("item_quality", or_empty=_QUALITY_SCHEMA)

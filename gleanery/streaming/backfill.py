@@ -1,7 +1,6 @@
 """Run a streaming job over tables that are already there, in several batches, and resume it as they grow."""
 
-import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from math import ceil
 from uuid import uuid4
 
@@ -9,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.sources.folders import Folder, new_folder
+from gleanery.operators.keyed import lookup
+from gleanery.sources.folders import Folder, new_folder, scratch_table
 from gleanery.sources.store import Store
 from gleanery.sources.tables import SCHEMAS, read_delivered, spread, table_path
-from gleanery.streaming.runner import read_file_stream
+from gleanery.streaming.runner import AVAILABLE_NOW, file_reader, read_file_stream
 
+BATCH_BYTES = 64 << 30
+
+_MIN_SLICES = 3
 # Per table, SQL for a number that grows as its rows arrive. Rows with the same number are never parted.
 _ARRIVAL = {
     "crawl_requests": "unix_date(date(issued_at))",
@@ -25,42 +28,66 @@ _ARRIVAL = {
 # The tables whose rows take so long to parse that each batch should come as one file per core.
 _COSTLY_ROWS = ("fetched_pages", "campaign_lines")
 # A file that was replaced under its old name is new input.
-_FILE_VERSION = """
-    concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_millis(_metadata.file_modification_time))"""
-_INPUTS = "_inputs.json"
+_FILE_VERSION = {
+    "_file": "concat_ws(' ', _metadata.file_path, _metadata.file_size)",
+    "_changed_at": "unix_millis(_metadata.file_modification_time)",
+}
 
 
 def backfill(
     spark: SparkSession,
     data_dir: str,
-    *tables: str,
+    tables: Sequence[str],
     job: str,
     start: Callable[..., StreamingQuery],
     target: str | None = None,
-    batch_bytes: int = 64 << 30,
-    min_batches: int = 3,
+    feed: str = "slices",
+    batch_bytes: int = BATCH_BYTES,
+    parsed_pages: str = "true",
 ) -> Store:
     """Stream tables of the data folder through ``start(*streams, target, trigger=...)``, and return its store.
 
-    The streams always read the job's own feeds below the target. Input files that a feed has not had yet are copied
-    into it in slices of their arrival time, of about ``batch_bytes`` each, and the slices land one after the other.
-    So a second call carries on where the first one stopped, and without new input it commits nothing.
+    A batch has about ``batch_bytes`` of input. A second call carries on where the first one stopped, and without new
+    input it commits nothing. There are two kinds of ``feed``, and a job on one target has to keep to one of them:
+
+    - ``in_place`` reads the files where they are, oldest first, and copies nothing. A batch is made of whole files,
+      which must not change once they are there.
+    - ``slices`` copies new files below the target, cut by the arrival time of their rows into three or more batches.
+      It suits tables that are one file or in no order. Only the pages that meet the SQL condition ``parsed_pages``
+      take their HTML along; of the others, the copy tells only whether they have any.
     """
+    if feed not in ("slices", "in_place"):
+        raise ValueError(f"feed is slices or in_place, not {feed!r}")
     target = target or new_folder(spark, "tables")
-    feeds = [_Feed(spark, f"{target}/_feeds/{job}/{table}", table) for table in tables]
-    for feed in feeds:
-        feed.stage(data_dir, batch_bytes, min_batches)
-    query = start(*(feed.stream() for feed in feeds), target, trigger={"processingTime": "0 seconds"})
+    root = Folder(spark, target)
+    if root.holds(f"_streams/{job}") and root.holds(f"_feeds/{job}") != (feed == "slices"):
+        raise ValueError(f"{job} has run on {target} with another feed than {feed}")
+    if feed == "in_place":
+        streams = [_in_place(spark, data_dir, table, batch_bytes) for table in tables]
+        start(*streams, target, trigger=AVAILABLE_NOW).awaitTermination()
+        return Store(spark, target)
+
+    copies = [_Slices(spark, f"{target}/_feeds/{job}/{table}", table) for table in tables]
+    for slices in copies:
+        slices.stage(data_dir, batch_bytes, parsed_pages)
+    query = start(*(slices.stream() for slices in copies), target, trigger={"processingTime": "0 seconds"})
     try:
         query.processAllAvailable()
-        while sum(feed.land_next() for feed in feeds):
+        while sum(slices.land_next() for slices in copies):
             query.processAllAvailable()
     finally:
         query.stop()
     return Store(spark, target)
 
 
-class _Feed:
+def _in_place(spark: SparkSession, data_dir: str, table: str, batch_bytes: int) -> DataFrame:
+    # Spark streams a folder or a pattern, so a table that is one file is named by a pattern with one choice.
+    name = table if Folder(spark, table_path(data_dir, table)).holds_folder(".") else f"{{{table}}}"
+    reader = file_reader(spark).schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(table_path(data_dir, name))
+
+
+class _Slices:
     """A folder in which slices move from ``staged/<number>`` to ``landed``. Each step is one atomic rename."""
 
     def __init__(self, spark: SparkSession, path: str, table: str):
@@ -71,25 +98,31 @@ class _Feed:
     def stream(self) -> DataFrame:
         return read_file_stream(self._spark, f"{self._folder.path}/landed", SCHEMAS[self._table])
 
-    def stage(self, data_dir: str, batch_bytes: int, min_batches: int) -> None:
-        """Slice the table's new files. The slices appear together with the list of those files."""
-        folder, path, arrival = self._folder, table_path(data_dir, self._table), _ARRIVAL[self._table]
-        earlier = folder.names("staged")
-        known = {file for number in earlier for file in json.loads(folder.read_text(f"staged/{number}/{_INPUTS}"))}
-        listed = self._spark.read.load(path, "binaryFile").selectExpr(_FILE_VERSION, "length").collect()
-        if not (new := {file: length for file, length in listed if file not in known}):
+    def stage(self, data_dir: str, batch_bytes: int, parsed_pages: str) -> None:
+        """Slice the table's new files. The slices appear together with the table ``inputs``, which lists the files."""
+        folder, arrival, n_earlier = self._folder, _ARRIVAL[self._table], len(self._folder.names("staged"))
+        versions = {name: F.expr(value) for name, value in _FILE_VERSION.items()}
+        rows = read_delivered(self._spark, data_dir, self._table).withColumns(versions)
+        files = rows.select(*versions, "_metadata.file_size").distinct()
+        if n_earlier:
+            known = self._spark.read.schema(files.schema).parquet(f"{folder.path}/staged/*/inputs")
+            files = scratch_table(files.join(known, list(versions), "left_anti"))
+        n_bytes, oldest = files.selectExpr("sum(file_size)", "min(_changed_at)").first()
+        if not n_bytes:
             return
-        rows = read_delivered(self._spark, data_dir, self._table)
-        if known:
-            rows = rows.where(F.expr(_FILE_VERSION).isin(*new))
-        n_batches = max(min_batches, ceil(sum(new.values()) / batch_bytes))
+        if n_earlier:
+            rows = lookup(rows.where(f"_changed_at >= {oldest}"), files, list(versions), "left_semi")
+        n_batches = max(_MIN_SLICES, ceil(n_bytes / batch_bytes))
         shares = [number / n_batches for number in range(1, n_batches + 1)]
         limits = rows.agg(F.percentile_approx(F.expr(arrival), shares, 40 * n_batches)).first()[0] or [0]
         batch = f"size(filter(array({', '.join(map(str, limits[:-1]))}), top -> {arrival} > top)) AS batch"
-        rows, draft = spread(rows) if self._table in _COSTLY_ROWS else rows, f"draft-{uuid4().hex}"
+        if "html" in rows.columns:
+            rows = rows.withColumn("html", F.expr(f"IF({parsed_pages}, html, left(html, 0))"))
+        rows, draft = rows.drop(*versions), f"draft-{uuid4().hex}"
+        rows = spread(rows) if self._table in _COSTLY_ROWS else rows
         rows.selectExpr("*", batch).write.partitionBy("batch").parquet(f"{folder.path}/{draft}")
-        folder.publish_text(f"{draft}/{_INPUTS}", json.dumps(list(new)))
-        folder.rename(draft, f"staged/{len(earlier):08d}")
+        files.write.parquet(f"{folder.path}/{draft}/inputs")
+        folder.rename(draft, f"staged/{n_earlier:08d}")
 
     def land_next(self) -> bool:
         """Hand the stream the oldest slice that it has not had; false if there is none."""

@@ -10,8 +10,8 @@ from gleanery.operators.tables import split_tables
 from gleanery.plans.campaign.cleaning import CAMPAIGN_YEAR, TABLE_COLUMNS, check_deliveries
 from gleanery.plans.campaign.files import delivery_lines
 from gleanery.sources.store import Append, Change, Store
-from gleanery.sources.text_files import with_source_file
-from gleanery.streaming.backfill import backfill
+from gleanery.sources.text_files import read_text
+from gleanery.streaming.backfill import BATCH_BYTES, backfill
 from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, file_reader
 
 _LEDGER_SCHEMA = "delivery_id BIGINT, status STRING, n_records BIGINT, n_faulty BIGINT, n_written BIGINT, reason STRING"
@@ -35,7 +35,7 @@ def start_delivery_folder(
     def changes_for(batch: DataFrame, store: Store) -> dict[str, Change]:
         return _load(delivery_lines(batch), store, year)
 
-    text = with_source_file(file_reader(spark).text(folder))
+    text = read_text(file_reader(spark), folder)
     return commit_batches(text, target, "delivery_folder", changes_for, trigger)
 
 
@@ -47,7 +47,12 @@ def _load(lines: DataFrame, store: Store, year: int) -> dict[str, Change]:
     return {name: Append(rows) for name, rows in tables.items()}
 
 
-def stream_campaign_deliveries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the delivered files, load each good one exactly once, and return the ledger of all."""
-    store = backfill(spark, data_dir, "campaign_lines", job="deliveries", start=start_deliveries, target=target)
+def stream_campaign_deliveries(
+    spark: SparkSession, data_dir: str, target: str | None = None, feed: str = "slices", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream the delivered files, load each good one exactly once, and return the ledger of all.
+
+    The feed ``in_place`` suits only a table in which no delivery is spread over several files.
+    """
+    store = backfill(spark, data_dir, ["campaign_lines"], "deliveries", start_deliveries, target, feed, batch_bytes)
     return store.read("delivery_ledger", or_empty=_LEDGER_SCHEMA).drop("reason")

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions.urls import strip_query
-from gleanery.operators.keyed import lookup
 from gleanery.operators.stages import Stage
 from gleanery.plans.ads.stored import HORIZON_DAYS
 from gleanery.plans.prices.checks import CHECK_STAGES, logged_checks, readable
-from gleanery.plans.prices.tracking import compare_checks, screen_log
+from gleanery.plans.prices.latest import batch_changes
 from gleanery.sources.folders import checkpoint
-from gleanery.sources.store import Append, Change, Store, Upsert
-from gleanery.sources.tables import SCHEMAS, column_names, read_table
-from gleanery.streaming.backfill import backfill
+from gleanery.sources.store import Change, Store, Upsert
+from gleanery.sources.tables import SCHEMAS, read_table
+from gleanery.streaming.backfill import BATCH_BYTES, backfill
 from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, drop_repeats, upsert_batches
 
 _CHANGES_SCHEMA = f"{SCHEMAS['prices']}, previous_price_chf BIGINT"
@@ -34,17 +33,11 @@ def start_price_changes(
 ) -> StreamingQuery:
     """Append every change of a rent to ``prices``, and with the price before it to ``price_changes``.
 
-    Batches must follow date order and not split a day. The history, which starts from the given one, is the only
-    state, so the batch jobs on the same target and this stream see each other's rows. Keyed state would instead
-    bring all of a hot URL's checks in a batch to a single task.
+    Batches must follow date order and not split a day. The state is the table ``latest_prices``, of which a batch reads
+    only its own URLs. It follows the history, so the batch jobs on the same target and this stream see each other's
+    rows. Keyed state would instead bring all of a hot URL's checks in a batch to a single task.
     """
-
-    def changes_for(batch: DataFrame, store: Store) -> dict[str, Change]:
-        urls = batch.select(strip_query(batch["url"]).alias("url")).distinct()
-        history = lookup(store.read("prices"), urls, ["url"], "left_semi")
-        changes = checkpoint(compare_checks(screen_log(batch, history, stages)))
-        return {"price_changes": Append(changes), "prices": Append(changes.select(column_names("prices")))}
-
+    changes_for = partial(batch_changes, stages=stages)
     return commit_batches(raw_prices, target, "price_changes", changes_for, trigger, {"prices": prices})
 
 
@@ -104,20 +97,29 @@ def spells(days: DataFrame, gap_days: int) -> DataFrame:
     )
 
 
-def stream_price_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the logged checks in date order and emit each change of a rent once."""
+def stream_price_changes(
+    spark: SparkSession, data_dir: str, target: str | None = None, feed: str = "slices", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream the logged checks in date order and emit each change of a rent once.
+
+    The feed ``in_place`` suits only a log whose files each hold whole days and were written in the order of these.
+    """
     start = partial(start_price_changes, prices=read_table(spark, data_dir, "prices"))
-    store = backfill(spark, data_dir, "raw_prices", job="price_changes", start=start, target=target)
+    store = backfill(spark, data_dir, ["raw_prices"], "price_changes", start, target, feed, batch_bytes)
     return store.read("price_changes", or_empty=_CHANGES_SCHEMA)
 
 
-def stream_current_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_current_prices(
+    spark: SparkSession, data_dir: str, target: str | None = None, feed: str = "slices", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the logged checks into a table of each ad's latest, lowest and highest rent."""
-    store = backfill(spark, data_dir, "raw_prices", job="current_prices", start=start_current_prices, target=target)
+    store = backfill(spark, data_dir, ["raw_prices"], "current_prices", start_current_prices, target, feed, batch_bytes)
     return store.read("current_prices", or_empty=_CURRENT_SCHEMA)
 
 
-def stream_check_spells(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_check_spells(
+    spark: SparkSession, data_dir: str, target: str | None = None, feed: str = "slices", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the logged checks into each ad's spells online, which a week without a shown price separates."""
-    store = backfill(spark, data_dir, "raw_prices", job="check_spells", start=start_check_spells, target=target)
+    store = backfill(spark, data_dir, ["raw_prices"], "check_spells", start_check_spells, target, feed, batch_bytes)
     return store.read("check_spells", or_empty=_SPELLS_SCHEMA).drop("days")

@@ -12,7 +12,7 @@ from gleanery.plans.crawl.requests import with_domain_check, with_request_key
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Append, Change, Store, Upsert
 from gleanery.sources.tables import read_table
-from gleanery.streaming.backfill import backfill
+from gleanery.streaming.backfill import BATCH_BYTES, backfill
 from gleanery.streaming.runner import AVAILABLE_NOW, Trigger, commit_batches, drop_repeats
 
 _FRONTIER_SCHEMA = "run_id BIGINT, request_key STRING, request_id BIGINT, request_url STRING"
@@ -80,15 +80,19 @@ def with_answered(requests: DataFrame, answers: DataFrame) -> DataFrame:
     return matched.selectExpr(*requests.columns, f"({in_time}) IS TRUE AS answered")
 
 
-def stream_request_frontier(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_request_frontier(
+    spark: SparkSession, data_dir: str, target: str | None = None, feed: str = "slices", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the requests on to the fetcher, without foreign hosts and URLs that their run has had already."""
     start = partial(start_frontier, portals=read_table(spark, data_dir, "portals"))
-    store = backfill(spark, data_dir, "crawl_requests", job="frontier", start=start, target=target)
+    store = backfill(spark, data_dir, ["crawl_requests"], "frontier", start, target, feed, batch_bytes)
     return store.read("frontier", or_empty=_FRONTIER_SCHEMA)
 
 
-def stream_unanswered_requests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_unanswered_requests(
+    spark: SparkSession, data_dir: str, target: str | None = None, feed: str = "slices", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream requests and pages side by side, and report the requests that got no page within an hour."""
-    tables = ("crawl_requests", "fetched_pages")
-    store = backfill(spark, data_dir, *tables, job="unanswered_requests", start=start_unanswered, target=target)
+    tables, job = ("crawl_requests", "fetched_pages"), "unanswered_requests"
+    store = backfill(spark, data_dir, tables, job, start_unanswered, target, feed, batch_bytes, parsed_pages="false")
     return store.read("unanswered_requests", or_empty=_REQUESTS_SCHEMA)

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -57,6 +58,20 @@ def final_plan(result: DataFrame) -> str:
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def measured(result: DataFrame) -> Counter:
+    """Run a query, and count the rows that it has ``scanned`` from files and ``shuffled``, subqueries aside."""
+    metrics = {"Scan parquet": ("scanned", "numOutputRows"), "Exchange": ("shuffled", "shuffleRecordsWritten")}
+    with settings({"spark.sql.adaptive.enabled": False}):
+        (result := result.select("*")).collect()
+    counts, nodes = Counter(), [result._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+        if metric := metrics.get(node.nodeName().strip()):
+            counts[metric[0]] += node.metrics().apply(metric[1]).value()
+    assert counts["scanned"]
+    return counts
+
+
 @contextmanager
 def settings(values: dict):
     """Change the session's configuration for the duration of a block."""
