@@ -2,9 +2,9 @@
 
 from gleanery.plans.ads import extraction, ingest, rejections, reprocessing, selector_learning, sql_sync, validation
 from gleanery.plans.campaign import cleaning, clients, files, profiles, publishing, reports
-from gleanery.plans.crawl import archive, requests, result_pages, routes
+from gleanery.plans.crawl import archive, requests, result_pages, routes, seeded
 from gleanery.plans.crawl import monitoring as crawl_monitoring
-from gleanery.plans.market import comparables, dynamics, matching, models, quality, rent_index, segments, study
+from gleanery.plans.market import comparables, dynamics, letting, matching, models, quality, rent_index, segments, study
 from gleanery.plans.prices import audit, checks, daily_cycle, history, restating, tracking
 from gleanery.plans.prices import monitoring as price_monitoring
 from gleanery.streaming import ads as ad_streams
@@ -25,12 +25,14 @@ JOBS_BY_SUBJECT = {
         requests.retry_failed_fetches,
         requests.approx_known_url_screen,
         routes.follow_pagination,
+        seeded.crawl_from_seeds,
         routes.resolve_moved_ads,
         routes.merge_moved_ads,
         archive.archive_page_versions,
         crawl_monitoring.ad_sighting_summary,
         crawl_monitoring.crawl_coverage,
         crawl_monitoring.crawl_rate_audit,
+        crawl_monitoring.unreadable_pages,
     ),
     "ads": (
         extraction.extract_ads_a,
@@ -52,6 +54,7 @@ JOBS_BY_SUBJECT = {
         reprocessing.reextract_archive,
         reprocessing.release_quarantined_ads,
         sql_sync.sync_sql_database,
+        sql_sync.track_database_prices,
     ),
     "prices": (
         checks.price_check_worklist,
@@ -99,6 +102,7 @@ JOBS_BY_SUBJECT = {
         dynamics.month_end_asking_rents,
         dynamics.daily_market_stock,
         dynamics.time_on_market_survival,
+        letting.rent_effect_on_letting,
         dynamics.weekly_price_moves,
         dynamics.largest_rent_cuts,
         rent_index.quality_adjusted_rent_index,

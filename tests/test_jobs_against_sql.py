@@ -21,11 +21,14 @@ WITHOUT_SQL = {
     "quality_adjusted_rent_index",
     "relearn_field_selectors",
     "rent_cut_risk",
+    "rent_effect_on_letting",
     "replay_daily_cycle",
     "select_page_nodes",
     "stream_request_frontier",
 }
 WITH_SQL = [name for name in JOBS if name not in WITHOUT_SQL]
+# This one always has a row per term of its model.
+FIXED_ROWS = {"rent_effect_on_letting"}
 SAME_RESULT_AS = {"stream_price_changes": "append_price_changes"}
 
 
@@ -38,6 +41,6 @@ def test_job_matches_its_statement(results, folders, job, tables):
 
 
 @pytest.mark.parametrize("tables", ["empty"])
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [name for name in JOBS if name not in FIXED_ROWS])
 def test_job_returns_no_rows_for_empty_tables(results, job, tables):
     assert results[job, tables].result().num_rows == 0
