@@ -112,10 +112,14 @@ def document_token_counts(
     )
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate the secrets in each document, and count its assigned secrets, access keys and long hex strings."""
+def secret_spans(spark: SparkSession, data_dir: str, n_names: int = 2000, max_name_length: int = 64) -> DataFrame:
+    """Locate the secrets in each document, and count its assigned secrets, access keys and long hex strings.
+
+    The corpus's ``n_names`` most common identifiers of up to ``max_name_length`` characters do not count as novel.
+    """
     docs = read(spark, data_dir, "documents")
-    return _span_report(scan_secrets(docs, frequent_identifiers(docs)), list(CERTAIN_KINDS))
+    names = frequent_identifiers(docs, n_names, max_length=max_name_length)
+    return _span_report(scan_secrets(docs, names), list(CERTAIN_KINDS))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,14 +30,18 @@ _CUE = r"(?i:auth|bearer|credential|key|passphrase|passw(?:or)?d|pwd|salt|secret
 _VALUE = r"[A-Za-z0-9+/_.=~!#$%^&*@-]"
 # The beginnings of the tokens of some well-known services, and of JSON web tokens.
 _VENDORS = r"gh[opsu]_|github_pat_|glpat-|[rs]k_live_|sk-|xox[abp]-|AIza|npm_|eyJ"
-# The group of each of these patterns is a string in a sensitive place.
+# The group of each of these patterns is a string in a sensitive place. No part has a longest length.
+_NAME = rf"{_CUE}[\w-]*"
+_ASSIGNMENT = rf"""["']?\x20*(?::=|=>|[:=])\x20*["'`]?(?:Basic )?({_VALUE}{{10,}})"""
 _SENSITIVE_PLACES = {
-    "named": rf"""{_CUE}[\w-]{{0,24}}["']?\x20{{0,32}}(?::=|=>|[:=])\x20{{0,32}}["'`]?(?:Basic )?({_VALUE}{{10,}})""",
-    "told": rf"""{_CUE}\x20(?:is\x20)?["'`]?([A-Za-z_.-]{{0,64}}[0-9]{_VALUE}*[A-Za-z0-9=])""",
-    "url_password": r"://[^\s/:@]{1,64}:([^\s/@]{8,256})@",
+    "named": _NAME + _ASSIGNMENT,
+    "told": rf"""{_CUE}\x20+(?:is\x20+)?["'`]?([A-Za-z_.-]*[0-9]{_VALUE}*[A-Za-z0-9=])""",
+    "url_password": r"://[^\s/:@]*:([^\s/@]{8,})@",
     "vendor": rf"\b(?:{_VENDORS})([\w.-]{{15,}}\w)",
-    "private_key": r"PRIVATE KEY-----\s{1,4}([A-Za-z0-9+/=\r\n]{31,}[A-Za-z0-9+/=])",
+    "private_key": r"PRIVATE KEY-----\s+([A-Za-z0-9+/=][A-Za-z0-9+/=\r\n]{30,}[A-Za-z0-9+/=])",
 }
+# Python's matcher would read a name again from each cue in it, so there a name is matched even without a value.
+_PLACE_SCANS = {**_SENSITIVE_PLACES, "named": f"{_NAME}(?:{_ASSIGNMENT})?"}
 # Words and phrases of which placeholders and the names of settings are commonly made.
 _COMMON_IDENTIFIERS = """
     abcdefghijklmnopqrstuvwxyz 01234567890 access_key access_token account admin api_key application auth_token
@@ -54,14 +58,19 @@ _SPAN = pa.struct(
 )
 
 
-def frequent_identifiers(docs: DataFrame, n: int = 2000, min_texts: int = 3, text: str = "text") -> list[str]:
+def frequent_identifiers(
+    docs: DataFrame, n: int = 2000, min_texts: int = 3, text: str = "text", max_length: int = 64
+) -> list[str]:
     """The ``n`` snake-case or camel-case names that most distinct texts use, as a dictionary for `scan_secrets`.
 
     Copies of one text count once, and a name has no digits, so a leaked secret does not become a known word.
+    ``n`` and ``max_length`` bound what every task is sent. A name that they leave out counts as novel, so a smaller
+    dictionary reports more strings.
     """
     names = F.array_distinct(F.regexp_extract_all(text, F.lit(_COMPOUND_IDENTIFIER), 0))
-    uses = docs.select(F.xxhash64(text).alias("text"), F.explode_outer(names).alias("name")).where("length(name) <= 64")
-    counts = uses.groupBy("name").agg(F.count_distinct("text").alias("n_texts")).where(F.col("n_texts") >= min_texts)
+    uses = docs.select(F.xxhash64(text).alias("text"), F.explode_outer(names).alias("name"))
+    short = uses.where(F.length("name") <= max_length)
+    counts = short.groupBy("name").agg(F.count_distinct("text").alias("n_texts")).where(F.col("n_texts") >= min_texts)
     return [row.name for row in counts.orderBy(F.desc("n_texts"), "name").limit(n).collect()]
 
 
@@ -71,14 +80,15 @@ def scan_secrets(
     *,
     min_novelty: float = 0.8,
     min_bytes: int = 9,
+    measure_certain: bool = False,
     text: str = "text",
 ) -> DataFrame:
     """Add ``spans``: an array of (kind, start, end, is_certain, novelty) in code points, by start and then by kind.
 
     The matches of `CERTAIN_KINDS` are always there, an assignment if its value has 12 characters or more. A string in
     another sensitive place is added if no span covers it yet, it costs at least ``min_bytes`` compressed, and its
-    `NoveltyMeter` novelty reaches ``min_novelty``. ``identifiers`` extend the dictionary. `spans.redact` takes the
-    result.
+    `NoveltyMeter` novelty reaches ``min_novelty``. ``identifiers`` extend the dictionary. The novelty of a certain
+    span decides nothing, and is null without ``measure_certain``. `spans.redact` takes the result.
 
     Null and empty texts have no spans, repeated rows get the same ones, and no rows give no rows.
     """
@@ -90,7 +100,7 @@ def scan_secrets(
         for texts in batches:
             spans = [[]] * len(texts)
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, anything)).to_pylist():
-                spans[row] = _scan(texts[row].as_py(), meter, min_novelty, min_bytes)
+                spans[row] = _scan(texts[row].as_py(), meter, min_novelty, min_bytes, measure_certain)
             yield pa.array(spans, pa.list_(_SPAN))
 
     return docs.withColumn("spans", secret_spans(F.make_valid_utf8(or_empty(text))))
@@ -119,19 +129,19 @@ class NoveltyMeter:
         return added - alone, (added - alone) / max(by_chance - alone, 1)
 
 
-def _scan(text: str, meter: NoveltyMeter, min_novelty: float, min_bytes: int) -> list[tuple]:
+def _scan(text: str, meter: NoveltyMeter, min_novelty: float, min_bytes: int, measure_certain: bool) -> list[tuple]:
     spans = [
-        (kind, *match.span(), True, meter.measure(text, *match.span(1))[1])
+        (kind, *match.span(), True, meter.measure(text, *match.span(1))[1] if measure_certain else None)
         for kind, pattern in CERTAIN_KINDS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= _MIN_ASSIGNED
     ]
-    for kind, pattern in _SENSITIVE_PLACES.items():
+    for kind, pattern in _PLACE_SCANS.items():
         spans.sort(key=lambda span: span[1])
         starts, reach = [span[1] for span in spans], list(accumulate((span[2] for span in spans), max, initial=0))
         for match in re.finditer(pattern, text, re.ASCII):
             start, end = match.span(1)
-            if end > reach[bisect_right(starts, start)]:
+            if match[1] and end > reach[bisect_right(starts, start)]:
                 n_bytes, novelty = meter.measure(text, start, end)
                 if n_bytes >= min_bytes and novelty >= min_novelty:
                     spans.append((kind, start, end, False, novelty))
