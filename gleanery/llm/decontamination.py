@@ -1,7 +1,7 @@
 """Find passages of benchmark items in documents, so that a model is not tested on what it was trained on.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Spark cuts the items into
-windows of words, and each task searches its documents for all windows at once. Documents are never shuffled.
+windows of words, and each task searches its documents for all windows at once. Documents are never copied.
 """
 
 from bisect import bisect_right
@@ -18,12 +18,15 @@ from gleanery.llm.frames import pack, unpack
 from gleanery.llm.ragged import spaced_words, text_chunks
 from gleanery.llm.text import ascii_lower
 from gleanery.llm.wu_manber import PatternSet
+from gleanery.operators.keyed import lookup
+from gleanery.operators.tables import evaluated_once, union_sources
 from gleanery.sources.folders import scratch_table
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _ALPHABET = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 _CHUNK_BYTES = 2 << 20
 _BYTES_PER_WINDOW = 48
+_LISTS = ("hit_words", "item_ids")
 
 
 def find_contamination(
@@ -42,24 +45,21 @@ def find_contamination(
     sorted) and ``contaminated`` (there are hits, and they are at least ``min_percent`` of the words).
 
     The windows are measured and sent to the tasks in blocks of about ``max_block_bytes``. Every block after the
-    first costs one more pass over the documents, through the shared folder.
+    first reads the texts once more and stores only its hits, which are joined to the documents at the end.
 
     Null and empty texts have no words and no windows. Repeated documents are judged alike; items that share an
     id, null included, are one item. Without windows nothing is hit, and without documents there are no rows.
     """
     windows = scratch_table(benchmark_windows(benchmark, window_words))
     item_type = windows.schema["item_id"].dataType.simpleString()
-    rows = pack(docs, hit_words=F.array().cast("array<int>"), item_ids=F.array().cast(f"array<{item_type}>"))
-    for number, block in enumerate(_window_blocks(windows, max_block_bytes)):
-        searched = (scratch_table(rows) if number else rows).withColumn(
-            "found", _search(F.col("row")[text], block, item_type)
-        )
-        rows = searched.selectExpr(
-            "row",
-            "found.n_words",
-            "sort_array(array_union(hit_words, found.hit_words)) AS hit_words",
-            "sort_array(array_union(item_ids, found.item_ids)) AS item_ids",
-        )
+    blocks, own_text = _window_blocks(windows, max_block_bytes), F.col("row")[text]
+    rows = pack(docs).withColumn("found", _search(own_text, next(blocks), item_type)).select("row", "found.*")
+    if further := [_hit_texts(docs, F.col(text), block, item_type) for block in blocks]:
+        lists = (F.expr(f"flatten(collect_list({name})) AS more_{name}") for name in _LISTS)
+        more = scratch_table(union_sources(*further).groupBy("digest").agg(*lists))
+        merged = {name: F.expr(f"array_union({name}, nvl(more_{name}, array()))") for name in _LISTS}
+        rows = lookup(rows.withColumn("digest", F.sha2(own_text, 256)), more, ["digest"]).withColumns(merged)
+    rows = rows.withColumns({name: F.sort_array(name) for name in _LISTS})
     n_hit = F.size("hit_words").cast("long")
     judged = rows.withColumn("contaminated", (n_hit > 0) & (n_hit * 100 >= F.col("n_words") * min_percent))
     return unpack(judged, "n_words", "hit_words", "item_ids", "contaminated")
@@ -92,6 +92,13 @@ def _window_blocks(windows: DataFrame, max_block_bytes: int) -> Iterator[pa.Tabl
         yield block.group_by("window").aggregate([("item_id", "list")])
 
 
+def _hit_texts(docs: DataFrame, text: Column, block: pa.Table, item_type: str) -> DataFrame:
+    """A scratch table of what one block hits, with one row per distinct text, which is named by its ``digest``."""
+    searched = docs.select(text.alias("text"), _search(text, block, item_type).alias("found"))
+    hits = searched.withColumn("found", evaluated_once(F.col("found"))).where("size(found.hit_words) > 0")
+    return scratch_table(hits.select(F.sha2("text", 256).alias("digest"), "found.*").distinct())
+
+
 def _search(text: Column, block: pa.Table, item_type: str) -> Column:
     patterns, items = PatternSet(block["window"].combine_chunks()), block["item_id_list"].combine_chunks()
 

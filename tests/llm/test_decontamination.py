@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from gleanery.llm import decontamination
 from gleanery.llm.decontamination import drop_contaminated, find_contamination
 from gleanery.llm.jobs import benchmark_contamination
 from gleanery.llm.wu_manber import PatternSet
@@ -95,6 +96,17 @@ def test_odd_texts_and_short_items_in_one_block_or_several(max_block_bytes):
     assert [row[1:4] for row in by_id(found.drop("text"))] == plain_hits(texts, items)
 
 
+def test_further_blocks_store_hits_and_no_text(monkeypatch):
+    stored, store = [], decontamination.scratch_table
+    monkeypatch.setattr(decontamination, "scratch_table", lambda rows: stored.append(store(rows)) or stored[-1])
+    items = [(number, f"item number {number}") for number in range(12)]
+    texts = ["marker, and item number 3, item number 7, item number 11"] * 50 + ["a clean marker"]
+    found = find_contamination(documents(texts), frame(items, ITEMS), max_block_bytes=300)
+    assert [row[1:4] for row in by_id(found.drop("text"))] == plain_hits(texts, items)
+    assert len(stored) == 4 and all(table.count() <= 1 for table in stored[1:])
+    assert "marker" not in str([table.collect() for table in stored])
+
+
 def test_a_twentieth_of_the_words_contaminates():
     texts = ["leak" + " w" * 19, "leak" + " w" * 20, None, "leak", "leak"]
     docs = with_clashing_columns(documents(texts, [1, 2, 3, None, None])).selectExpr("*", "1 AS contaminated")
