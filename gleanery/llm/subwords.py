@@ -18,9 +18,6 @@ _TABLE_BITS = 21
 _CHUNK_BYTES = 2 << 20
 # ASCII punctuation separates words, except for the signs that commonly stand in for a letter.
 _ALPHABET = bytes(byte if byte > 0x7F or chr(byte).isalnum() or byte in b"@$*" else ord(" ") for byte in range(256))
-# So many zero vectors join every bag, so that a chance n-gram in a text of a few words does not fill its mean.
-_PADDING = 200
-_MAX_WORD_SHARE = 0.02
 # One word is a tiny share of a bag. The output layer starts large enough for such shares to move the result.
 _OUTPUT_SCALE = 60.0
 _STARTING_BIAS = (2.0, -2.0)
@@ -28,6 +25,22 @@ _LEARNING_RATES = (0.3, 1.0, 0.03)
 _MOMENTUM, _STEP_DAMPING = 0.9, 1e-4
 
 
+@dataclass(frozen=True)
+class Averaging:
+    """How the mean over a bag is steadied. `PLAIN_MEAN` turns both measures off.
+
+    ``padding`` zero vectors join every bag, so that a chance n-gram in a text of a few words does not fill its mean. A
+    word counts once plus at most ``max_word_share`` of its text's words, so that a harmless one said over and over
+    cannot decide alone.
+    """
+
+    padding: float = 200
+    max_word_share: float = 0.02
+
+
+PLAIN_MEAN = Averaging(padding=0, max_word_share=1)
+
+
 @dataclass(frozen=True)
 class SubwordModel:
     """``embeddings[:, i]`` is the vector of table row ``rows[i]``; all other rows are zero."""
@@ -36,6 +49,7 @@ class SubwordModel:
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
+    averaging: Averaging = Averaging()
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each whole text is of class 1; 0 for a text without words."""
@@ -43,20 +57,25 @@ class SubwordModel:
         margins = np.zeros(1 << _TABLE_BITS)
         margins[self.rows] = (self.output[1] - self.output[0]) @ self.embeddings
         scores = []
-        for bags in map(Bags, text_chunks(texts, _CHUNK_BYTES)):
+        for bags in (Bags(chunk, self.averaging) for chunk in text_chunks(texts, _CHUNK_BYTES)):
             scores.append(_softmax(bags.average(margins), self.bias) * (bags.sizes > 0))
         return np.concatenate(scores)
 
 
 def train(
-    texts: pa.Array, labels: np.ndarray, dimension: int = 8, epochs: int = 100, sparsity: float = 0.002
+    texts: pa.Array,
+    labels: np.ndarray,
+    dimension: int = 8,
+    epochs: int = 100,
+    sparsity: float = 0.002,
+    averaging: Averaging = Averaging(),
 ) -> SubwordModel:
     """Fit embeddings and output layer together by Adam, on cross-entropy in which both classes weigh the same.
 
     ``sparsity`` is an L1 penalty on the embeddings, which fades with the number of texts. It keeps the n-grams
     that say nothing about the class at zero, so that the topic or language of a text does not move its score.
     """
-    bags = Bags(texts)
+    bags = Bags(texts, averaging)
     rows = bags.drop_unused_rows()
     weights = 0.5 / np.bincount(labels)[labels]
     embeddings = np.zeros((dimension, len(rows)), np.float32)
@@ -73,16 +92,13 @@ def train(
         for optimiser, gradient in zip(optimisers, gradients):
             optimiser.step(gradient, pace=min(1.0, 2 - 2 * epoch / epochs))
     is_used = embeddings.any(axis=0)
-    return SubwordModel(rows[is_used], embeddings[:, is_used], output, bias)
+    return SubwordModel(rows[is_used], embeddings[:, is_used], output, bias, averaging)
 
 
 class Bags:
-    """Texts as a sparse linear map from table rows to texts. A repeated word is cut into n-grams only once.
-
-    A word's repeats count up to a share of its text, so that a harmless one said over and over cannot decide alone.
-    """
+    """Texts as a sparse linear map from table rows to texts. A repeated word is cut into n-grams only once."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, averaging: Averaging = Averaging()):
         spaced, spaces, word_offsets = spaced_words(pc.utf8_lower(texts), _ALPHABET)
         words = pa.Array.from_buffers(pa.large_binary(), len(spaces) - 1, [None, *map(pa.py_buffer, (spaces, spaced))])
         encoded = words.dictionary_encode()
@@ -90,9 +106,10 @@ class Bags:
         uses = np.repeat(text_keys[:-1], np.diff(word_offsets)) | encoded.indices.to_numpy()
         uses, counts = np.unique(uses, return_counts=True)
         self._words, self._text_offsets = uses & 0xFFFFFFFF, np.searchsorted(uses, text_keys)
-        self._weights = np.minimum(counts, 1 + _MAX_WORD_SHARE * np.diff(word_offsets)[uses >> 32])
+        self._weights = np.minimum(counts, 1 + averaging.max_word_share * np.diff(word_offsets)[uses >> 32])
         self._rows, self._word_offsets = _gram_rows(flat_bytes(encoded.dictionary)[0].tobytes().decode() + " ")
         self.sizes = sums(np.diff(self._word_offsets)[self._words] * self._weights, self._text_offsets)
+        self._divisors = np.maximum(self.sizes + averaging.padding, 1)
 
     def drop_unused_rows(self) -> np.ndarray:
         """Renumber the table rows that occur from 0, and return their former numbers."""
@@ -104,11 +121,11 @@ class Bags:
     def average(self, by_row: np.ndarray) -> np.ndarray:
         """For one number per table row, the mean over each bag; 0 for an empty one."""
         by_word = sums(by_row[self._rows], self._word_offsets)
-        return sums(by_word[self._words] * self._weights, self._text_offsets) / (self.sizes + _PADDING)
+        return sums(by_word[self._words] * self._weights, self._text_offsets) / self._divisors
 
     def spread(self, by_text: np.ndarray) -> np.ndarray:
         """The transpose of `average`, which carries a gradient back to the table rows."""
-        by_use = np.repeat(by_text / (self.sizes + _PADDING), np.diff(self._text_offsets)) * self._weights
+        by_use = np.repeat(by_text / self._divisors, np.diff(self._text_offsets)) * self._weights
         by_word = np.bincount(self._words, by_use)
         return np.bincount(self._rows, np.repeat(by_word, np.diff(self._word_offsets)))
 

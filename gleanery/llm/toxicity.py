@@ -1,6 +1,7 @@
 """Learn what is toxic from labelled documents, and score every whole text in one pass without a shuffle."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.ordering import with_totals_before
-from gleanery.llm.subwords import SubwordModel, train
+from gleanery.llm.subwords import Averaging, SubwordModel, train
 from gleanery.llm.text import or_empty
 from gleanery.operators.keyed import first_per_key, lookup
 from gleanery.sources.folders import scratch_table
@@ -19,7 +20,13 @@ _SCORES_NOTHING = SubwordModel(np.empty(0, np.int64), np.empty((1, 0)), np.zeros
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_training_bytes: int = 16 << 20, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    max_training_bytes: int = 16 << 20,
+    averaging: Averaging = Averaging(),
+    key: str = "doc_id",
+    text: str = "text",
 ) -> SubwordModel:
     """Train on the documents that ``labels`` (doc_id, toxic) marks as 0 or 1. Only their texts are inputs.
 
@@ -36,8 +43,8 @@ def fit_toxicity(
     # Every drawn text uses up some of the budget, which bounds the size of this broadcast.
     sample = first_per_key(texts.join(F.broadcast(drawn), "lot"), ["lot"], ["text"])
     in_one_task = sample.repartition(1).sortWithinPartitions("lot").select("text", "label")
-    rows, *weights = in_one_task.mapInArrow(_train, _MODEL).collect()[0]
-    return SubwordModel(np.array(rows, np.int64), *map(np.array, weights))
+    rows, *weights = in_one_task.mapInArrow(partial(_train, averaging), _MODEL).collect()[0]
+    return SubwordModel(np.array(rows, np.int64), *map(np.array, weights), averaging)
 
 
 def toxicity_score(text: Column | str, model: SubwordModel) -> Column:
@@ -79,8 +86,9 @@ def _draw(texts: DataFrame, labels: DataFrame, bytes_per_class: int) -> DataFram
     return queued.where(f"spent + n_bytes <= {bytes_per_class}").select("lot", "label")
 
 
-def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _train(averaging: Averaging, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sample = pa.concat_batches(list(batches))
-    model = train(sample["text"], sample["label"].to_numpy())
+    model = train(sample["text"], sample["label"].to_numpy(), averaging=averaging)
     types = {"rows": pa.list_(pa.int64()), "embeddings": pa.list_(pa.list_(pa.float64()))}
-    yield pa.record_batch({name: pa.array([values.tolist()], types.get(name)) for name, values in vars(model).items()})
+    fitted = ("rows", "embeddings", "output", "bias")
+    yield pa.record_batch({name: pa.array([getattr(model, name).tolist()], types.get(name)) for name in fitted})

@@ -1,4 +1,6 @@
 import zlib
+from collections import Counter
+from functools import reduce
 from random import Random
 
 import numpy as np
@@ -6,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from gleanery.llm.jobs import toxicity_model, toxicity_scores
-from gleanery.llm.subwords import Bags
+from gleanery.llm.subwords import PLAIN_MEAN, Averaging, Bags, train
 from gleanery.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import (
     ODD_TEXTS,
@@ -96,3 +98,23 @@ def test_a_bag_holds_the_grams_of_each_word_and_spreading_is_its_transpose():
     by_row, by_text = random.normal(size=len(bags.drop_unused_rows())), random.normal(size=4)
     assert len(by_row) == 1 + 6
     assert bags.average(by_row) @ by_text == pytest.approx(bags.spread(by_text) @ by_row)
+
+
+@pytest.mark.parametrize("averaging", [PLAIN_MEAN, Averaging()])
+def test_scores_equal_those_of_a_plain_scorer(examples, averaging):
+    texts, labels = examples
+    fitted = train(pa.array(texts), np.array(labels)[:, 1], epochs=20, averaging=averaging)
+    vectors = dict(zip(fitted.rows.tolist(), fitted.embeddings.T))
+
+    def plain_score(text: str) -> float:
+        words, total, n_grams = text.replace(",", "").lower().split(), np.zeros(8), averaging.padding
+        for word, count in Counter(words).items():
+            weight = min(count, 1 + averaging.max_word_share * len(words))
+            for gram in (f" {word} "[at : at + n] for n in (4, 5, 6) for at in range(len(word) + 3 - n)):
+                row = reduce(lambda hashed, letter: (hashed + ord(letter)) * 0x9E3779B97F4A7C15 % 2**64, gram, 0) >> 43
+                total, n_grams = total + weight * vectors.get(row, 0), n_grams + weight
+        odds = np.exp(fitted.output @ total / n_grams + fitted.bias)
+        return odds[1] / odds.sum()
+
+    samples = [*texts[:20], f"{texts[1]} {texts[2]} Blithwikk", f"{texts[0]}{' bade' * 300}"]
+    assert fitted.probabilities(pa.array(samples)) == pytest.approx(list(map(plain_score, samples)), abs=1e-5)
