@@ -19,6 +19,7 @@ from gleanery.llm.anchor_tree import TreeSearch, spanning_tree
 from gleanery.llm.frames import freeze
 from gleanery.llm.vectors import is_finite, matrix
 from gleanery.operators.keyed import lookup, top_per_key
+from gleanery.operators.tables import shuffle_partitions
 from gleanery.sources.folders import scratch_table
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
@@ -63,8 +64,7 @@ def mine_hard_negatives(
     rows = freeze(usable.select(*columns).toDF("id", "label", "vector", "dimension", "is_anchor"))
     n_anchors, n_components = rows.selectExpr("count_if(is_anchor)", "zeroifnull(sum(dimension + 1))").first()
     n_blocks = max(ceil(n_anchors / block_anchors), 1)
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_slabs = max(ceil(n_components / slab_components), ceil(n_cores / n_blocks))
+    n_slabs = max(ceil(n_components / slab_components), ceil(shuffle_partitions(rows) / n_blocks))
     anchors = _in_trees(rows.where("is_anchor"), n_blocks, scale)
     search = partial(_search, n_slabs=n_slabs, scale=scale)
 
@@ -99,7 +99,7 @@ def _in_trees(anchors: DataFrame, n_blocks: int, scale: int) -> DataFrame:
 
     directed = anchors.selectExpr("*", "transform(slice(vector, 1, 16), x -> x > 0) AS signs")
     ranges = directed.repartitionByRange(n_blocks, "label", "signs", "row_id")
-    blocks = scratch_table(ranges.selectExpr(*anchors.columns, "spark_partition_id() AS block"))
+    blocks = scratch_table(ranges.selectExpr(*anchors.columns, f"spark_partition_id() % {n_blocks} AS block"))
     planted = blocks.selectExpr("*", "bigint(NULL) AS place", "bigint(NULL) AS parent").schema
     return scratch_table(blocks.groupBy("block", "dimension").applyInArrow(plant, planted))
 

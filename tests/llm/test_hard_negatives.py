@@ -55,6 +55,13 @@ def test_many_blocks_and_slabs_with_a_hot_vector_and_a_hot_label(percents):
     assert_same_rows(found, expected)
 
 
+def test_no_anchor_is_lost_if_the_session_makes_more_ranges_than_blocks(spark, monkeypatch):
+    by_range = type(spark.range(0)).repartitionByRange
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", lambda rows, _, *keys: by_range(rows, 5, *keys))
+    rows = [(n, vector, "ab"[n % 2]) for n, vector in enumerate(clustered(120, 0.1, seed=5).tolist())]
+    assert_same_rows(mine_hard_negatives(frame(rows, VECTORS), F.col("vec_id") % 3 == 0), brute_force(rows, 3))
+
+
 def test_the_tree_is_a_minimum_one_and_parents_come_first():
     points = np.random.default_rng(3).permutation(np.arange(40.0) ** 2)[:, None]
     order, parents = spanning_tree(points)
