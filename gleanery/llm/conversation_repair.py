@@ -83,22 +83,24 @@ def repair_conversations(
     ordered = freeze(narrow.drop("text").orderBy(*order).drop("turn", "opening")).withColumnRenamed("row_id", "place")
     plan = scratch_table(_plan(_pieces(_with_faults(ordered), piece_turns), costs))
 
-    planned = rows.join(plan, "row_id")
+    # The struct is taken apart before the join, so that only the columns that a caller uses are shuffled.
+    given = {name.lower(): F.col(f"column_{place}") for place, name in enumerate(turns.columns)}
+    columns = (F.col("row")[name].alias(f"column_{place}") for place, name in enumerate(turns.columns))
+    planned = rows.select("row_id", *columns).join(plan, "row_id")
     steps = planned.selectExpr("*", "posexplode(regexp_extract_all(edits, '..', 0)) AS (number, step)")
     is_new = F.col("step").startswith("I")
-    given = {name: F.col("row")[name] for name in turns.columns}
-    inserted = {conversation.lower(): F.col("row")[conversation], text.lower(): F.lit("")}
-    passed = [name for name in given if name.lower() not in _OUTPUTS]
+    inserted = {conversation.lower(): given[conversation.lower()], text.lower(): F.lit("")}
+    values = {name: F.when(is_new, inserted.get(name)).otherwise(column) for name, column in given.items()}
     due_role = F.expr("decode(right(step, 1), 'u', 'user', 'a', 'assistant')")
     surcharge = f"IF(fault = 'truncated', {costs.truncated}L, 0L)"
     prices = f"'K', {surcharge}, 'R', {surcharge} + {costs.rerole}, 'D', {costs.delete}L, {costs.insert}L"
     return steps.select(
-        *(F.when(is_new, inserted.get(name.lower())).otherwise(given[name]).alias(name) for name in passed),
+        *(values[name.lower()].alias(name) for name in turns.columns if name.lower() not in _OUTPUTS),
         F.expr("8 * place + number AS position"),
         F.when(~is_new, F.col("fault")).alias("fault"),
         (~is_new & F.col("is_illegal")).alias("is_illegal"),
         F.expr("decode(left(step, 1), 'K', 'Keep', 'R', 'Rerole', 'D', 'Delete', 'Insert') AS edit"),
-        F.when(F.col("step").startswith("K"), F.col("row")[role]).otherwise(due_role).alias("repaired_role"),
+        F.when(F.col("step").startswith("K"), given[role.lower()]).otherwise(due_role).alias("repaired_role"),
         F.expr(f"decode(left(step, 1), {prices}) AS cost"),
     )
 
