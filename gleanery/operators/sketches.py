@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.keyed import lookup
+from gleanery.operators.tables import is_broadcastable
 from gleanery.sources.folders import checkpoint
 
 # Five bits per key in a 64-bit word shared by four keys: 2 bytes a key, and about 0.5% false positives.
@@ -61,6 +62,13 @@ def runtime_filter(keys: DataFrame, column: str, n_keys: int) -> Column:
     return F.get(bloom, word).bitwiseAND(mask) == mask
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame, column: str, n_keys: int | None = None) -> DataFrame:
+    """A table that is about to be joined with ``keys``, behind a `runtime_filter` unless it is broadcast anyway."""
+    if is_broadcastable(table):
+        return table
+    return table.where(runtime_filter(keys, column, keys.count() if n_keys is None else n_keys))
+
+
 def _with_hashes(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr("*", f"xxhash64({column}) AS _word_hash", f"xxhash64(xxhash64({column})) AS _bit_hash")
 

@@ -12,6 +12,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether all that the rows are read from is so small that Spark will not shuffle them for a join."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+    return n_bytes <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")

@@ -10,17 +10,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gleanery.operators.sequences import slice_limits
-from gleanery.operators.sketches import runtime_filter
-from gleanery.operators.stages import Stage
-from gleanery.plans.prices.checks import CHECK_STAGES, logged_checks
+from gleanery.operators.sketches import narrowed_to
+from gleanery.operators.stages import Stage, accepted
+from gleanery.plans.prices.checks import CHECK_STAGES, logged_checks, readable
 from gleanery.plans.prices.history import latest_prices, price_timeline
 from gleanery.plans.prices.tracking import compare_checks, with_outcome, with_stored_row
 from gleanery.sources.folders import checkpoint
 from gleanery.sources.store import Append, Change, Replace, Store, Upsert
 from gleanery.sources.tables import column_names
 
-_BUCKET = "int(xxhash64(url) & 1023)"
+_N_BUCKETS = 1024
+_BUCKET = f"int(pmod(xxhash64(url), {_N_BUCKETS}))"
 _BUSY_SHARE = 0.01
+# The table is sorted anew at this many folders, before the store would merge them in no order.
+_MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -44,8 +47,10 @@ class BatchProfile:
 
 def checked_urls_only(latest: DataFrame, checks: DataFrame, profile: BatchProfile) -> DataFrame:
     """The rows of ``latest_prices`` for the URLs of these checks, and a few more."""
-    in_buckets = latest.where(f"bucket IN ({', '.join(map(str, profile.buckets or [-1]))})")
-    return in_buckets.where(runtime_filter(checks, "url", profile.n_urls))
+    # Naming most of the buckets would skip next to no page.
+    if len(profile.buckets) < _N_BUCKETS / 2:
+        latest = latest.where(f"bucket IN ({', '.join(map(str, profile.buckets or [-1]))})")
+    return narrowed_to(latest, checks, "url", profile.n_urls)
 
 
 def batch_changes(raw_prices: DataFrame, store: Store, stages: Mapping[int, Stage] = CHECK_STAGES) -> dict[str, Change]:
@@ -55,17 +60,18 @@ def batch_changes(raw_prices: DataFrame, store: Store, stages: Mapping[int, Stag
     table is then made anew.
     """
     is_current = 0 < _last_change(store, "latest_prices") == _last_change(store, "prices")
-    latest = store.read("latest_prices") if is_current else _with_buckets(store.read("prices"))
+    known = store.read("latest_prices" if is_current else "prices")
     checks = logged_checks(raw_prices, stages)
     profile = BatchProfile.of(checks)
-    stored = checked_urls_only(latest, checks, profile)
-    screened = with_outcome(with_stored_row(logged_checks(raw_prices.distinct(), stages), stored, profile.busy_urls))
+    stored = checked_urls_only(known if is_current else _with_buckets(known), checks, profile)
+    usable = readable(accepted(checks)).distinct().selectExpr("*", "string(NULL) AS reject_reason")
+    screened = with_outcome(with_stored_row(usable, stored, profile.busy_urls))
     changes = checkpoint(compare_checks(screened, timeline=price_timeline(checks, profile.seq_limits)))
     appended = changes.select(column_names("prices"))
-    if is_current:
+    if is_current and len(store.folders("latest_prices")) < _MAX_FOLDERS:
         update = Upsert(_with_buckets(appended).sortWithinPartitions("bucket"), ["bucket", "url"])
     else:
-        update = Replace(_with_buckets(store.read("prices")[appended.columns].union(appended)).orderBy("bucket"))
+        update = Replace(_with_buckets(known[appended.columns].union(appended)).orderBy("bucket"))
     return {"price_changes": Append(changes), "prices": Append(appended), "latest_prices": update}
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.operators.keyed import with_membership
-from gleanery.operators.sketches import runtime_filter
+from gleanery.operators.sketches import narrowed_to
 from gleanery.operators.stages import Stage, accepted
 from gleanery.operators.tables import union_sources
 from gleanery.plans.ads.ingest import ROW_KEY, opening_prices, starting_tables
@@ -80,10 +80,11 @@ def beside_stored(items: DataFrame, seen: DataFrame, store: Store) -> DataFrame:
     events = union_sources(items.withColumnRenamed("zip_code", "zip").selectExpr("url", f"{row} AS item"), seen)
     wins = "(item IS NOT NULL AND (stored IS NULL OR is_inserted AND item.seq < stored.seq)) IS TRUE"
     touched = checkpoint(events.groupBy("url").agg(F.expr("min(item) AS item"), F.expr("max(date) AS date")))
-    is_touched = runtime_filter(touched, "url", touched.count())
+    streamed = narrowed_to(store.read("streamed_urls", or_empty=_STREAMED_SCHEMA), touched, "url")
+    listings = narrowed_to(store.read("listings"), touched, "url")
     return (
-        touched.join(store.read("streamed_urls", or_empty=_STREAMED_SCHEMA).where(is_touched), "url", "left")
-        .join(store.read("listings").where(is_touched).selectExpr("url", f"{row} AS stored"), "url", "left")
+        touched.join(streamed, "url", "left")
+        .join(listings.selectExpr("url", f"{row} AS stored"), "url", "left")
         .selectExpr(
             "url",
             "item",

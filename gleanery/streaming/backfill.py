@@ -102,12 +102,14 @@ class _Slices:
         """Slice the table's new files. The slices appear together with the table ``inputs``, which lists the files."""
         folder, arrival, n_earlier = self._folder, _ARRIVAL[self._table], len(self._folder.names("staged"))
         versions = {name: F.expr(value) for name, value in _FILE_VERSION.items()}
+        # The list is made first, so that it cannot name a file that lands too late for the rows.
+        files = self._spark.read.load(table_path(data_dir, self._table), "binaryFile")
+        files = files.withColumns(versions).select(*versions, "length")
         rows = read_delivered(self._spark, data_dir, self._table).withColumns(versions)
-        files = rows.select(*versions, "_metadata.file_size").distinct()
         if n_earlier:
             known = self._spark.read.schema(files.schema).parquet(f"{folder.path}/staged/*/inputs")
             files = scratch_table(files.join(known, list(versions), "left_anti"))
-        n_bytes, oldest = files.selectExpr("sum(file_size)", "min(_changed_at)").first()
+        n_bytes, oldest = files.selectExpr("sum(length)", "min(_changed_at)").first()
         if not n_bytes:
             return
         if n_earlier:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gleanery.operators.sketches import runtime_filter
+from gleanery.plans.prices import latest
 from gleanery.plans.prices.latest import BatchProfile, batch_changes, checked_urls_only
 from gleanery.plans.prices.tracking import append_checks
 from gleanery.sources.store import Replace, Store, Upsert
@@ -49,7 +50,7 @@ def test_a_batch_of_checks_reads_no_history_and_little_of_the_latest_prices(spar
     assert work["scanned"] < 81_000 and work["shuffled"] < 10
 
 
-def test_the_latest_prices_follow_what_other_jobs_do_to_the_history(spark, target):
+def test_the_latest_prices_follow_other_jobs_and_survive_being_sorted_anew(spark, target, monkeypatch):
     def previous_price(seq: int, price: str) -> list:
         store = Store(spark, target, {"prices": history(spark, 2, 2)})
         store.commit(changes := batch_changes(checks((seq, 1, price)), store))
@@ -59,7 +60,9 @@ def test_the_latest_prices_follow_what_other_jobs_do_to_the_history(spark, targe
     append_checks(checks((2, 1, "200")), None, target)
     assert previous_price(3, "300") == [200]
     Store(spark, target).commit({"prices": Replace(history(spark, 2, 1))})
+    monkeypatch.setattr(latest, "_MAX_FOLDERS", 1)
     assert [previous_price(4, "0"), previous_price(5, "500")] == [[], [0]]
+    assert rows_of(Store(spark, target).read("latest_prices").select("price_chf")) == [(0,), (500,)]
 
 
 def test_a_batch_of_pages_shuffles_only_the_listings_that_it_touches(spark, target):
