@@ -13,7 +13,8 @@ SCHEMAS = {
     "documents": DOCUMENTS,
     "labels": "doc_id BIGINT, toxic INT",
     "benchmark": "item_id BIGINT, text STRING",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
+    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
     "pages": "page_id BIGINT, url STRING",
 }
 
