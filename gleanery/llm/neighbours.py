@@ -4,30 +4,41 @@ After Gao and Long, "RaBitQ" (2024). A vector is centred, scaled to length one a
 the signs of the result. With two scalars, its distance from the centre and the cosine between it and its code, the
 code gives an unbiased estimate of any inner product, and a bound on that estimate's error. A search computes exact
 distances only for the vectors that, by their bound, could still be among the nearest.
+
+Codes stay packed: a query is rounded to four bits a component, and meets a code in a few XORs and bit counts. It
+meets only the codes in its nearest `Cells`, of which a trial against brute force says how many are needed.
 """
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from math import ceil, sqrt
+from itertools import groupby, pairwise
+from math import ceil, isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.llm.coarse_cells import Cells, Tiles
 from gleanery.llm.frames import freeze
 from gleanery.operators.keyed import top_per_key
+from gleanery.operators.tables import shuffle_partitions
 from gleanery.sources.folders import Folder, new_folder
 
 _VECTORS = "vec_id bigint, dimension int, vector array<double>"
+_VISITS = "row_id bigint, own_row bigint, vec_id bigint, vector array<double>, reach double, tile bigint"
+_TRIED = "trial bigint, cell int, distance double"
 _FOUND = "query_row bigint, query_id bigint, vec_id bigint, score double"
 _NEAREST = "query_id bigint, rank int, vec_id bigint, score double"
-_CELLS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 20
 _FIRST_GUESSES = 4
 _BYTES_PER_ROW = 512
+_MIN_CELL_ROWS = 256
+_SAMPLES_PER_CELL = 32
+_QUERY_BITS = 4
+_TOP_LEVEL = (1 << _QUERY_BITS) - 1
 # Cosines are estimated in single precision.
 _ROUNDING_ERROR = 1e-5
 
@@ -58,14 +69,36 @@ class Quantiser:
         return np.packbits(directions > 0, axis=1), radii, np.where(radii > 0, alignments, 1).astype(np.float32)
 
 
+def bit_planes(directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rotated queries rounded to levels: their bits packed as [query, bit, word], and each query's level spacing."""
+    steps = 2 * np.abs(directions).max(axis=1, keepdims=True) / _TOP_LEVEL
+    levels = np.rint(directions / np.where(steps > 0, steps, 1) + _TOP_LEVEL / 2).astype(np.uint8)
+    bits = levels[:, None] >> np.arange(_QUERY_BITS, dtype=np.uint8)[:, None] & 1
+    return np.packbits(bits, axis=2).view(np.uint64), steps
+
+
+def packed_products(planes: np.ndarray, steps: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """[query, row]: the inner product of `bit_planes` and codes [word, row], each code taken at length one."""
+    differing = np.zeros((len(planes), codes.shape[1]), np.int32)
+    for bit in reversed(range(_QUERY_BITS)):
+        differing *= 2
+        for word, of_rows in enumerate(codes):
+            differing += np.bitwise_count(planes[:, bit, word, None] ^ of_rows)
+    n_bits = 64 * len(codes)
+    return (_TOP_LEVEL * n_bits / 2 - differing.astype(np.float32)) * (steps / sqrt(n_bits))
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """A written table of all usable vectors with their codes; see `build_index`.
+    """A written table of all usable vectors with their cells and codes; see `build_index`.
+
+    A search shuffles the rows once, into tiles of at most about ``block_bytes``, and sends each query to the tiles of
+    the cells it probes. A task holds one tile at a time, and the queries stream past it.
 
-    A search measures the queries and broadcasts them in blocks of about ``block_bytes``, one after the other. Each
-    block costs one scan of the table, which is never shuffled: a task keeps the best rows so far for every query and
-    passes on only those. ``confidence`` is the width of the error bound in standard deviations; a wider bound reranks
-    more vectors and misses fewer.
+    All queries probe the same number of cells: the fewest that hold the share ``recall`` of the true neighbours of
+    ``n_trials`` queries, which are drawn by hash and compared with every row. Clustered vectors need few cells, and
+    vectors without any structure most. A ``recall`` of 1 scans all codes. ``confidence`` is the width of the error
+    bound in standard deviations; a wider bound reranks more vectors and misses fewer.
 
     Results are (query_id, rank, vec_id, score), where the score is the exact Euclidean distance in double precision
     and ties go to the smaller ``vec_id``. A query meets only vectors of its own dimension, and gets all of them if
@@ -74,8 +107,11 @@ class VectorIndex:
 
     table: DataFrame
     quantisers: Mapping[int, Quantiser]
+    cells: Mapping[int, Cells]
     block_bytes: int
     confidence: float
+    recall: float
+    n_trials: int
 
     def neighbours(self, is_query: Column, k: int) -> DataFrame:
         """The ``k`` nearest other rows of each indexed row that meets a condition on ``vec_id``."""
@@ -83,7 +119,7 @@ class VectorIndex:
 
     def search(self, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
         """The ``k`` nearest indexed rows of each usable row of another table."""
-        return self._search(freeze(_usable(queries, key, vector)).withColumn("own_row", F.lit(-1)), k)
+        return self._search(freeze(_usable(queries, key, vector)).withColumn("own_row", F.expr("-1L")), k)
 
     def _search(self, queries: DataFrame, k: int) -> DataFrame:
         if k < 1:
@@ -91,23 +127,43 @@ class VectorIndex:
         spark = queries.sparkSession
         path = new_folder(spark, "neighbours")
         Folder(spark, path).make(".")
-        for dimension, block in self._query_blocks(queries):
-            asked = spark.sparkContext.broadcast(block)
-            scan = partial(_scan, asked, self.quantisers[dimension], k, self.confidence)
-            found = self.table.where(F.col("dimension") == dimension).mapInArrow(scan, _FOUND)
-            nearest = top_per_key(found, ["query_row"], ["score", "vec_id"], k, "rank")
-            nearest.drop("query_row").write.parquet(path, mode="append")
-            asked.destroy()
+        for (dimension,) in queries.select("dimension").distinct().collect():
+            if dimension in self.quantisers:
+                found = self._probe(queries.where(F.col("dimension") == dimension), dimension, k)
+                nearest = top_per_key(found, ["query_row"], ["score", "vec_id"], k, "rank")
+                nearest.drop("query_row").write.parquet(path, mode="append")
         return spark.read.schema(_NEAREST).parquet(path)
 
-    def _query_blocks(self, queries: DataFrame) -> Iterator[tuple[int, pa.Table]]:
-        """The queries in blocks of one dimension each, for the dimensions that the index has."""
-        for dimension, n_rows in queries.groupBy("dimension").count().collect():
-            n_blocks = ceil(n_rows * (8 * dimension + _BYTES_PER_ROW) / self.block_bytes)
-            for number in range(n_blocks if dimension in self.quantisers else 0):
-                block = queries.where(f"dimension = {dimension} AND pmod(hash(row_id), {n_blocks}) = {number}")
-                if len(rows := block.select("row_id", "own_row", "vec_id", "vector").toArrow()):
-                    yield dimension, rows
+    def _probe(self, queries: DataFrame, dimension: int, k: int) -> DataFrame:
+        """Each query's ``k`` nearest rows in each tile that it visits."""
+        rows, cells = self.table.where(F.col("dimension") == dimension), self.cells[dimension]
+        counts = dict(rows.groupBy("cell").count().collect())
+        sizes, n_tasks = np.array([counts.get(cell, 0) for cell in range(len(cells))]), shuffle_partitions(rows)
+        tiles = Tiles(sizes, ceil(min(self.block_bytes / (8 * dimension + _BYTES_PER_ROW), sizes.sum() / n_tasks)))
+        # Even the smallest cells of this number hold k rows beside the query's own.
+        n_filling = min(int(np.searchsorted(np.sort(sizes).cumsum(), k + 1)) + 1, len(cells))
+        route = partial(_route, cells, tiles, max(n_filling, self.probes_needed(queries, dimension, k)))
+        visits = queries.select("row_id", "own_row", "vec_id", "vector").mapInArrow(route, _VISITS)
+        both = rows.withColumn("tile", tiles.of_row()).unionByName(visits, allowMissingColumns=True)
+        # A tile's rows are an even part, and its queries the odd part after it.
+        part = F.expr("2 * tile + int(isnull(cell)) AS part")
+        parts = both.repartitionById(n_tasks, F.expr("int(tile)")).select("*", part)
+        scan = partial(_scan, self.quantisers[dimension], cells, k, self.confidence)
+        return parts.sortWithinPartitions("part").mapInArrow(scan, _FOUND)
+
+    def probes_needed(self, queries: DataFrame, dimension: int, k: int) -> int:
+        """How many cells queries (vec_id, vector, own_row) of one dimension have to probe for the index's recall."""
+        cells = self.cells[dimension]
+        if self.recall >= 1 or len(cells) == 1:
+            return len(cells)
+        drawn = queries.orderBy(F.xxhash64("vec_id", "vector")).limit(self.n_trials)
+        trials = drawn.select("own_row", "vector").toArrow()
+        rows = self.table.where(F.col("dimension") == dimension).select("row_id", "cell", "vector")
+        tried = rows.mapInArrow(partial(_try_all, trials, cells.origin, k), _TRIED)
+        nearest = top_per_key(tried, ["trial"], ["distance", "cell"], k, "rank").toArrow()
+        ranks = cells.distances(_matrix(trials)).argsort(axis=1).argsort(axis=1)
+        needed = ranks[nearest["trial"].to_numpy(), nearest["cell"].to_numpy()]
+        return 1 + int(np.quantile(needed, self.recall, method="higher"))
 
 
 def build_index(
@@ -117,20 +173,29 @@ def build_index(
     vector: str = "embedding",
     min_bits: int = 256,
     confidence: float = 2.5,
+    recall: float = 0.99,
+    n_trials: int = 256,
+    sample_bytes: int = 64 << 20,
     block_bytes: int = 16 << 20,
     seed: int = 0,
 ) -> VectorIndex:
     """Encode every usable row, around the mean of all vectors of its dimension, into the shared folder.
 
+    There are as many cells as the square root of the number of rows. They are fitted in one process, to a sample of 32
+    rows a cell; if that would exceed ``sample_bytes``, there are fewer and larger cells.
+
     Codes have one bit per dimension, but at least ``min_bits``. A row takes no part if its integer key is null, or
     if its vector is null, empty, all zero, or holds a null or non-finite component. Other columns are ignored, and
     the index of an empty table finds nothing.
     """
     usable = _usable(vectors, key, vector)
-    means = usable.select("dimension", F.posexplode("vector")).groupBy("dimension", "pos").agg(F.avg("col")).collect()
-    centres = {dimension: np.zeros(dimension) for dimension in {row.dimension for row in means}}
-    for dimension, place, mean in means:
+    components = usable.select("dimension", F.posexplode("vector")).groupBy("dimension", "pos")
+    means = components.agg(F.avg("col"), F.count("*").alias("n")).collect()
+    n_rows = {row.dimension: row.n for row in means}
+    centres = {dimension: np.zeros(dimension) for dimension in n_rows}
+    for dimension, place, mean, _ in means:
         centres[dimension][place] = mean
+    cells = {size: _fit_cells(usable, centre, n_rows[size], sample_bytes, seed) for size, centre in centres.items()}
     quantisers = {dimension: Quantiser.around(centre, min_bits, seed) for dimension, centre in centres.items()}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,10 +204,21 @@ def build_index(
                 rows = batch.filter(pc.equal(batch["dimension"], dimension))
                 codes, radii, alignments = quantisers[dimension].encode(_matrix(rows))
                 added = [pa.array(map(bytes, codes), pa.binary()), pa.array(radii), pa.array(alignments)]
-                yield pa.record_batch(rows.columns + added, [*rows.column_names, "code", "radius", "alignment"])
+                added.append(pa.array(cells[dimension].nearest(_matrix(rows))))
+                yield pa.record_batch(rows.columns + added, [*rows.column_names, "code", "radius", "alignment", "cell"])
 
-    table = freeze(usable.mapInArrow(encode, f"{_VECTORS}, code binary, radius double, alignment float"))
-    return VectorIndex(table, quantisers, block_bytes, confidence)
+    table = freeze(usable.mapInArrow(encode, f"{_VECTORS}, code binary, radius double, alignment float, cell int"))
+    return VectorIndex(table, quantisers, cells, block_bytes, confidence, recall, n_trials)
+
+
+def _fit_cells(usable: DataFrame, centre: np.ndarray, n_rows: int, sample_bytes: int, seed: int) -> Cells:
+    n_cells = min(isqrt(n_rows), n_rows // _MIN_CELL_ROWS, sample_bytes // (centre.nbytes * _SAMPLES_PER_CELL))
+    if n_cells < 2:
+        return Cells(centre, np.zeros((1, len(centre))))
+    n_samples, lot = n_cells * _SAMPLES_PER_CELL, F.xxhash64("vec_id", "vector", F.lit(seed))
+    thinned = usable.where((F.col("dimension") == len(centre)) & (F.pmod(lot, F.lit(n_rows)) < n_samples))
+    sample = thinned.orderBy(lot).limit(n_samples).toArrow()["vector"]
+    return Cells.fit(np.asarray(pc.list_flatten(sample)).reshape(-1, len(centre)), centre, n_cells, seed)
 
 
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -159,14 +235,61 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.asarray(pc.list_flatten(rows["vector"])).reshape(len(rows), -1)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch[start : start + n_rows] for batch in batches for start in range(0, len(batch), n_rows))
+
+
+def _try_all(
+    trials: pa.Table, origin: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The cells and `Cells.distances` of each trial query's ``k`` nearest rows in one partition, by brute force."""
+    queries, own_rows = _matrix(trials), trials["own_row"].to_numpy()[:, None]
+    best, cells = np.empty((len(trials), 0)), np.empty((len(trials), 0), np.int32)
+    for rows in _slices(batches, ceil(_PAIRS_AT_ONCE / len(trials))):
+        distances = Cells(origin, _matrix(rows) - origin).distances(queries)
+        distances[own_rows == rows["row_id"].to_numpy()] = np.inf
+        best = np.hstack([best, distances])
+        cells = np.hstack([cells, np.broadcast_to(rows["cell"].to_numpy(), distances.shape)])
+        kept = best.argpartition(min(k, best.shape[1]) - 1, axis=1)[:, :k]
+        best, cells = np.take_along_axis(best, kept, 1), np.take_along_axis(cells, kept, 1)
+    numbers = np.arange(len(trials)).repeat(best.shape[1])
+    yield pa.record_batch({"trial": numbers, "cell": cells.ravel(), "distance": best.ravel()})
+
+
+def _route(cells: Cells, tiles: Tiles, n_probes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each query once for every tile that it visits, with the reach that tells there which cells it probes."""
+    for queries in _slices(batches, ceil(_PAIRS_AT_ONCE / (len(cells) + tiles.sizes.sum() / tiles.n_rows))):
+        is_probed, reach = cells.probes(_matrix(queries), n_probes)
+        asking, visited = tiles.visits(is_probed)
+        for start in range(0, len(asking), step := ceil(_PAIRS_AT_ONCE / len(cells.origin))):
+            some = slice(start, start + step)
+            visits = queries.take(asking[some]).append_column("reach", pa.array(reach[asking[some]]))
+            yield visits.append_column("tile", pa.array(visited[some]))
+
+
 def _scan(
-    asked: Broadcast, quantiser: Quantiser, k: int, confidence: float, batches: Iterator[pa.RecordBatch]
+    quantiser: Quantiser, cells: Cells, k: int, confidence: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The ``k`` nearest rows of one partition of the index for each query of one block."""
-    shortlists = _Shortlists(asked.value, quantiser, k)
+    """For each tile of a partition, the ``k`` nearest rows in the probed cells for each query that visits it."""
+    loaded, codes = None, {}
+    for part, runs in groupby(_runs(batches), lambda run: run["part"][0].as_py()):
+        if part % 2 == 0:
+            rows = _without_spare_copies(pa.concat_batches(list(runs)), k + 1).sort_by("cell")
+            loaded, codes = part, {run["cell"][0].as_py(): _Codes(run, confidence) for run in _runs([rows], "cell")}
+        elif loaded == part - 1:
+            for asked in runs:
+                shortlists = _Shortlists(asked, quantiser, k)
+                is_beyond = cells.distances(shortlists.queries, list(codes)).T > asked["reach"].to_numpy()
+                for of_cell, skips in zip(codes.values(), is_beyond):
+                    shortlists.offer(of_cell, np.flatnonzero(~skips))
+                yield from shortlists.rows().to_batches()
+
+
+def _runs(batches: Iterator[pa.RecordBatch], key: str = "part") -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever the key changes."""
     for batch in filter(len, batches):
-        shortlists.offer(_Codes(_without_spare_copies(batch, k + 1), confidence))
-    yield from shortlists.rows().to_batches()
+        changes = np.flatnonzero(np.diff(batch[key].to_numpy())) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]))
 
 
 def _without_spare_copies(rows: pa.RecordBatch, n_copies: int) -> pa.RecordBatch:
@@ -183,39 +306,38 @@ def _places_in_groups(groups: np.ndarray) -> np.ndarray:
 
 
 class _Codes:
-    """Some rows of the index, laid out for matrix products."""
+    """Some rows of the index, with their codes laid out word by word."""
 
     def __init__(self, rows: pa.RecordBatch, confidence: float):
         self.vectors = _matrix(rows)
         self.ids, self.row_ids, self.radii = (rows[name].to_numpy() for name in ("vec_id", "row_id", "radius"))
-        alignments = rows["alignment"].to_numpy()
-        bits = np.unpackbits(np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8)).reshape(len(rows), -1)
-        scales = (1 / (sqrt(bits.shape[1]) * alignments))[:, None]
-        self.scaled_codes = np.where(bits, scales, -scales)
-        spread = np.sqrt(np.maximum(1 / alignments**2 - 1, 0) / (bits.shape[1] - 1))
-        self.errors = confidence * spread + _ROUNDING_ERROR
-
-    def lower_bounds(self, directions: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """[query, row]: the estimated squared distance less its error bound, for rotated queries."""
-        cosines = directions @ self.scaled_codes.T + self.errors
+        self.alignments, self.confidence = rows["alignment"].to_numpy(), confidence
+        self.words = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint64).reshape(len(rows), -1).T.copy()
+        self.variances = np.maximum(1 - self.alignments**2, 0) / (64 * len(self.words) - 1)
+
+    def lower_bounds(self, planes: np.ndarray, steps: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """[query, row]: the estimated squared distance less its error bound, which covers the query's rounding too."""
+        errors = self.confidence * np.sqrt(self.variances + steps**2 / 12)
+        cosines = (packed_products(planes, steps, self.words) + errors) / self.alignments + _ROUNDING_ERROR
         return radii[:, None] ** 2 + self.radii**2 - 2 * radii[:, None] * self.radii * cosines
 
 
 class _Shortlists:
     """The ``k`` nearest rows so far of each query. The closer they get, the fewer later rows are reranked."""
 
-    def __init__(self, asked: pa.Table, quantiser: Quantiser, k: int):
+    def __init__(self, asked: pa.RecordBatch, quantiser: Quantiser, k: int):
         self.asked, self.k = asked, k
         self.queries, self.own_rows = _matrix(asked), asked["own_row"].to_numpy()
-        self.directions, self.radii = quantiser.rotate(self.queries)
+        directions, self.radii = quantiser.rotate(self.queries)
+        self.planes, self.steps = bit_planes(directions)
         # A free place has no score, and so sorts last.
         self.ids, self.scores = np.zeros((len(asked), k), np.int64), np.full((len(asked), k), np.nan)
 
-    def offer(self, codes: _Codes) -> None:
-        """Rerank those of the rows that, by their bound, may beat the last of a query's list."""
-        step = ceil(_CELLS_AT_ONCE / len(codes.ids))
-        for some in np.split(np.arange(len(self.queries)), range(step, len(self.queries), step)):
-            bounds = codes.lower_bounds(self.directions[some], self.radii[some])
+    def offer(self, codes: _Codes, asking: np.ndarray) -> None:
+        """Rerank those of the rows that, by their bound, may beat the last in the list of a query among ``asking``."""
+        step = ceil(_PAIRS_AT_ONCE / len(codes.ids))
+        for some in (asking[start : start + step] for start in range(0, len(asking), step)):
+            bounds = codes.lower_bounds(self.planes[some], self.steps[some], self.radii[some])
             is_open = self.own_rows[some, None] != codes.row_ids
             # Lists with free places would take every row, so they are filled with the most promising ones first.
             if (n_guesses := _FIRST_GUESSES * self.k) < len(codes.ids) and np.isnan(self.scores[some, -1]).any():
@@ -233,7 +355,7 @@ class _Shortlists:
 
     def _rerank(self, some: np.ndarray, codes: _Codes, is_chosen: np.ndarray) -> None:
         places, rows = np.nonzero(is_chosen)
-        asking, scores, step = some[places], np.empty(len(rows)), ceil(_CELLS_AT_ONCE / self.queries.shape[1])
+        asking, scores, step = some[places], np.empty(len(rows)), ceil(_PAIRS_AT_ONCE / self.queries.shape[1])
         for start in range(0, len(rows), step):
             pairs = slice(start, start + step)
             scores[pairs] = np.linalg.norm(self.queries[asking[pairs]] - codes.vectors[rows[pairs]], axis=1)

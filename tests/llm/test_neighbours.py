@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gleanery.llm.coarse_cells import Tiles
 from gleanery.llm.jobs import nearest_embeddings
-from gleanery.llm.neighbours import Quantiser, build_index
+from gleanery.llm.neighbours import Quantiser, bit_planes, build_index, packed_products
 from tests.llm.support import supplied, with_clashing_columns
 from tests.support import data_folder, frame, settings
 
@@ -77,3 +78,37 @@ def test_unusable_rows_ties_repeats_and_other_dimensions():
 @pytest.mark.parametrize("rows", [[], [(0, [1, 2])], [(1, [1, 2]), (2, [2, 1])]])
 def test_no_candidates_or_no_queries(rows):
     assert build_index(frame(rows, VECTORS)).neighbours(F.col("vec_id") == 0, 10).collect() == []
+
+
+def test_bit_counts_give_the_products_of_the_unpacked_codes():
+    random = np.random.default_rng(31)
+    quantiser = Quantiser.around(np.zeros(48), 192, seed=2)
+    codes, asked = quantiser.encode(random.normal(size=(300, 48)))[0], quantiser.rotate(random.normal(size=(40, 48)))[0]
+    planes, steps = bit_planes(asked)
+    rounded = (np.floor(asked / steps) + 0.5) * steps
+    expected = rounded @ (2.0 * np.unpackbits(codes, axis=1) - 1).T / np.sqrt(192)
+    assert packed_products(planes, steps, codes.view(np.uint64).T) == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_query_visits_each_tile_of_its_cells_once():
+    random = np.random.default_rng(32)
+    sizes, is_probed = np.array([0, 3, 1, 0, 40, 2, 2, 7, 0]), random.random((60, 9)) < 0.4
+    expected = {
+        (query, place // 5)
+        for query in range(60)
+        for place, cell in enumerate(np.arange(9).repeat(sizes))
+        if is_probed[query, cell]
+    }
+    assert list(zip(*Tiles(sizes, 5).visits(is_probed))) == sorted(expected)
+
+
+@pytest.mark.parametrize("spread, target, fewest, most", [(4, 0.99, 0, 0.2), (0, 0.95, 0.3, 0.95), (4, 1, 1, 1)])
+def test_the_trial_probes_as_many_cells_as_the_recall_needs(spread, target, fewest, most):
+    random = np.random.default_rng(33)
+    centres = spread * random.normal(size=(200, 16))
+    vectors = (centres[random.integers(200, size=8000)] + random.normal(size=(8000, 16))).astype(np.float32)
+    index = build_index(frame(list(enumerate(vectors.tolist())), VECTORS), recall=target, n_trials=100)
+    queries = index.table.where("vec_id % 10 = 0").withColumn("own_row", F.col("row_id"))
+    assert fewest <= index.probes_needed(queries, 16, 10) / len(index.cells[16]) <= most
+    found = index.neighbours(F.col("vec_id") % 10 == 0, 10).collect()
+    assert recall(found, vectors, range(0, 8000, 10), 10) >= target - 0.02
