@@ -48,19 +48,26 @@ class BoostedTrees:
 
 
 def fit_trees(
-    sample: DataFrame, features: Sequence[str], n_trees: int = 12, depth: int = 3, learning_rate: float = 0.6
+    sample: DataFrame,
+    features: Sequence[str],
+    n_trees: int = 12,
+    depth: int = 3,
+    learning_rate: float = 0.6,
+    class_weights: tuple[float, float] = (1.0, 1.0),
 ) -> BoostedTrees:
     """Fit to a sample of bounded size with the boolean ``label`` and numeric ``features``, none of them null.
 
-    Boosting ends early once a tree finds nothing worth splitting.
+    False and true rows count by ``class_weights``. Boosting ends early once a tree finds nothing worth splitting.
     """
     sample = scratch_table(sample.select("label", *(F.col(name).cast("double") for name in features)))
     shares = [step / _N_BINS for step in range(_N_BINS + 1)]
     quantiles = sample.agg(*(F.percentile(name, shares) for name in features)).first()
     limits = [[(low + high) / 2 for low, high in pairwise(sorted(set(own or ())))] or [0.0] for own in quantiles]
     bins = [f"size(filter(array({_doubles(tops)}), top -> top < {name}))" for name, tops in zip(features, limits)]
+    label = F.col("label").cast("int")
+    weight = F.lit(list(class_weights))[label]
     cells = sample.groupBy(F.expr(f"array({', '.join(bins)}) AS bins")).agg(
-        F.count("*").alias("n"), F.count_if("label").alias("n_true")
+        F.sum(weight).alias("n"), F.sum(weight * label).alias("n_true")
     )
     # The sample is bounded, and in one partition the many passes over it need no shuffle.
     cells = scratch_table(cells).coalesce(1)

@@ -78,9 +78,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100) -> DataFrame:
-    """Find the nearest other embeddings of those whose id is a multiple of ``query_every``."""
-    return build_index(read(spark, data_dir, "embeddings")).neighbours(F.col("vec_id") % query_every == 0, k)
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100, recall: float = 0.99
+) -> DataFrame:
+    """Find the nearest other embeddings of those whose id is a multiple of ``query_every``.
+
+    The search looks into as many cells of the index as it takes to reach about ``recall``; 1 scans all of them.
+    """
+    index = build_index(read(spark, data_dir, "embeddings"), recall=recall)
+    return index.neighbours(F.col("vec_id") % query_every == 0, k)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +95,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL. The URLs that a rule decides train the model that decides the others."""
+def url_verdicts(spark: SparkSession, data_dir: str, labelled_urls: str | None = None) -> DataFrame:
+    """Allow or block each page's URL: by a rule, or else by a model.
+
+    The model learns from the Parquet table ``labelled_urls`` (url, verdict), or else from the URLs that a rule decides.
+    """
     pages = read(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, URL_RULES, fit_url_model(apply_rules(pages, URL_RULES))).drop("url")
+    examples = spark.read.parquet(labelled_urls) if labelled_urls else apply_rules(pages, URL_RULES)
+    return judge_urls(pages, URL_RULES, fit_url_model(examples)).drop("url")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ def fit_url_model(examples: DataFrame, *, max_examples: int = 100_000, **tree_op
     """Train on labelled URLs (url, verdict), of which at most ``max_examples`` distinct ones are drawn by hash.
 
     Rows with a null URL, or with a verdict other than allow or block, are not used. A URL with both verdicts is
-    blocked. ``tree_options`` go to `fit_trees`.
+    blocked. The two verdicts weigh the same in all, however many examples each has; with examples of only one, the
+    model gives that one to every URL. Other columns are ignored. ``tree_options`` go to `fit_trees`.
     """
     labelled = examples.where("url IS NOT NULL AND verdict IN ('allow', 'block')")
     distinct = scratch_table(labelled.groupBy("url").agg(F.expr("bool_or(verdict = 'block') AS label")))
@@ -98,6 +99,8 @@ def fit_url_model(examples: DataFrame, *, max_examples: int = 100_000, **tree_op
     for_other_folds = suffixes.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {_N_FOLDS - 1}), fold))"))
     out_of_fold = scratch_table(for_other_folds.groupBy("suffix", "fold").agg(*counts))
     features = _with_features(sample, out_of_fold, n_examples * (1 - 1 / _N_FOLDS), blocked_share)
+    if 0 < blocked_share < 1:
+        tree_options.setdefault("class_weights", (0.5 / (1 - blocked_share), 0.5 / blocked_share))
     trees = fit_trees(features, _FEATURES, **tree_options)
     return UrlModel(trees, scratch_table(suffixes.groupBy("suffix").agg(*counts)), n_examples, blocked_share)
 
@@ -116,6 +119,11 @@ def judge_urls(rows: DataFrame, rules: Sequence[Rule], model: UrlModel, url: str
     return unpack(judged, "host", "path", "rule", "verdict", "block_probability")
 
 
+def lexical_features(rows: DataFrame, url: str = "url") -> DataFrame:
+    """Add what the trees see of a URL's spelling, to explain a verdict. A null URL counts as an empty one."""
+    return unpack(_with_lexical_features(pack(rows, **_url_parts(url))), *_LEXICAL_FEATURES)
+
+
 def _url_parts(url: str) -> dict[str, Column]:
     host, path = (F.regexp_extract(or_empty(url), _HOST_AND_PATH, group) for group in (1, 2))
     return {"url": or_empty(url), "host": ascii_lower(host), "path": path}
@@ -138,4 +146,8 @@ def _with_features(urls: DataFrame, counts: DataFrame, n_examples: float, blocke
             f"(zeroifnull(n_blocked) + {2 * blocked_share}D) / (zeroifnull(n) + 2) AS {kind}_blocked",
             f"round(log10((zeroifnull(n) + 1) / {n_examples + 1}D)) AS {kind}_share",
         )
+    return _with_lexical_features(urls)
+
+
+def _with_lexical_features(urls: DataFrame) -> DataFrame:
     return urls.withColumns({name: F.expr(sql) for name, sql in _LEXICAL_FEATURES.items()})
