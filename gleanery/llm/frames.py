@@ -1,5 +1,6 @@
 """Keeping the caller's columns apart from an operator's own while it works."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +28,27 @@ def freeze(rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "frozen")
     numbered.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
+def pack_with_ids(rows: DataFrame, **derived: Column) -> DataFrame:
+    """`pack`, with a unique ``row_id`` that is the same in every pass. The ``derived`` columns must not be random.
+
+    A Parquet table, as read, is not copied: its rows are told apart by their file and their place in it. Rows from
+    anywhere else go through `freeze`.
+    """
+    position = _file_position(rows)
+    return freeze(pack(rows, **derived)) if position is None else pack(rows, **derived, row_id=position)
+
+
+def _file_position(rows: DataFrame) -> Column | None:
+    if rows._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        return None
+    try:
+        origin = rows.metadataColumn("_metadata")
+        position = F.struct(F.xxhash64(origin["file_path"]).alias("file"), origin["row_index"].alias("place"))
+        first_rows = rows.select(position.alias("position")).where("position.place = 0")
+    except AnalysisException:
+        # Other formats do not number their rows.
+        return None
+    # A file that the reader was given twice has each position twice.
+    return position if first_rows.groupBy("position").count().where("count > 1").isEmpty() else None

@@ -9,7 +9,7 @@ out by size, which keeps the words taken from a source within one longest docume
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.frames import freeze, pack, unpack
+from gleanery.llm.frames import freeze, pack, pack_with_ids, unpack
 from gleanery.llm.ordering import with_totals_before
 from gleanery.operators.keyed import hot_keys, lookup
 from gleanery.sources.folders import scratch_table
@@ -64,11 +64,15 @@ def plan_mix(
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, **options) -> DataFrame:
-    """The mixed corpus: each row, with its columns unchanged, as often as `plan_mix` with these options takes it."""
+    """The mixed corpus: each row, with its columns unchanged, as often as `plan_mix` with these options takes it.
+
+    The draw is made on sources, keys and sizes alone. The whole rows are shuffled once, evenly, to meet its result.
+    """
     source, key = options.pop("source", "source"), options.pop("key", "doc_id")
-    packed = pack(docs, source=F.col(source), doc_id=F.col(key), size=size)
-    plan = plan_mix(packed, weights, F.col("size"), **options).where("copies > 0")
-    return unpack(plan.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    packed = pack_with_ids(docs, source=F.col(source), doc_id=F.col(key), size=size)
+    plan = plan_mix(packed.drop("row"), weights, F.col("size"), **options).where("copies > 0")
+    taken = packed.select("row", "row_id").join(plan.select("row_id", "copies").hint("shuffle_hash"), "row_id")
+    return unpack(taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
 def source_targets(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:

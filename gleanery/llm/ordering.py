@@ -4,18 +4,25 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from gleanery.operators.tables import shuffle_partitions
 
 _SAMPLES_PER_RANGE = 32
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EXACT_JSON = {"timestampFormat": f"{_MICROSECONDS}XXXXX", "timestampNTZFormat": _MICROSECONDS}
 
 
-def rank_among(key: Column, key_type: StructType, limits: Sequence[tuple]) -> Column:
+def as_limit(key: Column) -> Column:
+    """A struct as the text that `rank_among` takes. Thousands of these make one literal, which plans at once."""
+    return F.to_json(key, _EXACT_JSON)
+
+
+def rank_among(key: Column, key_type: StructType, limits: Sequence[str]) -> Column:
     """How many of the ascending ``limits`` are at most the struct ``key``, by binary search. Nulls sort first."""
     if not limits:
         return F.lit(0)
-    table = F.array(*(_literal(limit).cast(key_type.toNullable()) for limit in limits))
+    table = F.from_json(F.lit(f"[{','.join(limits)}]"), ArrayType(key_type.toNullable()), _EXACT_JSON)
     steps = F.lit([1 << power for power in reversed(range(len(limits).bit_length()))])
     return F.aggregate(
         steps, F.lit(0), lambda rank, step: F.when(F.get(table, rank + step - 1) <= key, rank + step).otherwise(rank)
@@ -23,7 +30,12 @@ def rank_among(key: Column, key_type: StructType, limits: Sequence[tuple]) -> Co
 
 
 def with_totals_before(
-    table: DataFrame, order: Sequence[str], amounts: Mapping[str, Column], by: Sequence[str] = (), load: str = "0"
+    table: DataFrame,
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    by: Sequence[str] = (),
+    load: str = "0",
+    onto: DataFrame | None = None,
 ) -> DataFrame:
     """Add for each of the ``amounts`` its sum over the earlier rows of the same ``by`` group.
 
@@ -31,37 +43,34 @@ def with_totals_before(
     The order is cut into one range per shuffle partition. Rows are shuffled once, to their range, and summed
     there; a group that spans several ranges gets the totals of the earlier ones added. The result's partitions
     are the ranges, each sorted. They are balanced both in rows and in the SQL expression ``load``, such as bytes.
+
+    ``onto`` holds the same rows with more columns. If given, it gets the totals instead, and is read only once.
     """
+    rows = table if onto is None else onto
     key = F.struct(*by, *order)
     limits = _range_limits(table.select(key.alias("key"), F.expr(load).alias("load")), shuffle_partitions(table))
-    ranged = table.withColumns(
-        {"_range": rank_among(key, table.select(*by, *order).schema, limits), "_group": F.struct(*by, F.lit(0))}
-    )
+    places = {"_range": rank_among(key, table.select(*by, *order).schema, limits), "_group": F.struct(*by, F.lit(0))}
     earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can have begun earlier, so this table has at most one row per range.
     carried = (
-        ranged.groupBy("_range", "_group")
+        table.withColumns(places)
+        .groupBy("_range", "_group")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select("_range", "_group", *(F.sum(name).over(earlier_ranges).alias(f"_{name}") for name in amounts))
         .dropna(how="all", subset=[f"_{name}" for name in amounts])
     )
     earlier_rows = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = ranged.repartitionById(len(limits) + 1, "_range").withColumns(
-        {name: F.sum(amount).over(earlier_rows) for name, amount in amounts.items()}
-    )
+    ranged = rows.withColumns(places).repartitionById(len(limits) + 1, "_range")
+    inside = ranged.withColumns({name: F.sum(amount).over(earlier_rows) for name, amount in amounts.items()})
     totals = [(F.zeroifnull(name) + F.zeroifnull(f"_{name}")).alias(name) for name in amounts]
-    return inside.join(F.broadcast(carried), ["_range", "_group"], "left").select(*table.columns, *totals)
+    return inside.join(F.broadcast(carried), ["_range", "_group"], "left").select(*rows.columns, *totals)
 
 
-def _range_limits(keys: DataFrame, n_ranges: int) -> list[tuple]:
+def _range_limits(keys: DataFrame, n_ranges: int) -> list[str]:
     """Keys that cut the order into ranges of about equal size. They balance the work and never change a result."""
     n_rows, total = keys.selectExpr("count(*)", "sum(load)").first()
     share = (1 / max(n_rows, 1) + (F.col("load") / total if total else 1 / max(n_rows, 1))) / 2
     drawn = keys.where(F.rand(seed=0) < share * _SAMPLES_PER_RANGE * n_ranges)
     sample = drawn.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     evenly_spaced = F.filter("keys", lambda _, place: (place + 1) % _SAMPLES_PER_RANGE == 0)
-    return sample.select(evenly_spaced).first()[0]
-
-
-def _literal(value) -> Column:
-    return F.struct(*map(_literal, value)) if isinstance(value, tuple) else F.lit(value)
+    return sample.select(F.transform(evenly_spaced, as_limit)).first()[0]

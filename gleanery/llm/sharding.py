@@ -5,12 +5,13 @@ metadata space, and a reader that filters on any of the dimensions can skip most
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.frames import freeze, pack, unpack
-from gleanery.llm.ordering import rank_among, with_totals_before
+from gleanery.llm.frames import pack_with_ids, unpack
+from gleanery.llm.ordering import as_limit, rank_among, with_totals_before
 from gleanery.operators.tables import evaluated_once
 from gleanery.sources.folders import scratch_table
 
@@ -32,23 +33,27 @@ def assign_shards(
     like any other stretch of the curve.
 
     Null is the lowest value of a dimension. A size that is null or below 1 counts as 1. Repeated rows get
-    consecutive places. With few or very large rows some shards stay empty; an empty table gives no rows.
+    consecutive places. With few or very large rows some shards stay empty; an empty table gives no rows. Columns named
+    like the three results are replaced.
+
+    The cuts are planned on a table of the keys alone. The whole rows are shuffled once, to their run of the curve.
     """
     if n_shards < 1 or not 0 < bits * len(dimensions) < 64 or bits > 16:
         raise ValueError("expected a shard or more, and 1 to 63 bits in all with at most 16 for each dimension")
     axes = {f"axis_{number}": dimension for number, dimension in enumerate(dimensions)}
     tie_keys = {f"tie_{number}": tie for number, tie in enumerate(ties)}
     weight = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(1))
-    table = freeze(pack(rows, weight=weight, **axes, **tie_keys))
-    n_rows, total = table.agg(F.count("*"), F.sum("weight")).first()
-    index = hilbert_index(_quantise(table, list(axes), n_rows, bits), bits)
-    on_curve = table.withColumn("curve_index", evaluated_once(index))
+    table = pack_with_ids(rows, weight=weight, **axes, **tie_keys)
+    keys = scratch_table(table.drop("row"))
+    n_rows, total = keys.agg(F.count("*"), F.sum("weight")).first()
+    index = evaluated_once(hilbert_index(_quantise(keys, list(axes), n_rows, bits), bits))
+    on_curve = scratch_table(keys.withColumn("curve_index", index).drop(*axes))
     amounts = {"weight_before": F.col("weight"), "place": F.lit(1)}
-    placed = with_totals_before(on_curve, ["curve_index", *tie_keys, "row_id"], amounts, load="weight").withColumn(
-        "shard", F.expr(f"int(CAST(weight_before AS DECIMAL(20)) * {n_shards} DIV {total or 1})")
-    )
+    laid_out = partial(with_totals_before, on_curve, ["curve_index", *tie_keys, "row_id"], amounts, load="weight")
+    shard = F.expr(f"int(CAST(weight_before AS DECIMAL(20)) * {n_shards} DIV {total or 1}) AS shard")
     # At most one row per shard.
-    starts = scratch_table(placed.groupBy("shard").agg(F.min("place").alias("first_place")))
+    starts = scratch_table(laid_out().groupBy(shard).agg(F.min("place").alias("first_place")))
+    placed = laid_out(onto=table.withColumn("curve_index", index).drop(*axes)).select("*", shard)
     slotted = placed.join(F.broadcast(starts), "shard", "left").withColumn("slot", F.expr("place - first_place"))
     return unpack(slotted, "curve_index", "shard", "slot")
 
@@ -94,11 +99,11 @@ def _quantise(table: DataFrame, axes: list[str], n_rows: int, bits: int) -> list
     ranked = with_totals_before(scratch_table(counts), axes, {"below": F.col("n")}, by=["left_out"])
     cell = F.expr(f"int((2 * below + n) * {1 << bits} DIV {2 * max(n_rows, 1)}) AS cell")
     # At most 2**bits rows per axis.
-    cells = ranked.groupBy("left_out", cell).agg(F.min(F.struct(*axes)).alias("lowest")).collect()
+    cells = ranked.groupBy("left_out", cell).agg(as_limit(F.min(F.struct(*axes))).alias("lowest")).collect()
     coordinates = []
     for number, axis in enumerate(axes):
         others = (1 << len(axes)) - 1 - (1 << (len(axes) - 1 - number))
         own = sorted((row for row in cells if row.left_out == others), key=lambda row: row.cell)
-        rank = rank_among(F.struct(axis), table.select(axis).schema, [(row.lowest[axis],) for row in own[1:]])
+        rank = rank_among(F.struct(axis), table.select(axis).schema, [row.lowest for row in own[1:]])
         coordinates.append(F.lit([row.cell for row in own] or [0])[rank])
     return coordinates

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.llm.jobs import source_mix
 from gleanery.llm.mixing import cycling_weights, mix_sources, plan_mix, source_targets
 from gleanery.llm.text import word_count
+from gleanery.sources.folders import scratch_table
 from tests.llm.support import assert_clashing_columns_kept, supplied, with_clashing_columns
 from tests.support import data_folder, evaluate, frame, rows_of, settings
 
@@ -95,3 +96,22 @@ def test_sources_take_the_weights_in_turn_by_code_point_with_null_last():
 
 def test_words_are_separated_by_ascii_white_space_only():
     assert evaluate(word_count, [None, "", " a\tb\x0bc\u00a0d ", "w " * 300_000]) == [0, 0, 3, 300_000]
+
+
+def test_a_stored_table_is_not_copied_and_equals_a_plain_systematic_draw():
+    random = Random(35)
+    rows = [(n, random.choice(["hot", "hot", "b", None]), random.randint(0, 9)) for n in range(400)]
+    docs, weights = scratch_table(frame(rows + rows[:30], SIZES).repartition(3)), {"hot": 1, "b": 3, None: 2}
+    lot, offset = F.xxhash64("doc_id", F.lit(7)), F.pmod(F.xxhash64("source", F.lit(7)), F.lit(2**40)) / 2**40
+    by_source = defaultdict(list)
+    for row in sorted(docs.select("words", lot, "doc_id", "source", offset.alias("offset")).collect()):
+        by_source[row.source].append(row)
+    sizes = {source: sum(row.words for row in own) for source, own in by_source.items()}
+    expected = Counter()
+    for source, target in reshared(sizes, weights, sum(sizes.values()), 2).items():
+        rate = target / sizes[source]
+        for place, row in enumerate(by_source[source]):
+            expected[row.doc_id] += floor(row.offset + (place + 1) * rate) - floor(row.offset + place * rate)
+    mixed = mix_sources(docs, frame(list(weights.items()), WEIGHTS), F.col("words"), seed=7)
+    assert Counter(row.doc_id for row in mixed.collect()) == expected
+    assert set(docs.inputFiles()) <= set(mixed.inputFiles())

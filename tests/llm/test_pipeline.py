@@ -60,3 +60,16 @@ def test_each_stage_removes_what_was_planted_and_nothing_else(spark, tmp_path):
 @pytest.mark.parametrize("job", [*JOBS.values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, empty_folder, job):
     assert job(spark, empty_folder).collect() == []
+
+
+def test_every_stage_reads_very_long_texts_to_their_end(spark, tmp_path):
+    random = Random(39)
+    start, item = prose(random, 60_000), prose(random, 4000)
+    other = f"{start} {prose(random, 90_000)}"
+    rows = [(n, text, "en", "a", None) for n, text in enumerate([f"{start} {item}", other, other, "short and clean"])]
+    folder = corpus_folder(tmp_path, benchmark=[(1, item)])
+    docs = frame(rows, DOCUMENTS).selectExpr("*", "'stale' AS shard", "'stale' AS slot")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = scratch_table(stage(spark, docs, folder))
+    assert {(row.doc_id, row.text) for row in docs.collect()} == {(1, other), (3, "short and clean")}
+    assert docs.dtypes[5:] == [("curve_index", "bigint"), ("shard", "int"), ("slot", "bigint")]
