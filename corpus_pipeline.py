@@ -2,7 +2,7 @@
 
 Each stage takes all that the one before kept. Its result is written to the shared folder and read back, so a lost
 executor costs at most part of one stage. Every stage passes the columns of its input through, extra ones included,
-and gives no rows for no rows.
+but for the three that the last stage sets. Every stage reads whole texts of any length, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,10 @@ from gleanery.sources.folders import scratch_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on the table ``labels`` finds toxic. Null and empty texts stay."""
+    """Drop what a model trained on the table ``labels`` finds toxic.
+
+    Null and empty texts stay. Repeated rows all stay or all go.
+    """
     return drop_toxic(docs, jobs.toxicity_model(docs, jobs.read(spark, sf_dir, "labels")), jobs.TOXIC_FROM)
 
 
@@ -27,7 +30,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is from the table ``benchmark``. Null and empty texts stay."""
+    """Drop documents of which a twentieth or more is from the table ``benchmark``.
+
+    Null and empty texts stay. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, jobs.read(spark, sf_dir, "benchmark"), **jobs.CONTAMINATION)
 
 
@@ -37,7 +43,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``curve_index``, ``shard`` and ``slot``. Every row, repeated or with nulls, gets a slot of its own."""
+    """Set ``curve_index``, ``shard`` and ``slot``, in place of any that an earlier sharding left.
+
+    Every row, repeated or with nulls, gets a slot of its own.
+    """
     return jobs.shard_documents(docs, jobs.record_bytes(), jobs.text_checksum())
 
 
