@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,15 +41,15 @@ def with_linear_estimate(
     rows: DataFrame, features: Sequence[str], label: str, estimate: str, limits: tuple[float, float]
 ) -> DataFrame:
     """Add the ``estimate`` of a ridge regression, kept within ``limits``; null without labelled training rows."""
-    limited = F.least(F.greatest("prediction", F.lit(limits[0])), F.lit(limits[1]))
+    limited = F.least(F.greatest("_margin", F.lit(limits[0])), F.lit(limits[1]))
     regression = LinearRegression(solver="normal", regParam=_PENALTY)
     return _fit_and_score(regression, rows, features, label, estimate, limited)
 
 
 def with_probability(rows: DataFrame, features: Sequence[str], label: str, probability: str) -> DataFrame:
     """Add the ``probability`` that a logistic regression gives a boolean label; null without training rows."""
-    regression = LogisticRegression(family="binomial", regParam=_PENALTY, tol=1e-3, probabilityCol="_chances")
-    return _fit_and_score(regression, rows, features, label, probability, vector_to_array(F.col("_chances"))[1])
+    regression = LogisticRegression(family="binomial", regParam=_PENALTY, tol=1e-3)
+    return _fit_and_score(regression, rows, features, label, probability, F.expr("1 / (1 + exp(-_margin))"))
 
 
 def _fit_and_score(
@@ -60,7 +60,10 @@ def _fit_and_score(
     training = table.where("is_training AND label IS NOT NULL")
     if training.isEmpty():
         return rows.selectExpr("*", f"double(NULL) AS {name}")
-    return estimator.fit(training).transform(table).select(*rows.columns, score.alias(name))
+    model = estimator.fit(training)
+    # The model itself is not sent to the tasks: it holds the session, which cannot be serialised after an `observe`.
+    terms = (F.expr(f"double({feature})") * float(weight) for feature, weight in zip(features, model.coefficients))
+    return rows.withColumn("_margin", sum(terms, F.lit(model.intercept))).select(*rows.columns, score.alias(name))
 
 
 def regression_report(rows: DataFrame, actual: str, estimate: str) -> DataFrame:
