@@ -39,9 +39,14 @@ def _arrow(rows, schema: str) -> pa.Table:
     return pa.Table.from_pylist(named, arrow_schema)
 
 
+def _main_session() -> SparkSession:
+    """The tests' own session. The active one changes whenever a background job creates a DataFrame in its own."""
+    return SparkSession.builder.getOrCreate()
+
+
 def frame(rows, schema: str) -> DataFrame:
     """Tuples or dicts as a DataFrame. ``schema`` is DDL or the name of an input table; omitted values are null."""
-    return SparkSession.active().createDataFrame(_arrow(rows, schema), SCHEMAS.get(schema, schema))
+    return _main_session().createDataFrame(_arrow(rows, schema), SCHEMAS.get(schema, schema))
 
 
 def evaluate(function, values, kind: str = "STRING") -> list:
@@ -75,7 +80,7 @@ def measured(result: DataFrame) -> Counter:
 @contextmanager
 def settings(values: dict):
     """Change the session's configuration for the duration of a block."""
-    conf = SparkSession.active().conf
+    conf = _main_session().conf
     before = {key: conf.get(key) for key in values}
     try:
         for key, value in values.items():
