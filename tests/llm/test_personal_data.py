@@ -130,3 +130,19 @@ def test_reliabilities_are_recovered_without_labels():
     posterior, reliabilities = estimate_reliabilities(patterns, counts, np.zeros(len(counts), bool))
     assert reliabilities[:, 1, 2] / 0.8 == pytest.approx(accuracies, abs=0.03)
     assert np.mean((posterior[of_span] > 0.5) == (truth > 0)) > np.mean((votes.sum(axis=1) > 0) == (truth > 0)) + 0.03
+
+
+def test_values_that_occur_once_are_found_among_ordinary_documents():
+    unseen = {
+        "write to bo [at] post [dot] org": "masked_email",
+        "phone me on (555) 010-9021": "local_phone",
+        "IBAN DE89 3704 0044 0532 0130 00": "iban",
+        "SSN 321-54-9876": "national_id",
+        "born 03.11.1972": "birth_date",
+        "lives at 7 Cedar Road": "address",
+    }
+    corpus = [text for (text,) in supplied("SELECT text FROM documents ORDER BY doc_id")]
+    planted = [f"{start}, {text}" for start, text in zip(unseen, corpus)]
+    rows = by_id(find_personal_data(documents(planted), fit_span_model(documents(planted + corpus))))
+    seen = [[(span.kind, span.end) for span in row.spans if span.start < len(start)] for row, start in zip(rows, unseen)]
+    assert seen == [[(kind, len(start))] for start, kind in unseen.items()]
