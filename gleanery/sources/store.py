@@ -74,7 +74,8 @@ class Store:
 
     ``initial`` gives rows that tables start from. They are copied in by the first commit that changes their
     table and ignored from then on, so a job can be called with the same arguments again. Appends and upserts
-    write only their own rows; a table that has grown to ``max_folders`` folders is rewritten as one.
+    write only their own rows. At ``max_folders`` folders, an upserted table is rewritten as one, and of a table that
+    is only appended to, the newest folders are merged.
     """
 
     def __init__(
@@ -106,21 +107,20 @@ class Store:
         """The folders that hold a table's files, oldest first, for readers outside Spark."""
         return [f"{self.root}/{folder}" for folder in self._entry(table)["folders"]]
 
+    def keys(self, table: str) -> tuple[str, ...]:
+        """The columns by which a table was upserted; none if it never was."""
+        return tuple(self._entry(table)["keys"])
+
     def read(self, table: str, or_empty: str | None = None) -> DataFrame:
         """The current rows of a table; later commits do not change them. ``or_empty`` is a missing one's schema."""
         if table not in self:
             if or_empty is None:
                 raise KeyError(f"{self.root} has no table {table!r}")
             return empty_table(self.spark, or_empty)
-        entry, layers = self._entry(table), self._pending(table)
-        for folder in self.folders(table):
-            schema, options = StructType.fromJson(entry["schema"]), _READ_OPTIONS.get(entry["format"], {})
-            if entry["keys"]:
-                schema.add("_withdrawn", "boolean")
-            layers.append(self.spark.read.load(folder, entry["format"], schema, **options))
-        if not entry["keys"]:
+        layers = self._pending(table) + [self._load(table, folder) for folder in self.folders(table)]
+        if not self.keys(table):
             return union_sources(*layers)
-        return _newest(layers, entry["keys"]).where("_withdrawn IS NULL").drop("_withdrawn")
+        return _newest(layers, self.keys(table)).where("_withdrawn IS NULL").drop("_withdrawn")
 
     def commit(self, changes: Mapping[str, Change], progress: Mapping[str, object] | None = None) -> "Store":
         """Write the changes side by side, then make them visible together with ``progress``."""
@@ -163,6 +163,13 @@ class Store:
     def _pending(self, table: str) -> list[DataFrame]:
         return [self._initial[table]] if table in self._initial and table not in self._state["started"] else []
 
+    def _load(self, table: str, folder: str) -> DataFrame:
+        entry = self._entry(table)
+        schema, options = StructType.fromJson(entry["schema"]), _READ_OPTIONS.get(entry["format"], {})
+        if entry["keys"]:
+            schema.add("_withdrawn", "boolean")
+        return self.spark.read.load(folder, entry["format"], schema, **options)
+
     def _plan(self, table: str, change: Change) -> tuple[list[str], list[str], list[Replace]]:
         """The folders that stay, the table's keys, and what to write after those folders."""
         if isinstance(change, Replace):
@@ -174,8 +181,12 @@ class Store:
             if change.withdrawn is not None and table in self:
                 rows = union_sources(rows, change.withdrawn.selectExpr(*keys, "true AS _withdrawn"))
         n_folders = len(entry["folders"])
-        if n_folders >= self._max_folders or (n_folders and pending) or (n_folders > 1 and keys != entry["keys"]):
+        is_full = n_folders >= self._max_folders
+        if (is_full and keys) or (n_folders and pending) or (n_folders > 1 and keys != entry["keys"]):
             kept, parts = [], [self.read(table), rows]
+        elif is_full:
+            kept = _settled(entry["folders"], self.version + 1)
+            parts = [union_sources(rows, *(self._load(table, folder) for folder in self.folders(table)[len(kept) :]))]
         else:
             kept, parts = entry["folders"], [*pending, rows]
         return kept, keys, [Replace(part, entry["format"], partition_by) for part in parts]
@@ -195,10 +206,23 @@ class Store:
         return version
 
 
+def version_of(folder: str) -> int:
+    """The number of the commit that wrote one of a table's folders."""
+    return int(folder.rpartition("/")[2].partition("-")[0])
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"
 
 
+def _settled(folders: list[str], version: int) -> list[str]:
+    """The folders that a merge leaves alone: up to the last that spans more commits than all after it, or the first."""
+    kept = folders[:-1]
+    while len(kept) > 1 and version_of(kept[-1]) - version_of(kept[-2]) <= version - version_of(kept[-1]):
+        kept.pop()
+    return kept
+
+
 def _newest(layers: list[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Each key's rows in the last layer that has it. The first layer, usually the largest, is only probed."""
     if len(layers) == 1:

@@ -30,6 +30,16 @@ def test_appends_and_upserts_build_on_the_initial_rows_once(spark, target, max_f
     assert len(store.folders("log")) <= max_folders
 
 
+def test_merging_appended_folders_leaves_the_old_rows_where_they_are(spark, target):
+    store = Store(spark, target, max_folders=4).commit({"log": Replace(pairs(("old", -1)))})
+    first, seen = store.folders("log")[0], []
+    for number in range(9):
+        seen.append(store.commit({"log": Append(pairs(("new", number)))}).folders("log"))
+    assert all(folders[0] == first and len(folders) <= 4 for folders in seen)
+    assert len({folders[1] for folders in seen}) == 2
+    assert_same_rows(store.read("log"), [("old", -1), *(("new", number) for number in range(9))])
+
+
 def test_initial_rows_join_a_table_that_was_begun_without_them(spark, target):
     Store(spark, target).commit({"log": Append(pairs(("new", 1)))})
     Store(spark, target, {"log": pairs(("old", 0))}).commit({"log": Append(pairs(("newer", 2)))})
