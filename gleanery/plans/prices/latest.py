@@ -8,19 +8,24 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gleanery.operators.keyed import first_per_key, lookup
 from gleanery.operators.sequences import slice_limits
 from gleanery.operators.sketches import narrowed_to
 from gleanery.operators.stages import Stage, accepted
+from gleanery.operators.tables import union_sources
+from gleanery.plans.ads.ingest import ROW_KEY
 from gleanery.plans.prices.checks import CHECK_STAGES, logged_checks, readable
 from gleanery.plans.prices.history import latest_prices, price_timeline
 from gleanery.plans.prices.tracking import compare_checks, with_outcome, with_stored_row
-from gleanery.sources.folders import checkpoint
-from gleanery.sources.store import Append, Change, Replace, Store, Upsert
-from gleanery.sources.tables import column_names
+from gleanery.sources.folders import checkpoint, scratch_table
+from gleanery.sources.store import Append, Change, Replace, Store, Upsert, version_of
+from gleanery.sources.tables import SCHEMAS, column_names
 
 _N_BUCKETS = 1024
 _BUCKET = f"int(pmod(xxhash64(url), {_N_BUCKETS}))"
+_COLUMNS = (*column_names("prices"), f"{_BUCKET} AS bucket")
 _BUSY_SHARE = 0.01
 # The table is sorted anew at this many folders, before the store would merge them in no order.
 _MAX_FOLDERS = 16
@@ -56,29 +61,46 @@ def checked_urls_only(latest: DataFrame, checks: DataFrame, profile: BatchProfil
 def batch_changes(raw_prices: DataFrame, store: Store, stages: Mapping[int, Stage] = CHECK_STAGES) -> dict[str, Change]:
     """What a batch of logged checks changes in ``prices``, ``price_changes`` and ``latest_prices``.
 
-    The history is read only if ``latest_prices`` is missing or another job has changed the history since, and the
-    table is then made anew.
+    Of the history, a batch reads only what other jobs, such as the crawl, have added since the batch before. All of it
+    is read, to make ``latest_prices`` anew, if that table is missing or another job has replaced or withdrawn rows.
     """
-    is_current = 0 < _last_change(store, "latest_prices") == _last_change(store, "prices")
-    known = store.read("latest_prices" if is_current else "prices")
+    missed, caught_up = _missed_prices(store), []
+    known = store.read("prices" if missed is None else "latest_prices")
+    if missed:
+        caught_up = [_caught_up(known, union_sources(*missed))]
+        known = union_sources(lookup(known, *caught_up, ["url"], "left_anti"), *caught_up)
     checks = logged_checks(raw_prices, stages)
     profile = BatchProfile.of(checks)
-    stored = checked_urls_only(known if is_current else _with_buckets(known), checks, profile)
+    stored = checked_urls_only(_with_buckets(known) if missed is None else known, checks, profile)
     usable = readable(accepted(checks)).distinct().selectExpr("*", "string(NULL) AS reject_reason")
     screened = with_outcome(with_stored_row(usable, stored, profile.busy_urls))
     changes = checkpoint(compare_checks(screened, timeline=price_timeline(checks, profile.seq_limits)))
     appended = changes.select(column_names("prices"))
-    if is_current and len(store.folders("latest_prices")) < _MAX_FOLDERS:
-        update = Upsert(_with_buckets(appended).sortWithinPartitions("bucket"), ["bucket", "url"])
-    else:
+    if missed is None or len(store.folders("latest_prices")) >= _MAX_FOLDERS:
         update = Replace(_with_buckets(known[appended.columns].union(appended)).orderBy("bucket"))
+    else:
+        changed = _with_buckets(union_sources(appended, *caught_up))
+        update = Upsert(changed.sortWithinPartitions("bucket"), ["bucket", "url"])
     return {"price_changes": Append(changes), "prices": Append(appended), "latest_prices": update}
 
 
 def _with_buckets(prices: DataFrame) -> DataFrame:
-    return latest_prices(prices).selectExpr(*column_names("prices"), f"{_BUCKET} AS bucket")
+    return latest_prices(prices).selectExpr(*_COLUMNS)
+
+
+def _missed_prices(store: Store) -> list[DataFrame] | None:
+    """The history's folders that are newer than ``latest_prices``, with their ``version``; None if rows may be gone."""
+    folders, since = store.folders("prices"), max(map(version_of, store.folders("latest_prices")), default=0)
+    newer, keys = [folder for folder in folders if version_of(folder) > since], store.keys("prices")
+    if newer == folders or (newer and keys not in ((), ROW_KEY)):
+        return None
+    reader = store.spark.read.schema(f"{SCHEMAS['prices']}, _withdrawn BOOLEAN")
+    missed = [reader.parquet(folder).withColumn("version", F.lit(version_of(folder))) for folder in newer]
+    return None if missed and keys and not union_sources(*missed).where("_withdrawn").isEmpty() else missed
 
 
-def _last_change(store: Store, table: str) -> int:
-    """The version of the last commit that changed a table, with which the name of its newest folder begins."""
-    return max((int(folder.rpartition("/")[2].partition("-")[0]) for folder in store.folders(table)), default=0)
+def _caught_up(latest: DataFrame, missed: DataFrame) -> DataFrame:
+    """What ``latest_prices`` should hold for the URLs of the missed rows, which may be older than what it has."""
+    own = lookup(narrowed_to(latest, missed, "url"), missed.select("url").distinct(), ["url"], "left_semi")
+    newest = first_per_key(union_sources(own, missed), ["url"], [F.desc("date"), F.desc("seq"), F.desc("version")])
+    return scratch_table(newest.selectExpr(*_COLUMNS))

@@ -10,12 +10,21 @@ from gleanery.operators.sketches import runtime_filter
 from gleanery.plans.prices import latest
 from gleanery.plans.prices.latest import BatchProfile, batch_changes, checked_urls_only
 from gleanery.plans.prices.tracking import append_checks
-from gleanery.sources.store import Replace, Store, Upsert
+from gleanery.sources.store import Append, Replace, Store, Upsert
 from gleanery.sql import statement
 from gleanery.streaming.ads import beside_stored, stream_ingest_listings
 from gleanery.streaming.prices import stream_price_changes
 from tests.samples import ad_url, awkward_tables, day, listing
-from tests.support import assert_matches_sql, frame, measured, rows_of, settings, stopping, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    measured,
+    rows_of,
+    settings,
+    stopping,
+    write_tables,
+)
 
 URL = f"concat('{ad_url('')}', id % {{}}) AS url"
 
@@ -29,6 +38,14 @@ def history(spark, n_urls: int, n_rows_each: int):
     return rows.selectExpr("-id AS seq", URL.format(n_urls), "DATE '2023-01-01' AS date", price)
 
 
+def spoil(*folders: str) -> None:
+    """Make a test's own files unreadable on purpose, so that a batch which opened them would fail."""
+    files = [file for folder in folders for file in Path(folder).glob("*.parquet")]
+    assert files
+    for file in files:
+        file.write_bytes(b"not Parquet")
+
+
 def test_a_runtime_filter_passes_every_key_and_few_others(spark):
     table = spark.range(200_000).selectExpr(URL.format(200_000), "id < 10000 AS is_key")
     passed = dict(table.where(runtime_filter(table.where("is_key"), "url", 10_000)).groupBy("is_key").count().collect())
@@ -38,9 +55,7 @@ def test_a_runtime_filter_passes_every_key_and_few_others(spark):
 def test_a_batch_of_checks_reads_no_history_and_little_of_the_latest_prices(spark, target):
     store = Store(spark, target, {"prices": history(spark, 300_000, 3)})
     store.commit(batch_changes(checks((1, 7, "1900")), store))
-    # Made unreadable on purpose: a batch that opened the history would fail.
-    for file in Path(target).glob("prices/*/*.parquet"):
-        file.write_bytes(b"not Parquet")
+    spoil(*store.folders("prices"))
     batch = checks((2, 7, "1900"), (3, 7, "2000"), (4, 8, "0"), (5, 8, "1"))
     store.commit(batch_changes(batch, store))
     assert rows_of(store.read("price_changes").select("seq", "previous_price_chf")) == [(1, 0), (3, 1900), (5, 0)]
@@ -65,6 +80,31 @@ def test_the_latest_prices_follow_other_jobs_and_survive_being_sorted_anew(spark
     assert rows_of(Store(spark, target).read("latest_prices").select("price_chf")) == [(0,), (500,)]
 
 
+def test_neither_the_rows_of_a_crawl_nor_a_merge_make_a_batch_read_the_history(spark, target):
+    store = Store(spark, target, {"prices": history(spark, 4, 2)}, max_folders=3)
+    store.commit(batch_changes(checks((5, 1, "100")), store))
+    spoil(store.folders("prices")[0])
+    late, newer, unknown = (4, ad_url(1), day(4), 40), (6, ad_url(2), day(6), 60), (7, ad_url(9), day(7), 70)
+    store.commit({"prices": Append(frame([late, newer, unknown], "prices"))})
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        store.commit(batch_changes(checks((8, 1, "800"), (9, 9, "900")), store))
+    store.commit(batch_changes(checks((10, 2, "1"), (11, 9, "1"), (12, 3, "1")), store))
+    found = store.read("price_changes").select("seq", "previous_price_chf")
+    assert_same_rows(found, [(5, 0), (8, 100), (9, 70), (10, 60), (11, 900), (12, 0)])
+
+
+def test_the_latest_prices_follow_rewritten_and_withdrawn_rows(spark, target):
+    def previous_price_after(change: Upsert) -> int:
+        changes = batch_changes(checks((9, 1, "900")), store.commit({"prices": change}))
+        return changes["price_changes"].rows.first().previous_price_chf
+
+    row, key = frame([(5, ad_url(1), day(5), 555)], "prices"), ["url", "seq"]
+    store = Store(spark, target).commit({"prices": Upsert(history(spark, 2, 2), key)})
+    store.commit(batch_changes(checks((5, 1, "100")), store))
+    assert previous_price_after(Upsert(row, key)) == 555
+    assert previous_price_after(Upsert(row.limit(0), key, withdrawn=row)) == 0
+
+
 def test_a_batch_of_pages_shuffles_only_the_listings_that_it_touches(spark, target):
     one = frame([listing(0, ad_url(0))], "listings")
     stored = one.drop("seq", "url").selectExpr("*", "explode(sequence(0L, 99999L)) AS id")
