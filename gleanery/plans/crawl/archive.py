@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.keyed import lookup
+from gleanery.operators.keyed import hot_keys, lookup
 from gleanery.operators.sequences import Timeline, slice_of, with_run_number
 from gleanery.operators.tables import union_sources
-from gleanery.sources.folders import checkpoint
+from gleanery.sources.folders import checkpoint, scratch_table
 from gleanery.sources.store import Append, Store, Upsert
 from gleanery.sources.tables import column_names, read_table
 
@@ -64,20 +64,26 @@ def archive_pages(pages: DataFrame, target: str | None = None) -> Store:
 def archived_pages(store: Store) -> DataFrame:
     """Every archived fetch with its HTML again, ready for any job that reads pages."""
     versions = store.read("page_versions")
-    fetches = lookup(store.read("page_fetches"), _holders(versions), ["url", "digest"])
+    fetches = scratch_table(_salted_lookup(store.read("page_fetches"), _holders(versions), ["url", "digest"]))
     contents = versions.selectExpr("seq AS html_seq", "html").hint("merge")
-    return lookup(fetches, contents, ["html_seq"]).select(column_names("fetched_pages"))
+    return _salted_lookup(fetches, contents, ["html_seq"]).select(column_names("fetched_pages"))
 
 
 def _altered_versions(new: DataFrame, store: Store) -> DataFrame:
     """The versions that differ once the new fetches count, each with the ``html_seq`` of a page that has its HTML."""
     urls = new.select("url").distinct()
-    log, stored = (lookup(store.read(name), urls, ["url"], "left_semi") for name in ("page_fetches", "page_versions"))
+    log = _salted_lookup(store.read("page_fetches"), urls, ["url"], "left_semi")
+    stored = _salted_lookup(store.read("page_versions"), urls, ["url"], "left_semi")
     versions = page_versions(checkpoint(new.unionByName(log)))
     altered = versions.join(stored, ["url", "version_no", "seq", "last_date", "n_fetches"], "left_anti")
     return lookup(altered, _holders(union_sources(new, stored)), ["url", "digest"])
 
 
+def _salted_lookup(fetches: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """The page that withdrawn ads lead to has a large share of all fetches, which are dealt out by their number."""
+    return lookup(fetches, table, keys, how, hot=hot_keys(fetches, keys), salt="seq")
+
+
 def _holders(pages: DataFrame) -> DataFrame:
     return pages.groupBy("url", "digest").agg(F.expr("min(seq) AS html_seq"))
 

@@ -37,6 +37,7 @@ from tests.support import (
     duck,
     frame,
     rows_of,
+    settings,
     stopping,
     write_tables,
 )
@@ -236,6 +237,15 @@ def test_the_archive_takes_late_and_repeated_pages_and_gives_them_all_back(spark
     assert_matches_sql(archived_pages(store), folder, "SELECT DISTINCT * FROM fetched_pages WHERE html IS NOT NULL")
 
 
+def test_the_archive_gives_the_fetches_of_a_hot_page_back_in_many_tasks(target):
+    pages = [page(seq, "price", ad_url(seq % 2 * seq), f"<p>{seq % 2 * seq}") for seq in range(2000)]
+    store = archive_pages(frame(pages, "fetched_pages"), target)
+    with settings({"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.enabled": False}):
+        restored = archived_pages(store).selectExpr("spark_partition_id() AS task", "seq", "html").collect()
+    assert sorted(row[1:] for row in restored) == [(each["seq"], each["html"]) for each in pages]
+    assert max(sum(row.task == task for row in restored) for task in range(8)) < 500
+
+
 def test_jobs_that_write_into_the_data_folder_build_on_each_other(spark, tmp_path):
     pages = [page(5, "ad", URL, ad_html_a("1800")), page(6, "price", URL, ad_html_a("1700"), on=31)]
     stored = {"listings": [listing(2, ad_url(2))], "prices": [(2, ad_url(2), day(1), 1800)]}
