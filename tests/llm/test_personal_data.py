@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.jobs import personal_data_spans
 from gleanery.llm.personal_data import find_personal_data, fit_span_model
+from gleanery.llm.personal_kinds import KINDS
 from gleanery.llm.spans import redact
 from gleanery.llm.weak_labels import estimate_reliabilities
+from tests.llm.plain_personal_data import digits, passes_luhn, plain_personal_data
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -43,16 +45,6 @@ HARMLESS = [
     "the Velvet Harbour opened on 2020-01-31 with Chapter 12",
     "ticket CH00 0076 2011 6238 5295 7",
 ]
-
-
-def digits(text: str) -> list[int]:
-    return [int(digit) for digit in re.findall("[0-9]", text)]
-
-
-def passes_luhn(text: str) -> bool:
-    return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(text)[::-1])) % 10 == 0
-
-
 PLAIN_KINDS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
@@ -146,3 +138,16 @@ def test_values_that_occur_once_are_found_among_ordinary_documents():
     rows = by_id(find_personal_data(documents(planted), fit_span_model(documents(planted + corpus))))
     seen = [[(span.kind, span.end) for span in row.spans if span.start < len(start)] for row, start in zip(rows, unseen)]
     assert seen == [[(kind, len(start))] for start, kind in unseen.items()]
+
+
+def test_all_spans_and_their_probabilities_equal_a_plain_model_on_scrambled_texts():
+    random, phrases = Random(19), [*REDACTED, *HARMLESS]
+    pieces = 3 * [*REDACTED] + phrases + [phrase.partition(" ")[2] for phrase in phrases]
+    joints = [" ", ", ", "\n", ": ", "_", "", " and so on, and so forth, for a while; "]
+    texts = ["".join(piece + random.choice(joints) for piece in random.choices(pieces, k=4)) for _ in range(300)]
+    expected = plain_personal_data(texts)
+    assert {span[0] for spans in expected for span in spans} == {kind.name for kind in KINDS}
+    rows = by_id(find_personal_data(documents(texts), fit_span_model(documents(texts))))
+    for row, spans in zip(rows, expected, strict=True):
+        assert [span[:4] for span in row.spans] == [span[:4] for span in spans]
+        assert [span.probability for span in row.spans] == pytest.approx([span[4] for span in spans], abs=1e-4)
