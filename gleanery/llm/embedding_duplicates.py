@@ -25,7 +25,7 @@ from gleanery.llm.components import components, stars
 from gleanery.llm.cross_polytope import SKETCH_WORDS, CrossPolytope, padded_width, sketch_tolerance
 from gleanery.llm.frames import freeze, pack, unpack
 from gleanery.llm.ragged import HASH_MULTIPLIER, offsets_of
-from gleanery.llm.vectors import is_finite, matrix, rescaled, whole_groups
+from gleanery.llm.vectors import has_direction, matrix, rescaled, whole_groups
 from gleanery.operators.keyed import hot_keys, lookup
 from gleanery.operators.tables import shuffle_partitions
 from gleanery.sources.folders import scratch_table
@@ -38,6 +38,8 @@ _LOW_LOTS, _CROWDED_FROM = -(1 << 31) + (1 << 26), 16
 _MIN_STRIPE, _MAX_STRIPE = 64, 1024
 _COMPONENTS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 16, 1 << 20
 _ROUNDING_MARGIN = 1e-9
+# Spark's xxhash64 passes over nulls, and so gives its seed.
+_HASH_OF_NULL = 42
 
 
 def duplicate_groups(
@@ -64,24 +66,25 @@ def duplicate_groups(
     if not (0 < min_cosine <= 1 and 0 < recall < 1 and n_probes >= 1):
         raise ValueError("min_cosine must lie in (0, 1], recall in (0, 1), and n_probes must be at least 1")
     values = F.col(vector)
-    is_usable = F.isnotnull(key) & is_finite(values) & F.exists(values, lambda x: x != 0)
+    is_usable = F.isnotnull(key) & has_direction(values)
     digest = F.when(is_usable, F.struct(*(F.xxhash64(F.lit(half), values).alias(half) for half in ("low", "high"))))
     rows = pack(vectors, id=F.col(key), digest=digest, vector=values)
     copies = rows.where("digest IS NOT NULL").groupBy("digest", "vector")
     nodes = freeze(copies.agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS n_copies")))
     nodes = nodes.withColumnRenamed("row_id", "node").withColumn("lot", F.hash("digest"))
 
-    sizes = dict(nodes.groupBy(F.size("vector")).count().collect())
-    bucket_bits = bucket_bits or max(_MIN_BUCKET_BITS, ceil(log2(1 + sum(sizes.values()) / _NODES_PER_BUCKET)))
+    sizes = nodes.groupBy(F.size("vector")).agg(F.count("*"), F.sum("n_copies")).collect()
+    dimensions, n_nodes, n_rows = zip(*sizes) if sizes else ((), (), ())
+    bucket_bits = bucket_bits or max(_MIN_BUCKET_BITS, ceil(log2(1 + sum(n_nodes) / _NODES_PER_BUCKET)))
     hashers = {
         width: CrossPolytope.reaching(recall, min_cosine, width, bucket_bits, n_probes, seed)
-        for width in set(map(padded_width, sizes))
+        for width in set(map(padded_width, dimensions))
     }
     members = _with_cores(_circles(nodes, hashers, sketch_tolerance(min_cosine)), nodes, min_cosine)
     verified = _tiles(members).mapInArrow(partial(_verify, min_cosine), "node long, n_links long, partner long")
     judged = _judge(nodes, scratch_table(verified.unionByName(_core_links(members))))
 
-    found = lookup(rows.drop("vector"), judged, ["digest"], hot=hot_keys(rows, ["digest"]), salt="id")
+    found = lookup(rows.drop("vector"), judged, ["digest"], hot=_hot_digests(nodes, sum(n_rows)), salt="id")
     found = found.selectExpr("row", "id", "zeroifnull(n_links) AS n_links", "nvl(component_id, id) AS component_id")
     return unpack(found.selectExpr("*", "id <=> component_id AS kept"), "n_links", "component_id", "kept")
 
@@ -93,6 +96,12 @@ def drop_duplicate_embeddings(
     return unpack(duplicate_groups(pack(vectors, vec_id=F.col(key), embedding=F.col(vector)), **options).where("kept"))
 
 
+def _hot_digests(nodes: DataFrame, n_rows: int) -> list[int]:
+    """As `hot_keys`, from the counts: the at most 100 vectors with a hundredth of the rows, and the null digest."""
+    copied = nodes.where(f"n_copies > 1 AND 100 * n_copies >= {n_rows}").select(F.xxhash64("digest"))
+    return [_HASH_OF_NULL, *(key_hash for (key_hash,) in copied.collect())]
+
+
 def _circles(nodes: DataFrame, hashers: Mapping[int, CrossPolytope], tolerance: int) -> DataFrame:
     """(node, circles, leader) for the nodes with any candidate. The leader names its circle of the lowest lot."""
 
@@ -116,7 +125,8 @@ def _circles(nodes: DataFrame, hashers: Mapping[int, CrossPolytope], tolerance:
             "lot": F.coalesce("crowd_lot", "lot"),
         }
     )
-    by_bucket = dealt.drop("crowd_lot").repartition("bucket").sortWithinPartitions("bucket", "lot", "node")
+    # Spark sorts by radix only if the key is one number, so the order inside a bucket is left to `_split_buckets`.
+    by_bucket = dealt.drop("crowd_lot").repartition("bucket").sortWithinPartitions("bucket")
     memberships = by_bucket.mapInArrow(partial(_split_buckets, tolerance), "node long, lot int, circle long")
     return memberships.groupBy("node").agg(
         F.expr("collect_set(circle) AS circles"), F.expr("min(struct(lot, circle)).circle AS leader")
@@ -141,7 +151,8 @@ def _enter(hashers: Mapping[int, CrossPolytope], batches: Iterator[pa.RecordBatc
 
 def _split_buckets(tolerance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each entry that is at home in its bucket with the bucket's other entries, by their sketches."""
-    for entries, offsets in whole_groups(batches, "bucket"):
+    for unordered, offsets in whole_groups(batches, "bucket"):
+        entries = unordered.sort_by([(name, "ascending") for name in ("bucket", "lot", "node")])
         sketches = [entries[name].to_numpy().view(np.uint64) for name in _SKETCH]
         homes = np.flatnonzero(entries["is_home"])
         buckets = np.searchsorted(offsets, homes, side="right") - 1

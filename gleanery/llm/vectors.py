@@ -14,6 +14,14 @@ def is_finite(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < float("inf")).eqNullSafe(True)
 
 
+def has_direction(vector: Column) -> Column:
+    """Whether all components are finite numbers and one is not zero. It has no lambda, so Spark can compile it."""
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector).cast("double"))
+    # A search that meets a null component gives null instead of false.
+    all_numbers = ~F.array_contains(vector, F.expr("float('NaN')"))
+    return (all_numbers & (largest > 0) & (largest < float("inf"))).eqNullSafe(True)
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more vectors of equal length as the rows of a matrix of doubles."""
     components = np.asarray(pc.list_flatten(vectors), np.float64)

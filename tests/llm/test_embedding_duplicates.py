@@ -1,4 +1,5 @@
-from math import inf, nan
+from itertools import product
+from math import inf, isfinite, nan
 
 import numpy as np
 import pytest
@@ -7,8 +8,9 @@ from gleanery.llm import embedding_duplicates
 from gleanery.llm.cross_polytope import CrossPolytope, hadamard, pairs_at, sketch_tolerance
 from gleanery.llm.embedding_duplicates import drop_duplicate_embeddings, duplicate_groups
 from gleanery.llm.jobs import embedding_groups
+from gleanery.llm.vectors import has_direction
 from tests.llm.support import assert_clashing_columns_kept, supplied, with_clashing_columns
-from tests.support import assert_same_rows, data_folder, frame, settings
+from tests.support import assert_same_rows, data_folder, evaluate, frame, settings
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 RESULT = ("vec_id", "n_links", "component_id", "kept")
@@ -97,6 +99,24 @@ def test_unusable_rows_repeats_extreme_sizes_and_other_lengths():
     assert_clashing_columns_kept(found.where("id = 2 AND digest = 3").collect())
 
 
+def test_exact_copies_and_unusable_rows_get_their_results_in_many_tasks():
+    rows = [(n, [[1.0, 2.0], None][n % 2]) for n in range(4000)]
+    found = duplicate_groups(frame(rows, VECTORS)).selectExpr("spark_partition_id() AS task", *RESULT)
+    unaided = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings({**unaided, "spark.sql.shuffle.partitions": 16}):
+        placed = found.collect()
+    expected = [(n, 0, n, True) if n % 2 else (n, 1999, 0, n == 0) for n in range(4000)]
+    assert sorted(row[1:] for row in placed) == expected
+    assert all(len({row.task for row in placed if row.n_links == n_links}) > 3 for n_links in (0, 1999))
+
+
+@pytest.mark.parametrize("kind", ["FLOAT", "DOUBLE"])
+def test_only_finite_vectors_other_than_zero_have_a_direction(kind):
+    vectors = [list(each) for size in range(4) for each in product([None, nan, inf, -inf, 0, -0.0, -2, 3], repeat=size)]
+    expected = [any(each) and all(x is not None and isfinite(x) for x in each) for each in vectors]
+    assert evaluate(has_direction, [None, *vectors], f"ARRAY<{kind}>") == [False, *expected]
+
+
 def test_dropping_keeps_the_first_of_each_group_with_its_columns():
     rows = [("b", [1, 0], False), ("a", [1, 0.1], False), ("c", [0, 1], False)]
     table = frame(rows, "name STRING, values ARRAY<DOUBLE>, kept BOOLEAN")
