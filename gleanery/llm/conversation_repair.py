@@ -8,16 +8,18 @@ the others, to settle the states at their borders.
 
 import hashlib
 import json
+from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from gleanery.llm.frames import freeze, pack
+from gleanery.llm.frames import freeze, pack_with_ids
 from gleanery.llm.ragged import text_chunks
 from gleanery.llm.text import or_empty
 from gleanery.llm.turn_grammar import (
@@ -32,12 +34,14 @@ from gleanery.llm.turn_grammar import (
     multiply,
     transfer_matrices,
 )
-from gleanery.operators.keyed import lookup
+from gleanery.operators.keyed import hot_keys, lookup
 from gleanery.sources.folders import scratch_table
 
 FAULTS = ("blank", "duplicate", "truncated")
 _WHITE_SPACE = " \t\n\v\f\r"
 _OUTPUTS = ("position", "fault", "is_illegal", "edit", "repaired_role", "cost")
+_COUNTS = ("gaps", *FAULTS, "illegal", "cost")
+_REPORT = {**dict.fromkeys(_COUNTS, "bigint"), "audit": "string", "repaired_sha256": "string"}
 _SYMBOLS_PER_GRAMMAR = 1 << 17
 _REPORTS_PER_BATCH = 1000
 
@@ -66,7 +70,7 @@ def repair_conversations(
     a repeated row is a duplicate. A null role or text counts as empty, and all rows without a conversation form one.
     Texts may have any length. Other columns pass through, and no rows give no rows.
     """
-    rows = freeze(pack(turns))
+    rows = pack_with_ids(turns)
     keys = rows.select("row_id", *(F.col("row")[name] for name in (conversation, turn, role, text)))
     keys = keys.toDF("source_row", "conversation", "turn", "role", "text")
     body = or_empty("text")
@@ -116,20 +120,17 @@ def repair_report(edits: DataFrame, conversation: str = "conv_id", turn: str = "
     Gives the ``gaps`` among its turn numbers, its count of each fault and of ``illegal`` roles, the ``cost``, the
     initials of the edits as ``audit``, and ``repaired_sha256`` of the repaired lines ``role:text``. Such a hash can
     only be taken in order, so each conversation streams through one task, which holds nothing of it but its audit.
+    The counts are taken in the same pass, and one beyond 64 bits is null.
     """
-    named = edits.select(F.struct(conversation), turn, text, *_OUTPUTS).toDF("id", "turn", "text", *_OUTPUTS)
-    span = "CAST(max(turn) AS DECIMAL(20)) - min(turn) + 1"
-    counts = named.groupBy("id").agg(
-        F.expr(f"try_cast(zeroifnull({span} - count(DISTINCT turn)) AS BIGINT) AS gaps"),
-        *(F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in FAULTS),
-        F.expr("count_if(is_illegal) AS illegal"),
-        F.expr("sum(cost) AS cost"),
+    named = edits.select(conversation, turn, text, *_OUTPUTS).toDF("id", "turn", "text", *_OUTPUTS)
+    steps = named.selectExpr(
+        *("id", "position", "bigint(turn) AS turn", "fault", "is_illegal", "cost"),
+        "ascii(edit) AS initial",
+        "binary(concat(repaired_role, ':', text)) AS line",
     )
-    line = "binary(concat(repaired_role, ':', text)) AS line"
-    lines = named.selectExpr("id", "position", "ascii(edit) AS initial", line).repartition("id")
-    digested = lines.selectExpr("id", "string(NULL) AS audit", "string(NULL) AS repaired_sha256").schema
-    digests = lines.sortWithinPartitions("position").mapInArrow(_digest, digested)
-    return counts.join(digests, "id").select("id.*", *counts.columns[1:], *digests.columns[1:])
+    ordered = steps.repartition("id").sortWithinPartitions("position").drop("position")
+    schema = named.selectExpr("id", *(f"{kind}(NULL) AS {name}" for name, kind in _REPORT.items())).schema
+    return ordered.mapInArrow(partial(_reports, to_arrow_schema(schema)), schema).toDF(conversation, *_REPORT)
 
 
 def _with_faults(ordered: DataFrame) -> DataFrame:
@@ -139,7 +140,8 @@ def _with_faults(ordered: DataFrame) -> DataFrame:
         CASE WHEN ending = '' THEN 'blank' WHEN place > first THEN 'duplicate'
              WHEN ending NOT IN ('.', '!', '?') THEN 'truncated' END AS fault"""
     initial = "IF(left(role, 1) IN ('s', 'u', 'a'), left(role, 1), 'x') AS initial"
-    compared = lookup(ordered, scratch_table(repeats.where("first < last").drop("last")), said)
+    firsts = scratch_table(repeats.where("first < last").drop("last"))
+    compared = lookup(ordered, firsts, said, hot=hot_keys(ordered, said), salt="place")
     return compared.selectExpr("conversation", "place", "source_row", initial, fault)
 
 
@@ -209,24 +211,25 @@ def _settle_borders(parts: pa.Table) -> pa.Table:
     return pa.table({"piece": parts["piece"], "start": [START, *ends[:-1]], "end": ends})
 
 
-def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    id_type = None
-
-    def rows() -> Iterator[tuple]:
-        nonlocal id_type
-        for batch in batches:
-            id_type = batch["id"].type
-            yield from zip(*(batch[name].to_pylist() for name in ("id", "initial", "line")))
-
-    def report(lines: Iterator[tuple]) -> tuple[str, str]:
-        audit, digest, separator = bytearray(), hashlib.sha256(), b""
-        for _, initial, line in lines:
-            audit.append(initial)
-            if line is not None:
-                digest.update(separator + line)
-                separator = b"\n"
-        return audit.decode(), digest.hexdigest()
-
-    for some in batched(((key, *report(lines)) for key, lines in groupby(rows(), itemgetter(0))), _REPORTS_PER_BATCH):
-        ids, audits, digests = zip(*some)
-        yield pa.record_batch([pa.array(ids, id_type), audits, digests], ["id", "audit", "repaired_sha256"])
+def _reports(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    steps = (step for batch in batches for step in zip(*(column.to_pylist() for column in batch.columns)))
+    for some in batched(((key, *_sum_up(own)) for key, own in groupby(steps, itemgetter(0))), _REPORTS_PER_BATCH):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+
+
+def _sum_up(steps: Iterator[tuple]) -> tuple:
+    """The values of `_REPORT` for the steps of one conversation, in their order."""
+    audit, digest, separator = bytearray(), hashlib.sha256(), b""
+    counts, last_turn = Counter(), None
+    for _, turn, fault, is_illegal, cost, initial, line in steps:
+        if turn is not None:
+            counts["gaps"] += 0 if last_turn is None else max(turn - last_turn - 1, 0)
+            last_turn = turn
+        counts[fault] += 1
+        counts["illegal"] += is_illegal
+        counts["cost"] += cost
+        audit.append(initial)
+        if line is not None:
+            digest.update(separator + line)
+            separator = b"\n"
+    return *(counts[name] if counts[name] < 2**63 else None for name in _COUNTS), audit.decode(), digest.hexdigest()

@@ -95,6 +95,15 @@ def test_the_repaired_turns_keep_their_other_columns():
     assert_clashing_columns_kept(repaired[1:])
 
 
+def test_a_parquet_table_is_repaired_without_a_copy_of_its_texts(spark, tmp_path):
+    rows = random_turns(Random(5), 1, 20) * 2 + random_turns(Random(6), None, 5)
+    widest = [(2, -(2**63), "user", "First."), (2, 2**63 - 1, "assistant", "Last.")]
+    frame(rows + widest, TURNS).repartition(3).write.parquet(folder := str(tmp_path / "turns"))
+    report = repair_report(repair_conversations(table := spark.read.parquet(folder)))
+    assert set(table.inputFiles()) <= set(report.inputFiles())
+    assert_same_rows(report, [*plain_report(rows), (2, None, *plain_report(widest)[0][2:])])
+
+
 def test_costs_decide_between_edits():
     lone_question = [bytes([3, END])]
     assert leaves(transfer_matrices(lone_question, Costs())[0], START, START) == ["Ku", "Ia"]
