@@ -52,3 +52,10 @@ def test_many_large_pages_are_released_from_the_quarantine(run):
     pages = [page(number, "ad", ad_url(number), ad_html_a("CHF 1’850.—") + SCRIPT) for number in NUMBERS]
     outcomes = run("release_quarantined_ads", pages).select("seq", "outcome", "price_chf")
     assert_same_rows(outcomes, [(number, "released", 1850) for number in NUMBERS])
+
+
+def test_many_large_pages_are_streamed_and_then_checked(run):
+    ads = [page(-number, "ad", ad_url(number), ad_html_a() + SCRIPT) for number in NUMBERS]
+    checks = [page(number, "price", ad_url(number), ad_html_a(number) + SCRIPT, on=31) for number in NUMBERS]
+    outcomes = run("track_streamed_ads", ads + checks).select("seq", "price_chf", "previous_price_chf", "outcome")
+    assert_same_rows(outcomes, [(number, number, 1850, "changed") for number in NUMBERS])
