@@ -59,3 +59,10 @@ def test_many_large_pages_are_streamed_and_then_checked(run):
     checks = [page(number, "price", ad_url(number), ad_html_a(number) + SCRIPT, on=31) for number in NUMBERS]
     outcomes = run("track_streamed_ads", ads + checks).select("seq", "price_chf", "previous_price_chf", "outcome")
     assert_same_rows(outcomes, [(number, number, 1850, "changed") for number in NUMBERS])
+
+
+def test_unreadable_pages_are_found_among_many_large_ones(run):
+    broken = {30: None, 60: "", 90: "<div>" * 6_000}
+    pages = [page(number, "ad", ad_url(number), broken.get(number, ad_html_a() + SCRIPT)) for number in NUMBERS]
+    reasons = run("unreadable_pages", pages).select("seq", "reason")
+    assert_same_rows(reasons, [(30, "fetch_failed"), (60, "empty_page"), (90, "nested_too_deeply")])
