@@ -66,3 +66,9 @@ def test_unreadable_pages_are_found_among_many_large_ones(run):
     pages = [page(number, "ad", ad_url(number), broken.get(number, ad_html_a() + SCRIPT)) for number in NUMBERS]
     reasons = run("unreadable_pages", pages).select("seq", "reason")
     assert_same_rows(reasons, [(30, "fetch_failed"), (60, "empty_page"), (90, "nested_too_deeply")])
+
+
+def test_many_large_pages_of_portal_a_are_ingested(run):
+    pages = [page(number, "ad", ad_url(number), ad_html_a(number) + SCRIPT) for number in NUMBERS]
+    listings = run("ingest_portal_a", pages).select("url", "price_chf", "date_scraped")
+    assert_same_rows(listings, [(ad_url(number), number, day(30)) for number in NUMBERS])
