@@ -72,3 +72,10 @@ def test_many_large_pages_of_portal_a_are_ingested(run):
     pages = [page(number, "ad", ad_url(number), ad_html_a(number) + SCRIPT) for number in NUMBERS]
     listings = run("ingest_portal_a", pages).select("url", "price_chf", "date_scraped")
     assert_same_rows(listings, [(ad_url(number), number, day(30)) for number in NUMBERS])
+
+
+def test_links_are_read_from_many_large_result_pages(run):
+    url = "https://a.example/list"
+    pages = [page(number, "results", url, results_html_a(f"/ad/{number}") + SCRIPT) for number in NUMBERS]
+    links = run("extract_result_links", pages).select("seq", "link_url")
+    assert_same_rows(links, [(number, ad_url(number)) for number in NUMBERS])
