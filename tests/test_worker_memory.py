@@ -79,3 +79,9 @@ def test_links_are_read_from_many_large_result_pages(run):
     pages = [page(number, "results", url, results_html_a(f"/ad/{number}") + SCRIPT) for number in NUMBERS]
     links = run("extract_result_links", pages).select("seq", "link_url")
     assert_same_rows(links, [(number, ad_url(number)) for number in NUMBERS])
+
+
+def test_many_large_pages_of_portal_b_are_ingested(run):
+    pages = [page(number, "ad", ad_url(number, "b"), ad_html_b(number) + SCRIPT) for number in NUMBERS]
+    listings = run("ingest_portal_b", pages).select("url", "price_chf", "canton")
+    assert_same_rows(listings, [(ad_url(number, "b"), number, "ZH") for number in NUMBERS])
