@@ -1,20 +1,25 @@
 """Mended layouts and a user's own stages reach the stored tables through every job."""
 
+import random
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import functions as F
 
-from gleanery.operators.stages import requiring
+from gleanery.operators.stages import cleaning, requiring
 from gleanery.plans.ads.reprocessing import reextract_archive, release_quarantined_ads
 from gleanery.plans.ads.validation import ITEM_STAGES
 from gleanery.plans.crawl.archive import archive_pages
 from gleanery.plans.crawl.layouts import LAYOUTS
+from gleanery.plans.prices import restating
 from gleanery.plans.prices.checks import CHECK_STAGES
 from gleanery.plans.prices.daily_cycle import replay_daily_cycle, replay_days
-from gleanery.plans.prices.restating import LENIENT_STAGES, restate_price_history
-from gleanery.plans.prices.tracking import append_price_changes, track_prices
+from gleanery.plans.prices.restating import LENIENT_STAGES, restate_checks, restate_price_history
+from gleanery.plans.prices.tracking import append_checks, append_price_changes, track_prices
 from gleanery.sources.store import Append, Store
 from gleanery.streaming.ads import stream_ingest_listings, track_streamed_ads
 from tests.samples import ad_html_a, ad_html_b, ad_url, day, listing, noon, page, results_html_a
-from tests.support import frame, rows_of, stopping, write_tables
+from tests.support import assert_same_rows, frame, rows_of, stopping, write_tables
 
 URL = ad_url(1)
 
@@ -77,6 +82,43 @@ def test_restating_undoes_an_earlier_restatement(spark, tmp_path, target):
     assert rows_of(store.read("rejected_checks").select("seq", "reject_reason")) == [(2, "bad_price")]
 
 
+def test_restating_screens_the_log_once_and_compares_only_checks_that_may_change_a_price(spark):
+    log = [(on * 500 + ad, ad_url(ad), day(on), "1800") for on in range(2, 12) for ad in range(500)]
+    log += [(9000, URL, day(12), "1’700"), (9001, URL, day(13), "1700"), (9002, URL, day(14), "1700")]
+    prices = frame([(ad, ad_url(ad), day(1), 1800) for ad in range(500)], "prices")
+    with (
+        patch.object(restating, "screen_log", wraps=restating.screen_log) as screen,
+        patch.object(restating, "compare_checks", wraps=restating.compare_checks) as compare,
+    ):
+        actions = restate_checks(frame(log, "raw_prices"), prices, LENIENT_STAGES)
+    assert rows_of(actions.select("seq", "action")) == [(9000, "added"), (9001, "removed")]
+    assert screen.call_count == 1
+    assert all(call.args[0].count() < len(log) / 4 for call in compare.call_args_list)
+
+
+def test_restating_equals_appending_under_each_list_of_stages_on_odd_rows(spark, tmp_path):
+    # Made-up checks with nulls, repeated rows, stale days and ads without a history. A third are of one ad.
+    rng, urls = random.Random(3), [URL] * 150 + [None, *map(ad_url, range(2, 300))]
+    texts, days = ["1700", "1700", "1800", "1’700", "1'800.-", "5", "x", None], [None, *map(day, range(1, 7))]
+    log = [(seq, rng.choice(urls), rng.choice(days), rng.choice(texts)) for seq in range(1000, 4000)]
+    log = frame(log + log[::7], "raw_prices")
+    stored = [(ad, ad_url(ad), rng.choice(days[:4]), rng.choice([1700, 1800, None])) for ad in range(280)]
+    prices, columns = frame(stored, "prices"), ("seq", "url", "date", "price_chf")
+    merged = cleaning(url=lambda url: F.when(url == ad_url(2), ad_url(3)).otherwise(url))
+    stages = {**LENIENT_STAGES, 5: merged, 40: requiring(too_cheap="price_chf > 9")}
+    old = append_checks(log, prices).select(*columns)
+    new = append_checks(log, prices, str(tmp_path / "appended"), stages).select(*columns)
+    actions = restate_checks(log, prices, stages, str(tmp_path / "restated"))
+    assert_same_rows(actions.where("action != 'added'").select(*columns), old)
+    assert_same_rows(actions.where("action != 'removed'").select(*columns), new)
+    for table in ("prices", "rejected_checks"):
+        restated, appended = (Store(spark, str(tmp_path / name)).read(table) for name in ("restated", "appended"))
+        assert_same_rows(restated.select(appended.columns), appended)
+    first = Store(spark, str(tmp_path / "restated")).read("prices")
+    restate_checks(log.limit(0), prices, stages, str(tmp_path / "restated"))
+    assert_same_rows(Store(spark, str(tmp_path / "restated")).read("prices"), first)
+
+
 def test_reextraction_reports_changed_fields_of_all_versions_and_only_reads(spark, tmp_path, target):
     versions = [ad_html_a().replace("Stockwerk", "Etage"), ad_html_a("1’900"), ad_html_a(), "<<a"]
     pages = [page(seq, "price", URL, html, on=seq) for seq, html in enumerate(versions, 1)]
