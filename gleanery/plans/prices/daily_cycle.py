replay_daily_cycle: filter rows before they are shuffled

Symptom: Replaying 49 MB of pages and stored tables wrote 145 MB of shuffle files.
Evidence: Most shuffled rows were never used: every ad's activity and last price went through two shuffles (43 MB) though few ads are checked, every whole listing through one (33 MB) though only linked ones change, and all links were in the 34 MB shuffled to drop repeated pages.
Fix: Activity and prices are narrowed to the checked URLs by the library's Bloom filter (at most 16 MiB at any size) and a semi join, and listings to the linked URLs by that filter. Repeated pages are dropped without their links, which are made distinct later anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1410 -> 1547 s, shuffle 2.48 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 74 -> 86 s, peak JVM execution memory of a task 151 -> 118 MB; at 6 GB of input CPU 6583 -> 6045 s, shuffle 9.61 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 4.65 GB, longest task 198 -> 188 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1570 -> 1421 s, shuffle 2.48 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 88 -> 80 s, peak JVM execution memory of a task 155 -> 118 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.keyed import lookup
+from gleanery.operators.sketches import narrowed_to
 from gleanery.operators.stages import Stage, defaulting
 from gleanery.operators.tables import union_sources
 from gleanery.plans.ads.ingest import listing_changes, new_listings, opening_prices
@@ -80,12 +81,16 @@ def _run_days(found: Harvest, store: Store, stages: Mapping[int, Stage]) -> dict
     inserted = checkpoint(new_listings(judged, listings, order=("date_scraped", "portal", "seq")))
     openings = opening_prices(inserted)
 
-    checks = _with_activity(found.checks, listings, inserted, seen)
-    priced = _with_earlier_price(checks, store.read("prices"), openings, busiest_urls(found.checks))
+    # The stored tables hold every ad there ever was, and these days touch only the checked and the linked ones.
+    checked = checkpoint(found.checks.selectExpr("explode(array(request_url, url)) AS url").distinct())
+    linked = narrowed_to(listings, seen, "url", seen.selectExpr("approx_count_distinct(url)").first()[0])
+
+    checks = _with_activity(found.checks, checked, listings, inserted, seen)
+    priced = _with_earlier_price(checks, checked, store.read("prices"), openings, busiest_urls(found.checks))
     screened = screen_checks(priced, "is_active")
     changes = compare_checks(screened).selectExpr(*column_names("prices"), "'check' AS origin")
     return {
-        "listings": listing_changes(listings, inserted, seen),
+        "listings": listing_changes(linked, inserted, seen),
         "prices": Append(changes.unionByName(openings.selectExpr("*", "'opening' AS origin"))),
         "rejected_items": rejected_items(judged),
         "rejected_checks": rejected_checks(screened),
@@ -93,7 +98,14 @@ def _run_days(found: Harvest, store: Store, stages: Mapping[int, Stage]) -> dict
     }
 
 
-def _with_activity(checks: DataFrame, listings: DataFrame, inserted: DataFrame, seen: DataFrame) -> DataFrame:
+def _per_url(rows: DataFrame, urls: DataFrame, *aggregates: str) -> DataFrame:
+    """SQL aggregates of the rows for each of the distinct ``urls``, with few other rows shuffled."""
+    return narrowed_to(rows, urls, "url").groupBy("url").agg(*map(F.expr, aggregates)).join(urls, "url", "left_semi")
+
+
+def _with_activity(
+    checks: DataFrame, checked: DataFrame, listings: DataFrame, inserted: DataFrame, seen: DataFrame
+) -> DataFrame:
     """Add ``is_active``: on the check's day, the requested ad was stored and had been seen within the horizon."""
     events = union_sources(
         listings.select("url", "date_last_seen"),
@@ -101,22 +113,26 @@ def _with_activity(checks: DataFrame, listings: DataFrame, inserted: DataFrame,
         seen,
     )
     # `days_seen` cannot be longer than the days of one commit.
-    ads = events.groupBy(F.expr("url AS request_url")).agg(
-        F.expr("max(date_last_seen) AS date_last_seen"),
-        F.expr("min(inserted_on) AS inserted_on"),
-        F.expr("collect_set(date) AS days_seen"),
-    )
+    ads = _per_url(
+        events,
+        checked,
+        "max(date_last_seen) AS date_last_seen",
+        "min(inserted_on) AS inserted_on",
+        "collect_set(date) AS days_seen",
+    ).withColumnRenamed("url", "request_url")
     is_stored = "date_last_seen IS NOT NULL OR inserted_on <= date"
     seen_by_then = "greatest(date_last_seen, array_max(filter(days_seen, day -> day <= date)))"
     is_active = f"({is_stored}) AND {seen_by_then} > date_sub(date, {HORIZON_DAYS}) AS is_active"
     return lookup(checks, ads, ["request_url"]).selectExpr(*checks.columns, is_active)
 
 
-def _with_earlier_price(checks: DataFrame, prices: DataFrame, openings: DataFrame, hot: Sequence[int]) -> DataFrame:
+def _with_earlier_price(
+    checks: DataFrame, checked: DataFrame, prices: DataFrame, openings: DataFrame, hot: Sequence[int]
+) -> DataFrame:
     """Add ``stored``: the last row of the URL's history, to which a new ad's opening price belongs from its day on."""
     row = "struct(date, seq, price_chf)"
     both = union_sources(prices.selectExpr("url", f"{row} AS stored"), openings.selectExpr("url", f"{row} AS opening"))
-    latest = both.groupBy("url").agg(F.expr("max(stored) AS stored"), F.expr("max(opening) AS opening"))
+    latest = _per_url(both, checked, "max(stored) AS stored", "max(opening) AS opening")
     found = lookup(checks, latest, ["url"], hot=hot)
     return found.withColumn("stored", F.expr("greatest(stored, IF(opening.date <= date, opening, NULL))"))
 
